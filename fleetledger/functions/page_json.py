@@ -1,8 +1,8 @@
 """Reading the JSON of a page: ``{"data": [record, ...], "pagination": {"pages": n}}``.
 
-:func:`parse_document` turns a body into a variant, once. The other expressions read that
-variant from the column ``document``. Only objects in ``data`` are records, and a page without
-such an array has none.
+:func:`parse_document` turns the column ``body`` into a variant, which knows the exact type of
+every value. The other expressions expect it in the column ``document``. Only objects in ``data``
+are records, and a page without such an array has none.
 """
 
 from __future__ import annotations
@@ -22,64 +22,73 @@ _END_MARK = "fleetledger:end-of-body"
 _ANY_OBJECT = "struct<>"
 
 
-def parse_document(body: str = "body") -> Column:
+def parse_document() -> Column:
     """The parsed body; null if it is not JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{_END_MARK}"]')))
+    return F.expr(f"""try_parse_json(concat('[', body, ',"{_END_MARK}"]'))""")
 
 
 def is_whole_object() -> Column:
     """Whether the body is exactly one JSON object. Never null."""
-    ends_there = F.try_variant_get("document", "$[1]", "string").eqNullSafe(_END_MARK)
-    return ends_there & F.try_variant_get("document", "$[0]", _ANY_OBJECT).isNotNull()
+    return F.expr(
+        f"try_variant_get(document, '$[1]', 'string') <=> '{_END_MARK}'"
+        f" AND try_variant_get(document, '$[0]', '{_ANY_OBJECT}') IS NOT NULL"
+    )
 
 
 def announced_pages() -> Column:
     """``pagination.pages``, or 1 if it is missing or no integer."""
-    pages = F.try_variant_get("document", "$[0].pagination.pages", "variant")
-    is_integer = F.schema_of_variant(pages) == "BIGINT"
-    return F.coalesce(F.when(is_integer, pages.try_cast("int")), F.lit(1))
+    pages = "try_variant_get(document, '$[0].pagination.pages')"
+    return F.expr(f"coalesce(IF(schema_of_variant({pages}) = 'BIGINT', try_cast({pages} AS int), NULL), 1)")
 
 
-def _items(item_type: str) -> Column:
+def _items(item_type: str) -> str:
     """The items of ``data`` read as ``item_type``, with null for those that are something else."""
-    items = F.try_variant_get("document", "$[0].data", f"array<{item_type}>")
-    return F.coalesce(items, F.array())
+    return f"coalesce(try_variant_get(document, '$[0].data', 'array<{item_type}>'), array())"
+
 
+def _records(record_type: str) -> str:
+    """The objects in ``data``, read as a struct or map type."""
+    return f"array_compact({_items(record_type)})"
 
-def _of_objects(values: Column) -> Column:
+
+def _of_objects(values: str) -> str:
     """Of one value per item of ``data``, those that belong to objects."""
-    paired = F.zip_with(
-        _items(_ANY_OBJECT), values, lambda item, value: F.when(item.isNotNull(), value)
-    )
-    return F.array_compact(paired)
+    return f"array_compact(zip_with({_items(_ANY_OBJECT)}, {values}, (item, text) -> nvl2(item, text, NULL)))"
+
+
+def _from_body(item_type: str) -> str:
+    """The items of ``data`` from the text, which keeps key order and is the faster way to values."""
+    return f"from_json(body, 'data array<{item_type}>').data"
 
 
 def record_count() -> Column:
     """The number of records."""
-    return F.size(F.array_compact(_items(_ANY_OBJECT))).cast("bigint")
+    return F.expr(f"bigint(size({_records(_ANY_OBJECT)}))")
 
 
 def record_fields(columns: Sequence[str]) -> Column:
     """One struct per record, holding the given feed columns as text; null where absent."""
-    by_key = ", ".join(f"{json_key(column)}: string" for column in columns)
-    by_column = ", ".join(f"{column}: string" for column in columns)
-    return F.array_compact(_items(f"struct<{by_key}>")).cast(f"array<struct<{by_column}>>")
+    by_key = f"struct<{', '.join(f'{json_key(column)}: string' for column in columns)}>"
+    by_column = f"struct<{', '.join(f'{column}: string' for column in columns)}>"
+    has_strays = f"exists({_items(_ANY_OBJECT)}, item -> item IS NULL)"
+    one_by_one = f"transform({_of_objects(_from_body('string'))}, text -> from_json(text, '{by_key}'))"
+    return F.expr(f"CAST(IF({has_strays}, {one_by_one}, {_from_body(by_key)}) AS array<{by_column}>)")
 
 
 def record_texts() -> Column:
     """The JSON text of each record, with its keys in the order of the body."""
-    return _of_objects(F.from_json("body", "data array<string>")["data"])
+    return F.expr(_of_objects(_from_body("string")))
 
 
 def canonical_record_texts() -> Column:
     """The JSON text of each record, the same whatever its spacing, escapes and key order."""
-    return _of_objects(_items("string"))
+    return F.expr(_of_objects(_items("string")))
 
 
 def keys_present() -> Column:
     """The top-level keys that at least one record has, even with a null value."""
-    records = F.array_compact(_items(f"map<string, {_ANY_OBJECT}>"))
-    return F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
+    records = _records(f"map<string, {_ANY_OBJECT}>")
+    return F.expr(f"array_distinct(flatten(transform({records}, record -> map_keys(record))))")
 
 
 def value_tally() -> Column:
@@ -88,31 +97,27 @@ def value_tally() -> Column:
     The result is an array of ``(field_name, kind, records)``. ``kind`` is ``EMPTY`` for the empty
     string and otherwise Spark's name of the type; see :func:`json_type`.
     """
-
-    def label(key: Column, value: Column) -> Column:
-        kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-        return F.concat_ws(":", F.when(value.try_cast("string") == "", "EMPTY").otherwise(kind), key)
-
-    def tally(labels: Column) -> Column:
-        return F.transform(
-            F.array_distinct(labels),
-            lambda one: F.struct(
-                F.substr(one, F.instr(one, ":") + 1).alias("field_name"),
-                F.substring_index(one, ":", 1).alias("kind"),
-                (F.size(labels) - F.size(F.array_remove(labels, one))).alias("records"),
-            ),
-        )
-
-    records = F.array_compact(_items("map<string, variant>"))
-    labels = F.transform(records, lambda record: F.map_values(F.transform_values(record, label)))
+    kind = "IF(try_cast(value AS string) = '', 'EMPTY', substring_index(schema_of_variant(value), '<', 1))"
+    labels = f"""flatten(transform(
+        {_records("map<string, variant>")},
+        record -> map_values(transform_values(record, (key, value) -> concat({kind}, ':', key)))
+    ))"""
     # Passing the labels through a one-item array has them computed once, not once per use.
-    return F.transform(F.array(F.flatten(labels)), tally)[0]
+    return F.expr(
+        f"""transform(array({labels}), labels -> transform(array_distinct(labels), label -> named_struct(
+            'field_name', substr(label, instr(label, ':') + 1),
+            'kind', substring_index(label, ':', 1),
+            'records', size(labels) - size(array_remove(labels, label))
+        )))[0]"""
+    )
 
 
-def json_type(kind: str = "kind") -> Column:
-    """``array``, ``boolean``, ``number``, ``object`` or ``string``; null for JSON null."""
-    return (
-        F.when(F.col(kind).isin("STRING", "EMPTY"), "string")
-        .when(F.col(kind).isin("ARRAY", "BOOLEAN", "OBJECT"), F.lower(kind))
-        .when(F.col(kind) != "VOID", "number")
+def json_type() -> Column:
+    """A tally's ``kind`` as array, boolean, number, object or string; null for JSON null."""
+    return F.expr(
+        """CASE
+            WHEN kind IN ('STRING', 'EMPTY') THEN 'string'
+            WHEN kind IN ('ARRAY', 'BOOLEAN', 'OBJECT') THEN lower(kind)
+            WHEN kind != 'VOID' THEN 'number'
+        END"""
     )

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.models.common import TEST_MODULUS, Scored, categories, report_metrics
+from fleetledger.operators.joins import join_on
 from fleetledger.operators.rows import count_by
 from fleetledger.sources.tables import read_table
-from fleetledger.workspace import materialize, scratch_dir
+from fleetledger.workspace import materialize, scratch_dir, stage
 
 INPUTS = ("product_id", "base_pid", "product_description", "item_description", "product_type")
 HASHED_FEATURES = 2**13
@@ -45,11 +46,12 @@ def fit_family_model(labelled: DataFrame) -> PipelineModel | None:
 
 
 def predict_families(hardware: DataFrame, model_dir: str) -> DataFrame:
-    """Add ``predicted_family`` and ``confidence`` from a saved model, without a shuffle."""
+    """Add ``predicted_family`` and ``confidence`` from a saved model, scoring equal inputs once."""
     model = PipelineModel.load(f"{model_dir}/model")
+    products = hardware.select(*INPUTS).distinct().withColumn("tokens", _tokens())
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    predicted = model.transform(hardware.withColumn("tokens", _tokens()))
-    return predicted.select(*hardware.columns, "predicted_family", confidence)
+    predicted = stage(model.transform(products).select(*INPUTS, "predicted_family", confidence))
+    return join_on(hardware, predicted, INPUTS, nulls_match=True)
 
 
 def impute_families(hardware: DataFrame, model_dir: str) -> Scored:

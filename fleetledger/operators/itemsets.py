@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import join_on
 from fleetledger.operators.rows import count_by
-from fleetledger.workspace import materialize
+from fleetledger.workspace import materialize, stage
 
 # A wide basket's co-occurrences are counted in slices of this many items, in different tasks.
 ITEMS_PER_SLICE = 64
@@ -52,10 +53,10 @@ def pair_rules(
     members = materialize(members)
     total = max(members.select(*basket).distinct().count(), 1)
 
-    def is_frequent(count: str):
+    def is_frequent(count: str) -> Column:
         return (F.col(count) >= min_count) & (F.col(count) / total >= min_support)
 
-    frequent = materialize(count_by(members, [item], "baskets").where(is_frequent("baskets")))
+    frequent = stage(count_by(members, [item], "baskets").where(is_frequent("baskets")))
     contents = _contents(join_on(members, frequent, [item], "semi"), basket, item)
     rules = (
         _count_together(contents)
@@ -78,27 +79,22 @@ def pair_rules(
 def greedy_cover(members: DataFrame, basket: Sequence[str], item: str, picks: int) -> DataFrame:
     """Pick up to ``picks`` items, each the one in the most baskets that earlier picks missed.
 
-    ``members`` has one row per basket and item, with items from a catalogue of limited size. Ties
-    go to the lowest item. Equal baskets are merged once; each pick is then one aggregation over
-    them, of which a single row is fetched.
+    ``members`` has one row per basket and item, whose ids come from a catalogue of limited size.
+    Ties go to the lowest item. Equal baskets are merged once; each pick is then one aggregation
+    over them, of which a single row is fetched.
     """
     remaining = materialize(count_by(_contents(members, basket, item), ["items"], "baskets"))
     total = remaining.agg(F.sum("baskets")).first()[0] or 0
-    chosen, reached = [], 0
+    chosen, reached, taken = [], 0, F.array().cast(remaining.schema["items"].dataType)
+    gains, best_first = F.sum("baskets").alias("gain"), [F.desc("gain"), F.asc(item)]
     while len(chosen) < picks and reached < total:
-        taken = F.lit([pick[1] for pick in chosen]).cast(remaining.schema["items"].dataType)
-        best, gain = (
-            remaining.where(~F.arrays_overlap("items", taken))
-            .select(F.explode("items").alias(item), "baskets")
-            .groupBy(item)
-            .agg(F.sum("baskets").alias("gain"))
-            .orderBy(F.desc("gain"), item)
-            .first()
-        )
+        missed = remaining.where(~F.arrays_overlap("items", taken))
+        per_item = missed.selectExpr(f"explode(items) AS {item}", "baskets").groupBy(item).agg(gains)
+        best, gain = per_item.orderBy(*best_first).first()
+        taken = F.array_append(taken, best)
         reached += gain
         chosen.append((len(chosen) + 1, best, gain, reached, reached / total))
-    schema = (
-        f"pick_no int, {item} {members.schema[item].dataType.simpleString()}, "
-        "newly_reached bigint, total_reached bigint, reached_share double"
-    )
-    return members.sparkSession.createDataFrame(chosen, schema)
+    columns = ("pick_no", item, "newly_reached", "total_reached", "reached_share")
+    types = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
+    result = pa.Table.from_pylist([dict(zip(columns, pick)) for pick in chosen], pa.schema(zip(columns, types)))
+    return members.sparkSession.createDataFrame(result)

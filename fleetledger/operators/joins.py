@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.rows import count_by, not_null
-from fleetledger.workspace import materialize
+from fleetledger.workspace import stage
 
 PARTNERS_PER_SALT = 256
 
@@ -76,14 +76,19 @@ def fan_out_join(
     coming. Keys with more than ``partners_per_salt`` rows in ``other`` are therefore salted:
     those rows are dealt into shares of about that size, and each share meets ``rows`` on its own.
     """
-    other = materialize(other)
+    other = stage(other)
     crowded = (
         count_by(other, keys, "_partners")
         .where(F.col("_partners") > partners_per_salt)
         .select(*keys, F.ceil(F.col("_partners") / partners_per_salt).alias("_salts"))
     )
     if crowded.isEmpty():
-        return join_on(rows, other, keys, how, nulls_match)
+        if nulls_match:
+            return join_on(rows, other, keys, how, nulls_match)
+        # A staged side is always shuffled, and plain equality does not tie this join to the
+        # partitioning of a preceding join_on by the same keys, so both can be split.
+        joined = rows.join(other, list(keys), how)
+        return joined.selectExpr(*[f"`{column}`" for column in dict.fromkeys(rows.columns + other.columns)])
 
     salts = F.coalesce("_salts", F.lit(1))
     shares = (

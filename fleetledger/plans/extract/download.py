@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 # Bad request, forbidden and not found: asking again would get the same answer.
 FINAL_STATUSES = (400, 403, 404)
 
+# A response id has its wave in the high bits, so a later attempt always has a higher id.
+_WAVE_SHIFT = 46
+
 # What the envelope says is saved beside the body, so planning a wave reads no bodies.
 _SAVED_SCHEMA = f"{RESPONSE_SCHEMA}, failure string, record_count bigint, total_pages int"
 
@@ -67,8 +70,9 @@ def download_feeds(
         if requests.isEmpty():
             return saved
         wave = max(numbered(spark, path, "wave"), default=0) + 1
-        first_id = (saved.agg(F.max("response_id")).first()[0] or 0) + 1
-        answered = fetch(requests).withColumn("response_id", first_id + F.monotonically_increasing_id())
+        response_id = (wave << _WAVE_SHIFT) + F.monotonically_increasing_id()
+        answered = fetch(requests).withColumn("response_id", response_id)
         with publishing(spark, f"{path}/wave={wave}") as draft:
             parse_responses(answered).select(*saved.columns).write.parquet(draft)
         log.info("saved wave %d of responses in %s", wave, path)
+        wanted = requests.select(*RUN_FEED).distinct()

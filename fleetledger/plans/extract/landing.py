@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.concurrency import run_together
 from fleetledger.functions import page_json
 from fleetledger.functions.text import parse_id
 from fleetledger.operators.rows import keep_first, union_all
@@ -95,15 +94,9 @@ def land_records(responses: DataFrame, output_dir: str) -> dict[str, DataFrame]:
 
     def land(new_responses: DataFrame) -> None:
         decoded = _decode(new_responses)
-
-        @inheritable_thread_target(spark)
-        def write(name: str) -> None:
-            is_feed = name in FEEDS
-            tables[name].write(_typed_table(decoded, FEEDS[name]) if is_feed else _quarantine(decoded))
-
-        # Side by side, so that the small feeds do not leave the cluster idle.
-        with ThreadPoolExecutor(len(tables)) as pool:
-            list(pool.map(write, tables))
+        contents = {name: _typed_table(decoded, feed) for name, feed in FEEDS.items()}
+        contents[QUARANTINE] = _quarantine(decoded)
+        run_together(spark, {name: partial(tables[name].write, rows) for name, rows in contents.items()})
 
     process_new_responses(responses, output_dir, PAGE, land)
     return {name: table.read() for name, table in tables.items()}

@@ -65,14 +65,20 @@ def find_nearest_elements(
     sightings = materialize(
         mark_matches(serial_sightings(hardware, coverage), network_elements, ELEMENT, "listed")
     )
+    to_unlisted = F.expr("NOT listed AND ne_instance_id IS NOT NULL")
     serials = materialize(
-        sightings.groupBy(*CLEAN_SERIAL).agg(F.expr("min(ne_instance_id) FILTER (WHERE listed) AS direct"))
+        sightings.groupBy(*CLEAN_SERIAL).agg(
+            F.expr("min(ne_instance_id) FILTER (WHERE listed) AS direct"),
+            F.bool_or(to_unlisted).alias("leads_on"),
+        )
     )
     # Clean serials are in upper case, so these element nodes cannot be mistaken for one.
-    edges = sightings.where("NOT listed AND ne_instance_id IS NOT NULL").selectExpr(
+    edges = sightings.where(to_unlisted).selectExpr(
         "customer_id", "serial AS source", "concat('element ', ne_instance_id) AS target"
     )
-    seeds = not_null(serials, "direct").toDF("customer_id", "node", "origin")
+    seeds = serials.where("direct IS NOT NULL AND leads_on").selectExpr(
+        "customer_id", "serial AS node", "direct AS origin"
+    )
     reached = nearest_seeds(edges, seeds, "customer_id", task_edges)
     return join_on(serials, reached.withColumnRenamed("node", "serial"), CLEAN_SERIAL).selectExpr(
         *CLEAN_SERIAL,

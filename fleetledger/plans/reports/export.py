@@ -6,10 +6,12 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.concurrency import run_together
 from fleetledger.errors import EmptyFeedError, MissingFieldError
 from fleetledger.folders import publishing, write_json
 from fleetledger.operators.rows import union_all
@@ -59,7 +61,9 @@ def load_feeds(spark: SparkSession, input_dir: str, report: Report) -> tuple[Fee
     A lookup feed that is absent or empty is skipped. Empty hardware, or a missing field that a
     join depends on, raises an error that names it.
     """
-    columns = {name: stored_columns(spark, input_dir, name) for name in report.feeds}
+    columns = run_together(
+        spark, {name: partial(stored_columns, spark, input_dir, name) for name in report.feeds}
+    )
     feeds = {
         name: read_table(spark, input_dir, name) if stored else empty_table(spark, SCHEMAS[name])
         for name, stored in columns.items()

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.concurrency import run_together
 from fleetledger.folders import find, numbered, publishing
 from fleetledger.functions import page_json
 from fleetledger.operators.joins import anti_join, join_on, mark_matches
@@ -102,7 +104,7 @@ def _judge_runs(deliveries: DataFrame, feeds: Feeds, report: Report) -> DataFram
             on_both_sides = f"{_holds(f'{supplier}.{column}')} AND {_holds(f'hardware.{column}')}"
             flags.append(f"{used} AND {on_both_sides} AS clash_{column}")
     flags.append(f"array_distinct(array_compact(array({', '.join(missing)}))) AS missing")
-    return materialize(deliveries.selectExpr(*RUN, *flags))
+    return stage(deliveries.selectExpr(*RUN, *flags))
 
 
 def _settle_fields(joined: DataFrame, report: Report, merge_overlaps: bool) -> DataFrame:
@@ -187,12 +189,16 @@ def export_run_reports(
     built = build_run_reports(responses, report, strict_keys, merge_overlaps)
 
     path = f"{root}/export={max(exports, default=0) + 1}"
+    folders, order_by = ["customer_id", "stamp"], ["run_at", "record_no", *report.tie_breakers]
+    tables = {
+        "runs": count_by(built.rows, [*RUN, "stamp"], "row_count"),
+        "feeds": built.feeds,
+        "rejected": built.rejected,
+    }
     with publishing(spark, path) as draft:
-        order_by = ["run_at", "record_no", *report.tie_breakers]
-        total = write_report_files(built.rows, f"{draft}/snapshots", ["customer_id", "stamp"], order_by)
-        count_by(built.rows, [*RUN, "stamp"], "row_count").write.parquet(f"{draft}/runs")
-        built.feeds.write.parquet(f"{draft}/feeds")
-        built.rejected.write.parquet(f"{draft}/rejected")
+        writes = {name: partial(rows.write.parquet, f"{draft}/{name}") for name, rows in tables.items()}
+        writes["snapshots"] = partial(write_report_files, built.rows, f"{draft}/snapshots", folders, order_by)
+        total = run_together(spark, writes)["snapshots"]
     log.info("wrote %d report rows to %s; see its feeds and rejected tables", total, path)
     return built
 

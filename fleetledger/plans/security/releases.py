@@ -11,7 +11,7 @@ from fleetledger.operators.ranking import block_of, rank_within
 from fleetledger.plans.reports.lookups import listed_elements
 from fleetledger.sources.catalog import ELEMENT
 from fleetledger.sources.tables import read_table
-from fleetledger.workspace import materialize
+from fleetledger.workspace import materialize, stage
 
 SOFTWARE = ("sw_type", "sw_version")
 
@@ -28,7 +28,7 @@ def _rank_versions(elements: DataFrame) -> DataFrame:
         start=0,
         descending=True,
     )
-    return materialize(join_on(versions, releases, ["sw_type", "release"]).drop("release"))
+    return stage(join_on(versions, releases, ["sw_type", "release"]).drop("release"))
 
 
 def measure_release_lag(network_elements: DataFrame) -> DataFrame:

@@ -136,6 +136,7 @@ FEEDS = {
 }
 
 CUSTOMER_FEEDS = tuple(name for name, feed in FEEDS.items() if not feed.shared)
+SHARED_FEEDS = tuple(name for name, feed in FEEDS.items() if feed.shared)
 
 RESPONSES = "api_pages"
 RESPONSE_SCHEMA = (

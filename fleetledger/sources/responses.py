@@ -1,7 +1,7 @@
 """From saved responses to pages and records.
 
 A response is *good* if its status is below 400 and its body is one JSON object. Each body is
-parsed once, where it is read, and only what a job needs of it is shuffled.
+decoded where it is read, and only what a job needs of it is shuffled.
 """
 
 from __future__ import annotations

@@ -5,12 +5,12 @@ from __future__ import annotations
 import base64
 import json
 import os
-import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http import HTTPStatus
 from http.client import HTTPException
+from time import sleep
 from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -57,7 +57,7 @@ class ServiceClient:
 
         A refused token is renewed once. While the service throttles, the pause doubles.
         """
-        time.sleep(self._pause)
+        sleep(self._pause)
         query = urlencode(
             {
                 "customerId": request["customer_id"],

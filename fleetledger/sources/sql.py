@@ -50,7 +50,7 @@ kept AS (
         row_number() OVER (
             PARTITION BY customer_id, run_at, feed ORDER BY page_no, record_pos) AS record_no
     FROM records JOIN stops USING (customer_id, run_at, feed)
-    WHERE page_no < stop_page OR (page_no = stop_page AND stop_reason = 'last_page'))
+    WHERE page_no BETWEEN 1 AND stop_page - 1 OR (page_no = stop_page AND stop_reason = 'last_page'))
 """
 
 LINKING_FIELDS = """record ->> 'hwInstanceId' AS hw_instance_id,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,11 @@ from fleetledger.operators.rows import union_all
 from fleetledger.plans.reports.full import FULL_REPORT
 from fleetledger.plans.reports.lookups import build_bridge
 from fleetledger.sinks.stored_table import StoredTable
-from fleetledger.sources.catalog import CLEAN_SERIAL, CUSTOMER_FEEDS, ELEMENT, RAW_SERIAL, UNIT
+from fleetledger.sources.catalog import CLEAN_SERIAL, CUSTOMER_FEEDS, ELEMENT, RAW_SERIAL, SHARED_FEEDS, UNIT
 from fleetledger.sources.tables import read_feeds
-from fleetledger.streaming.inputs import replay_table
+from fleetledger.streaming.inputs import replay_tables
 from fleetledger.streaming.runner import Tables, recompute_into, stream_into
-from fleetledger.workspace import materialize, scratch_dir
+from fleetledger.workspace import materialize, scratch_dir, stage
 
 # The keys by which lookup feeds reach hardware.
 _FEEDS_BY_KEY = {
@@ -33,7 +35,7 @@ def _affected_report_rows(new: Tables, seen: Tables, bulletins: Tables) -> DataF
         arrivals = union_all(new[name].select(*key) for name in names)
         hardware = mark_matches(hardware, arrivals, key, "reached", nulls_match=True)
         hardware = hardware.withColumn("affected", F.expr("affected OR reached")).drop("reached")
-    affected = materialize(hardware.where("affected"))
+    affected = stage(hardware.where("affected"))
     lookups = {
         name: semi_join(seen[name], affected, key, nulls_match=True)
         for key, names in _FEEDS_BY_KEY.items()
@@ -42,18 +44,16 @@ def _affected_report_rows(new: Tables, seen: Tables, bulletins: Tables) -> DataF
     return FULL_REPORT.build({"hardware": affected, **lookups, **bulletins})
 
 
-def maintain_asset_report(
-    streams: Tables, bulletins: Tables, output_dir: str, interval: str | None = None
-) -> DataFrame:
+def maintain_asset_report(feeds: Tables, output_dir: str, interval: str | None = None) -> DataFrame:
     """Upsert affected rows into the table ``asset_report`` after each batch, and return it.
 
-    ``streams`` holds the five customer feeds and ``bulletins`` the two static ones. After every
-    batch the table equals the full report of all rows so far, in whatever order they came.
+    The five customer feeds are streams, and the two bulletin feeds are static. After every batch
+    the table equals the full report of all rows so far, in whatever order they came.
     """
-    table = StoredTable(streams["hardware"].sparkSession, f"{output_dir}/asset_report", ["arrival_no"])
-    return recompute_into(
-        streams, lambda new, seen: _affected_report_rows(new, seen, bulletins), table, interval
-    )
+    streams = {name: feeds[name] for name in CUSTOMER_FEEDS}
+    recompute = partial(_affected_report_rows, bulletins={name: feeds[name] for name in SHARED_FEEDS})
+    table = StoredTable(feeds["hardware"].sparkSession, f"{output_dir}/asset_report", ["arrival_no"])
+    return recompute_into(streams, recompute, table, interval)
 
 
 def maintain_id_bridge(
@@ -86,7 +86,7 @@ def _affected_matches(new: Tables, seen: Tables) -> DataFrame:
         )
 
     units = mark_matches(units_of(seen), new["hardware"], ["arrival_no"], "is_new")
-    units = materialize(
+    units = stage(
         mark_matches(units, lines_of(new), slot, "reached")
         .where("is_new OR reached")
         .select("arrival_no", "serial_number", "fetched_at", *slot)
@@ -115,20 +115,17 @@ def match_contracts(
 
 def stream_asset_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the five customer feeds into a continuously updated full report."""
-    return maintain_asset_report(
-        {name: replay_table(spark, data_dir, name) for name in CUSTOMER_FEEDS},
-        read_feeds(spark, data_dir, ["advisory_bulletins", "eol_bulletins"]),
-        scratch_dir(spark, "stream"),
-    )
+    feeds = replay_tables(spark, data_dir, CUSTOMER_FEEDS) | read_feeds(spark, data_dir, SHARED_FEEDS)
+    return maintain_asset_report(feeds, scratch_dir(spark, "stream"))
 
 
 def stream_id_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay hardware and coverage into a bridge that corrects itself as better rows arrive."""
-    streams = [replay_table(spark, data_dir, name) for name in ("hardware", "coverage")]
-    return maintain_id_bridge(*streams, scratch_dir(spark, "stream"))
+    streams = replay_tables(spark, data_dir, ["hardware", "coverage"])
+    return maintain_id_bridge(*streams.values(), scratch_dir(spark, "stream"))
 
 
 def stream_hardware_coverage_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay hardware and coverage, matching units with the contract lines that came with them."""
-    streams = [replay_table(spark, data_dir, name) for name in ("hardware", "coverage")]
-    return match_contracts(*streams, scratch_dir(spark, "stream"))
+    streams = replay_tables(spark, data_dir, ["hardware", "coverage"])
+    return match_contracts(*streams.values(), scratch_dir(spark, "stream"))

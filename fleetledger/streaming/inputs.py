@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetledger.concurrency import run_together
 from fleetledger.sources.catalog import SCHEMAS
 from fleetledger.sources.tables import read_table, table_path
 from fleetledger.workspace import scratch_dir
@@ -34,3 +37,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
         files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     return watch_folder(spark, path, name, math.ceil(files / batches))
+
+
+def replay_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Apply :func:`replay_table` to several tables."""
+    return run_together(spark, {name: partial(replay_table, spark, data_dir, name) for name in names})

@@ -38,7 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, for readers that each need only some columns."""
+    """Like :func:`materialize`, but as a Parquet table.
+
+    Readers can then skip columns, and Spark knows the real size when it plans a join: a result
+    that turns out small is broadcast, which spares the other side its shuffle.
+    """
     path = scratch_dir(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
