@@ -76,7 +76,7 @@ def fan_out_join(
     coming. Keys with more than ``partners_per_salt`` rows in ``other`` are therefore salted:
     those rows are dealt into shares of about that size, and each share meets ``rows`` on its own.
     """
-    other = stage(other)
+    other = stage(other if nulls_match else not_null(other, *keys))
     crowded = (
         count_by(other, keys, "_partners")
         .where(F.col("_partners") > partners_per_salt)

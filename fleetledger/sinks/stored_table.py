@@ -54,13 +54,13 @@ class StoredTable:
         if version <= latest:
             return False
         self._publish(rows, "changes", version)
-        if len(self._current_versions()[1]) >= self.compact_every:
+        if len(self._parts(version)[1]) >= self.compact_every:
             self._publish(self.read(), "full", version)
         return True
 
-    def read(self) -> DataFrame:
-        """Return the table as it is now. Later writes do not affect the result."""
-        full, changed = self._current_versions()
+    def read(self, version: int | None = None) -> DataFrame:
+        """Return the table as of a version, by default the last. Later writes do not affect it."""
+        full, changed = self._parts(version or self.version())
         if not full and not changed:
             raise TableReadError(self.path, "nothing has been written there")
         base = self._scan("full", [full]).drop("version") if full else None
@@ -84,10 +84,10 @@ class StoredTable:
     def _versions(self, kind: str) -> list[int]:
         return numbered(self.spark, f"{self.path}/{kind}", "version")
 
-    def _current_versions(self) -> tuple[int, list[int]]:
-        """Return the newest full version, or 0, and the changes made since."""
-        full = max(self._versions("full"), default=0)
-        return full, [version for version in self._versions("changes") if version > full]
+    def _parts(self, version: int) -> tuple[int, list[int]]:
+        """Return the full version that a version builds on, or 0, and the changes in between."""
+        full = max((number for number in self._versions("full") if number <= version), default=0)
+        return full, [number for number in self._versions("changes") if full < number <= version]
 
     def _publish(self, rows: DataFrame, kind: str, version: int) -> None:
         with publishing(self.spark, f"{self.path}/{kind}/version={version}") as draft:

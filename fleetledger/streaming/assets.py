@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetledger.functions.text import clean_serial
 from fleetledger.operators.joins import anti_join, fan_out_join, mark_matches, semi_join
@@ -28,20 +27,20 @@ _FEEDS_BY_KEY = {
 _CLOCK_HOUR = "unix_date(date(fetched_at)) * 24L + hour(fetched_at)"
 
 
-def _affected_report_rows(new: Tables, seen: Tables, bulletins: Tables) -> DataFrame:
-    """Rebuild the report rows of new hardware, and of hardware that a new lookup row reaches."""
-    hardware = mark_matches(seen["hardware"], new["hardware"], ["arrival_no"], "affected")
+def _affected_report_rows(new: Tables, old: Tables, bulletins: Tables) -> DataFrame:
+    """Build the report rows of new hardware, and of old hardware that a new lookup row reaches."""
+    reached = old["hardware"]
     for key, names in _FEEDS_BY_KEY.items():
         arrivals = union_all(new[name].select(*key) for name in names)
-        hardware = mark_matches(hardware, arrivals, key, "reached", nulls_match=True)
-        hardware = hardware.withColumn("affected", F.expr("affected OR reached")).drop("reached")
-    affected = stage(hardware.where("affected"))
+        reached = mark_matches(reached, arrivals, key, f"by_{key[-1]}", nulls_match=True)
+    reached = reached.where(" OR ".join(f"by_{key[-1]}" for key in _FEEDS_BY_KEY))
+    hardware = new["hardware"].unionByName(stage(reached.selectExpr(*new["hardware"].columns)))
     lookups = {
-        name: semi_join(seen[name], affected, key, nulls_match=True)
+        name: new[name].unionByName(semi_join(old[name], hardware, key, nulls_match=True))
         for key, names in _FEEDS_BY_KEY.items()
         for name in names
     }
-    return FULL_REPORT.build({"hardware": affected, **lookups, **bulletins})
+    return FULL_REPORT.build({"hardware": hardware, **lookups, **bulletins})
 
 
 def maintain_asset_report(feeds: Tables, output_dir: str, interval: str | None = None) -> DataFrame:
@@ -64,38 +63,36 @@ def maintain_id_bridge(
     return stream_into(build_bridge(hardware, coverage).drop("pair_count"), table, interval)
 
 
-def _affected_matches(new: Tables, seen: Tables) -> DataFrame:
-    """Match again the new units, and those near which a new contract line has landed.
+def _slotted_units(hardware: DataFrame) -> DataFrame:
+    return hardware.withColumn("serial", clean_serial()).selectExpr(
+        *CLEAN_SERIAL, f"{_CLOCK_HOUR} AS hour", "arrival_no", "serial_number", "fetched_at"
+    )
 
-    A line is filed under its clock hour and the two beside it, so a unit meets only lines that are
-    close in time, however often its serial has been fetched.
-    """
-    slot = [*CLEAN_SERIAL, "hour"]
 
-    def units_of(feeds: Tables) -> DataFrame:
-        return feeds["hardware"].withColumns({"serial": clean_serial(), "hour": F.expr(_CLOCK_HOUR)})
-
-    def lines_of(feeds: Tables) -> DataFrame:
-        return feeds["coverage"].withColumn("serial", clean_serial()).selectExpr(
-            *CLEAN_SERIAL,
-            f"explode(sequence({_CLOCK_HOUR} - 1, {_CLOCK_HOUR} + 1)) AS hour",
-            "arrival_no AS coverage_arrival_no",
-            "fetched_at AS coverage_fetched_at",
-            "contract_number",
-            "coverage_status",
-        )
-
-    units = mark_matches(units_of(seen), new["hardware"], ["arrival_no"], "is_new")
-    units = stage(
-        mark_matches(units, lines_of(new), slot, "reached")
-        .where("is_new OR reached")
-        .select("arrival_no", "serial_number", "fetched_at", *slot)
-    )
-    matches = materialize(
-        fan_out_join(units, semi_join(lines_of(seen), units, slot), slot, "inner").where(
-            "abs(coverage_fetched_at - fetched_at) <= INTERVAL 1 HOUR"
-        )
+def _slotted_lines(coverage: DataFrame) -> DataFrame:
+    """File each line under its clock hour and the two beside it.
+
+    A unit then meets only lines that are close in time, however often its serial was fetched.
+    """
+    return coverage.withColumn("serial", clean_serial()).selectExpr(
+        *CLEAN_SERIAL,
+        f"explode(sequence({_CLOCK_HOUR} - 1, {_CLOCK_HOUR} + 1)) AS hour",
+        "arrival_no AS coverage_arrival_no",
+        "fetched_at AS coverage_fetched_at",
+        "contract_number",
+        "coverage_status",
     )
+
+
+def _affected_matches(new: Tables, old: Tables) -> DataFrame:
+    """Match the new units, and again the old ones near which a new contract line has landed."""
+    slot = [*CLEAN_SERIAL, "hour"]
+    new_lines = _slotted_lines(new["coverage"])
+    reached = stage(semi_join(_slotted_units(old["hardware"]), new_lines, slot))
+    units = _slotted_units(new["hardware"]).unionByName(reached)
+    lines = new_lines.unionByName(semi_join(_slotted_lines(old["coverage"]), units, slot))
+    within_an_hour = "abs(coverage_fetched_at - fetched_at) <= INTERVAL 1 HOUR"
+    matches = materialize(fan_out_join(units, lines, slot, "inner").where(within_an_hour))
     return union_all([matches, anti_join(units, matches, ["arrival_no"])]).select(
         "arrival_no", "coverage_arrival_no", *RAW_SERIAL, "contract_number", "coverage_status"
     )

@@ -43,8 +43,9 @@ def ingest_pages(responses: DataFrame, output_dir: str, interval: str | None = N
 def maintain_progress(responses: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
     """Keep in ``extract_progress`` how many due pages each run's feeds have, and return it."""
 
-    def affected_feeds(new: Tables, seen: Tables) -> DataFrame:
-        return track_progress(semi_join(seen[RESPONSES], new[RESPONSES], RUN_FEED))
+    def affected_feeds(new: Tables, old: Tables) -> DataFrame:
+        earlier = semi_join(old[RESPONSES], new[RESPONSES], RUN_FEED)
+        return track_progress(new[RESPONSES].unionByName(earlier))
 
     table = StoredTable(responses.sparkSession, f"{output_dir}/extract_progress", key=RUN_FEED)
     return recompute_into({RESPONSES: read_envelopes(responses)}, affected_feeds, table, interval)

@@ -100,7 +100,7 @@ def recompute_into(
     """Keep a table current whose rows a later arrival can overturn, and return it.
 
     Spark's own stream joins can neither take back a row nor split a hot key. Here each batch is
-    appended to a journal instead. ``recompute(new, seen)`` gets the batch and the journal so far,
+    appended to a journal instead. ``recompute(new, old)`` gets the batch and the earlier rows,
     both by stream name, and returns the rows of the keys that the batch affects, for an upsert.
     """
     journal = StoredTable(table.spark, f"{table.path}/journal", partition_by=["stream"])
@@ -115,8 +115,8 @@ def recompute_into(
     def update(batch: DataFrame, version: int) -> None:
         journal.write(batch, version)
         new = journal.read_changes(version)
-        seen = _of_same_customers(journal.read(), new)
-        table.write(recompute(by_stream(new), by_stream(seen)), version)
+        old = _of_same_customers(journal.read(version - 1), new) if version > 1 else new.limit(0)
+        table.write(recompute(by_stream(new), by_stream(old)), version)
 
     run_batches(tagged, update, f"{table.path}/checkpoint", interval)
     return table.read()

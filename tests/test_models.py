@@ -191,8 +191,9 @@ def test_linkage_recovers_broken_links_and_leaves_strangers_apart(spark, tmp_pat
     for kind in ("line_to_unit", "unit_to_device", "device_to_device"):
         found, planted = ({link for link in group if link[0] == kind} for group in (links, truth))
         assert len(found & planted) >= 0.95 * len(found | planted) > 20
-    weights = json.loads((tmp_path / "model.json").read_text())["weights"]["line_to_unit"]
-    assert weights["serial=one_edit"] > 0 > weights["serial=different"]
+    weights = dict(tuples(spark.read.parquet(f"{tmp_path}/model"), "evidence", "match_weight"))
+    assert weights["serial=one_edit, element=same, vacant=true"] > 0
+    assert weights["serial=same_batch, element=same, vacant=false"] < 0
 
 
 def test_linkage_gives_each_record_one_partner_of_its_own_customer(spark, awkward_dir, tmp_path):
