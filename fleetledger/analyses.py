@@ -30,6 +30,7 @@ ANALYSES = {
         from_pages.optional_enrichment,
         overlapping_fields.overlapping_field_merge,
         scan.extract_summary,
+        scan.extract_volume_swings,
         scan.page_unnest,
         progress.page_metadata,
         overlaps.page_overlap_duplicates,
@@ -45,6 +46,7 @@ ANALYSES = {
         duplicates.ip_address_conflicts,
         duplicates.element_golden_record,
         report_accuracy.report_completeness,
+        report_accuracy.null_key_effects,
         report_accuracy.advisory_count_inflation,
         report_accuracy.lifecycle_date_mismatches,
         exposure.critical_advisories,
@@ -60,9 +62,11 @@ ANALYSES = {
         coverage.superseded_contracts,
         coverage.coverage_beyond_support,
         lifecycle.end_of_support_forecast,
+        lifecycle.device_support_ends,
         lifecycle.asset_risk_register,
         changes.snapshot_diff,
         changes.advisory_remediation_times,
+        changes.software_upgrade_paths,
         element_links.asset_identity_clusters,
         element_links.transitive_bridge,
         typos.fuzzy_serial_matches,

@@ -26,7 +26,7 @@ from fleetledger.plans.history.elements import update_element_history
 from fleetledger.plans.history.hardware import upsert_hardware
 from fleetledger.plans.reports.bridged import BRIDGED_REPORT
 from fleetledger.plans.reports.export import export_inventory, export_report
-from fleetledger.plans.reports.from_pages import export_run_reports
+from fleetledger.plans.reports.from_pages import RunOptions, export_run_reports
 from fleetledger.plans.reports.full import FULL_REPORT
 from fleetledger.session import build_session
 from fleetledger.sources.catalog import CUSTOMER_FEEDS, FEEDS, RESPONSES, SHARED_FEEDS
@@ -79,8 +79,8 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _run_reports(spark: SparkSession, args: Namespace) -> None:
     """Export a CSV snapshot for each run in the saved responses that has none yet."""
-    responses = read_responses(spark, args.input)
-    export_run_reports(responses, args.output, args.report, args.strict_keys, args.merge_overlaps)
+    options = RunOptions(args.strict_keys, args.merge_overlaps, args.refuse_truncated)
+    export_run_reports(read_responses(spark, args.input), args.output, args.report, options)
 
 
 def _inventory(spark: SparkSession, args: Namespace) -> None:
@@ -177,6 +177,9 @@ def build_parser() -> ArgumentParser:
     run_reports.add_argument(
         "--merge-overlaps", action="store_true", help="fill fields that both hardware and a lookup carry"
     )
+    run_reports.add_argument(
+        "--refuse-truncated", action="store_true", help="reject runs with a failed or missing page"
+    )
     add("inventory", _inventory)
 
     add("update", _update).add_argument("name", choices=UPDATES)

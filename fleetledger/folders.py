@@ -36,16 +36,27 @@ def numbered(spark: SparkSession, folder: str, name: str) -> list[int]:
     return sorted(int(path.rpartition("=")[2]) for path in find(spark, f"{folder}/{name}=*"))
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small new JSON file."""
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """Return the size of everything in a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps(value, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small new JSON file."""
+    write_bytes(spark, path, json.dumps(value, indent=2).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file."""
     file_system, location = _locate(spark, path)

@@ -30,6 +30,7 @@ def join_on(
     shuffle. Under plain equality, a side that was just aggregated by the same keys skips its
     shuffle, and the whole hot key lands in one task. Null-safe equality hashes keys in its own
     way, so it is used in either mode: the reduced side is shuffled and the split happens.
+    For the same reason, neither side should itself be a ``join_on`` by the same keys.
     """
     if not nulls_match:
         other = not_null(other, *keys)
@@ -90,7 +91,7 @@ def fan_out_join(
         joined = rows.join(other, list(keys), how)
         return joined.selectExpr(*[f"`{column}`" for column in dict.fromkeys(rows.columns + other.columns)])
 
-    salts = F.coalesce("_salts", F.lit(1))
+    crowded, salts = stage(crowded), F.coalesce("_salts", F.lit(1))
     shares = (
         join_on(other, crowded, keys, "left", nulls_match)
         .withColumns({"_salt": F.pmod(F.xxhash64(*other.columns), salts), "_met": F.lit(True)})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from fleetledger.plans.extract.progress import ENVELOPE_COLUMNS, list_missing_pa
 from fleetledger.sources.catalog import FEEDS, PAGE, RESPONSE_SCHEMA, RESPONSES, RUN, RUN_FEED
 from fleetledger.sources.responses import parse_responses
 from fleetledger.sources.tables import empty_table, table_path
-from fleetledger.workspace import materialize
+from fleetledger.workspace import materialize, stage
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +35,7 @@ def _read_saved(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SAVED_SCHEMA).parquet(path).drop("wave")
 
 
-def plan_wave(wanted: DataFrame, saved: DataFrame, max_attempts: int) -> DataFrame:
+def plan_requests(wanted: DataFrame, saved: DataFrame, max_attempts: int) -> DataFrame:
     """Return the pages to request next for the ``wanted`` runs and feeds, with their attempts."""
     envelopes = semi_join(saved.select(*ENVELOPE_COLUMNS), wanted, RUN_FEED)
     worth_a_try = F.col("last_status").isNull() | ~F.col("last_status").isin(*FINAL_STATUSES)
@@ -45,34 +46,39 @@ def plan_wave(wanted: DataFrame, saved: DataFrame, max_attempts: int) -> DataFra
     return outstanding.select(*PAGE, "attempts").unionByName(unstarted)
 
 
+def _save_wave(answers: DataFrame, path: str) -> None:
+    spark = answers.sparkSession
+    wave = max(numbered(spark, path, "wave"), default=0) + 1
+    response_id = (wave << _WAVE_SHIFT) + F.monotonically_increasing_id()
+    responses = parse_responses(answers.select(response_id.alias("response_id"), "*"))
+    with publishing(spark, f"{path}/wave={wave}") as draft:
+        responses.drop("document").write.parquet(draft)
+    log.info("saved wave %d of responses in %s", wave, path)
+
+
 def download_feeds(
     runs: DataFrame,
     fetch: Callable[[DataFrame], DataFrame],
     output_dir: str,
     feeds: Sequence[str] = tuple(FEEDS),
     max_attempts: int = 3,
+    pages_per_wave: int = 100_000,
 ) -> DataFrame:
     """Fetch the feeds of each ``customer_id`` and ``run_at``, and return all saved responses.
 
     ``fetch`` answers a table of requests; see :func:`fleetledger.sources.service.fetch_pages`.
-    The first wave asks for every page 1, which tells how many pages there are. Later waves ask for
-    the rest, all at once, and again for those that failed. Each wave is added whole to the table
-    ``api_pages`` of ``output_dir``, so a download that is started again goes on where it stopped.
+    Every page 1 is asked for first, which tells how many pages there are. Then come all the rest,
+    and again those that failed. Responses are added to the table ``api_pages`` of ``output_dir`` in
+    waves of about ``pages_per_wave``, so a stop or a lost executor costs one wave at most.
     """
-    spark = runs.sparkSession
     path = table_path(output_dir, RESPONSES)
-    wanted = materialize(
-        runs.select(*RUN).distinct().withColumn("feed", F.explode(F.lit(list(feeds))))
-    )
+    wanted = stage(runs.select(*RUN).distinct().withColumn("feed", F.explode(F.lit(list(feeds)))))
     while True:
-        saved = _read_saved(spark, path)
-        requests = materialize(plan_wave(wanted, saved, max_attempts))
-        if requests.isEmpty():
+        saved = _read_saved(runs.sparkSession, path)
+        requests = materialize(plan_requests(wanted, saved, max_attempts))
+        waves = math.ceil(requests.count() / pages_per_wave)
+        if not waves:
             return saved
-        wave = max(numbered(spark, path, "wave"), default=0) + 1
-        response_id = (wave << _WAVE_SHIFT) + F.monotonically_increasing_id()
-        answered = fetch(requests).withColumn("response_id", response_id)
-        with publishing(spark, f"{path}/wave={wave}") as draft:
-            parse_responses(answered).select(*saved.columns).write.parquet(draft)
-        log.info("saved wave %d of responses in %s", wave, path)
+        for wave in range(waves):
+            _save_wave(fetch(requests.where(F.pmod(F.xxhash64(*PAGE), F.lit(waves)) == wave)), path)
         wanted = requests.select(*RUN_FEED).distinct()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions import page_json
@@ -77,6 +77,22 @@ def summarize_walk(walk: DataFrame) -> DataFrame:
     )
 
 
+def find_volume_swings(responses: DataFrame, tolerance: float = 0.2) -> DataFrame:
+    """Return the feeds whose kept records differ from the previous run's by over ``tolerance``."""
+    runs_in_time = Window.partitionBy("customer_id", "feed").orderBy("run_at")
+    return (
+        summarize_walk(walk_pages(responses))
+        .select(
+            *RUN_FEED,
+            "stop_reason",
+            "records_kept",
+            F.lag("run_at").over(runs_in_time).alias("previous_run_at"),
+            F.lag("records_kept").over(runs_in_time).alias("previous_records"),
+        )
+        .where(f"abs(records_kept - previous_records) > {tolerance} * previous_records")
+    )
+
+
 def save_records(
     responses: DataFrame, output_dir: str, feeds: Sequence[str] = tuple(FEEDS)
 ) -> DataFrame:
@@ -106,3 +122,8 @@ def page_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show why each run's feeds ended, which exposes extracts that were silently cut short."""
     return summarize_walk(walk_pages(read_responses(spark, data_dir)))
+
+
+def extract_volume_swings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag feeds that shrank or grew sharply, since one can end normally and still be wrong."""
+    return find_volume_swings(read_responses(spark, data_dir))

@@ -26,6 +26,15 @@ LEFT JOIN (
     FROM kept GROUP BY ALL) USING (customer_id, run_at, feed)
 """
 
+EXTRACT_VOLUME_SWINGS_SQL = f"""
+WITH summary AS ({EXTRACT_SUMMARY_SQL})
+SELECT n.customer_id, n.run_at, n.feed, n.stop_reason, n.records_kept,
+    p.run_at AS previous_run_at, p.records_kept AS previous_records
+FROM summary n
+ASOF JOIN summary p ON n.customer_id = p.customer_id AND n.feed = p.feed AND n.run_at > p.run_at
+WHERE 5 * abs(n.records_kept - p.records_kept) > p.records_kept
+"""
+
 PAGE_METADATA_SQL = f"""
 WITH {PAGES}
 SELECT response_id, customer_id, run_at, feed, page_no,

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.functions.text import release_numbers
 from fleetledger.operators.rows import not_null
 from fleetledger.operators.timelines import compare_consecutive, merge_periods
 from fleetledger.plans.history.snapshots import snapshot_records
 from fleetledger.plans.security.findings import FINDING
-from fleetledger.sources.catalog import ADVISORY_ID, RUN, UNIT
+from fleetledger.plans.security.releases import SOFTWARE
+from fleetledger.sources.catalog import ADVISORY_ID, ELEMENT, RUN, UNIT
 from fleetledger.sources.responses import RECORD_ORDER
 from fleetledger.sources.tables import read_responses
 
@@ -59,6 +61,22 @@ def measure_remediation(responses: DataFrame) -> DataFrame:
     )
 
 
+def count_software_moves(responses: DataFrame) -> DataFrame:
+    """Count how often elements went from one release of their software to another."""
+    records = snapshot_records(responses, "network_elements", ["ne_instance_id", *SOFTWARE])
+    elements = not_null(records, "ne_instance_id").withColumn("software", F.struct(*SOFTWARE))
+    before, after = release_numbers("from_version"), release_numbers("to_version")
+    return (
+        compare_consecutive(elements, ELEMENT, "software", RECORD_ORDER)
+        .where("old.sw_type = new.sw_type AND old.sw_version != new.sw_version")
+        .selectExpr("customer_id", "new.sw_type", "old.sw_version AS from_version", "new.sw_version AS to_version")
+        .where((F.size(before) > 0) & (F.size(after) > 0) & (before != after))
+        .groupBy("sw_type", "from_version", "to_version")
+        .agg(F.count("*").alias("move_count"), F.count_distinct("customer_id").alias("customer_count"))
+        .withColumn("is_upgrade", after > before)
+    )
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each customer's hardware changed between complete extracts."""
     return diff_hardware(read_responses(spark, data_dir))
@@ -67,3 +85,8 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def advisory_remediation_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many findings were fixed, how long that took and how many came back."""
     return measure_remediation(read_responses(spark, data_dir))
+
+
+def software_upgrade_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which upgrades customers really make, and which releases they back out of."""
+    return count_software_moves(read_responses(spark, data_dir))

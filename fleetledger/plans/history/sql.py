@@ -62,18 +62,35 @@ SELECT customer_id, arrival_no, NULL, serial_number, contract_number, coverage_e
 FROM coverage WHERE customer_id NOT IN (SELECT customer_id FROM replacements)
 """
 
-ELEMENT_HISTORY_SQL = f"""
-WITH {PAGES},
+_ELEMENT_STATES = f"""
 states AS (
     SELECT *, {id_of("neInstanceId")} AS ne_instance_id, record ->> 'hostname' AS hostname,
-        record ->> 'ipAddress' AS ip_address, record ->> 'swVersion' AS sw_version
+        record ->> 'ipAddress' AS ip_address, record ->> 'swType' AS sw_type,
+        record ->> 'swVersion' AS sw_version
     FROM records JOIN snapshots USING (customer_id, run_at, feed)
-    WHERE feed = 'network_elements' AND ne_instance_id IS NOT NULL),
+    WHERE feed = 'network_elements' AND ne_instance_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id, run_at, ne_instance_id ORDER BY page_no, record_pos) = 1)
+"""
+
+SOFTWARE_UPGRADE_PATHS_SQL = f"""
+WITH {PAGES}, {_ELEMENT_STATES},
+numbered AS (
+    SELECT *, regexp_extract_all(sw_version, '[0-9]+')::HUGEINT[] AS numbers
+    FROM states WHERE len(numbers) > 0)
+SELECT sw_type, o.sw_version AS from_version, n.sw_version AS to_version, count(*) AS move_count,
+    count(DISTINCT customer_id) AS customer_count, n.numbers > o.numbers AS is_upgrade
+FROM numbered o JOIN numbered n USING (customer_id, ne_instance_id, sw_type)
+WHERE n.snapshot_no = o.snapshot_no + 1 AND n.numbers != o.numbers GROUP BY ALL
+"""
+
+ELEMENT_HISTORY_SQL = f"""
+WITH {PAGES}, {_ELEMENT_STATES},
 stretches AS (
     SELECT *, snapshot_no - row_number() OVER (
         PARTITION BY customer_id, ne_instance_id, hostname, ip_address, sw_version ORDER BY run_at
     ) AS stretch
-    FROM {first_rows("states", "customer_id, run_at, ne_instance_id", "page_no, record_pos")})
+    FROM states)
 SELECT customer_id, ne_instance_id, min(run_at) AS valid_from,
     arg_max_null(next_run_at, run_at) AS valid_to,
     (row_number() OVER (PARTITION BY customer_id, ne_instance_id ORDER BY min(run_at)))::INTEGER

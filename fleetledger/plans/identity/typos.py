@@ -7,28 +7,28 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.text import clean_serial
 from fleetledger.operators.edit_distance import within_one_edit
-from fleetledger.operators.joins import join_on
+from fleetledger.operators.joins import fan_out_join, join_on
 from fleetledger.operators.rows import count_by, not_null, union_all
 from fleetledger.sources.catalog import RAW_SERIAL
 from fleetledger.sources.tables import read_tables
 from fleetledger.workspace import materialize
 
 
-def _unmatched_serials(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Return per feed the serials only it has, as ``<feed>_serial`` and ``<feed>_clean``."""
-    one_sided = (
-        union_all(feed.select(*RAW_SERIAL, F.lit(side).alias("side")) for side, feed in enumerate(feeds.values()))
-        .groupBy(*RAW_SERIAL)
-        .agg(F.expr("IF(min(side) = max(side), min(side), NULL) AS side"))
-        .withColumn("clean", clean_serial())
+def _unmatched_serials(coverage: DataFrame, hardware: DataFrame) -> list[DataFrame]:
+    """Return for each feed the serials only it has, as ``<feed>_serial`` and ``<feed>_clean``."""
+    sightings = union_all(
+        feed.select(*RAW_SERIAL, F.lit(feed is coverage).alias("covered"))
+        for feed in (coverage, hardware)
     )
-    unmatched = materialize(not_null(one_sided, "side", "clean"))
-    return {
-        name: unmatched.where(F.col("side") == side).selectExpr(
-            "customer_id", f"serial_number AS {name}_serial", f"clean AS {name}_clean"
+    only_in = "CASE WHEN every(covered) THEN 'coverage' WHEN NOT any(covered) THEN 'hardware' END"
+    serials = sightings.groupBy(*RAW_SERIAL).agg(F.expr(only_in).alias("feed"))
+    unmatched = materialize(not_null(serials.withColumn("clean", clean_serial()), "feed", "clean"))
+    return [
+        unmatched.where(F.col("feed") == feed).selectExpr(
+            "customer_id", f"serial_number AS {feed}_serial", f"clean AS {feed}_clean"
         )
-        for side, name in enumerate(feeds)
-    }
+        for feed in ("coverage", "hardware")
+    ]
 
 
 def match_mistyped_serials(coverage: DataFrame, hardware: DataFrame) -> DataFrame:
@@ -37,12 +37,12 @@ def match_mistyped_serials(coverage: DataFrame, hardware: DataFrame) -> DataFram
     Serials are unmatched as written, and compared once cleaned. ``candidate_count`` tells how
     many hardware serials a coverage serial could be.
     """
-    unmatched = _unmatched_serials({"coverage": coverage, "hardware": hardware})
-    near = within_one_edit(*unmatched.values(), ["customer_id"], "coverage_clean", "hardware_clean")
-    candidates = materialize(join_on(near, unmatched["hardware"], ["customer_id", "hardware_clean"], "inner"))
+    lines, units = _unmatched_serials(coverage, hardware)
+    near = within_one_edit(lines, units, ["customer_id"], "coverage_clean", "hardware_clean")
+    candidates = materialize(join_on(near, units, ["customer_id", "hardware_clean"], "inner"))
     typed = ["customer_id", "coverage_clean"]
-    spellings = join_on(unmatched["coverage"], count_by(candidates, typed, "candidate_count"), typed, "inner")
-    return join_on(candidates, spellings, typed, "inner").select(
+    spellings = join_on(lines, count_by(candidates, typed, "candidate_count"), typed, "inner")
+    return fan_out_join(candidates, spellings, typed, "inner").select(
         "customer_id", "coverage_serial", "hardware_serial", "edit_distance", "candidate_count"
     )
 

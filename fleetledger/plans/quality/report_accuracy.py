@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetledger.functions.text import parse_date
 from fleetledger.operators.joins import join_on
 from fleetledger.operators.rows import count_by, not_null
+from fleetledger.plans.reports.definition import Feeds
 from fleetledger.plans.reports.full import FULL_REPORT
 from fleetledger.plans.reports.lookups import weigh_advisories
 from fleetledger.plans.reports.template import HEADINGS
@@ -15,6 +16,8 @@ from fleetledger.plans.support.lifecycle import bulletin_dates
 from fleetledger.sources.catalog import ADVISORY_ID, ELEMENT, UNIT
 from fleetledger.sources.tables import read_feeds, read_tables
 
+_COLUMN_NAME = f"array{tuple(HEADINGS)}[place]"
+
 # Each milestone, with its column in hardware and its column in the bulletins.
 _MILESTONE_COLUMNS = {
     "support": ("ldos_date", "last_date_of_support"),
@@ -24,7 +27,6 @@ _MILESTONE_COLUMNS = {
 
 def measure_completeness(report: DataFrame) -> DataFrame:
     """Return per customer and template column how many cells are filled, and how varied they are."""
-    column_names = ", ".join(f"'{column}'" for column in HEADINGS)
     cells = report.select("customer_id", F.posexplode(F.array(*HEADINGS)).alias("place", "cell"))
     return (
         count_by(cells, ["customer_id", "place", "cell"], "cells")
@@ -36,7 +38,7 @@ def measure_completeness(report: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "customer_id",
-            f"array({column_names})[place] AS column_name",
+            f"{_COLUMN_NAME} AS column_name",
             "row_count",
             "filled_count",
             "distinct_count",
@@ -93,11 +95,36 @@ def find_date_mismatches(hardware: DataFrame, notices: DataFrame, bulletins: Dat
     )
 
 
+def find_inherited_cells(feeds: Feeds) -> DataFrame:
+    """Return the cells of the full report that would read differently with strict keys."""
+    cells = f"array({', '.join(HEADINGS)})"
+    shown = FULL_REPORT.build(feeds).selectExpr("arrival_no", "customer_id", f"{cells} AS shown")
+    strict = FULL_REPORT.build(feeds, nulls_match=False).selectExpr("arrival_no", f"{cells} AS strict")
+    return (
+        shown.join(strict, "arrival_no")
+        .where("shown != strict")
+        .selectExpr("*", "posexplode(shown) AS (place, shown_value)")
+        .selectExpr(
+            "arrival_no",
+            "customer_id",
+            f"{_COLUMN_NAME} AS column_name",
+            "shown_value",
+            "strict[place] AS strict_value",
+        )
+        .where("shown_value != strict_value")
+    )
+
+
 def report_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each column of each customer's full report is filled."""
     return measure_completeness(FULL_REPORT.build(read_feeds(spark, data_dir)))
 
 
+def null_key_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which report cells owe their value to null keys matching, before turning that off."""
+    return find_inherited_cells(read_feeds(spark, data_dir))
+
+
 def advisory_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each customer's true number of findings beside the inflated totals of the report."""
     feeds = read_tables(spark, data_dir, "advisories", "advisory_bulletins", "hardware")

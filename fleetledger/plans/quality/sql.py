@@ -1,7 +1,7 @@
 """What the audits compute, stated plainly in DuckDB SQL. The tests compare the two."""
 
 from fleetledger.functions.sql import SERIAL, UNIT_BULLETINS, date_of, first_rows
-from fleetledger.plans.reports.sql import ASSET_REPORT_SQL, JOIN_BRIDGE_SQL
+from fleetledger.plans.reports.sql import ASSET_REPORT_SQL, ASSET_REPORT_STRICT_KEYS_SQL, JOIN_BRIDGE_SQL
 
 
 def _orphans(source: str, target: str, key: str) -> str:
@@ -111,14 +111,26 @@ FROM (SELECT customer_id, ne_instance_id, {_EARLIEST_VALUES}, count(*) AS row_co
 JOIN {first_rows("network_elements", "customer_id, ne_instance_id")} f USING (customer_id, ne_instance_id)
 """
 
+
+def _cells(report: str) -> str:
+    return f"""(UNPIVOT ({report}) ON COLUMNS(* EXCLUDE (arrival_no, customer_id))
+    INTO NAME column_name VALUE cell)"""
+
+
 REPORT_COMPLETENESS_SQL = f"""
 SELECT customer_id, column_name, count(*) AS row_count, count(nullif(cell, '')) AS filled_count,
     count(DISTINCT nullif(cell, '')) AS distinct_count, filled_count / row_count AS filled_share
-FROM (UNPIVOT ({ASSET_REPORT_SQL}) ON COLUMNS(* EXCLUDE (arrival_no, customer_id))
-    INTO NAME column_name VALUE cell)
+FROM {_cells(ASSET_REPORT_SQL)}
 GROUP BY customer_id, column_name
 """
 
+NULL_KEY_EFFECTS_SQL = f"""
+SELECT arrival_no, customer_id, column_name, a.cell AS shown_value, b.cell AS strict_value
+FROM {_cells(ASSET_REPORT_SQL)} a
+JOIN {_cells(ASSET_REPORT_STRICT_KEYS_SQL)} b USING (arrival_no, customer_id, column_name)
+WHERE a.cell != b.cell
+"""
+
 ADVISORY_COUNT_INFLATION_SQL = """
 WITH weighed AS (
     SELECT *,

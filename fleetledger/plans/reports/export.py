@@ -132,8 +132,9 @@ def export_report(
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Load exported report files with blanks as empty text, and the columns of their subfolders."""
-    return read_csv(spark, path, ", ".join(f"{column} string" for column in HEADINGS)).fillna("")
+    """Load what :func:`export_report` wrote: the template columns and the customer."""
+    schema = ", ".join([*(f"{column} string" for column in HEADINGS), "customer_id bigint"])
+    return read_csv(spark, path, schema).fillna("")
 
 
 def export_inventory(hardware: DataFrame, path: str) -> DataFrame:

@@ -11,14 +11,14 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.concurrency import run_together
 from fleetledger.folders import find, numbered, publishing
 from fleetledger.functions import page_json
 from fleetledger.operators.joins import anti_join, join_on, mark_matches
-from fleetledger.operators.rows import count_by
+from fleetledger.operators.rows import count_by, union_all
 from fleetledger.plans.extract.fields import declared_keys_present, summarize_deliveries
 from fleetledger.plans.extract.scan import kept_records, summarize_walk, walk_pages
 from fleetledger.plans.reports.bridged import BRIDGED_REPORT
@@ -32,6 +32,28 @@ from fleetledger.workspace import materialize, scratch_dir, stage
 
 log = logging.getLogger(__name__)
 
+# yyyyMMdd_HHmmss, from the time's own text: date_format would pass it through the session's zone.
+_STAMP = "translate(left(CAST(run_at AS string), 19), ' -:', '_')"
+_TRUNCATED = "stop_reason IN ('failed', 'missing')"
+
+
+@dataclass(frozen=True)
+class RunOptions:
+    """Stricter or kinder treatment of what a run delivered.
+
+    ``strict_keys`` lets null keys match nothing. ``merge_overlaps`` fills a field that both
+    hardware and a lookup carry, with the lookup's value and failing that hardware's, instead of
+    leaving it blank. ``refuse_truncated`` rejects a run in which a feed ended on a failed or
+    missing page, instead of reporting on the pages before it.
+    """
+
+    strict_keys: bool = False
+    merge_overlaps: bool = False
+    refuse_truncated: bool = False
+
+
+DEFAULT_OPTIONS = RunOptions()
+
 
 @dataclass(frozen=True)
 class RunReports:
@@ -120,33 +142,36 @@ def _settle_fields(joined: DataFrame, report: Report, merge_overlaps: bool) -> D
     return joined.withColumns({column: F.expr(value) for column, value in values.items()})
 
 
+def _sort_runs(runs: DataFrame, endings: DataFrame, options: RunOptions) -> tuple[DataFrame, DataFrame]:
+    """Return the accepted runs, and the others with the ``feed`` and ``field`` at fault."""
+    accepted = runs.where("size(missing) = 0")
+    rejected = runs.selectExpr(*RUN, "explode(missing) AS missing").selectExpr(
+        *RUN, "split_part(missing, '.', 1) AS feed", "split_part(missing, '.', 2) AS field"
+    )
+    if not options.refuse_truncated:
+        return accepted, rejected
+    truncated = endings.where(_TRUNCATED).select(*RUN, "feed")
+    return stage(anti_join(accepted, truncated, RUN)), union_all([rejected, truncated])
+
+
 def build_run_reports(
-    responses: DataFrame,
-    report: Report = FULL_REPORT,
-    strict_keys: bool = False,
-    merge_overlaps: bool = False,
+    responses: DataFrame, report: Report = FULL_REPORT, options: RunOptions = DEFAULT_OPTIONS
 ) -> RunReports:
     """Build a report for every run, from the records that reading its feeds keeps.
 
-    A run that lacks a field needed for a join is rejected; the others go on. A field that both
-    hardware and a lookup carry is left blank, unless ``merge_overlaps`` asks for the lookup's
-    value and failing that hardware's.
+    A run that lacks a field needed for a join is rejected; the others go on.
     """
     walk, feeds = _decode_feeds(responses, report)
     runs = _judge_runs(summarize_deliveries(responses, walk.where("kept")), feeds, report)
-    accepted = runs.where("size(missing) = 0").drop("missing")
-    joined = join_on(report.join(feeds, not strict_keys), accepted, RUN, "inner")
-    # Formatted from its own text, since date_format would pass it through the session's zone.
-    stamp = "translate(left(CAST(run_at AS string), 19), ' -:', '_') AS stamp"
+    endings = summarize_walk(walk)
+    accepted, rejected = _sort_runs(runs, endings, options)
+    joined = join_on(report.join(feeds, not options.strict_keys), accepted, RUN, "inner")
     rows = apply_template(
-        _settle_fields(joined, report, merge_overlaps),
+        _settle_fields(joined, report, options.merge_overlaps),
         report.sources,
-        keep=[*RUN, "arrival_no AS record_no", *report.tie_breakers, stamp],
+        keep=[*RUN, "arrival_no AS record_no", *report.tie_breakers, f"{_STAMP} AS stamp"],
     )
-    rejected = runs.selectExpr(*RUN, "explode(missing) AS missing").selectExpr(
-        *RUN, "split_part(missing, '.', 1) AS feed", "split_part(missing, '.', 2) AS field"
-    )
-    return RunReports(materialize(rows), summarize_walk(walk), rejected)
+    return RunReports(materialize(rows), endings, rejected)
 
 
 def explain_runs(responses: DataFrame, report: Report = FULL_REPORT) -> DataFrame:
@@ -164,12 +189,31 @@ def explain_runs(responses: DataFrame, report: Report = FULL_REPORT) -> DataFram
     )
 
 
+def _write_export(built: RunReports, report: Report, folder: str) -> dict[str, int]:
+    """Write the snapshots and the three tables about them, and return the totals for the log."""
+    endings, rejections = Observation(), Observation()
+    tables = {
+        "runs": count_by(built.rows, [*RUN, "stamp"], "row_count"),
+        "feeds": built.feeds.observe(endings, F.expr(f"count_if({_TRUNCATED}) AS truncated_feeds")),
+        "rejected": built.rejected.observe(rejections, F.expr("count(*) AS rejections")),
+    }
+    writes = {name: partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()}
+    writes["snapshots"] = partial(
+        write_report_files,
+        built.rows,
+        f"{folder}/snapshots",
+        folders=["customer_id", "stamp"],
+        order_by=["run_at", "record_no", *report.tie_breakers],
+    )
+    written = run_together(built.rows.sparkSession, writes)
+    return {"report_rows": written["snapshots"], **endings.get, **rejections.get}
+
+
 def export_run_reports(
     responses: DataFrame,
     output_dir: str,
     report: Report = FULL_REPORT,
-    strict_keys: bool = False,
-    merge_overlaps: bool = False,
+    options: RunOptions = DEFAULT_OPTIONS,
 ) -> RunReports:
     """Write a snapshot for every run that has none yet, and return what was built.
 
@@ -186,20 +230,12 @@ def export_run_reports(
     exports = numbered(spark, root, "export")
     if exports:
         responses = anti_join(responses, spark.read.parquet(f"{root}/export=*/runs"), RUN)
-    built = build_run_reports(responses, report, strict_keys, merge_overlaps)
+    built = build_run_reports(responses, report, options)
 
     path = f"{root}/export={max(exports, default=0) + 1}"
-    folders, order_by = ["customer_id", "stamp"], ["run_at", "record_no", *report.tie_breakers]
-    tables = {
-        "runs": count_by(built.rows, [*RUN, "stamp"], "row_count"),
-        "feeds": built.feeds,
-        "rejected": built.rejected,
-    }
     with publishing(spark, path) as draft:
-        writes = {name: partial(rows.write.parquet, f"{draft}/{name}") for name, rows in tables.items()}
-        writes["snapshots"] = partial(write_report_files, built.rows, f"{draft}/snapshots", folders, order_by)
-        total = run_together(spark, writes)["snapshots"]
-    log.info("wrote %d report rows to %s; see its feeds and rejected tables", total, path)
+        counts = _write_export(built, report, draft)
+    log.info("wrote %s: %s", path, counts)
     return built
 
 

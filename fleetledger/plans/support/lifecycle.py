@@ -26,6 +26,25 @@ def bulletin_dates(notices: DataFrame, bulletins: DataFrame) -> DataFrame:
     return first_milestones(notices, dated, nulls_match=False).select(*UNIT, *MILESTONES)
 
 
+def _units_with_end(hardware: DataFrame, notices: DataFrame, bulletins: DataFrame) -> DataFrame:
+    """Return each unit's first row and when its support ``ends``: as announced, else as it says."""
+    units = keep_first(not_null(hardware, "hw_instance_id"), UNIT)
+    ends = F.coalesce("last_date_of_support", parse_date("ldos_date"))
+    return join_on(units, bulletin_dates(notices, bulletins), UNIT).withColumn("ends", ends)
+
+
+def find_limiting_units(hardware: DataFrame, notices: DataFrame, bulletins: DataFrame) -> DataFrame:
+    """Return for each element with a dated unit the one that loses support first, and when."""
+    units = not_null(_units_with_end(hardware, notices, bulletins), "ne_instance_id", "ends")
+    return keep_first(
+        units.selectExpr(*ELEMENT, "ends AS support_end", "hw_instance_id", "product_id"),
+        ELEMENT,
+        order_by=["support_end", "hw_instance_id"],
+        dated_units=F.count("*"),
+        last_support_end=F.max("support_end"),
+    )
+
+
 def forecast_support_ends(
     hardware: DataFrame,
     notices: DataFrame,
@@ -37,14 +56,10 @@ def forecast_support_ends(
 
     A unit's date is its bulletin's or, failing that, its own. Without either it never ends.
     """
-    units = keep_first(not_null(hardware, "hw_instance_id"), UNIT)
-    quarters = (
-        join_on(units, bulletin_dates(notices, bulletins), UNIT)
-        .withColumn("ends", F.coalesce("last_date_of_support", parse_date("ldos_date")))
-        .withColumn("quarter", F.expr(f"(year(ends) - {first_year}) * 4 + quarter(ends)"))
-    )
+    quarter = F.expr(f"(year(ends) - {first_year}) * 4 + quarter(ends)")
+    quarters = _units_with_end(hardware, notices, bulletins).withColumn("quarter", quarter)
     # Item 0 counts the units that ended before the forecast, item n those up to its quarter n.
-    ended_by = ", ".join(f"count_if(quarter <= {quarter})" for quarter in range(4 * years + 1))
+    ended_by = ", ".join(f"count_if(quarter <= {number})" for number in range(4 * years + 1))
     return (
         quarters.groupBy("customer_id")
         .agg(F.count("*").alias("units"), F.expr(f"array({ended_by}) AS ended_by"))
@@ -91,6 +106,12 @@ def end_of_support_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_support_ends(*feeds)
 
 
+def device_support_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the part that ends each device's support, as replacing it alone may buy years."""
+    feeds = read_tables(spark, data_dir, "hardware", "eol_notices", "eol_bulletins")
+    return find_limiting_units(*feeds)
+
+
 def asset_risk_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the units that combine a critical advisory, no contract or ended support."""
     return rank_risks(read_feeds(spark, data_dir, FEEDS.keys() - {"network_elements"}))

@@ -76,11 +76,21 @@ SELECT customer_id, contract_number, count(*) AS serial_count, sum(excess)::BIGI
 FROM excesses WHERE excess > 0 GROUP BY ALL
 """
 
+_UNITS = first_rows("hardware WHERE hw_instance_id IS NOT NULL", "customer_id, hw_instance_id")
+_DATED_UNITS = f"""
+    SELECT *, coalesce({date_of("last_date_of_support")}, {date_of("ldos_date")}) AS ends
+    FROM {_UNITS} LEFT JOIN {UNIT_BULLETINS} USING (customer_id, hw_instance_id)"""
+
+DEVICE_SUPPORT_ENDS_SQL = f"""
+SELECT customer_id, ne_instance_id, ends AS support_end, hw_instance_id, product_id,
+    count(*) OVER device AS dated_units, max(ends) OVER device AS last_support_end
+FROM ({_DATED_UNITS}) WHERE ne_instance_id IS NOT NULL AND ends IS NOT NULL
+WINDOW device AS (PARTITION BY customer_id, ne_instance_id)
+QUALIFY row_number() OVER (device ORDER BY ends, hw_instance_id) = 1
+"""
+
 END_OF_SUPPORT_FORECAST_SQL = f"""
-WITH units AS (
-    SELECT customer_id, coalesce({date_of("last_date_of_support")}, {date_of("ldos_date")}) AS ends
-    FROM {first_rows("hardware WHERE hw_instance_id IS NOT NULL", "customer_id, hw_instance_id")}
-    LEFT JOIN {UNIT_BULLETINS} USING (customer_id, hw_instance_id)),
+WITH units AS ({_DATED_UNITS}),
 quarters AS (
     SELECT *, unnest(range(DATE '2026-01-01', DATE '2031-01-01', INTERVAL 3 MONTH))::DATE AS quarter_start
     FROM units)

@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import weakref
 import zipfile
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from fleetledger.folders import write_bytes
+from fleetledger.workspace import scratch_dir
+
 _supplied = weakref.WeakSet()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the package's source to the executors, once per Spark context.
+    """Send the package's source to the executors through the shared folder, once per context.
 
-    The few operators that run Python in tasks call this, so a cluster needs no installation. The
-    archive is only read by the submitting process, which serves it to any executor that joins.
+    The few operators that run Python in tasks call this, so executors need no installation. A
+    package that is itself imported from an archive was sent along by ``spark-submit``.
     """
-    context = spark.sparkContext
-    if context in _supplied:
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context in _supplied or not package.is_dir():
         return
-    package = Path(__file__).parent
-    if package.is_dir():
-        archive = Path(tempfile.mkdtemp(prefix="fleetledger-")) / "fleetledger-source.zip"
-        with zipfile.ZipFile(archive, "w") as sources:
-            for source in package.rglob("*.py"):
-                sources.write(source, source.relative_to(package.parent))
-        context.addPyFile(str(archive))
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = f"{scratch_dir(spark, 'source')}.zip"
+    write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
     _supplied.add(context)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetledger.errors import TableReadError
-from fleetledger.folders import numbered, publishing, read_json, write_json
+from fleetledger.folders import numbered, publishing, read_json, size_in_bytes, write_json
 from fleetledger.operators.joins import join_on
 
 
@@ -20,9 +20,11 @@ class StoredTable:
 
     ``full/version=N`` holds the entire table and ``changes/version=N`` the rows of one write, so
     an update costs what it changes. With a ``key``, written rows take the place of all earlier
-    rows of the same key; without one they are appended. After ``compact_every`` changes a new
-    full version is written. Nothing is deleted: folders numbered below the newest full version
-    are no longer read and can be left to a retention policy.
+    rows of the same key; without one they are appended.
+
+    Every ``compact_every`` changes, a new full version is written if the changes have grown to half
+    the size of the last one, so rewriting stays in proportion to what was written. Nothing is
+    deleted: folders numbered below the newest full version can be left to a retention policy.
     """
 
     spark: SparkSession
@@ -54,7 +56,7 @@ class StoredTable:
         if version <= latest:
             return False
         self._publish(rows, "changes", version)
-        if len(self._parts(version)[1]) >= self.compact_every:
+        if self._is_worth_compacting(version):
             self._publish(self.read(), "full", version)
         return True
 
@@ -89,13 +91,23 @@ class StoredTable:
         full = max((number for number in self._versions("full") if number <= version), default=0)
         return full, [number for number in self._versions("changes") if full < number <= version]
 
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}/version={version}"
+
+    def _is_worth_compacting(self, version: int) -> bool:
+        full, changed = self._parts(version)
+        if len(changed) % self.compact_every:
+            return False
+        added = sum(size_in_bytes(self.spark, self._folder("changes", n)) for n in changed)
+        return not full or 2 * added >= size_in_bytes(self.spark, self._folder("full", full))
+
     def _publish(self, rows: DataFrame, kind: str, version: int) -> None:
-        with publishing(self.spark, f"{self.path}/{kind}/version={version}") as draft:
+        with publishing(self.spark, self._folder(kind, version)) as draft:
             rows.write.partitionBy(*self.partition_by).parquet(draft)
             write_json(self.spark, f"{draft}/_schema.json", rows.schema.jsonValue())
 
     def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        folders = [f"{self.path}/{kind}/version={version}" for version in versions]
+        folders = [self._folder(kind, version) for version in versions]
         schema = StructType.fromJson(read_json(self.spark, f"{folders[-1]}/_schema.json"))
         schema.add("version", "long")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")

@@ -13,8 +13,8 @@ from fleetledger.sinks.stored_table import StoredTable
 from fleetledger.sources.catalog import ADVISORY_ID, ELEMENT
 from fleetledger.sources.tables import read_table, read_tables
 from fleetledger.streaming.inputs import replay_table
-from fleetledger.streaming.runner import stream_into
-from fleetledger.workspace import materialize, scratch_dir
+from fleetledger.streaming.runner import first_deliveries, stream_into
+from fleetledger.workspace import scratch_dir, stage
 
 
 def maintain_advisory_counts(
@@ -25,8 +25,9 @@ def maintain_advisory_counts(
     ``advisories`` is a stream and ``bulletins`` is static. The counts are those of the full
     report, so there are none while there are no bulletins.
     """
+    counted = not_null(advisories, "ne_instance_id").where(F.lit(not bulletins.isEmpty()))
     counts = (
-        weigh_advisories(not_null(advisories, "ne_instance_id"), bulletins)
+        weigh_advisories(counted, bulletins)
         .groupBy(*ELEMENT)
         .agg(
             F.sum("weight").alias("advisory_count"),
@@ -35,7 +36,7 @@ def maintain_advisory_counts(
         )
     )
     table = StoredTable(advisories.sparkSession, f"{output_dir}/advisory_counts", key=ELEMENT)
-    return stream_into(counts, table, interval).where(bulletins.exists())
+    return stream_into(counts, table, interval)
 
 
 def raise_critical_alerts(
@@ -51,8 +52,8 @@ def raise_critical_alerts(
     never again.
     """
     critical = semi_join(not_null(advisories, "ne_instance_id"), critical_bulletins(bulletins), [ADVISORY_ID])
-    first_sightings = critical.select(*FINDING, "arrival_no").dropDuplicates(list(FINDING))
-    devices = materialize(listed_elements(network_elements).select(*ELEMENT, "name", "ip_address"))
+    first_sightings = first_deliveries(critical.select(*FINDING, "arrival_no"), FINDING)
+    devices = stage(listed_elements(network_elements).select(*ELEMENT, "name", "ip_address"))
     alerts = join_on(first_sightings, devices, ELEMENT).selectExpr(
         *FINDING, "name", "ip_address", "arrival_no AS trigger_arrival_no"
     )

@@ -11,7 +11,7 @@ from fleetledger.sinks.stored_table import StoredTable
 from fleetledger.sources.catalog import PAGE, RESPONSES, RUN_FEED
 from fleetledger.sources.responses import parse_responses, raw_records, unnest
 from fleetledger.streaming.inputs import replay_table
-from fleetledger.streaming.runner import Tables, recompute_into, run_batches, stream_into
+from fleetledger.streaming.runner import Tables, first_deliveries, recompute_into, run_batches, stream_into
 from fleetledger.workspace import materialize, scratch_dir
 
 
@@ -35,8 +35,8 @@ def ingest_pages(responses: DataFrame, output_dir: str, interval: str | None = N
         records.write(unnest(decoded).select("response_id", "record_pos", *PAGE, "record.*"), version)
         quarantine.write(decoded.where(~good).selectExpr(*batch.columns, "failure AS reason"), version)
 
-    first_deliveries = responses.dropDuplicates(["response_id"])
-    run_batches(first_deliveries, ingest, f"{records.path}/checkpoint", interval)
+    unique = first_deliveries(responses, ["response_id"])
+    run_batches(unique, ingest, f"{records.path}/checkpoint", interval)
     return records.read()
 
 
@@ -54,8 +54,7 @@ def maintain_progress(responses: DataFrame, output_dir: str, interval: str | Non
 def maintain_api_health(responses: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
     """Keep in ``api_health`` the outcomes of the responses per feed and hour, and return it."""
     hours = (
-        read_envelopes(responses)
-        .dropDuplicates(["response_id"])
+        first_deliveries(read_envelopes(responses), ["response_id"])
         .withColumn("hour", F.window("fetched_at", "1 hour"))
         .groupBy("feed", F.col("hour.start").alias("hour_start"))
         .agg(

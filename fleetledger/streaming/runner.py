@@ -9,7 +9,7 @@ No job sets a watermark: a row counts however late it comes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.operators.rows import union_all
 from fleetledger.sinks.stored_table import StoredTable
+from fleetledger.workspace import is_local
 
 Tables = Mapping[str, DataFrame]
 
@@ -33,8 +34,12 @@ MAX_FILTERED_CUSTOMERS = 1_000
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for the duration of the block."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, while a stream starts."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each shuffle partition is a state store, and Spark's 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     open_keys = [key for key in settings if spark.conf.get(key, None) is None]
     for key in open_keys:
         spark.conf.set(key, settings[key])
@@ -45,6 +50,16 @@ def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
             spark.conf.unset(key)
 
 
+def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass on the first row of each key, and drop its repeats however late they come.
+
+    Unlike an aggregation, deduplicating a stream reduces nothing before its shuffle. A first step
+    salted by input task therefore thins out a flood of copies before the rest meet.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id())
+    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+
+
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -57,7 +72,7 @@ def run_batches(
     ends when it has caught up with the files that are there.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _default_settings(stream.sparkSession, STATE_SETTINGS):
+    with _state_defaults(stream.sparkSession):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)

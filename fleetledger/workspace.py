@@ -13,12 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetledger.errors import ConfigurationError
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_local(spark):
             raise ConfigurationError(
                 "set spark.checkpoint.dir to a folder that all executors can reach"
             )

@@ -10,7 +10,7 @@ import pytest
 from fleetledger.errors import EmptyFeedError, MissingFieldError, OutputExistsError
 from fleetledger.plans.reports.bridged import BRIDGED_REPORT
 from fleetledger.plans.reports.export import export_report, load_feeds
-from fleetledger.plans.reports.from_pages import build_run_reports, export_run_reports, find_snapshot
+from fleetledger.plans.reports.from_pages import RunOptions, build_run_reports, export_run_reports, find_snapshot
 from fleetledger.plans.reports.full import FULL_REPORT
 from fleetledger.plans.reports.template import HEADINGS
 from fleetledger.sources.catalog import json_key
@@ -208,10 +208,19 @@ def test_fields_on_both_hardware_and_element(spark, merge_overlaps, addresses):
     )
     element = {"neInstanceId": "1", "ipAddress": "192.0.2.9"}
     saved = responses(spark, page("hardware", units), page("network_elements", [element]))
-    rows = build_run_reports(saved, BRIDGED_REPORT, merge_overlaps=merge_overlaps).rows
+    rows = build_run_reports(saved, BRIDGED_REPORT, RunOptions(merge_overlaps=merge_overlaps)).rows
     assert tuples(rows, "software_release", "ip_address") == list(zip(["1.0", "2.0"], addresses))
 
 
+def test_truncated_runs_can_be_refused(spark):
+    whole = page("hardware", [{"serialNumber": "S1"}])
+    cut_short = page("hardware", [{"serialNumber": "S2"}], pages=2, run_at=MARCH)
+    options = RunOptions(refuse_truncated=True)
+    built = build_run_reports(responses(spark, whole, cut_short), options=options)
+    assert tuples(built.rows, "serial_number") == [("S1",)]
+    assert tuples(built.rejected) == [(1, MARCH, "hardware", None)]
+
+
 def test_run_snapshots_appear_once_and_bad_runs_are_named(spark, tmp_path):
     early = [
         page("hardware", [{"serialNumber": "S2"}, {"serialNumber": "S1"}], pages=2),

@@ -103,7 +103,7 @@ def test_a_stopped_download_goes_on_and_retries(spark, tmp_path):
 
     runs = spark.createDataFrame([(n, JANUARY) for n in (1, 2, 3)], "customer_id long, run_at timestamp_ntz")
     fetch = partial(fetch_pages, connect=Service, connections=2)
-    download = partial(download_feeds, runs, fetch, str(tmp_path), ["hardware"], max_attempts=2)
+    download = partial(download_feeds, runs, fetch, str(tmp_path), ["hardware"], max_attempts=2, pages_per_wave=2)
     with stopped_before("wave=2", "fleetledger.plans.extract.download"):
         download()
     saved = tuples(download(), "customer_id", "page_no", "response_id", "http_status")

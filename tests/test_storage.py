@@ -34,6 +34,13 @@ def test_written_rows_replace_all_rows_of_their_key(spark, pairs, tmp_path):
     assert folders_read == {"full/version=4", "changes/version=5"}
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, pairs, tmp_path):
+    table = StoredTable(spark, str(tmp_path), key=["key"], compact_every=1)
+    table.replace(spark.range(10_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    table.write(pairs((1, "a")))
+    assert [folder.name for folder in tmp_path.glob("full/*")] == ["version=1"]
+
+
 def test_a_repeated_version_is_skipped(spark, pairs, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     assert [table.write(pairs((1, "a")), version) for version in (1, 1, 2)] == [True, False, True]

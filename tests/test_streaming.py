@@ -12,7 +12,7 @@ from fleetledger.sources.tables import read_tables
 from fleetledger.streaming import sql
 from fleetledger.streaming.assets import match_contracts
 from fleetledger.streaming.inputs import replay_table, replay_tables, watch_folder
-from fleetledger.streaming.runner import run_batches
+from fleetledger.streaming.runner import STATE_SETTINGS, first_deliveries, run_batches, stream_into
 from tests.building import FETCHED_AT, arrow_table, rows_of
 from tests.comparing import assert_matches_sql, sql_rows, tuples
 from tests.stopping import stopped_before
@@ -96,3 +96,10 @@ def test_a_landed_table_is_replayed_whole_in_several_batches(spark, awkward_dir,
     stream = replay_table(spark, awkward_dir, "advisories", batches=4)
     run_batches(stream, lambda batch, _: sizes.append(batch.count()), str(tmp_path))
     assert sizes == [100] * 4
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir, tmp_path):
+    stream = first_deliveries(replay_table(spark, awkward_dir, "advisories"), ["customer_id"])
+    assert stream_into(stream, StoredTable(spark, str(tmp_path))).count() == 3
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
