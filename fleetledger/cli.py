@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -117,7 +117,11 @@ STREAMS = {
     "id-bridge": (maintain_id_bridge, ["hardware", "coverage"], []),
     "contract-matches": (match_contracts, ["hardware", "coverage"], []),
     "advisory-counts": (maintain_advisory_counts, ["advisories"], ["advisory_bulletins"]),
-    "critical-alerts": (raise_critical_alerts, ["advisories"], ["advisory_bulletins", "network_elements"]),
+    "critical-alerts": (
+        raise_critical_alerts,
+        ["advisories"],
+        ["advisory_bulletins", "network_elements"],
+    ),
     "page-records": (ingest_pages, [RESPONSES], []),
     "extract-progress": (maintain_progress, [RESPONSES], []),
     "api-health": (maintain_api_health, [RESPONSES], []),
@@ -128,9 +132,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that land in the input tables' folders."""
     job, streamed, static = STREAMS[args.name]
     streams = [
-        watch_folder(spark, table_path(args.input, name), name, args.files_per_batch) for name in streamed
+        watch_folder(spark, table_path(args.input, name), name, args.files_per_batch)
+        for name in streamed
     ]
-    job(*streams, *read_tables(spark, args.input, *static), output_dir=args.output, interval=args.interval)
+    job(
+        *streams,
+        *read_tables(spark, args.input, *static),
+        output_dir=args.output,
+        interval=args.interval,
+    )
 
 
 def _sql_copy(spark: SparkSession, args: Namespace) -> None:
@@ -145,57 +155,65 @@ def _sql_count(spark: SparkSession, args: Namespace) -> None:
     counts.show(len(args.tables), truncate=False)
 
 
+# Each subcommand with the function that carries it out and the options it takes.
+COMMANDS = {
+    "download": (_download, "customers output base-url token-url run-time feeds connections"),
+    "scan": (_scan, "input output feeds"),
+    "report": (_report, "input output run-time bridged strict-keys"),
+    "run-reports": (
+        _run_reports,
+        "input output bridged strict-keys merge-overlaps refuse-truncated",
+    ),
+    "inventory": (_inventory, "input output"),
+    "update": (_update, "input output"),
+    "analyze": (_analyze, "input output"),
+    "train": (_train, "input output"),
+    "stream": (_stream, "input output interval files-per-batch"),
+    "sql-copy": (_sql_copy, "table output split-column parts"),
+    "sql-count": (_sql_count, "tables"),
+}
+NAMED_JOBS = {"update": UPDATES, "analyze": ANALYSES, "train": MODELS, "stream": STREAMS}
+
+OPTIONS = {
+    "input": {"required": True, "help": "the data folder"},
+    "output": {"required": True, "help": "the folder to write to"},
+    "run-time": {"type": datetime.fromisoformat, "help": "in ISO format; now by default"},
+    "feeds": {"nargs": "+", "choices": FEEDS, "default": list(FEEDS)},
+    "customers": {"required": True, "help": "a Parquet table with a customer_id column"},
+    "base-url": {"required": True, "help": "what the feeds' endpoints are appended to"},
+    "token-url": {"required": True, "help": "where credentials are traded for a token"},
+    "connections": {"type": int, "default": 8, "help": "each asks for one page a second"},
+    "bridged": {
+        "dest": "report",
+        "action": "store_const",
+        "const": BRIDGED_REPORT,
+        "default": FULL_REPORT,
+        "help": "the bridged report instead of the full one",
+    },
+    "strict-keys": {"action": "store_true", "help": "let null keys match nothing"},
+    "merge-overlaps": {"action": "store_true", "help": "fill fields that two feeds carry"},
+    "refuse-truncated": {"action": "store_true", "help": "reject runs that were cut short"},
+    "interval": {"help": "such as '1 minute'; without it the job ends once it has caught up"},
+    "files-per-batch": {"type": int, "default": 1_000},
+    "table": {"required": True},
+    "tables": {"required": True, "nargs": "+"},
+    "split-column": {"required": True, "help": "a number or date to divide the read by"},
+    "parts": {"type": int, "default": 8, "help": "how many connections read at once"},
+}
+
+
 def build_parser() -> ArgumentParser:
     """Return the parser. Each subcommand sets ``run`` to the function that carries it out."""
-    parser = ArgumentParser(prog="fleetledger", description="Reconcile network-asset inventories on Spark.")
+    parser = ArgumentParser(prog="fleetledger", description="Reconcile network-asset inventories.")
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(name: str, run: Callable, folders: Sequence[str] = ("input", "output")) -> ArgumentParser:
+    for name, (run, options) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for folder in folders:
-            command.add_argument(f"--{folder}", required=True, help=f"the {folder} folder")
-        return command
-
-    download, scan = add("download", _download, ["output"]), add("scan", _scan)
-    download.add_argument("--customers", required=True, help="a Parquet table with a customer_id column")
-    download.add_argument("--base-url", required=True)
-    download.add_argument("--token-url", required=True)
-    download.add_argument("--connections", type=int, default=8, help="each asks for one page a second")
-    for command in (download, scan):
-        command.add_argument("--feeds", nargs="+", choices=FEEDS, default=list(FEEDS))
-
-    report, run_reports = add("report", _report), add("run-reports", _run_reports)
-    for command in (download, report):
-        command.add_argument(
-            "--run-time", type=datetime.fromisoformat, default=datetime.now().replace(microsecond=0)
-        )
-    for command in (report, run_reports):
-        command.set_defaults(report=FULL_REPORT)
-        command.add_argument("--bridged", dest="report", action="store_const", const=BRIDGED_REPORT)
-        command.add_argument("--strict-keys", action="store_true", help="let null keys match nothing")
-    run_reports.add_argument(
-        "--merge-overlaps", action="store_true", help="fill fields that both hardware and a lookup carry"
-    )
-    run_reports.add_argument(
-        "--refuse-truncated", action="store_true", help="reject runs with a failed or missing page"
-    )
-    add("inventory", _inventory)
-
-    add("update", _update).add_argument("name", choices=UPDATES)
-    add("analyze", _analyze).add_argument("name", choices=ANALYSES, metavar="name", help=", ".join(ANALYSES))
-    add("train", _train).add_argument("name", choices=MODELS)
-
-    stream = add("stream", _stream)
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--interval", help="such as '1 minute'; without it the job ends once it has caught up")
-    stream.add_argument("--files-per-batch", type=int, default=1_000)
-
-    sql_copy = add("sql-copy", _sql_copy, ["output"])
-    sql_copy.add_argument("table")
-    sql_copy.add_argument("--split-column", required=True, help="a number or date to divide the read by")
-    sql_copy.add_argument("--parts", type=int, default=8)
-    add("sql-count", _sql_count, []).add_argument("tables", nargs="+")
+        if name in NAMED_JOBS:
+            jobs = NAMED_JOBS[name]
+            command.add_argument("name", choices=jobs, metavar="name", help=", ".join(jobs))
+        for option in options.split():
+            command.add_argument(f"--{option}", **OPTIONS[option])
+        command.set_defaults(run=run, run_time=datetime.now().replace(microsecond=0))
     return parser
 
 

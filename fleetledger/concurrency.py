@@ -12,11 +12,14 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
-def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+def run_together(
+    spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
     """Run a handful of named actions at once. Return their results, or raise the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
         # Wrapped one by one, so that each thread gets its own copy of the job properties.
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()
+            name: pool.submit(inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
         }
     return {name: future.result() for name, future in futures.items()}

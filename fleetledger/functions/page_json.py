@@ -38,7 +38,9 @@ def is_whole_object() -> Column:
 def announced_pages() -> Column:
     """``pagination.pages``, or 1 if it is missing or no integer."""
     pages = "try_variant_get(document, '$[0].pagination.pages')"
-    return F.expr(f"coalesce(IF(schema_of_variant({pages}) = 'BIGINT', try_cast({pages} AS int), NULL), 1)")
+    return F.expr(
+        f"coalesce(IF(schema_of_variant({pages}) = 'BIGINT', try_cast({pages} AS int), NULL), 1)"
+    )
 
 
 def _items(item_type: str) -> str:
@@ -53,11 +55,12 @@ def _records(record_type: str) -> str:
 
 def _of_objects(values: str) -> str:
     """Of one value per item of ``data``, those that belong to objects."""
-    return f"array_compact(zip_with({_items(_ANY_OBJECT)}, {values}, (item, text) -> nvl2(item, text, NULL)))"
+    masked = f"zip_with({_items(_ANY_OBJECT)}, {values}, (item, text) -> nvl2(item, text, NULL))"
+    return f"array_compact({masked})"
 
 
 def _from_body(item_type: str) -> str:
-    """The items of ``data`` from the text, which keeps key order and is the faster way to values."""
+    """The items of ``data`` from the text, which keeps key order and gives values faster."""
     return f"from_json(body, 'data array<{item_type}>').data"
 
 
@@ -71,8 +74,11 @@ def record_fields(columns: Sequence[str]) -> Column:
     by_key = f"struct<{', '.join(f'{json_key(column)}: string' for column in columns)}>"
     by_column = f"struct<{', '.join(f'{column}: string' for column in columns)}>"
     has_strays = f"exists({_items(_ANY_OBJECT)}, item -> item IS NULL)"
-    one_by_one = f"transform({_of_objects(_from_body('string'))}, text -> from_json(text, '{by_key}'))"
-    return F.expr(f"CAST(IF({has_strays}, {one_by_one}, {_from_body(by_key)}) AS array<{by_column}>)")
+    texts = _of_objects(_from_body("string"))
+    one_by_one = f"transform({texts}, text -> from_json(text, '{by_key}'))"
+    return F.expr(
+        f"CAST(IF({has_strays}, {one_by_one}, {_from_body(by_key)}) AS array<{by_column}>)"
+    )
 
 
 def record_texts() -> Column:
@@ -97,19 +103,19 @@ def value_tally() -> Column:
     The result is an array of ``(field_name, kind, records)``. ``kind`` is ``EMPTY`` for the empty
     string and otherwise Spark's name of the type; see :func:`json_type`.
     """
-    kind = "IF(try_cast(value AS string) = '', 'EMPTY', substring_index(schema_of_variant(value), '<', 1))"
+    type_name = "substring_index(schema_of_variant(value), '<', 1)"
+    kind = f"IF(try_cast(value AS string) = '', 'EMPTY', {type_name})"
     labels = f"""flatten(transform(
         {_records("map<string, variant>")},
         record -> map_values(transform_values(record, (key, value) -> concat({kind}, ':', key)))
     ))"""
+    tally = """transform(array_distinct(labels), label -> named_struct(
+        'field_name', substr(label, instr(label, ':') + 1),
+        'kind', substring_index(label, ':', 1),
+        'records', size(labels) - size(array_remove(labels, label))
+    ))"""
     # Passing the labels through a one-item array has them computed once, not once per use.
-    return F.expr(
-        f"""transform(array({labels}), labels -> transform(array_distinct(labels), label -> named_struct(
-            'field_name', substr(label, instr(label, ':') + 1),
-            'kind', substring_index(label, ':', 1),
-            'records', size(labels) - size(array_remove(labels, label))
-        )))[0]"""
-    )
+    return F.expr(f"transform(array({labels}), labels -> {tally})[0]")
 
 
 def json_type() -> Column:

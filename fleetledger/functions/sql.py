@@ -15,10 +15,13 @@ def date_of(column: str) -> str:
 
 def first_rows(table: str, key: str, order: str = "arrival_no") -> str:
     """A subquery with the first row of each key."""
-    return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1)"
+    position = f"row_number() OVER (PARTITION BY {key} ORDER BY {order})"
+    return f"(SELECT * FROM {table} QUALIFY {position} = 1)"
 
 
-ELEMENTS = first_rows("network_elements WHERE ne_instance_id IS NOT NULL", "customer_id, ne_instance_id")
+ELEMENTS = first_rows(
+    "network_elements WHERE ne_instance_id IS NOT NULL", "customer_id, ne_instance_id"
+)
 
 FINDINGS = """(
     SELECT DISTINCT customer_id, ne_instance_id, security_advisory_instance_id FROM advisories

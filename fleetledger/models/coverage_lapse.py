@@ -52,13 +52,14 @@ def label_units(hardware: DataFrame, coverage: DataFrame) -> DataFrame:
 
 def fit_lapse_model(units: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression to labelled units, equal ones merged; None if there are none."""
-    examples = materialize(
-        count_by(units.withColumn("label", F.col("lapsed").cast("double")), [*FEATURES, "label"], "weight")
-    )
+    labelled = units.withColumn("label", F.col("lapsed").cast("double"))
+    examples = materialize(count_by(labelled, [*FEATURES, "label"], "weight"))
     total = examples.agg(F.sum("weight")).first()[0]
     if not total:
         return None
-    hashing = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+    hashing = FeatureHasher(
+        inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     regression = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -73,7 +74,8 @@ def fit_lapse_model(units: DataFrame) -> PipelineModel | None:
 def predict_lapses(units: DataFrame, model_dir: str) -> DataFrame:
     """Add the ``lapse_probability`` of a saved model."""
     probability = vector_to_array("probability")[1].alias("lapse_probability")
-    return PipelineModel.load(f"{model_dir}/model").transform(units).select(*units.columns, probability)
+    model = PipelineModel.load(f"{model_dir}/model")
+    return model.transform(units).select(*units.columns, probability)
 
 
 def _test_errors(scored: DataFrame) -> DataFrame:

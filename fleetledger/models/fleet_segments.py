@@ -64,10 +64,14 @@ def segment_customers(network_elements: DataFrame, model_dir: str, segments: int
         )
         .select("customer_id", "element_count", shares.alias("profile"))
     )
-    profiles = count_by(customers, ["profile"], "customers").withColumn("features", array_to_vector("profile"))
+    profiles = count_by(customers, ["profile"], "customers").withColumn(
+        "features", array_to_vector("profile")
+    )
     assigned = _assign_segments(materialize(profiles), segments)
 
-    mean_profile = vector_to_array(Summarizer.mean(F.col("features"), F.col("customers").cast("double")))
+    mean_profile = vector_to_array(
+        Summarizer.mean(F.col("features"), F.col("customers").cast("double"))
+    )
     assigned.groupBy("segment").agg(
         F.sum("customers").alias("customer_count"),
         F.map_from_arrays(software_types, mean_profile).alias("centre"),

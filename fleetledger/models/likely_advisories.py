@@ -50,10 +50,14 @@ def fit_advisory_model(elements: DataFrame, findings: DataFrame, suggestions: in
     )
     levels = [scores]
     for depth in range(1, _DEPTH + 1):
-        nodes = sizes.where(F.size("node") == depth).withColumn("parent", F.slice("node", 1, depth - 1))
+        nodes = sizes.where(F.size("node") == depth).withColumn(
+            "parent", F.slice("node", 1, depth - 1)
+        )
         # An advisory that a node never had can make its list only if it is on the parent's.
         parents_best = _best(scores, suggestions).selectExpr("node AS parent", ADVISORY_ID)
-        inherited = join_on(nodes, parents_best, ["parent"], "inner").selectExpr("node", ADVISORY_ID, "0 AS hits")
+        inherited = join_on(nodes, parents_best, ["parent"], "inner").selectExpr(
+            "node", ADVISORY_ID, "0 AS hits"
+        )
         candidates = (
             union_all([hits.where(F.size("node") == depth), inherited])
             .groupBy("node", ADVISORY_ID)
@@ -79,7 +83,9 @@ def suggest_advisories(elements: DataFrame, model_dir: str) -> DataFrame:
         .groupBy("software")
         .agg(F.max_by("suggestions", F.size("node")).alias("suggestions"))
     )
-    return join_on(elements, nearest, ["software"]).select(*elements.columns, F.inline("suggestions"))
+    return join_on(elements, nearest, ["software"]).select(
+        *elements.columns, F.inline("suggestions")
+    )
 
 
 def predict_advisories(

@@ -25,7 +25,7 @@ SMOOTHING = 0.001
 def _tokens() -> Column:
     """The words of all inputs, and the base product code as a whole."""
     words = F.regexp_extract_all(F.concat_ws(" ", *INPUTS), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_append(words, F.concat_ws("=", F.lit("base_pid"), F.coalesce("base_pid", F.lit(""))))
+    return F.array_append(words, F.expr("'base_pid=' || coalesce(base_pid, '')"))
 
 
 def fit_family_model(labelled: DataFrame) -> PipelineModel | None:
@@ -37,7 +37,9 @@ def fit_family_model(labelled: DataFrame) -> PipelineModel | None:
     families = categories(examples, "product_family")
     if not families:
         return None
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+    )
     indexing = StringIndexerModel.from_labels(families, "product_family", "label")
     training = indexing.transform(hashing.transform(examples.withColumn("tokens", _tokens())))
     classifier = NaiveBayes(smoothing=SMOOTHING, weightCol="weight").fit(training)
@@ -67,7 +69,9 @@ def impute_families(hardware: DataFrame, model_dir: str) -> Scored:
         model.save(f"{model_dir}/model")
         units = predict_families(units, model_dir)
     else:
-        units = units.selectExpr("*", "string(NULL) AS predicted_family", "double(NULL) AS confidence")
+        units = units.selectExpr(
+            "*", "string(NULL) AS predicted_family", "double(NULL) AS confidence"
+        )
     rows = materialize(
         units.select("arrival_no", "split", "product_family", "predicted_family", "confidence")
     )
@@ -79,4 +83,5 @@ def impute_families(hardware: DataFrame, model_dir: str) -> Scored:
 
 def product_family_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a product family for every unit, to fill the blanks in the reports."""
-    return impute_families(read_table(spark, data_dir, "hardware"), scratch_dir(spark, "model")).rows
+    hardware = read_table(spark, data_dir, "hardware")
+    return impute_families(hardware, scratch_dir(spark, "model")).rows

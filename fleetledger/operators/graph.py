@@ -30,11 +30,15 @@ def _split_by_size(edges: DataFrame, scope: str, limit: int) -> tuple[DataFrame,
     large = count_by(edges, [scope], "edges").where(F.col("edges") > limit)
     if large.isEmpty():
         return edges, None
-    return join_on(edges, large, [scope], "anti"), materialize(join_on(edges, large, [scope], "semi"))
+    small_edges, large_edges = (join_on(edges, large, [scope], how) for how in ("anti", "semi"))
+    return small_edges, materialize(large_edges)
 
 
 def _solve_in_tasks(
-    edges: DataFrame, scope: str, solve: Callable[[Iterable[tuple]], Iterable[tuple]], schema: StructType
+    edges: DataFrame,
+    scope: str,
+    solve: Callable[[Iterable[tuple]], Iterable[tuple]],
+    schema: StructType,
 ) -> DataFrame:
     """Run ``solve`` on each graph's rows. Both its input and its output are without ``scope``."""
     arrow_schema = to_arrow_schema(schema.toNullable())
@@ -51,6 +55,7 @@ def _solve_in_tasks(
 
 
 def _union_find(edges: Iterable[tuple]) -> list[tuple]:
+    """Return each node of one graph with the lowest node connected to it."""
     parents = {}
 
     def root(node):
@@ -89,7 +94,9 @@ def _contract(edges: DataFrame, scope: str) -> DataFrame:
     for leaders in reversed(steps):
         onward = labels.selectExpr(scope, "node AS leader", "leader AS final")
         followed = join_on(leaders, onward, [scope, "leader"])
-        labels = materialize(followed.selectExpr(scope, "node", "coalesce(final, leader) AS leader"))
+        labels = materialize(
+            followed.selectExpr(scope, "node", "coalesce(final, leader) AS leader")
+        )
     lowest = labels.groupBy(scope, "leader").agg(F.min("node").alias("component"))
     return join_on(labels, lowest, [scope, "leader"]).drop("leader")
 
@@ -106,6 +113,7 @@ def connected_components(edges: DataFrame, scope: str, task_edges: int = TASK_ED
 
 
 def _breadth_first(arcs: Iterable[tuple]) -> Iterator[tuple]:
+    """Spread the origins that some arcs carry through one graph, yielding each node reached."""
     onward, frontier = defaultdict(list), {}
     for source, target, origin in arcs:
         onward[source].append(target)
@@ -127,7 +135,7 @@ def _breadth_first(arcs: Iterable[tuple]) -> Iterator[tuple]:
 def nearest_seeds(
     edges: DataFrame, seeds: DataFrame, scope: str, task_edges: int = TASK_EDGES
 ) -> DataFrame:
-    """Return every ``node`` that a seed reaches, with the nearest seed's ``origin`` and ``distance``.
+    """Return each reachable ``node`` with its nearest seed's ``origin`` and ``distance``.
 
     ``edges`` are undirected, from ``source`` to ``target``. ``seeds`` gives one ``origin`` per
     ``node``; of equally near seeds the lowest origin wins. Seeds are not returned. A large graph
@@ -135,12 +143,16 @@ def nearest_seeds(
     """
 
     def advance(arcs: DataFrame, frontier: DataFrame) -> DataFrame:
-        ahead = join_on(arcs, frontier.selectExpr(scope, "node AS target"), [scope, "target"], "anti")
+        ahead = join_on(
+            arcs, frontier.selectExpr(scope, "node AS target"), [scope, "target"], "anti"
+        )
         origins = frontier.selectExpr(scope, "node AS source", "origin")
         return join_on(ahead, origins, [scope, "source"])
 
     schema = seeds.selectExpr(scope, "node", "origin", "0 AS distance").schema
-    both_ways = edges.selectExpr(scope, "stack(2, source, target, target, source) AS (source, target)")
+    both_ways = edges.selectExpr(
+        scope, "stack(2, source, target, target, source) AS (source, target)"
+    )
     arcs, distance, found = advance(both_ways, seeds), 0, []
     while True:
         small, large = _split_by_size(arcs, scope, task_edges)

@@ -42,7 +42,9 @@ def lossy_counts(
             common = counted.filter(pc.greater(counted.field("counts"), error * len(chunk)))
             values = [*common.field("values").cast(pa.string()).to_pylist(), None]
             occurrences = [*common.field("counts").to_pylist(), len(chunk)]
-            yield pa.record_batch({"value": pa.array(values, pa.string()), "occurrences": occurrences})
+            yield pa.record_batch(
+                {"value": pa.array(values, pa.string()), "occurrences": occurrences}
+            )
 
     ship_package(rows.sparkSession)
     values = rows.select(column).where(F.col(column).isNotNull())

@@ -30,7 +30,9 @@ def _count_together(contents: DataFrame) -> DataFrame:
     return (
         count_by(slices, ["items", "start"], "baskets")
         .selectExpr("*", f"posexplode(slice(items, start, {ITEMS_PER_SLICE})) AS (step, one)")
-        .selectExpr("one", "explode(slice(items, start + step + 1, size(items))) AS other", "baskets")
+        .selectExpr(
+            "one", "explode(slice(items, start + step + 1, size(items))) AS other", "baskets"
+        )
         .groupBy("one", "other")
         .agg(F.sum("baskets").alias("pair_count"))
     )
@@ -89,12 +91,14 @@ def greedy_cover(members: DataFrame, basket: Sequence[str], item: str, picks: in
     gains, best_first = F.sum("baskets").alias("gain"), [F.desc("gain"), F.asc(item)]
     while len(chosen) < picks and reached < total:
         missed = remaining.where(~F.arrays_overlap("items", taken))
-        per_item = missed.selectExpr(f"explode(items) AS {item}", "baskets").groupBy(item).agg(gains)
-        best, gain = per_item.orderBy(*best_first).first()
+        offers = missed.selectExpr(f"explode(items) AS {item}", "baskets")
+        best, gain = offers.groupBy(item).agg(gains).orderBy(*best_first).first()
         taken = F.array_append(taken, best)
         reached += gain
         chosen.append((len(chosen) + 1, best, gain, reached, reached / total))
     columns = ("pick_no", item, "newly_reached", "total_reached", "reached_share")
     types = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
-    result = pa.Table.from_pylist([dict(zip(columns, pick)) for pick in chosen], pa.schema(zip(columns, types)))
+    result = pa.Table.from_pylist(
+        [dict(zip(columns, pick)) for pick in chosen], pa.schema(zip(columns, types))
+    )
     return members.sparkSession.createDataFrame(result)

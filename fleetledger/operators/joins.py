@@ -89,7 +89,9 @@ def fan_out_join(
         # A staged side is always shuffled, and plain equality does not tie this join to the
         # partitioning of a preceding join_on by the same keys, so both can be split.
         joined = rows.join(other, list(keys), how)
-        return joined.selectExpr(*[f"`{column}`" for column in dict.fromkeys(rows.columns + other.columns)])
+        return joined.selectExpr(
+            *[f"`{column}`" for column in dict.fromkeys(rows.columns + other.columns)]
+        )
 
     crowded, salts = stage(crowded), F.coalesce("_salts", F.lit(1))
     shares = (

@@ -20,7 +20,8 @@ def stratified_sample(
     A stratum's rows are laid on a circle in the order of the unique integer ``row_id``. From a
     random point the circle is cut into stretches of ``one_in`` rows, and one random row is drawn
     from each. The random cut gives all rows the same chance, and the sample is spread over the
-    whole stratum. Chance comes from hashes of ``seed``, so storage order and retries change nothing.
+    whole stratum. Chance comes from hashes of ``seed``, so storage order and retries change
+    nothing.
     """
     placed = rank_within(rows, strata, [block_of(row_id)], [row_id], "_place", start=0)
     sized = join_on(placed, count_by(rows, strata, "stratum_rows"), strata, nulls_match=True)
@@ -30,4 +31,6 @@ def stratified_sample(
     stretch_start = place - place % one_in
     stretch_length = F.least(F.lit(one_in), size - stretch_start)
     drawn = stretch_start + F.pmod(F.xxhash64(F.lit(seed), *strata, stretch_start), stretch_length)
-    return sized.where(place == drawn).drop("_place").withColumn("weight", size / F.ceil(size / one_in))
+    return sized.where(place == drawn).drop("_place").withColumn(
+        "weight", size / F.ceil(size / one_in)
+    )

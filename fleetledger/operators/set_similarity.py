@@ -25,15 +25,18 @@ def _candidate_pairs(sketches: DataFrame, splits: int) -> DataFrame:
 
     The more alike two sets are, the longer the prefix they tend to share, as in an LSH forest
     (Bawa, Condie and Ganesan, WWW 2005). Unlike buckets, this gives every set the same number of
-    candidates, however many sets are alike or identical.
+    candidates, however many sets are alike or identical. Each ordering is dealt into ``splits``
+    at random, so that it fits a task.
     """
-    first, *rest = [f"hashes[(ordering + {offset}) % {ORDERINGS}]" for offset in _SORT_OFFSETS]
-    placed = sketches.withColumn("ordering", F.expr(f"explode(sequence(0, {ORDERINGS - 1}))")).selectExpr(
+    prefix = [f"hashes[(ordering + {offset}) % {ORDERINGS}]" for offset in _SORT_OFFSETS]
+    copies = sketches.selectExpr("*", f"explode(sequence(0, {ORDERINGS - 1})) AS ordering")
+    placed = copies.selectExpr(
         "owner",
-        f"xxhash64(ordering, {first}, pmod(xxhash64(owner, ordering), {splits})) AS bucket",
-        f"array({', '.join(rest)}, xxhash64(ordering, owner)) AS place",
+        "ordering",
+        f"pmod(xxhash64(owner, ordering), {splits}) AS split",
+        f"array({', '.join(prefix)}, xxhash64(ordering, owner)) AS place",
     )
-    in_order = Window.partitionBy("bucket").orderBy("place")
+    in_order = Window.partitionBy("ordering", "split").orderBy("place")
     following = [F.lead("owner", step).over(in_order) for step in range(1, NEIGHBOURS + 1)]
     return (
         placed.select("owner", F.array(*following).alias("following"))
@@ -50,7 +53,9 @@ def _similarities(pairs: DataFrame, members: DataFrame, sizes: DataFrame, shards
         F.collect_list("item").alias("items")
     )
     parts = materialize(join_on(parts, sizes, ["owner"]))
-    peer_parts = parts.selectExpr("owner AS peer", "shard", "items AS peer_items", "size AS peer_size")
+    peer_parts = parts.selectExpr(
+        "owner AS peer", "shard", "items AS peer_items", "size AS peer_size"
+    )
     return (
         join_on(join_on(pairs, parts, ["owner"], "inner"), peer_parts, ["peer", "shard"], "inner")
         .groupBy("owner", "peer", "size", "peer_size")
@@ -78,11 +83,17 @@ def most_similar(
     )
     min_hashes = ", ".join(f"min(xxhash64(item, {seed}))" for seed in range(ORDERINGS))
     sketches = materialize(
-        members.groupBy("owner").agg(F.count("*").alias("size"), F.expr(f"array({min_hashes}) AS hashes"))
+        members.groupBy("owner").agg(
+            F.count("*").alias("size"), F.expr(f"array({min_hashes}) AS hashes")
+        )
     )
     sets, largest = sketches.selectExpr("greatest(count(*), 1)", "coalesce(max(size), 1)").first()
 
     pairs = _candidate_pairs(sketches, math.ceil(sets / sets_per_task))
-    scored = _similarities(pairs, members, sketches.drop("hashes"), math.ceil(largest / items_per_shard))
-    both_ways = scored.selectExpr(f"stack(2, owner, peer, peer, owner) AS ({owner}, peer)", "similarity")
+    scored = _similarities(
+        pairs, members, sketches.drop("hashes"), math.ceil(largest / items_per_shard)
+    )
+    both_ways = scored.selectExpr(
+        f"stack(2, owner, peer, peer, owner) AS ({owner}, peer)", "similarity"
+    )
     return top_k(both_ways, [owner], [F.desc("similarity"), "peer"], k, "peer_rank")

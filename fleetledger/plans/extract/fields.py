@@ -19,7 +19,9 @@ _DECLARED_KEYS = sorted({json_key(column) for feed in FEEDS.values() for column
 
 def declared_keys_present() -> Column:
     """The keys of a page's records that any feed declares."""
-    return F.array_intersect(page_json.keys_present(), F.split(F.lit(" ".join(_DECLARED_KEYS)), " "))
+    return F.array_intersect(
+        page_json.keys_present(), F.split(F.lit(" ".join(_DECLARED_KEYS)), " ")
+    )
 
 
 def summarize_deliveries(responses: DataFrame, pages: DataFrame) -> DataFrame:
@@ -37,7 +39,9 @@ def summarize_deliveries(responses: DataFrame, pages: DataFrame) -> DataFrame:
         )
     )
     entry = F.when(F.col("feed").isin(*FEEDS), F.struct("feed", F.struct("record_count", "keys")))
-    per_run = per_feed.groupBy(*RUN).agg(F.map_from_entries(F.collect_list(entry)).alias("delivered"))
+    per_run = per_feed.groupBy(*RUN).agg(
+        F.map_from_entries(F.collect_list(entry)).alias("delivered")
+    )
     return responses.select(*RUN).distinct().join(per_run, list(RUN), "left")
 
 

@@ -96,7 +96,9 @@ def land_records(responses: DataFrame, output_dir: str) -> dict[str, DataFrame]:
         decoded = _decode(new_responses)
         contents = {name: _typed_table(decoded, feed) for name, feed in FEEDS.items()}
         contents[QUARANTINE] = _quarantine(decoded)
-        run_together(spark, {name: partial(tables[name].write, rows) for name, rows in contents.items()})
+        run_together(
+            spark, {name: partial(tables[name].write, rows) for name, rows in contents.items()}
+        )
 
     process_new_responses(responses, output_dir, PAGE, land)
     return {name: table.read() for name, table in tables.items()}

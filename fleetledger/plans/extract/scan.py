@@ -26,7 +26,9 @@ PAGE_BLOCK_BITS = 10
 
 def sum_over_earlier_pages(pages: DataFrame, **amounts: Column) -> DataFrame:
     """Add the totals of ``amounts`` over the earlier pages of the same run and feed."""
-    return sum_before(pages, RUN_FEED, [block_of("page_no", PAGE_BLOCK_BITS)], ["page_no"], **amounts)
+    return sum_before(
+        pages, RUN_FEED, [block_of("page_no", PAGE_BLOCK_BITS)], ["page_no"], **amounts
+    )
 
 
 def walk_pages(responses: DataFrame, **content: Column) -> DataFrame:

@@ -22,7 +22,8 @@ SELECT customer_id, run_at, feed, stop_reason, stop_page,
         AND p.page_no > s.stop_page) AS pages_ignored
 FROM stops s
 LEFT JOIN (
-    SELECT customer_id, run_at, feed, count(DISTINCT page_no) AS pages_kept, count(*) AS records_kept
+    SELECT customer_id, run_at, feed, count(DISTINCT page_no) AS pages_kept,
+        count(*) AS records_kept
     FROM kept GROUP BY ALL) USING (customer_id, run_at, feed)
 """
 
@@ -102,7 +103,8 @@ delivered AS (
     FROM records GROUP BY ALL)
 SELECT customer_id, run_at, feed, coalesce(total, 0) AS record_count,
     coalesce(array_to_string(
-        list_filter(wanted, lambda name: NOT list_contains(present, name)), ','), '') AS missing_fields,
+        list_filter(wanted, lambda name: NOT list_contains(present, name)), ','),
+            '') AS missing_fields,
     CASE WHEN total IS NULL THEN 'empty' WHEN missing_fields = '' THEN 'ok'
         ELSE 'missing_fields' END AS status,
     coalesce(bool_or(feed = 'hardware' AND list_contains(present, 'serialNumber'))
@@ -156,7 +158,8 @@ PAGE_OVERLAP_DUPLICATES_SQL = f"""
 WITH {PAGES},
 contents AS (
     SELECT customer_id, run_at, feed, page_no, record_pos,
-        list_sort(list(node.fullkey || ' ' || node.type || coalesce(node.atom::VARCHAR, ''))) AS content
+        list_sort(list(node.fullkey || ' ' || node.type || coalesce(node.atom::VARCHAR, '')))
+            AS content
     FROM records, json_tree(record) AS node GROUP BY ALL),
 marked AS (
     SELECT *, EXISTS (

@@ -31,7 +31,11 @@ def diff_hardware(responses: DataFrame) -> DataFrame:
             "hw_instance_id",
             "previous_run_at",
             "nvl2(old, nvl2(new, 'changed', 'removed'), 'added') AS change_type",
-            *[f"{side}.{field} AS {side}_{field}" for field in COMPARED_FIELDS for side in ("old", "new")],
+            *[
+                f"{side}.{field} AS {side}_{field}"
+                for field in COMPARED_FIELDS
+                for side in ("old", "new")
+            ],
         )
     )
 
@@ -69,10 +73,18 @@ def count_software_moves(responses: DataFrame) -> DataFrame:
     return (
         compare_consecutive(elements, ELEMENT, "software", RECORD_ORDER)
         .where("old.sw_type = new.sw_type AND old.sw_version != new.sw_version")
-        .selectExpr("customer_id", "new.sw_type", "old.sw_version AS from_version", "new.sw_version AS to_version")
+        .selectExpr(
+            "customer_id",
+            "new.sw_type",
+            "old.sw_version AS from_version",
+            "new.sw_version AS to_version",
+        )
         .where((F.size(before) > 0) & (F.size(after) > 0) & (before != after))
         .groupBy("sw_type", "from_version", "to_version")
-        .agg(F.count("*").alias("move_count"), F.count_distinct("customer_id").alias("customer_count"))
+        .agg(
+            F.count("*").alias("move_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+        )
         .withColumn("is_upgrade", after > before)
     )
 

@@ -18,14 +18,21 @@ from fleetledger.workspace import materialize, scratch_dir
 FIELDS = ("serial_number", "contract_number", "coverage_end_date", "coverage_status")
 
 
+def _starting_rows(coverage: DataFrame) -> DataFrame:
+    no_run = "CAST(NULL AS timestamp_ntz) AS source_run_at"
+    return coverage.selectExpr("customer_id", "arrival_no AS line_no", no_run, *FIELDS)
+
+
 def _judge_extracts(responses: DataFrame, pages: DataFrame) -> DataFrame:
     """Return every run that asked for coverage, with the ``reason`` to refuse it, if any."""
     checks = pages.groupBy(*RUN).agg(
         is_complete().alias("complete"), F.bool_or("has_serials").alias("has_serials")
     )
-    reason = "CASE WHEN complete IS NOT TRUE THEN 'incomplete' WHEN NOT has_serials THEN 'no_serials' END"
+    reason = "IF(complete, IF(has_serials, NULL, 'no_serials'), 'incomplete')"
     asked = responses.where("feed = 'coverage'").select(*RUN).distinct()
-    return materialize(asked.join(checks, list(RUN), "left").selectExpr(*RUN, f"{reason} AS reason"))
+    return materialize(
+        asked.join(checks, list(RUN), "left").selectExpr(*RUN, f"{reason} AS reason")
+    )
 
 
 def _replacement_rows(pages: DataFrame, extracts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -54,13 +61,13 @@ def refresh_coverage(coverage: DataFrame, responses: DataFrame, output_dir: str)
     spark = coverage.sparkSession
     table = StoredTable(spark, f"{output_dir}/current_coverage", key=["customer_id"])
     if not table.exists():
-        landed = ("customer_id", "arrival_no AS line_no", "CAST(NULL AS timestamp_ntz) AS source_run_at")
-        table.replace(coverage.selectExpr(*landed, *FIELDS))
+        table.replace(_starting_rows(coverage))
 
     has_serials = F.array_contains(page_json.keys_present(), "serialNumber")
     pages = materialize(feed_pages(responses, "coverage", FIELDS, has_serials=has_serials))
     extracts = _judge_extracts(responses, pages)
-    StoredTable(spark, f"{output_dir}/refused_extracts").replace(extracts.where("reason IS NOT NULL"))
+    refused = extracts.where("reason IS NOT NULL")
+    StoredTable(spark, f"{output_dir}/refused_extracts").replace(refused)
     table.write(_replacement_rows(pages, extracts, table.read()))
     return table.read()
 
@@ -68,4 +75,6 @@ def refresh_coverage(coverage: DataFrame, responses: DataFrame, output_dir: str)
 def coverage_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each customer's landed coverage with their latest complete extract."""
     coverage = read_table(spark, data_dir, "coverage")
-    return refresh_coverage(coverage, read_responses(spark, data_dir), scratch_dir(spark, "refresh"))
+    return refresh_coverage(
+        coverage, read_responses(spark, data_dir), scratch_dir(spark, "refresh")
+    )

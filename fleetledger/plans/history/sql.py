@@ -19,7 +19,8 @@ starting AS (
     FROM {first_rows("hardware WHERE hw_instance_id IS NOT NULL", "customer_id, hw_instance_id")}),
 winners AS (
     SELECT customer_id, hw_instance_id, run_at, {_STATE} AS later
-    FROM {first_rows("unit_records", "customer_id, hw_instance_id", "run_at DESC, page_no, record_pos")})
+    FROM unit_records QUALIFY row_number() OVER (
+        PARTITION BY customer_id, hw_instance_id ORDER BY run_at DESC, page_no, record_pos) = 1)
 SELECT customer_id, hw_instance_id, unnest(coalesce(later, earlier)), run_at AS last_run_at,
     CASE WHEN later IS NULL THEN 'not_seen' WHEN earlier IS NULL THEN 'inserted'
         WHEN earlier IS DISTINCT FROM later THEN 'updated' ELSE 'unchanged' END AS outcome
@@ -52,13 +53,16 @@ replacements AS (
     SELECT customer_id, feed, max(run_at) AS run_at
     FROM records JOIN snapshots USING (customer_id, run_at, feed)
     WHERE feed = 'coverage' AND list_contains(json_keys(record), 'serialNumber') GROUP BY ALL)
-SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY page_no, record_pos) AS line_no,
+SELECT customer_id,
+    row_number() OVER (PARTITION BY customer_id ORDER BY page_no, record_pos) AS line_no,
     run_at AS source_run_at, record ->> 'serialNumber' AS serial_number,
-    record ->> 'contractNumber' AS contract_number, record ->> 'coverageEndDate' AS coverage_end_date,
+    record ->> 'contractNumber' AS contract_number,
+    record ->> 'coverageEndDate' AS coverage_end_date,
     record ->> 'coverageStatus' AS coverage_status
 FROM records JOIN replacements USING (customer_id, run_at, feed)
 UNION ALL
-SELECT customer_id, arrival_no, NULL, serial_number, contract_number, coverage_end_date, coverage_status
+SELECT customer_id, arrival_no, NULL, serial_number, contract_number, coverage_end_date,
+    coverage_status
 FROM coverage WHERE customer_id NOT IN (SELECT customer_id FROM replacements)
 """
 
@@ -102,12 +106,14 @@ FROM stretches GROUP BY customer_id, ne_instance_id, hostname, ip_address, sw_ve
 ADVISORY_REMEDIATION_TIMES_SQL = f"""
 WITH {PAGES},
 sightings AS (
-    SELECT DISTINCT customer_id, run_at, next_run_at, snapshot_no, {id_of("neInstanceId")} AS element,
+    SELECT DISTINCT customer_id, run_at, next_run_at, snapshot_no,
+        {id_of("neInstanceId")} AS element,
         {id_of("securityAdvisoryInstanceId")} AS advisory
     FROM records JOIN snapshots USING (customer_id, run_at, feed)
     WHERE feed = 'advisories' AND element IS NOT NULL AND advisory IS NOT NULL),
 spells AS (
-    SELECT customer_id, advisory, min(run_at) AS opened, arg_max_null(next_run_at, run_at) AS closed,
+    SELECT customer_id, advisory, min(run_at) AS opened,
+        arg_max_null(next_run_at, run_at) AS closed,
         row_number() OVER (PARTITION BY customer_id, element, advisory ORDER BY stretch) AS spell_no
     FROM (SELECT *, snapshot_no - row_number() OVER (
         PARTITION BY customer_id, element, advisory ORDER BY run_at) AS stretch FROM sightings)

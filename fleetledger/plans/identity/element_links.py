@@ -55,7 +55,10 @@ def cluster_elements(
 
 
 def find_nearest_elements(
-    hardware: DataFrame, coverage: DataFrame, network_elements: DataFrame, task_edges: int = TASK_EDGES
+    hardware: DataFrame,
+    coverage: DataFrame,
+    network_elements: DataFrame,
+    task_edges: int = TASK_EDGES,
 ) -> DataFrame:
     """Give each serial the listed element that the fewest links lead to; null if none does.
 

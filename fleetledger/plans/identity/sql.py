@@ -17,8 +17,10 @@ WITH RECURSIVE {_LINKS},
 reachable(customer_id, origin, ne_instance_id) AS (
     SELECT customer_id, ne_instance_id, ne_instance_id FROM links
     UNION
-    SELECT customer_id, origin, neighbour FROM reachable JOIN neighbours USING (customer_id, ne_instance_id)),
-labelled AS (SELECT customer_id, ne_instance_id, min(origin) AS cluster_id FROM reachable GROUP BY ALL)
+    SELECT customer_id, origin, neighbour FROM reachable JOIN neighbours
+        USING (customer_id, ne_instance_id)),
+labelled AS (SELECT customer_id, ne_instance_id, min(origin) AS cluster_id FROM reachable
+    GROUP BY ALL)
 SELECT customer_id, ne_instance_id, cluster_id, element_count, serial_count
 FROM labelled JOIN (
     SELECT customer_id, cluster_id, count(DISTINCT ne_instance_id) AS element_count,
@@ -54,6 +56,7 @@ FUZZY_SERIAL_MATCHES_SQL = f"""
 SELECT customer_id, c.serial_number AS coverage_serial, h.serial_number AS hardware_serial,
     levenshtein(c.serial, h.serial)::INTEGER AS edit_distance,
     count(*) OVER (PARTITION BY customer_id, c.serial_number) AS candidate_count
-FROM {_unmatched("coverage", "hardware")} c JOIN {_unmatched("hardware", "coverage")} h USING (customer_id)
+FROM {_unmatched("coverage", "hardware")} c JOIN {_unmatched("hardware", "coverage")} h
+    USING (customer_id)
 WHERE levenshtein(c.serial, h.serial) <= 1
 """

@@ -24,7 +24,11 @@ def count_feed_rows(feeds: Feeds) -> DataFrame:
     counts = (
         union_all([rows, no_rows])
         .groupBy("feed", "customer_id")
-        .agg(F.count("*").alias("total"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+        .agg(
+            F.count("*").alias("total"),
+            F.min("fetched_at").alias("first"),
+            F.max("fetched_at").alias("last"),
+        )
         .withColumn("customer_id", F.expr("explode(array_distinct(array(customer_id, NULL)))"))
         .groupBy("feed", "customer_id")
         .agg(F.expr("struct(sum(total) AS total, min(first) AS first, max(last) AS last) AS tally"))

@@ -10,7 +10,7 @@ from fleetledger.sources.tables import read_table
 
 
 def find_peers(hardware: DataFrame, peers: int = 3) -> DataFrame:
-    """Return for each customer others with a similar set of base products, by Jaccard similarity."""
+    """Return each customer's peers by the Jaccard similarity of their sets of base products."""
     nearest = most_similar(hardware.where("base_pid != ''"), "customer_id", "base_pid", peers)
     return nearest.withColumnRenamed("peer", "peer_id")
 

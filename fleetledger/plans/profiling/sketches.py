@@ -80,13 +80,16 @@ def estimate_serial_overlap(hardware: DataFrame, coverage: DataFrame) -> DataFra
             *[F.theta_sketch_estimate(side).alias(f"{side}_serials") for side in sides],
             F.theta_sketch_estimate(F.theta_intersection(*sides)).alias("shared_serials"),
         )
-        .withColumn("shared_serials", F.least("shared_serials", "hardware_serials", "coverage_serials"))
+        .withColumn(
+            "shared_serials", F.least("shared_serials", "hardware_serials", "coverage_serials")
+        )
     )
 
 
 def estimate_advisory_load(network_elements: DataFrame, advisories: DataFrame) -> DataFrame:
     """Estimate per software type the quantiles of the distinct advisories on an element."""
     loads = count_by(distinct_findings(advisories), ELEMENT, "load")
+    quantiles = F.percentile_approx("load", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         listed_elements(network_elements)
         .join(loads, list(ELEMENT), "left")
@@ -95,7 +98,7 @@ def estimate_advisory_load(network_elements: DataFrame, advisories: DataFrame) -
         .agg(
             F.count("*").alias("element_count"),
             F.max("load").alias("max_load"),
-            F.percentile_approx("load", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+            quantiles.alias("quantiles"),
         )
         .withColumns({name: F.col("quantiles")[place] for place, name in enumerate(QUANTILES)})
         .drop("quantiles")
@@ -141,4 +144,6 @@ def approx_advisory_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot placeholders and hot values, which cause false matches or multiply report rows."""
-    return find_frequent_values(read_feeds(spark, data_dir, {feed for feed, _ in IDENTIFYING_COLUMNS}))
+    return find_frequent_values(
+        read_feeds(spark, data_dir, {feed for feed, _ in IDENTIFYING_COLUMNS})
+    )

@@ -12,7 +12,8 @@ _TALLY = """count(arrival_no) AS row_count, min(fetched_at) AS first_fetched_at,
 FEED_ROW_COUNTS_SQL = f"""
 WITH landed AS ({_ROWS})
 SELECT feed, customer_id, {_TALLY}
-FROM (SELECT DISTINCT customer_id, unnest({_CUSTOMER_FEEDS}) AS feed FROM landed WHERE customer_id IS NOT NULL)
+FROM (SELECT DISTINCT customer_id, unnest({_CUSTOMER_FEEDS}) AS feed FROM landed
+    WHERE customer_id IS NOT NULL)
 LEFT JOIN landed USING (feed, customer_id) GROUP BY ALL
 UNION ALL
 SELECT feed, NULL, {_TALLY}

@@ -29,12 +29,15 @@ def _discarded_values(name: str, feed: DataFrame, key: str) -> DataFrame:
         .select(*group, F.struct("arrival_no", *compared).alias("kept"))
     )
     pairs = ", ".join(
-        f"'{column}', CAST(kept.{column} AS string), CAST({column} AS string)" for column in compared
+        f"'{column}', CAST(kept.{column} AS string), CAST({column} AS string)"
+        for column in compared
     )
     return (
         join_on(feed, kept, group, "inner")
         .where("arrival_no != kept.arrival_no")
-        .selectExpr("*", f"stack({len(compared)}, {pairs}) AS (column_name, kept_value, discarded_value)")
+        .selectExpr(
+            "*", f"stack({len(compared)}, {pairs}) AS (column_name, kept_value, discarded_value)"
+        )
         .where("NOT kept_value <=> discarded_value")
         .selectExpr(
             f"'{name}' AS feed",
@@ -51,7 +54,9 @@ def _discarded_values(name: str, feed: DataFrame, key: str) -> DataFrame:
 
 def find_discarded_values(feeds: Feeds) -> DataFrame:
     """Return every value in which a discarded duplicate differs from the row that was kept."""
-    return union_all(_discarded_values(name, feeds[name], key) for name, key in DEDUPLICATED_BY.items())
+    return union_all(
+        _discarded_values(name, feeds[name], key) for name, key in DEDUPLICATED_BY.items()
+    )
 
 
 def find_shared_serials(hardware: DataFrame) -> DataFrame:
@@ -106,7 +111,10 @@ def merge_element_records(network_elements: DataFrame) -> DataFrame:
         not_null(network_elements, "ne_instance_id")
         .groupBy(*ELEMENT)
         .agg(
-            *[F.expr(f"min_by({field}, arrival_no) {usable[field]} AS {field}") for field in fields],
+            *[
+                F.expr(f"min_by({field}, arrival_no) {usable[field]} AS {field}")
+                for field in fields
+            ],
             F.count("*").alias("row_count"),
             F.expr(recovered).alias("recovered_fields"),
         )

@@ -26,7 +26,7 @@ _MILESTONE_COLUMNS = {
 
 
 def measure_completeness(report: DataFrame) -> DataFrame:
-    """Return per customer and template column how many cells are filled, and how varied they are."""
+    """Count per customer and template column the filled cells and their distinct values."""
     cells = report.select("customer_id", F.posexplode(F.array(*HEADINGS)).alias("place", "cell"))
     return (
         count_by(cells, ["customer_id", "place", "cell"], "cells")
@@ -47,7 +47,9 @@ def measure_completeness(report: DataFrame) -> DataFrame:
     )
 
 
-def measure_inflation(advisories: DataFrame, bulletins: DataFrame, hardware: DataFrame) -> DataFrame:
+def measure_inflation(
+    advisories: DataFrame, bulletins: DataFrame, hardware: DataFrame
+) -> DataFrame:
     """Follow each customer's advisory total as it swells.
 
     ``distinct_findings`` grows into ``feed_rows`` by repeated records, into ``joined_rows`` by
@@ -76,7 +78,9 @@ def measure_inflation(advisories: DataFrame, bulletins: DataFrame, hardware: Dat
     )
 
 
-def find_date_mismatches(hardware: DataFrame, notices: DataFrame, bulletins: DataFrame) -> DataFrame:
+def find_date_mismatches(
+    hardware: DataFrame, notices: DataFrame, bulletins: DataFrame
+) -> DataFrame:
     """Return each hardware row's milestones for which it and its bulletin give different dates."""
     milestones = [
         F.struct(
@@ -99,7 +103,9 @@ def find_inherited_cells(feeds: Feeds) -> DataFrame:
     """Return the cells of the full report that would read differently with strict keys."""
     cells = f"array({', '.join(HEADINGS)})"
     shown = FULL_REPORT.build(feeds).selectExpr("arrival_no", "customer_id", f"{cells} AS shown")
-    strict = FULL_REPORT.build(feeds, nulls_match=False).selectExpr("arrival_no", f"{cells} AS strict")
+    strict = FULL_REPORT.build(feeds, nulls_match=False).selectExpr(
+        "arrival_no", f"{cells} AS strict"
+    )
     return (
         shown.join(strict, "arrival_no")
         .where("shown != strict")

@@ -1,7 +1,11 @@
 """What the audits compute, stated plainly in DuckDB SQL. The tests compare the two."""
 
 from fleetledger.functions.sql import SERIAL, UNIT_BULLETINS, date_of, first_rows
-from fleetledger.plans.reports.sql import ASSET_REPORT_SQL, ASSET_REPORT_STRICT_KEYS_SQL, JOIN_BRIDGE_SQL
+from fleetledger.plans.reports.sql import (
+    ASSET_REPORT_SQL,
+    ASSET_REPORT_STRICT_KEYS_SQL,
+    JOIN_BRIDGE_SQL,
+)
 
 
 def _orphans(source: str, target: str, key: str) -> str:
@@ -9,7 +13,8 @@ def _orphans(source: str, target: str, key: str) -> str:
     return f"""
     SELECT '{source}' AS source_feed, '{target}' AS target_feed, arrival_no, customer_id,
         {key}::VARCHAR AS key_value, if({key} IS NULL, 'null_key', 'no_match') AS reason
-    FROM {source} s WHERE NOT EXISTS (FROM {target} t WHERE {same_customer} AND t.{key} = s.{key})"""
+    FROM {source} s
+        WHERE NOT EXISTS (FROM {target} t WHERE {same_customer} AND t.{key} = s.{key})"""
 
 
 ORPHAN_RECORDS_SQL = " UNION ALL ".join(
@@ -38,9 +43,11 @@ GROUP BY ALL HAVING count(*) FILTER (h.ne_instance_id = c.ne_instance_id) = 0
 REPORT_DISAGREEMENTS_SQL = f"""
 WITH reached AS (
     SELECT arrival_no, customer_id, serial_number, direct,
-        coalesce(list(bridged_ne_instance_id) FILTER (bridged_ne_instance_id IS NOT NULL), []) AS bridged
+        coalesce(list(bridged_ne_instance_id) FILTER (bridged_ne_instance_id IS NOT NULL),
+            []) AS bridged
     FROM hardware
-    LEFT JOIN (SELECT DISTINCT customer_id, ne_instance_id, ne_instance_id AS direct FROM network_elements)
+    LEFT JOIN (SELECT DISTINCT customer_id, ne_instance_id, ne_instance_id AS direct
+        FROM network_elements)
         USING (customer_id, ne_instance_id)
     LEFT JOIN ({JOIN_BRIDGE_SQL}) USING (customer_id, serial_number)
     GROUP BY ALL)
@@ -108,7 +115,8 @@ ELEMENT_GOLDEN_RECORD_SQL = f"""
 SELECT g.*, {_RECOVERED} AS recovered_fields
 FROM (SELECT customer_id, ne_instance_id, {_EARLIEST_VALUES}, count(*) AS row_count
     FROM network_elements GROUP BY customer_id, ne_instance_id) g
-JOIN {first_rows("network_elements", "customer_id, ne_instance_id")} f USING (customer_id, ne_instance_id)
+JOIN {first_rows("network_elements", "customer_id, ne_instance_id")} f
+    USING (customer_id, ne_instance_id)
 """
 
 
@@ -135,7 +143,8 @@ ADVISORY_COUNT_INFLATION_SQL = """
 WITH weighed AS (
     SELECT *,
         greatest(1, (SELECT count(*) FROM advisory_bulletins b
-            WHERE b.security_advisory_instance_id IS NOT DISTINCT FROM a.security_advisory_instance_id)
+            WHERE b.security_advisory_instance_id
+                IS NOT DISTINCT FROM a.security_advisory_instance_id)
         ) AS weight,
         (SELECT count(*) FROM hardware h
             WHERE h.customer_id = a.customer_id AND h.ne_instance_id = a.ne_instance_id) AS units
@@ -143,7 +152,8 @@ WITH weighed AS (
 SELECT customer_id,
     count(DISTINCT (ne_instance_id, security_advisory_instance_id))
         FILTER (security_advisory_instance_id IS NOT NULL) AS distinct_findings,
-    count(*) AS feed_rows, sum(weight)::BIGINT AS joined_rows, sum(weight * units)::BIGINT AS report_sum,
+    count(*) AS feed_rows, sum(weight)::BIGINT AS joined_rows,
+    sum(weight * units)::BIGINT AS report_sum,
     report_sum / nullif(distinct_findings, 0) AS inflation
 FROM weighed GROUP BY customer_id
 """

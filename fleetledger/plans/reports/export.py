@@ -163,4 +163,6 @@ def bridged_asset_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the hardware inventory as CSV and load it again; only empty text turns into null."""
-    return export_inventory(read_table(spark, data_dir, "hardware"), scratch_dir(spark, "inventory"))
+    return export_inventory(
+        read_table(spark, data_dir, "hardware"), scratch_dir(spark, "inventory")
+    )

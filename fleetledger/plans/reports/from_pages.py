@@ -67,7 +67,9 @@ class RunReports:
 def _record_fields(lookup: Lookup) -> list[str]:
     """The lookup's columns that are fields of records, which hardware may then carry as well."""
     return [
-        column for column in lookup.columns if any(column in feed.columns for feed in FEEDS.values())
+        column
+        for column in lookup.columns
+        if any(column in feed.columns for feed in FEEDS.values())
     ]
 
 
@@ -110,7 +112,7 @@ def _decode_feeds(responses: DataFrame, report: Report) -> tuple[DataFrame, Feed
 
 
 def _judge_runs(deliveries: DataFrame, feeds: Feeds, report: Report) -> DataFrame:
-    """Return per run the lookups it ``uses_*``, the fields it is ``missing`` and those that clash."""
+    """Return per run the lookups it ``uses_*``, and the fields that are ``missing`` or clash."""
     flags = [f"{_holds(f'hardware.{report.product_columns[0]}')} AS has_product_column"]
     missing = [f"IF({_holds(BASE_FIELD)}, NULL, '{BASE_FIELD}')"]
     for lookup in report.lookups:
@@ -142,7 +144,9 @@ def _settle_fields(joined: DataFrame, report: Report, merge_overlaps: bool) -> D
     return joined.withColumns({column: F.expr(value) for column, value in values.items()})
 
 
-def _sort_runs(runs: DataFrame, endings: DataFrame, options: RunOptions) -> tuple[DataFrame, DataFrame]:
+def _sort_runs(
+    runs: DataFrame, endings: DataFrame, options: RunOptions
+) -> tuple[DataFrame, DataFrame]:
     """Return the accepted runs, and the others with the ``feed`` and ``field`` at fault."""
     accepted = runs.where("size(missing) = 0")
     rejected = runs.selectExpr(*RUN, "explode(missing) AS missing").selectExpr(
@@ -178,8 +182,12 @@ def explain_runs(responses: DataFrame, report: Report = FULL_REPORT) -> DataFram
     """Tell for each run, without building its report, what would be left out of it and why."""
     walk, feeds = _decode_feeds(responses, report)
     runs = _judge_runs(summarize_deliveries(responses, walk.where("kept")), feeds, report)
-    skipped = ", ".join(f"IF(uses_{lookup.feed}, NULL, '{lookup.feed}')" for lookup in report.lookups)
-    blanked = ", ".join(f"IF(clash_{column}, '{column}', NULL)" for column in _borrowed_fields(report))
+    skipped = ", ".join(
+        f"IF(uses_{lookup.feed}, NULL, '{lookup.feed}')" for lookup in report.lookups
+    )
+    blanked = ", ".join(
+        f"IF(clash_{column}, '{column}', NULL)" for column in _borrowed_fields(report)
+    )
     return runs.selectExpr(
         *RUN,
         "array_join(array_sort(missing), ',') AS missing_fields",
@@ -197,7 +205,9 @@ def _write_export(built: RunReports, report: Report, folder: str) -> dict[str, i
         "feeds": built.feeds.observe(endings, F.expr(f"count_if({_TRUNCATED}) AS truncated_feeds")),
         "rejected": built.rejected.observe(rejections, F.expr("count(*) AS rejections")),
     }
-    writes = {name: partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()}
+    writes = {
+        name: partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()
+    }
     writes["snapshots"] = partial(
         write_report_files,
         built.rows,

@@ -9,7 +9,8 @@ _FIRST_ELEMENTS = first_rows(
     "customer_id, ne_instance_id",
 )
 _FIRST_CONTRACTS = first_rows(
-    "(SELECT *, count(*) OVER (PARTITION BY customer_id, serial_number) AS line_count FROM coverage)",
+    "(SELECT *, count(*) OVER (PARTITION BY customer_id, serial_number) AS line_count"
+    " FROM coverage)",
     "customer_id, serial_number",
 )
 _NULLS_MATCH = "IS NOT DISTINCT FROM"
@@ -31,7 +32,8 @@ def _template(**cells: str) -> str:
         cx_level last_date_of_support end_of_software_maintenance last_scan product_family
         product_type role serial_number asset_type sales_order_number"""
     return ",\n    ".join(
-        f"coalesce(({cells.get(column, 'NULL')})::VARCHAR, '') AS {column}" for column in columns.split()
+        f"coalesce(({cells.get(column, 'NULL')})::VARCHAR, '') AS {column}"
+        for column in columns.split()
     )
 
 
@@ -54,7 +56,8 @@ def _dated_notices(equals: str) -> str:
     return f"""
     SELECT n.* EXCLUDE (fetched_at), b.arrival_no AS bulletin_arrival_no, last_date_of_support,
         eo_sw_maintenance_releases_date
-    FROM eol_notices n LEFT JOIN eol_bulletins b ON n.hw_eol_instance_id {equals} b.hw_eol_instance_id"""
+    FROM eol_notices n LEFT JOIN eol_bulletins b
+        ON n.hw_eol_instance_id {equals} b.hw_eol_instance_id"""
 
 
 def _lifecycle_dates(equals: str) -> str:
@@ -106,7 +109,9 @@ LIFECYCLE_DATES_SQL = _lifecycle_dates(_NULLS_MATCH)
 JOIN_SEVERITY_SQL = _rated_advisories(_NULLS_MATCH)
 JOIN_EOL_BULLETINS_SQL = _dated_notices(_NULLS_MATCH)
 
-SNAPSHOT_EXPORT_SQL = f"SELECT * EXCLUDE (arrival_no, customer_id), customer_id FROM ({ASSET_REPORT_SQL})"
+SNAPSHOT_EXPORT_SQL = f"""
+SELECT * EXCLUDE (arrival_no, customer_id), customer_id FROM ({ASSET_REPORT_SQL})
+"""
 
 ELEMENT_LOOKUP_SQL = f"""
 SELECT customer_id, ne_instance_id, arrival_no, {DEVICE_NAME} AS name, ip_address, sw_type,
@@ -130,9 +135,11 @@ WHERE ne_instance_id IS NOT NULL AND serial_number IS NOT NULL
 """
 
 ID_BRIDGE_SQL = f"""
-SELECT * EXCLUDE (source_rank), count(*) OVER (PARTITION BY customer_id, ne_instance_id) AS pair_count
+SELECT * EXCLUDE (source_rank),
+    count(*) OVER (PARTITION BY customer_id, ne_instance_id) AS pair_count
 FROM ({UNION_ID_PAIRS_SQL})
-QUALIFY row_number() OVER (PARTITION BY customer_id, ne_instance_id ORDER BY source_rank, arrival_no) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY customer_id, ne_instance_id ORDER BY source_rank, arrival_no) = 1
 """
 
 JOIN_BRIDGE_SQL = f"""
@@ -212,7 +219,10 @@ parsed AS (
     SELECT *, {id_of("neInstanceId")} AS element, record ->> 'ipAddress' AS ip,
         record ->> 'swVersion' AS sw
     FROM records),
-elements AS {first_rows("parsed WHERE feed = 'network_elements'", "customer_id, run_at, element", "page_no, record_pos")}
+elements AS (
+    FROM parsed WHERE feed = 'network_elements'
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id, run_at, element ORDER BY page_no, record_pos) = 1)
 SELECT customer_id, run_at, h.page_no, h.record_pos, coalesce(n.ip, h.ip) AS ip_address,
     CASE WHEN n.ip IS NOT NULL THEN 'element' WHEN h.ip IS NOT NULL THEN 'hardware'
         ELSE 'none' END AS ip_source,
@@ -233,7 +243,8 @@ keyed AS (
     FROM kept),
 runs AS (
     SELECT run, list(DISTINCT feed) || list(DISTINCT feed || '.' || field_name) AS has
-    FROM (SELECT run, feed, unnest(json_keys(record) || ['']) AS field_name FROM keyed) GROUP BY run)
+    FROM (SELECT run, feed, unnest(json_keys(record) || ['']) AS field_name FROM keyed)
+        GROUP BY run)
 """
 
 
@@ -284,7 +295,9 @@ _FULL_RUN_TEMPLATE = _run_template(
     managed_by=_shown("collectorId", "n", "network_elements"),
     cx_level=_shown("serviceProgram", "c", "coverage"),
     last_date_of_support=_shown("lastDateOfSupport", "b", "eol_bulletins", _DATES_USED),
-    end_of_software_maintenance=_shown("eoSwMaintenanceReleasesDate", "b", "eol_bulletins", _DATES_USED),
+    end_of_software_maintenance=_shown(
+        "eoSwMaintenanceReleasesDate", "b", "eol_bulletins", _DATES_USED
+    ),
 )
 
 ASSET_REPORT_FROM_PAGES_SQL = f"""
@@ -301,9 +314,11 @@ FROM (FROM keyed WHERE feed = 'hardware') h
 JOIN runs ON h.run = runs.run
 LEFT JOIN {_first_records("network_elements", "element")} n
     ON h.run = n.run AND h.element {_NULLS_MATCH} n.element
-LEFT JOIN {_first_records("coverage", "serial")} c ON h.run = c.run AND h.serial {_NULLS_MATCH} c.serial
+LEFT JOIN {_first_records("coverage", "serial")} c
+    ON h.run = c.run AND h.serial {_NULLS_MATCH} c.serial
 LEFT JOIN counts ON h.run = counts.run AND h.element = counts.element
-LEFT JOIN {_first_records("eol_notices", "unit")} e ON h.run = e.run AND h.unit {_NULLS_MATCH} e.unit
+LEFT JOIN {_first_records("eol_notices", "unit")} e
+    ON h.run = e.run AND h.unit {_NULLS_MATCH} e.unit
 LEFT JOIN {_first_records("eol_bulletins", "notice")} b
     ON e.run = b.run AND e.notice {_NULLS_MATCH} b.notice
 WHERE {_has("hardware.serialNumber")}
@@ -312,7 +327,8 @@ WHERE {_has("hardware.serialNumber")}
     AND (NOT {_has("coverage")} OR {_has("coverage.serialNumber")})
     AND (NOT {_COUNTS_USED} OR list_has_all(has, [
         'advisories.neInstanceId', 'hardware.neInstanceId',
-        'advisory_bulletins.securityAdvisoryInstanceId', 'advisory_bulletins.securityImpactRating']))
+        'advisory_bulletins.securityAdvisoryInstanceId',
+        'advisory_bulletins.securityImpactRating']))
     AND (NOT {_DATES_USED} OR list_has_all(has, [
         'eol_notices.hwInstanceId', 'hardware.hwInstanceId', 'eol_bulletins.hwEolInstanceId',
         'eol_bulletins.lastDateOfSupport', 'eol_bulletins.eoSwMaintenanceReleasesDate']))
@@ -331,7 +347,8 @@ WITH {_RUN_RECORDS},
 bridge AS (
     SELECT run, element, serial FROM keyed
     WHERE feed IN ('hardware', 'coverage') AND element IS NOT NULL AND serial IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY run, element ORDER BY feed = 'coverage', record_no) = 1),
+    QUALIFY row_number()
+        OVER (PARTITION BY run, element ORDER BY feed = 'coverage', record_no) = 1),
 bridged AS (
     SELECT run, element, bridge.serial, record
     FROM {_first_records("network_elements", "element")} JOIN bridge USING (run, element))
@@ -341,8 +358,10 @@ FROM (FROM keyed WHERE feed = 'hardware') h
 JOIN runs ON h.run = runs.run
 LEFT JOIN (SELECT DISTINCT run FROM bridged) bridged_runs ON h.run = bridged_runs.run
 LEFT JOIN bridged n ON h.run = n.run AND h.serial = n.serial
-LEFT JOIN {_first_records("coverage", "serial")} c ON h.run = c.run AND h.serial {_NULLS_MATCH} c.serial
-WHERE {_has("hardware.serialNumber")} AND (NOT {_has("coverage")} OR {_has("coverage.serialNumber")})
+LEFT JOIN {_first_records("coverage", "serial")} c
+    ON h.run = c.run AND h.serial {_NULLS_MATCH} c.serial
+WHERE {_has("hardware.serialNumber")}
+    AND (NOT {_has("coverage")} OR {_has("coverage.serialNumber")})
 """
 
 OPTIONAL_ENRICHMENT_SQL = f"""
@@ -353,7 +372,8 @@ all_runs AS (
 judged AS (
     SELECT *,
         ['hardware.serialNumber']
-        || if({_has("network_elements")}, ['network_elements.neInstanceId', 'hardware.neInstanceId'], [])
+        || if({_has("network_elements")},
+            ['network_elements.neInstanceId', 'hardware.neInstanceId'], [])
         || if({_has("coverage")}, ['coverage.serialNumber'], [])
         || if({_COUNTS_USED}, ['advisories.neInstanceId', 'hardware.neInstanceId',
             'advisory_bulletins.securityAdvisoryInstanceId',
@@ -362,14 +382,17 @@ judged AS (
             'eol_bulletins.hwEolInstanceId', 'eol_bulletins.lastDateOfSupport',
             'eol_bulletins.eoSwMaintenanceReleasesDate'], []) AS needed,
         ['network_elements.' || name FOR name IN
-            ['hostname', 'sysName', 'ipAddress', 'swType', 'swVersion', 'collectorId', 'sysLocation']]
+            ['hostname', 'sysName', 'ipAddress', 'swType', 'swVersion', 'collectorId',
+                'sysLocation']]
         || ['coverage.' || name FOR name IN
-            ['contractNumber', 'coverageEndDate', 'coverageStatus', 'serviceLevel', 'serviceProgram']]
+            ['contractNumber', 'coverageEndDate', 'coverageStatus', 'serviceLevel',
+                'serviceProgram']]
         || if({_DATES_USED}, ['eol_bulletins.lastDateOfSupport',
             'eol_bulletins.eoSwMaintenanceReleasesDate'], []) AS looked_up
     FROM all_runs),
 listed AS (
-    SELECT *, list_sort(list_distinct([fact FOR fact IN needed IF NOT list_contains(has, fact)])) AS missing,
+    SELECT *, list_sort(list_distinct([fact FOR fact IN needed IF NOT list_contains(has, fact)]))
+        AS missing,
         [split_part(fact, '.', 2) FOR fact IN looked_up
             IF list_has_all(has, [fact, 'hardware.' || split_part(fact, '.', 2)])] AS blanked
     FROM judged)

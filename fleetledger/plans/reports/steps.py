@@ -34,13 +34,17 @@ def trace_lookup(hardware: DataFrame, lookup: DataFrame, key: tuple[str, str]) -
 def pair_with_bulletins(rows: DataFrame, bulletins: DataFrame, key: str) -> DataFrame:
     """Return each row once per bulletin row with its id, or once with nulls if there is none."""
     bulletins = bulletins.withColumnRenamed("arrival_no", "bulletin_arrival_no")
-    return fan_out_join(rows.drop("fetched_at"), bulletins.drop("fetched_at"), [key], nulls_match=True)
+    return fan_out_join(
+        rows.drop("fetched_at"), bulletins.drop("fetched_at"), [key], nulls_match=True
+    )
 
 
 def join_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which element record each unit takes its name, address and software from."""
     hardware, elements = read_tables(spark, data_dir, "hardware", "network_elements")
-    return trace_lookup(hardware, first_elements(elements).withColumn("name", device_name()), ELEMENT)
+    return trace_lookup(
+        hardware, first_elements(elements).withColumn("name", device_name()), ELEMENT
+    )
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +55,9 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_advisory_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the advisory counts that each unit inherits from its element; null is not zero."""
-    hardware, *lookups = read_tables(spark, data_dir, "hardware", "advisories", "advisory_bulletins")
+    hardware, *lookups = read_tables(
+        spark, data_dir, "hardware", "advisories", "advisory_bulletins"
+    )
     return trace_lookup(hardware, count_advisories(*lookups), ELEMENT)
 
 
@@ -80,7 +86,9 @@ def union_id_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the devices that the bridge gives a serial; the others miss the bridged report."""
-    return bridged_elements(read_feeds(spark, data_dir, ["hardware", "network_elements", "coverage"]))
+    return bridged_elements(
+        read_feeds(spark, data_dir, ["hardware", "network_elements", "coverage"])
+    )
 
 
 def join_network_by_serial(spark: SparkSession, data_dir: str) -> DataFrame:

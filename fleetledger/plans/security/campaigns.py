@@ -17,7 +17,10 @@ def choose_campaigns(advisories: DataFrame, bulletins: DataFrame, campaigns: int
 
 
 def mine_advisory_rules(
-    advisories: DataFrame, min_count: int = 2, min_support: float = 0.002, min_confidence: float = 0.5
+    advisories: DataFrame,
+    min_count: int = 2,
+    min_support: float = 0.002,
+    min_confidence: float = 0.5,
 ) -> DataFrame:
     """Return the rules "an element with this advisory also has that one" that hold often enough."""
     findings = distinct_findings(advisories)

@@ -27,13 +27,17 @@ def list_critical_rows(
     advisories: DataFrame, bulletins: DataFrame, network_elements: DataFrame
 ) -> DataFrame:
     """Return each pair of advisory row and critical bulletin row that the full report counts."""
-    critical = critical_bulletins(bulletins).selectExpr(ADVISORY_ID, "arrival_no AS bulletin_arrival_no")
+    critical = critical_bulletins(bulletins).selectExpr(
+        ADVISORY_ID, "arrival_no AS bulletin_arrival_no"
+    )
     details = ["name", "ip_address", "sw_version"]
     pairs = fan_out_join(
         not_null(advisories, "ne_instance_id"), critical, [ADVISORY_ID], "inner", nulls_match=True
     )
     devices = listed_elements(network_elements).select(*ELEMENT, *details)
-    return join_on(pairs, devices, ELEMENT).select("arrival_no", "bulletin_arrival_no", *FINDING, *details)
+    return join_on(pairs, devices, ELEMENT).select(
+        "arrival_no", "bulletin_arrival_no", *FINDING, *details
+    )
 
 
 def rank_exposure(
@@ -41,7 +45,9 @@ def rank_exposure(
 ) -> DataFrame:
     """Return each customer's elements with the most critical advisories, then the most of any."""
     counts = (
-        mark_matches(distinct_findings(advisories), critical_bulletins(bulletins), [ADVISORY_ID], "critical")
+        mark_matches(
+            distinct_findings(advisories), critical_bulletins(bulletins), [ADVISORY_ID], "critical"
+        )
         .groupBy(*ELEMENT)
         .agg(F.count_if("critical").alias("critical_count"), F.count("*").alias("advisory_count"))
     )
@@ -93,7 +99,9 @@ def measure_reach(advisories: DataFrame, bulletins: DataFrame, hardware: DataFra
     """
     findings = materialize(not_null(advisories, ADVISORY_ID).select(*FINDING).distinct())
     placements = materialize(
-        not_null(hardware, "hw_instance_id", "ne_instance_id").select(*UNIT, "ne_instance_id").distinct()
+        not_null(hardware, "hw_instance_id", "ne_instance_id")
+        .select(*UNIT, "ne_instance_id")
+        .distinct()
     )
     units = placements.groupBy(*UNIT).agg(
         F.min("ne_instance_id").alias("ne_instance_id"), F.count("*").alias("elements")

@@ -21,7 +21,8 @@ WITH counts AS (
     FROM {FINDINGS} GROUP BY customer_id, ne_instance_id)
 SELECT customer_id,
     (row_number() OVER (PARTITION BY customer_id
-        ORDER BY critical_count DESC, advisory_count DESC, ne_instance_id))::INTEGER AS exposure_rank,
+        ORDER BY critical_count DESC, advisory_count DESC, ne_instance_id))::INTEGER
+            AS exposure_rank,
     ne_instance_id, {DEVICE_NAME} AS name, ip_address, critical_count, advisory_count
 FROM counts LEFT JOIN {ELEMENTS} USING (customer_id, ne_instance_id)
 QUALIFY exposure_rank <= 10
@@ -31,7 +32,8 @@ SITE_SEVERITY_MATRIX_SQL = rf"""
 SELECT customer_id,
     lower(trim(regexp_replace(coalesce(sys_location, ''), '[ \t\r\n]+', ' ', 'g'), ' ')) AS site,
     count(DISTINCT ne_instance_id) AS element_count,
-    count(DISTINCT ne_instance_id) FILTER (security_advisory_instance_id IS NOT NULL) AS exposed_count,
+    count(DISTINCT ne_instance_id) FILTER (security_advisory_instance_id IS NOT NULL)
+        AS exposed_count,
     count(*) FILTER (security_impact_rating = 'Critical') AS critical_count,
     count(*) FILTER (security_impact_rating = 'High') AS high_count,
     count(*) FILTER (security_impact_rating = 'Medium') AS medium_count,
@@ -59,7 +61,8 @@ FROM per_customer LEFT JOIN {_FIRST_BULLETINS} USING (security_advisory_instance
 SOFTWARE_RELEASE_LAG_SQL = f"""
 SELECT customer_id, ne_instance_id, sw_type, sw_version,
     dense_rank() OVER (PARTITION BY sw_type ORDER BY numbers DESC) - 1 AS releases_behind,
-    dense_rank() OVER (PARTITION BY customer_id, sw_type ORDER BY numbers DESC) - 1 AS own_releases_behind
+    dense_rank() OVER (PARTITION BY customer_id,
+        sw_type ORDER BY numbers DESC) - 1 AS own_releases_behind
 FROM (SELECT *, regexp_extract_all(sw_version, '[0-9]+')::HUGEINT[] AS numbers FROM {ELEMENTS})
 WHERE sw_type IS NOT NULL AND len(numbers) > 0
 """

@@ -109,7 +109,9 @@ def find_superseded(coverage: DataFrame) -> DataFrame:
         not_null(coverage, "serial_number")
         .withColumn("end_date", parse_date("coverage_end_date"))
         .groupBy(*RAW_SERIAL)
-        .agg(F.min_by(line, "arrival_no").alias("shown"), F.min_by(line, latest_first).alias("best"))
+        .agg(
+            F.min_by(line, "arrival_no").alias("shown"), F.min_by(line, latest_first).alias("best")
+        )
         .where("shown.arrival_no != best.arrival_no")
         .selectExpr(
             *RAW_SERIAL,

@@ -93,7 +93,9 @@ def rank_risks(feeds: Feeds, day: date = PLANNING_DAY) -> DataFrame:
             "NOT covered AS no_contract",
             f"(last_date_of_support < DATE '{day}') IS TRUE AS past_support",
         )
-        .withColumn("risk_count", F.expr("int(critical_count > 0) + int(no_contract) + int(past_support)"))
+        .withColumn(
+            "risk_count", F.expr("int(critical_count > 0) + int(no_contract) + int(past_support)")
+        )
         .where("risk_count >= 2")
     )
     blocks = [-F.col("risk_count"), -F.col("critical_count"), block_of("arrival_no")]

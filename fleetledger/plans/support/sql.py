@@ -35,7 +35,8 @@ marked AS (
         EXISTS (FROM lines l WHERE l.customer_id = u.customer_id AND l.serial = u.serial AND active)
             AS covered
     FROM units u)
-SELECT (3 - grouping(customer_id) - grouping(product_family) - grouping(product_type))::INTEGER AS depth,
+SELECT (3 - grouping(customer_id) - grouping(product_family) - grouping(product_type))::INTEGER
+    AS depth,
     customer_id, product_family, product_type, count(*) AS unit_count,
     count(*) FILTER (covered) AS covered_count, covered_count / unit_count AS covered_share
 FROM marked GROUP BY ROLLUP (customer_id, product_family, product_type) HAVING count(*) > 0
@@ -57,8 +58,10 @@ FROM due GROUP BY customer_id, contract_number, end_month
 SUPERSEDED_CONTRACTS_SQL = f"""
 WITH {_CLEANED}
 SELECT customer_id, serial_number,
-    s.contract_number AS shown_contract, s.coverage_status AS shown_status, s.end_date AS shown_end_date,
-    b.contract_number AS best_contract, b.coverage_status AS best_status, b.end_date AS best_end_date
+    s.contract_number AS shown_contract, s.coverage_status AS shown_status,
+    s.end_date AS shown_end_date,
+    b.contract_number AS best_contract, b.coverage_status AS best_status,
+    b.end_date AS best_end_date
 FROM {first_rows("lines", "customer_id, serial_number")} s
 JOIN {first_rows("lines", "customer_id, serial_number", "end_date DESC NULLS LAST, arrival_no")} b
     USING (customer_id, serial_number)
@@ -92,7 +95,8 @@ QUALIFY row_number() OVER (device ORDER BY ends, hw_instance_id) = 1
 END_OF_SUPPORT_FORECAST_SQL = f"""
 WITH units AS ({_DATED_UNITS}),
 quarters AS (
-    SELECT *, unnest(range(DATE '2026-01-01', DATE '2031-01-01', INTERVAL 3 MONTH))::DATE AS quarter_start
+    SELECT *, unnest(range(DATE '2026-01-01', DATE '2031-01-01', INTERVAL 3 MONTH))::DATE
+        AS quarter_start
     FROM units)
 SELECT customer_id, quarter_start,
     count(*) FILTER (date_trunc('quarter', ends) = quarter_start) AS ending_units,
@@ -111,7 +115,8 @@ WITH risks AS (
         coalesce({date_of("last_date_of_support")} < DATE '2026-01-01', false) AS past_support
     FROM hardware h LEFT JOIN {UNIT_BULLETINS} USING (customer_id, hw_instance_id)),
 counted AS (
-    SELECT *, (critical_count > 0)::INTEGER + no_contract::INTEGER + past_support::INTEGER AS risk_count
+    SELECT *, (critical_count > 0)::INTEGER + no_contract::INTEGER + past_support::INTEGER
+        AS risk_count
     FROM risks)
 SELECT *, row_number() OVER (
     PARTITION BY customer_id ORDER BY risk_count DESC, critical_count DESC, arrival_no) AS risk_rank

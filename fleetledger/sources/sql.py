@@ -10,7 +10,8 @@ checked AS (
     FROM api_pages),
 responses AS (
     SELECT * EXCLUDE (doc), doc IS NOT NULL AS good,
-        list_filter(json_extract(doc, '$.data[*]'), lambda item: json_type(item) = 'OBJECT') AS items,
+        list_filter(json_extract(doc, '$.data[*]'),
+            lambda item: json_type(item) = 'OBJECT') AS items,
         coalesce(CASE WHEN json_type(doc, '$.pagination.pages') IN ('BIGINT', 'UBIGINT')
             THEN TRY_CAST(doc ->> '$.pagination.pages' AS INTEGER) END, 1) AS total_pages
     FROM checked),
@@ -43,14 +44,16 @@ possible_stops AS (
         USING (customer_id, run_at, feed, page_no)
     LEFT JOIN good_pages USING (customer_id, run_at, feed, page_no)),
 stops AS (
-    SELECT customer_id, run_at, feed, arg_min(reason, page_no) AS stop_reason, min(page_no) AS stop_page
+    SELECT customer_id, run_at, feed, arg_min(reason, page_no) AS stop_reason,
+        min(page_no) AS stop_page
     FROM possible_stops WHERE reason IS NOT NULL GROUP BY ALL),
 kept AS (
     SELECT customer_id, run_at, feed, page_no, record,
         row_number() OVER (
             PARTITION BY customer_id, run_at, feed ORDER BY page_no, record_pos) AS record_no
     FROM records JOIN stops USING (customer_id, run_at, feed)
-    WHERE page_no BETWEEN 1 AND stop_page - 1 OR (page_no = stop_page AND stop_reason = 'last_page'))
+    WHERE page_no BETWEEN 1 AND stop_page - 1
+        OR (page_no = stop_page AND stop_reason = 'last_page'))
 """
 
 LINKING_FIELDS = """record ->> 'hwInstanceId' AS hw_instance_id,

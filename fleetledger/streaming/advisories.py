@@ -51,13 +51,16 @@ def raise_critical_alerts(
     ``advisories`` is a stream. An alert is written by the batch that first sees its finding, and
     never again.
     """
-    critical = semi_join(not_null(advisories, "ne_instance_id"), critical_bulletins(bulletins), [ADVISORY_ID])
+    critical = semi_join(
+        not_null(advisories, "ne_instance_id"), critical_bulletins(bulletins), [ADVISORY_ID]
+    )
     first_sightings = first_deliveries(critical.select(*FINDING, "arrival_no"), FINDING)
     devices = stage(listed_elements(network_elements).select(*ELEMENT, "name", "ip_address"))
     alerts = join_on(first_sightings, devices, ELEMENT).selectExpr(
         *FINDING, "name", "ip_address", "arrival_no AS trigger_arrival_no"
     )
-    return stream_into(alerts, StoredTable(advisories.sparkSession, f"{output_dir}/alerts"), interval)
+    table = StoredTable(advisories.sparkSession, f"{output_dir}/alerts")
+    return stream_into(alerts, table, interval)
 
 
 def stream_advisory_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,14 @@ from fleetledger.operators.rows import union_all
 from fleetledger.plans.reports.full import FULL_REPORT
 from fleetledger.plans.reports.lookups import build_bridge
 from fleetledger.sinks.stored_table import StoredTable
-from fleetledger.sources.catalog import CLEAN_SERIAL, CUSTOMER_FEEDS, ELEMENT, RAW_SERIAL, SHARED_FEEDS, UNIT
+from fleetledger.sources.catalog import (
+    CLEAN_SERIAL,
+    CUSTOMER_FEEDS,
+    ELEMENT,
+    RAW_SERIAL,
+    SHARED_FEEDS,
+    UNIT,
+)
 from fleetledger.sources.tables import read_feeds
 from fleetledger.streaming.inputs import replay_tables
 from fleetledger.streaming.runner import Tables, recompute_into, stream_into
@@ -49,9 +56,11 @@ def maintain_asset_report(feeds: Tables, output_dir: str, interval: str | None =
     The five customer feeds are streams, and the two bulletin feeds are static. After every batch
     the table equals the full report of all rows so far, in whatever order they came.
     """
+    spark = feeds["hardware"].sparkSession
     streams = {name: feeds[name] for name in CUSTOMER_FEEDS}
-    recompute = partial(_affected_report_rows, bulletins={name: feeds[name] for name in SHARED_FEEDS})
-    table = StoredTable(feeds["hardware"].sparkSession, f"{output_dir}/asset_report", ["arrival_no"])
+    bulletins = {name: feeds[name] for name in SHARED_FEEDS}
+    recompute = partial(_affected_report_rows, bulletins=bulletins)
+    table = StoredTable(spark, f"{output_dir}/asset_report", key=["arrival_no"])
     return recompute_into(streams, recompute, table, interval)
 
 
@@ -112,8 +121,9 @@ def match_contracts(
 
 def stream_asset_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the five customer feeds into a continuously updated full report."""
-    feeds = replay_tables(spark, data_dir, CUSTOMER_FEEDS) | read_feeds(spark, data_dir, SHARED_FEEDS)
-    return maintain_asset_report(feeds, scratch_dir(spark, "stream"))
+    streams = replay_tables(spark, data_dir, CUSTOMER_FEEDS)
+    bulletins = read_feeds(spark, data_dir, SHARED_FEEDS)
+    return maintain_asset_report(streams | bulletins, scratch_dir(spark, "stream"))
 
 
 def stream_id_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from fleetledger.workspace import scratch_dir
 
 
 def watch_folder(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
-    """Stream the Parquet files that land in a folder, with the declared schema of table ``name``."""
+    """Stream the Parquet files that land in a folder, with the schema declared for ``name``."""
     return (
         spark.readStream.schema(SCHEMAS[name])
         # By default a file more than a week older than the newest would be passed over.
@@ -41,4 +41,6 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
 
 def replay_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Apply :func:`replay_table` to several tables."""
-    return run_together(spark, {name: partial(replay_table, spark, data_dir, name) for name in names})
+    return run_together(
+        spark, {name: partial(replay_table, spark, data_dir, name) for name in names}
+    )

@@ -11,7 +11,13 @@ from fleetledger.sinks.stored_table import StoredTable
 from fleetledger.sources.catalog import PAGE, RESPONSES, RUN_FEED
 from fleetledger.sources.responses import parse_responses, raw_records, unnest
 from fleetledger.streaming.inputs import replay_table
-from fleetledger.streaming.runner import Tables, first_deliveries, recompute_into, run_batches, stream_into
+from fleetledger.streaming.runner import (
+    Tables,
+    first_deliveries,
+    recompute_into,
+    run_batches,
+    stream_into,
+)
 from fleetledger.workspace import materialize, scratch_dir
 
 
@@ -32,15 +38,19 @@ def ingest_pages(responses: DataFrame, output_dir: str, interval: str | None = N
             .withColumn("body", F.when(~good, F.col("body")))
             .drop("document")
         )
-        records.write(unnest(decoded).select("response_id", "record_pos", *PAGE, "record.*"), version)
-        quarantine.write(decoded.where(~good).selectExpr(*batch.columns, "failure AS reason"), version)
+        rows = unnest(decoded).select("response_id", "record_pos", *PAGE, "record.*")
+        failed = decoded.where(~good).selectExpr(*batch.columns, "failure AS reason")
+        records.write(rows, version)
+        quarantine.write(failed, version)
 
     unique = first_deliveries(responses, ["response_id"])
     run_batches(unique, ingest, f"{records.path}/checkpoint", interval)
     return records.read()
 
 
-def maintain_progress(responses: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
+def maintain_progress(
+    responses: DataFrame, output_dir: str, interval: str | None = None
+) -> DataFrame:
     """Keep in ``extract_progress`` how many due pages each run's feeds have, and return it."""
 
     def affected_feeds(new: Tables, old: Tables) -> DataFrame:
@@ -51,7 +61,9 @@ def maintain_progress(responses: DataFrame, output_dir: str, interval: str | Non
     return recompute_into({RESPONSES: read_envelopes(responses)}, affected_feeds, table, interval)
 
 
-def maintain_api_health(responses: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
+def maintain_api_health(
+    responses: DataFrame, output_dir: str, interval: str | None = None
+) -> DataFrame:
     """Keep in ``api_health`` the outcomes of the responses per feed and hour, and return it."""
     hours = (
         first_deliveries(read_envelopes(responses), ["response_id"])
@@ -84,4 +96,6 @@ def stream_extract_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_api_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the saved responses into hourly counts of throttling, errors and records."""
-    return maintain_api_health(replay_table(spark, data_dir, RESPONSES), scratch_dir(spark, "stream"))
+    return maintain_api_health(
+        replay_table(spark, data_dir, RESPONSES), scratch_dir(spark, "stream")
+    )

@@ -10,7 +10,8 @@ STREAM_ID_BRIDGE_SQL = f"SELECT * EXCLUDE (pair_count) FROM ({ID_BRIDGE_SQL})"
 
 STREAM_ADVISORY_SUMMARY_SQL = f"""
 SELECT * FROM ({ADVISORY_SUMMARY_SQL})
-JOIN (SELECT customer_id, ne_instance_id, max(fetched_at) AS last_fetched_at FROM advisories GROUP BY ALL)
+JOIN (SELECT customer_id, ne_instance_id, max(fetched_at) AS last_fetched_at FROM advisories
+    GROUP BY ALL)
     USING (customer_id, ne_instance_id)
 """
 
@@ -42,7 +43,8 @@ WITH {PAGES},
 attempts AS (
     SELECT customer_id, run_at, feed, page_no, count(*) FILTER (NOT good) AS failures,
         min(fetched_at) FILTER (good) AS received_at,
-        greatest(1, max(max(total_pages) FILTER (good)) OVER (PARTITION BY customer_id, run_at, feed))
+        greatest(1, max(max(total_pages) FILTER (good))
+            OVER (PARTITION BY customer_id, run_at, feed))
             AS pages_due
     FROM responses GROUP BY customer_id, run_at, feed, page_no)
 SELECT customer_id, run_at, feed, pages_due,
@@ -55,7 +57,8 @@ FROM attempts GROUP BY customer_id, run_at, feed, pages_due
 STREAM_API_HEALTH_SQL = f"""
 WITH {PAGES}
 SELECT feed, date_trunc('hour', fetched_at) AS hour_start, count(*) AS response_count,
-    count(*) FILTER (http_status IS NULL) AS timeouts, count(*) FILTER (http_status = 429) AS throttled,
+    count(*) FILTER (http_status IS NULL) AS timeouts,
+    count(*) FILTER (http_status = 429) AS throttled,
     count(*) FILTER (http_status >= 400 AND http_status != 429) AS http_errors,
     count(*) FILTER (http_status < 400 AND NOT good) AS bad_bodies,
     count(*) FILTER (good) AS good_count, coalesce(sum(len(items)), 0)::BIGINT AS record_count,

@@ -12,12 +12,24 @@ from fleetledger.sources.catalog import FEEDS, RESPONSES, is_id, json_key
 from tests.building import FETCHED_AT
 
 CUSTOMERS = (1, 5, 7)
-SERIALS = [f"SN{number}" for number in range(1, 40)] + ["sn1", " SN2", "SN3 ", "", " ", "N/A", "unknown"]
+SERIALS = [f"SN{number}" for number in range(1, 40)] + [
+    "sn1", " SN2", "SN3 ", "", " ", "N/A", "unknown"
+]
 DATES = [
     *("2024-02-29", "2025-12-31", "2026-01-01", "2026-03-31T00:00:00", "2026-04-01", "2026-12-31"),
     *("2030-12-31", "2031-01-01", "9999-12-31", "2027-02-30", "2026-1-5", "31/12/2026", "TBD", ""),
 ]
-TEXTS = ["", " ", "plain", " padded ", 'a "quoted", text', "back\\slash", "two\r\nlines", "Ñandú 予備", "#1"]
+TEXTS = [
+    "",
+    " ",
+    "plain",
+    " padded ",
+    'a "quoted", text',
+    "back\\slash",
+    "two\r\nlines",
+    "Ñandú 予備",
+    "#1",
+]
 VALUES = {
     "hw_instance_id": range(1, 40),
     "ne_instance_id": [*range(-2, 30), 2**62],
@@ -27,15 +39,23 @@ VALUES = {
     "base_pid": ["", "P1", "P2", "P3", "p3"],
     "product_family": ["", "Alpha", "Beta"],
     "product_type": ["", "Chassis", "Fan"],
-    "ip_address": ["192.0.2.1", " 192.0.2.1", "192.0.2.01", "192.0.2.256", "0.0.0.0", "2001:DB8::1", "dhcp"],
+    "ip_address": [
+        "192.0.2.1", " 192.0.2.1", "192.0.2.01", "192.0.2.256", "0.0.0.0", "2001:DB8::1", "dhcp"
+    ],
     "sw_type": ["", "OS-A", "OS-B"],
-    "sw_version": ["7.9", "7.12", "7.012", "7.12.0", "7.12(1)a", "10", "0.0", "9" * 25, "unknown", ""],
+    "sw_version": [
+        "7.9", "7.12", "7.012", "7.12.0", "7.12(1)a", "10", "0.0", "9" * 25, "unknown", ""
+    ],
     "sys_location": ["Hall 1", " hall\t1\n", "HALL  1", "Ñ", "ñ", ""],
     "contract_number": ["", "007", "7", "8"],
     "coverage_status": ["ACTIVE", " active ", "EXPIRED", ""],
-    "security_impact_rating": ["Critical", "Critical", "critical", "Critical ", "High", "Medium", "Low", ""],
+    "security_impact_rating": [
+        "Critical", "Critical", "critical", "Critical ", "High", "Medium", "Low", ""
+    ],
+}
+FEED_SIZES = {
+    "network_elements": 70, "advisories": 400, "advisory_bulletins": 18, "eol_bulletins": 14
 }
-FEED_SIZES = {"network_elements": 70, "advisories": 400, "advisory_bulletins": 18, "eol_bulletins": 14}
 
 # One of the runs starts at a clock time that daylight saving skips in New York.
 RUN_TIMES = [datetime(2026, month, 8, 2, 30, 5) for month in range(1, 13)]
@@ -102,18 +122,24 @@ def _answers(feed, chance):
     """Yield the page numbers, statuses and bodies that one run got for one feed."""
     columns = [column for column in feed.columns if chance.random() > 0.06]
     if feed.name == "hardware" and chance.random() < 0.4:
-        columns += ["ip_address", "sw_version", "hostname", "contract_number", "last_date_of_support"]
+        columns += [
+            "ip_address", "sw_version", "hostname", "contract_number", "last_date_of_support"
+        ]
     quote_ids, pages, records = chance.random() < 0.3, chance.choice([1, 1, 2, 3]), []
     for page_no in [*range(1, pages + 1), *([0, pages + 2] if chance.random() < 0.03 else [])]:
         for _ in range(chance.choices([0, 1, 2], [1, 20, 5])[0]):
             if chance.random() < 0.12:
                 yield page_no, *chance.choice(BAD_ANSWERS)
                 continue
-            repeated = [dict(reversed(record.items())) for record in records[-1:] if chance.random() < 0.4]
+            repeated = [
+                dict(reversed(record.items())) for record in records[-1:] if chance.random() < 0.4
+            ]
             records = [_record(columns, quote_ids, chance) for _ in range(chance.randint(2, 6))]
             records[1:1] = repeated
             strays = [None, 5, '{"serialNumber": "text"}', [{}]] if chance.random() < 0.1 else []
-            announced = chance.choices([pages, 0, pages + 1, "3", 2.5, None], [40, 1, 1, 1, 1, 1])[0]
+            announced = chance.choices(
+                [pages, 0, pages + 1, "3", 2.5, None], [40, 1, 1, 1, 1, 1]
+            )[0]
             body = {"data": strays + records, "pagination": {"pages": announced}}
             style = {"indent": chance.choice([None, 1]), "ensure_ascii": chance.random() < 0.5}
             yield page_no, chance.choices([200, 206], [20, 1])[0], json.dumps(body, **style)

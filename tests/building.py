@@ -31,7 +31,9 @@ def arrow_table(name, rows):
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
     number = "response_id" if name == RESPONSES else "arrival_no"
     defaults = {"customer_id": 1, "fetched_at": FETCHED_AT}
-    return pa.Table.from_pylist([{number: n, **defaults, **row} for n, row in enumerate(rows, 1)], schema)
+    return pa.Table.from_pylist(
+        [{number: n, **defaults, **row} for n, row in enumerate(rows, 1)], schema
+    )
 
 
 def table(spark, name, rows):
@@ -40,7 +42,7 @@ def table(spark, name, rows):
 
 
 def write_tables(folder, tables, without=()):
-    """Write a data folder, leaving out the columns in ``without``, each given as ``table.column``."""
+    """Write a data folder, leaving out each ``table.column`` in ``without``."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
         content = arrow_table(name, rows)
@@ -51,8 +53,12 @@ def write_tables(folder, tables, without=()):
 
 def page(feed, records, page_no=1, pages=1, **columns):
     """A saved response that holds ``records``; ``columns`` overrides any of its columns."""
-    body = json.dumps({"data": records, "pagination": {"page": page_no, "pages": pages, "rows": 100}})
-    return {"run_at": JANUARY, "feed": feed, "page_no": page_no, "http_status": 200, "body": body} | columns
+    body = json.dumps(
+        {"data": records, "pagination": {"page": page_no, "pages": pages, "rows": 100}}
+    )
+    return {
+        "run_at": JANUARY, "feed": feed, "page_no": page_no, "http_status": 200, "body": body
+    } | columns
 
 
 def responses(spark, *pages):

@@ -10,7 +10,7 @@ from fleetledger.folders import publishing
 
 @contextmanager
 def stopped_before(target_part, module="fleetledger.sinks.stored_table"):
-    """Expect the block to fail when ``module`` is about to publish a path containing ``target_part``."""
+    """Expect the block to fail as ``module`` is about to publish a path with ``target_part``."""
 
     @contextmanager
     def interrupted(spark, target):
@@ -19,5 +19,7 @@ def stopped_before(target_part, module="fleetledger.sinks.stored_table"):
             if target_part in target:
                 raise OSError("stopped on purpose")
 
-    with mock.patch(f"{module}.publishing", interrupted), pytest.raises(Exception, match="stopped on purpose"):
+    with mock.patch(f"{module}.publishing", interrupted), pytest.raises(
+        Exception, match="stopped on purpose"
+    ):
         yield

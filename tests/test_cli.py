@@ -9,7 +9,10 @@ from tests.building import write_tables
 @pytest.mark.parametrize(
     ("command", "written"),
     [
-        ("report --bridged --strict-keys --run-time 2026-01-02T03:04:05", "20260102_030405_bridged_*/*/*.csv"),
+        (
+            "report --bridged --strict-keys --run-time 2026-01-02T03:04:05",
+            "20260102_030405_bridged_*/*/*.csv",
+        ),
         ("run-reports --merge-overlaps", "asset_report/export=1/snapshots/*/*/*.csv"),
         ("scan --feeds coverage", "records/changes/version=1/feed=coverage/*.parquet"),
         ("inventory", "*.csv"),
@@ -25,8 +28,12 @@ def test_command_writes_its_output(spark, awkward_dir, tmp_path, command, writte
 
 
 def test_stream_follows_a_folder(spark, awkward_dir, tmp_path):
-    spark.read.parquet(f"{awkward_dir}/api_pages.parquet").write.parquet(f"{tmp_path}/api_pages.parquet/wave=1")
-    assert main(["stream", "api-health", "--input", str(tmp_path), "--output", f"{tmp_path}/out"]) == 0
+    spark.read.parquet(f"{awkward_dir}/api_pages.parquet").write.parquet(
+        f"{tmp_path}/api_pages.parquet/wave=1"
+    )
+    assert main(
+        ["stream", "api-health", "--input", str(tmp_path), "--output", f"{tmp_path}/out"]
+    ) == 0
     assert spark.read.parquet(f"{tmp_path}/out/api_health/changes").count() > 0
 
 

@@ -4,7 +4,13 @@ import json
 
 from fleetledger.plans.extract.landing import land_records
 from fleetledger.plans.extract.progress import PAGES_PER_RANGE, save_resume_plan
-from fleetledger.plans.extract.scan import PAGE_BLOCK_BITS, save_records, scan_records, summarize_walk, walk_pages
+from fleetledger.plans.extract.scan import (
+    PAGE_BLOCK_BITS,
+    save_records,
+    scan_records,
+    summarize_walk,
+    walk_pages,
+)
 from fleetledger.sources.catalog import FEEDS
 from tests.building import page, responses
 from tests.comparing import tuples
@@ -25,23 +31,38 @@ def test_each_way_a_feed_can_end(spark):
         ("missing", 2, 1, 1): [unit_page(1, 3), unit_page(3, 3)],
         ("missing", 1, 0, 1): [unit_page(2, 2)],
     }
-    pages = [one | {"customer_id": number} for number, feed in enumerate(feeds.values()) for one in feed]
+    pages = [
+        one | {"customer_id": number} for number, feed in enumerate(feeds.values()) for one in feed
+    ]
     summary = summarize_walk(walk_pages(responses(spark, *pages)))
-    found = tuples(summary, "customer_id", "stop_reason", "stop_page", "records_kept", "pages_ignored")
+    found = tuples(
+        summary, "customer_id", "stop_reason", "stop_page", "records_kept", "pages_ignored"
+    )
     assert [row[1:] for row in found] == list(feeds)
 
 
 def test_a_feed_longer_than_one_task_is_numbered_through(spark):
     gap = 2 * 2**PAGE_BLOCK_BITS + 7
-    saved = responses(spark, *[unit_page(number, 9_999) for number in range(2 * gap, 0, -1) if number != gap])
-    assert tuples(scan_records(saved), "record_no", "serial_number") == [(n, f"S{n}") for n in range(1, gap)]
+    saved = responses(
+        spark, *[unit_page(number, 9_999) for number in range(2 * gap, 0, -1) if number != gap]
+    )
+    assert tuples(scan_records(saved), "record_no", "serial_number") == [
+        (n, f"S{n}") for n in range(1, gap)
+    ]
 
 
 def test_records_are_saved_once_across_stops_and_late_pages(spark, tmp_path):
-    pages = [unit_page(1, 3), unit_page(3, 3), page("coverage", [{"serialNumber": "C"}]), page("advisories", [{}])]
+    pages = [
+        unit_page(1, 3),
+        unit_page(3, 3),
+        page("coverage", [{"serialNumber": "C"}]),
+        page("advisories", [{}]),
+    ]
 
     def save(*more):
-        records = save_records(responses(spark, *pages, *more), str(tmp_path), ["hardware", "coverage"])
+        records = save_records(
+            responses(spark, *pages, *more), str(tmp_path), ["hardware", "coverage"]
+        )
         return [serial for _, _, serial in tuples(records, "feed", "record_no", "serial_number")]
 
     with stopped_before("processed_responses"):
@@ -50,7 +71,9 @@ def test_records_are_saved_once_across_stops_and_late_pages(spark, tmp_path):
     files = set(tmp_path.rglob("*.parquet"))
     assert save() == ["C", "S1"] and set(tmp_path.rglob("*.parquet")) == files
     assert save(unit_page(2, 3)) == ["C", "S1", "S2", "S3"]
-    assert not any("feed=coverage" in file.parts for file in set(tmp_path.rglob("*.parquet")) - files)
+    assert not any(
+        "feed=coverage" in file.parts for file in set(tmp_path.rglob("*.parquet")) - files
+    )
 
 
 def test_landing_types_quarantines_and_repeats(spark, tmp_path):
@@ -69,7 +92,8 @@ def test_landing_types_quarantines_and_repeats(spark, tmp_path):
     tables = land_records(saved, str(tmp_path))
 
     assert set(tmp_path.rglob("*.parquet")) == files
-    assert tuples(tables["hardware"], "record_pos", "hw_instance_id", "ne_instance_id", "serial_number", "bad_id") == [
+    shown = ("record_pos", "hw_instance_id", "ne_instance_id", "serial_number", "bad_id")
+    assert tuples(tables["hardware"], *shown) == [
         (1, 1, None, "", False),
         (2, None, 7, "123", True),
     ]
@@ -78,12 +102,16 @@ def test_landing_types_quarantines_and_repeats(spark, tmp_path):
     assert (bad_id[0], json.loads(bad_id[2])) == ("bad_id", broken)
     for name, feed in FEEDS.items():
         assert set(feed.columns) < set(tables[name].columns)
-    assert tables["eol_notices"].isEmpty() and ("hw_instance_id", "bigint") in tables["eol_notices"].dtypes
+    assert tables["eol_notices"].isEmpty() and (
+        "hw_instance_id", "bigint"
+    ) in tables["eol_notices"].dtypes
 
 
 def test_a_new_resume_plan_replaces_the_previous_one(spark, tmp_path):
     announced = 2 * PAGES_PER_RANGE + 1
-    plan = save_resume_plan(responses(spark, unit_page(1, announced), unit_page(2, 1, http_status=500)), str(tmp_path))
+    plan = save_resume_plan(
+        responses(spark, unit_page(1, announced), unit_page(2, 1, http_status=500)), str(tmp_path)
+    )
     assert tuples(plan, "page_no", "reason") == [(2, "http_error")] + [
         (number, "never_requested") for number in range(3, announced + 1)
     ]

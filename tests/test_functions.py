@@ -12,11 +12,15 @@ from tests.building import page, responses
 from tests.comparing import tuples
 
 TEXT_CASES = {
-    text.clean_serial: {" ab1 ": "AB1", "\tA": "\tA", " n/a": None, "Unknown": None, " ": None, None: None},
+    text.clean_serial: {
+        " ab1 ": "AB1", "\tA": "\tA", " n/a": None, "Unknown": None, " ": None, None: None
+    },
     text.parse_date: {
         "2024-02-29T10:00:00": date(2024, 2, 29),
         "9999-12-31": date(9999, 12, 31),
-        **dict.fromkeys(["2027-02-30", "2026-1-5", "2026", " 2026-01-05", "0000-01-01", "31/12/2026", None]),
+        **dict.fromkeys(
+            ["2027-02-30", "2026-1-5", "2026", " 2026-01-05", "0000-01-01", "31/12/2026", None]
+        ),
     },
     text.is_active: {" active ": True, "ACTIVE": True, "INACTIVE": False, None: False},
     text.site_name: {" Hall\t\r\n 1 ": "hall 1", "ÑANDÚ": "ñandú", None: ""},
@@ -24,7 +28,9 @@ TEXT_CASES = {
         " 192.0.2.255": "192.0.2.255",
         "001.2.3.4": "001.2.3.4",
         "2001:DB8::1": "2001:db8::1",
-        **dict.fromkeys(["0.0.0.0", "192.0.2.256", "1.2.3", "1.2.3.4.5", "1.2.3.4\n", "dhcp", "", None]),
+        **dict.fromkeys(
+            ["0.0.0.0", "192.0.2.256", "1.2.3", "1.2.3.4.5", "1.2.3.4\n", "dhcp", "", None]
+        ),
     },
 }
 
@@ -55,15 +61,33 @@ def test_releases_sort_number_by_number(spark):
 def test_only_one_whole_object_is_a_good_body(spark):
     # The broken bodies are made up for the test.
     good = [" {} ", '{"a": 1, "a": 2}', '{"data": 5}']
-    bad = ['{"a": 1} x', "{}{}", "{},{}", "{}]", '{"a": [1', '{"a": "x', "[{}]", "null", "{'a': 1}", "", None]
-    parsed = parse_responses(responses(spark, *[page("hardware", [], body=body) for body in good + bad]))
-    assert dict(tuples(parsed, "body", "failure")) == dict.fromkeys(good) | dict.fromkeys(bad, "bad_body")
+    bad = [
+        '{"a": 1} x',
+        "{}{}",
+        "{},{}",
+        "{}]",
+        '{"a": [1',
+        '{"a": "x',
+        "[{}]",
+        "null",
+        "{'a': 1}",
+        "",
+        None,
+    ]
+    parsed = parse_responses(
+        responses(spark, *[page("hardware", [], body=body) for body in good + bad])
+    )
+    assert dict(tuples(parsed, "body", "failure")) == dict.fromkeys(good) | dict.fromkeys(
+        bad, "bad_body"
+    )
 
 
 def test_records_are_the_objects_of_the_data_array(spark):
     first = {"serialNumber": "Ñ", "neInstanceId": "7", "slot": {"serialNumber": "nested"}}
     second = {"neInstanceId": "pending", "serialNumber": 123}
-    saved = responses(spark, page("hardware", [None, first, '{"serialNumber": "text"}', [{}], second, {}]))
+    saved = responses(
+        spark, page("hardware", [None, first, '{"serialNumber": "text"}', [{}], second, {}])
+    )
 
     records = typed_records(feed_pages(saved, "hardware", ["ne_instance_id", "serial_number"]))
     assert tuples(records, "record_pos", "ne_instance_id", "serial_number") == [
@@ -72,4 +96,6 @@ def test_records_are_the_objects_of_the_data_array(spark):
         (3, None, None),
     ]
     texts = parse_responses(saved).select(page_json.record_texts()).first()[0]
-    assert [json.dumps(json.loads(record)) for record in texts] == [json.dumps(r) for r in (first, second, {})]
+    assert [json.dumps(json.loads(record)) for record in texts] == [
+        json.dumps(r) for r in (first, second, {})
+    ]

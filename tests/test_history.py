@@ -22,7 +22,9 @@ from tests.stopping import stopped_before
     ],
     ids=["hardware", "coverage", "elements"],
 )
-def test_updates_in_any_order_equal_a_rebuild(spark, awkward_dir, tmp_path, job, landed, last_write, statement):
+def test_updates_in_any_order_equal_a_rebuild(
+    spark, awkward_dir, tmp_path, job, landed, last_write, statement
+):
     def apply(months):
         saved = read_responses(spark, awkward_dir).where(f"month(run_at) IN ({months})")
         return job(*read_tables(spark, awkward_dir, *landed), saved, str(tmp_path))
@@ -36,13 +38,19 @@ def test_updates_in_any_order_equal_a_rebuild(spark, awkward_dir, tmp_path, job,
 
 
 def test_a_stopped_merge_leaves_the_last_whole_version(spark, tmp_path):
-    hardware = table(spark, "hardware", rows_of("hw_instance_id serial_number", (1, "A"), (2, "B"), (3, "C")))
-    saved = responses(spark, page("hardware", rows_of("hwInstanceId serialNumber", (1, "A"), ("2", "X"), (4, "D"))))
+    hardware = table(
+        spark, "hardware", rows_of("hw_instance_id serial_number", (1, "A"), (2, "B"), (3, "C"))
+    )
+    saved = responses(
+        spark,
+        page("hardware", rows_of("hwInstanceId serialNumber", (1, "A"), ("2", "X"), (4, "D"))),
+    )
     stored = StoredTable(spark, f"{tmp_path}/current_hardware")
     with stopped_before("changes"):
         upsert_hardware(hardware, saved, str(tmp_path))
     assert tuples(stored.read(), "serial_number") == [("A",), ("B",), ("C",)]
-    assert tuples(upsert_hardware(hardware, saved, str(tmp_path)), "hw_instance_id", "serial_number", "outcome") == [
+    merged = upsert_hardware(hardware, saved, str(tmp_path))
+    assert tuples(merged, "hw_instance_id", "serial_number", "outcome") == [
         (1, "A", "unchanged"),
         (2, "X", "updated"),
         (3, "C", "not_seen"),
@@ -51,7 +59,9 @@ def test_a_stopped_merge_leaves_the_last_whole_version(spark, tmp_path):
 
 
 def test_unsound_coverage_extracts_are_refused_and_listed(spark, tmp_path):
-    coverage = table(spark, "coverage", rows_of("customer_id serial_number", (1, "old"), (1, "old"), (2, "kept")))
+    coverage = table(
+        spark, "coverage", rows_of("customer_id serial_number", (1, "old"), (1, "old"), (2, "kept"))
+    )
     saved = responses(
         spark,
         page("coverage", [{"serialNumber": "new"}]),
@@ -59,10 +69,8 @@ def test_unsound_coverage_extracts_are_refused_and_listed(spark, tmp_path):
         page("coverage", [{"contractNumber": 7}], run_at=MARCH),
         page("coverage", [], http_status=500, customer_id=2),
     )
-    assert tuples(refresh_coverage(coverage, saved, str(tmp_path)), "customer_id", "serial_number") == [
-        (1, "new"),
-        (2, "kept"),
-    ]
+    refreshed = refresh_coverage(coverage, saved, str(tmp_path))
+    assert tuples(refreshed, "customer_id", "serial_number") == [(1, "new"), (2, "kept")]
     assert tuples(StoredTable(spark, f"{tmp_path}/refused_extracts").read()) == [
         (1, FEBRUARY, "incomplete"),
         (1, MARCH, "no_serials"),
@@ -74,12 +82,16 @@ def test_a_later_snapshot_writes_only_changed_elements(spark, tmp_path):
     def snapshot(run_at, *elements):
         return page("network_elements", rows_of("neInstanceId hostname", *elements), run_at=run_at)
 
-    earlier = [snapshot(JANUARY, (1, "same"), (2, "old"), (3, "back")), snapshot(FEBRUARY, (1, "same"), (2, "old"))]
+    earlier = [
+        snapshot(JANUARY, (1, "same"), (2, "old"), (3, "back")),
+        snapshot(FEBRUARY, (1, "same"), (2, "old")),
+    ]
     latest = snapshot(APRIL, (1, "same"), (2, "new"), (3, "back"))
     update_element_history(responses(spark, *earlier), f"{tmp_path}/updated")
     history = update_element_history(responses(spark, latest), f"{tmp_path}/updated")
 
-    assert tuples(history, "ne_instance_id", "version_no", "hostname", "valid_from", "valid_to") == [
+    shown = ("ne_instance_id", "version_no", "hostname", "valid_from", "valid_to")
+    assert tuples(history, *shown) == [
         (1, 1, "same", JANUARY, None),
         (2, 1, "old", JANUARY, APRIL),
         (2, 2, "new", APRIL, None),

@@ -33,7 +33,9 @@ def test_families_are_as_accurate_as_a_lookup_by_product(spark, sample_dir, tmp_
         WHERE arrival_no % 5 = 0""",
     )
     rows = scored.rows.collect()
-    accuracy = mean(row.predicted_family == row.product_family for row in rows if row.split == "test")
+    accuracy = mean(
+        row.predicted_family == row.product_family for row in rows if row.split == "test"
+    )
     assert accuracy >= baseline - 0.01
     assert all(0 < row.confidence <= 1 for row in rows)
     saved = json.loads((tmp_path / "metrics.json").read_text())
@@ -41,15 +43,24 @@ def test_families_are_as_accurate_as_a_lookup_by_product(spark, sample_dir, tmp_
 
 
 def test_families_are_learned_from_training_rows_only(spark, tmp_path):
-    rows = rows_of("arrival_no base_pid product_family", (5, "A", "Held out"), (6, None, ""), (7, "B", "Trained"))
+    rows = rows_of(
+        "arrival_no base_pid product_family",
+        (5, "A", "Held out"),
+        (6, None, ""),
+        (7, "B", "Trained"),
+    )
     without_training = impute_families(table(spark, "hardware", rows[:2]), f"{tmp_path}/none").rows
-    assert tuples(without_training) == [(5, "test", "Held out", None, None), (6, "unlabeled", "", None, None)]
+    assert tuples(without_training) == [
+        (5, "test", "Held out", None, None), (6, "unlabeled", "", None, None)
+    ]
     trained = impute_families(table(spark, "hardware", rows), f"{tmp_path}/one").rows
     assert tuples(trained, "predicted_family", "confidence") == [("Trained", 1.0)] * 3
 
 
 def test_lapse_scores_beat_the_family_rate(spark, large_sample_dir, tmp_path):
-    scored = score_lapses(*read_tables(spark, large_sample_dir, "hardware", "coverage"), str(tmp_path))
+    scored = score_lapses(
+        *read_tables(spark, large_sample_dir, "hardware", "coverage"), str(tmp_path)
+    )
     families = dict(sql_rows(large_sample_dir, "SELECT arrival_no, product_family FROM hardware"))
     rows, outcomes = scored.rows.collect(), defaultdict(list)
     for row in rows:
@@ -59,20 +70,35 @@ def test_lapse_scores_beat_the_family_rate(spark, large_sample_dir, tmp_path):
     rates = {group: mean(values) for group, values in outcomes.items()}
     held_out = [row for row in rows if row.split == "test"]
     error = mean((row.lapse_probability - row.lapsed) ** 2 for row in held_out)
-    baseline = mean((rates.get(families[row.arrival_no], rates[None]) - row.lapsed) ** 2 for row in held_out)
+    baseline = mean(
+        (rates.get(families[row.arrival_no], rates[None]) - row.lapsed) ** 2 for row in held_out
+    )
 
     assert error < 0.95 * baseline
-    assert scored.metrics == pytest.approx({"test_rows": len(held_out), "test_error": error, "baseline_error": baseline})
+    assert scored.metrics == pytest.approx(
+        {"test_rows": len(held_out), "test_error": error, "baseline_error": baseline}
+    )
 
 
 def test_lapse_scores_ignore_test_labels(spark, awkward_dir, tmp_path):
     hardware, coverage = read_tables(spark, awkward_dir, "hardware", "coverage")
-    all_lapsed = coverage.withColumn("coverage_status", F.expr("IF(customer_id = 5, 'EXPIRED', coverage_status)"))
+    all_lapsed = coverage.withColumn(
+        "coverage_status", F.expr("IF(customer_id = 5, 'EXPIRED', coverage_status)")
+    )
     scores = [
-        dict(tuples(score_lapses(hardware, lines, f"{tmp_path}/{n}").rows, "arrival_no", "lapse_probability"))
+        dict(
+            tuples(
+                score_lapses(hardware, lines, f"{tmp_path}/{n}").rows,
+                "arrival_no",
+                "lapse_probability",
+            )
+        )
         for n, lines in enumerate([coverage, all_lapsed, coverage.where("customer_id = 5")])
     ]
-    covered = sql_rows(awkward_dir, "SELECT arrival_no FROM hardware SEMI JOIN coverage USING (customer_id, serial_number)")
+    covered = sql_rows(
+        awkward_dir,
+        "SELECT arrival_no FROM hardware SEMI JOIN coverage USING (customer_id, serial_number)",
+    )
     assert scores[0].keys() == {number for (number,) in covered}
     assert scores[1] == pytest.approx(scores[0])
     assert set(scores[2].values()) == {None}
@@ -82,22 +108,42 @@ def test_lapse_scores_ignore_test_labels(spark, awkward_dir, tmp_path):
 def test_lapse_scores_when_all_training_rows_agree(spark, tmp_path, status):
     hardware = table(spark, "hardware", [{"serial_number": "S1"}])
     coverage = table(spark, "coverage", [{"serial_number": "S1", "coverage_status": status}])
-    ((probability,),) = tuples(score_lapses(hardware, coverage, str(tmp_path)).rows, "lapse_probability")
+    ((probability,),) = tuples(
+        score_lapses(hardware, coverage, str(tmp_path)).rows, "lapse_probability"
+    )
     assert probability == (status == "EXPIRED")
 
 
 def test_segments_are_a_stable_clustering(spark, large_sample_dir, tmp_path):
-    rows = segment_customers(read_table(spark, large_sample_dir, "network_elements"), str(tmp_path)).rows.collect()
-    software = dict(sql_rows(large_sample_dir, f"SELECT customer_id, list(sw_type) FROM {ELEMENTS} WHERE sw_type IS NOT NULL GROUP BY 1"))
+    rows = segment_customers(
+        read_table(spark, large_sample_dir, "network_elements"), str(tmp_path)
+    ).rows.collect()
+    software = dict(
+        sql_rows(
+            large_sample_dir,
+            f"SELECT customer_id, list(sw_type) FROM {ELEMENTS}"
+            " WHERE sw_type IS NOT NULL GROUP BY 1",
+        )
+    )
     kinds = sorted({kind for fleet in software.values() for kind in fleet})
-    profiles = {customer: [fleet.count(kind) / len(fleet) for kind in kinds] for customer, fleet in software.items()}
-    members = [[profiles[row.customer_id] for row in rows if row.segment == segment] for segment in range(8)]
+    profiles = {
+        customer: [fleet.count(kind) / len(fleet) for kind in kinds]
+        for customer, fleet in software.items()
+    }
+    members = [
+        [profiles[row.customer_id] for row in rows if row.segment == segment]
+        for segment in range(8)
+    ]
     centres = [[mean(shares) for shares in zip(*group)] for group in members]
 
-    assert {row.customer_id: row.element_count for row in rows} == {c: len(fleet) for c, fleet in software.items()}
+    assert {row.customer_id: row.element_count for row in rows} == {
+        c: len(fleet) for c, fleet in software.items()
+    }
     for row in rows:
         distances = [math.dist(profiles[row.customer_id], centre) for centre in centres]
-        assert row.distance == pytest.approx(distances[row.segment]) and row.distance <= min(distances) + 0.01
+        assert row.distance == pytest.approx(
+            distances[row.segment]
+        ) and row.distance <= min(distances) + 0.01
     for saved in spark.read.parquet(f"{tmp_path}/segments").collect():
         assert saved.customer_count == len(members[saved.segment])
         assert saved.centre == pytest.approx(dict(zip(kinds, centres[saved.segment])))
@@ -123,31 +169,58 @@ def test_a_column_of_free_text_is_no_catalogue(spark):
 def test_suggestions_beat_the_commonest_advisories_of_the_type(spark, large_sample_dir, tmp_path):
     feeds = read_tables(spark, large_sample_dir, "network_elements", "advisories")
     scored = predict_advisories(*feeds, str(tmp_path))
-    findings = sql_rows(large_sample_dir, f"SELECT sw_type, f.* FROM {FINDINGS} f JOIN {ELEMENTS} USING (customer_id, ne_instance_id)")
+    findings = sql_rows(
+        large_sample_dir,
+        f"SELECT sw_type, f.* FROM {FINDINGS} f JOIN {ELEMENTS}"
+        " USING (customer_id, ne_instance_id)",
+    )
     by_type, held_out = defaultdict(Counter), defaultdict(set)
     for sw_type, customer, element, advisory in findings:
         if element % 5:
             by_type[sw_type][advisory] += 1
         else:
             held_out[sw_type, customer, element].add(advisory)
-    baseline = mean(len(truth & dict(by_type[key[0]].most_common(5)).keys()) / 5 for key, truth in held_out.items())
+    baseline = mean(
+        len(truth & dict(by_type[key[0]].most_common(5)).keys()) / 5
+        for key, truth in held_out.items()
+    )
 
     rows, known = tuples(scored.rows), {finding[1:] for finding in findings}
     true_share = mean((row[0], row[1], row[4]) in known for row in rows if row[3] == "test")
     assert true_share > baseline + 0.1
-    assert scored.metrics == pytest.approx({"test_suggestions": 5 * len(held_out), "true_share": true_share})
+    assert scored.metrics == pytest.approx(
+        {"test_suggestions": 5 * len(held_out), "true_share": true_share}
+    )
     for start in range(0, len(rows), 5):
         _, _, ranks, _, advisories, scores = zip(*rows[start : start + 5])
-        assert ranks == (1, 2, 3, 4, 5) and len(set(advisories)) == 5 and list(scores) == sorted(scores, reverse=True)
+        assert ranks == (1, 2, 3, 4, 5) and len(set(advisories)) == 5 and list(scores) == sorted(
+            scores, reverse=True
+        )
 
 
 def test_suggestions_fall_back_and_ignore_test_findings(spark, tmp_path):
     elements = rows_of(
-        "ne_instance_id sw_type sw_version", (1, "A", "1.0"), (2, None, None), (3, None, None), (4, "New", "9"), (5, "A", "2.0")
+        "ne_instance_id sw_type sw_version",
+        (1, "A", "1.0"),
+        (2, None, None),
+        (3, None, None),
+        (4, "New", "9"),
+        (5, "A", "2.0"),
+    )
+    advisories = rows_of(
+        "ne_instance_id security_advisory_instance_id",
+        (1, 20),
+        (1, 20),
+        (2, 10),
+        (3, None),
+        (5, 99),
     )
-    advisories = rows_of("ne_instance_id security_advisory_instance_id", (1, 20), (1, 20), (2, 10), (3, None), (5, 99))
-    scored = predict_advisories(table(spark, "network_elements", elements), table(spark, "advisories", advisories), str(tmp_path))
-    assert tuples(scored.rows, "ne_instance_id", "suggestion_rank", "split", "security_advisory_instance_id") == [
+    scored = predict_advisories(
+        table(spark, "network_elements", elements),
+        table(spark, "advisories", advisories),
+        str(tmp_path),
+    )
+    assert tuples(scored.rows.drop("customer_id", "score")) == [
         *[(3, 1, "unscanned", 10), (3, 2, "unscanned", 20)],
         *[(4, 1, "unscanned", 10), (4, 2, "unscanned", 20)],
         *[(5, 1, "test", 20), (5, 2, "test", 10)],
@@ -162,18 +235,35 @@ def damaged_inventory():
         return "".join(chance.choices("ABCDEFGHJK0123456789", k=10))
 
     for element in range(1, 301):
-        device = {"hostname": code(), "ip_address": f"10.0.{element // 200}.{element % 200}", "sys_location": f"Hall {element % 9}"}
+        device = {
+            "hostname": code(),
+            "ip_address": f"10.0.{element // 200}.{element % 200}",
+            "sys_location": f"Hall {element % 9}",
+        }
         elements.append(device | {"ne_instance_id": element})
         device_row, stem, family = len(elements), code(), f"Family {element % 12}"
         if element % 10 == 0:
-            elements.append(device | {"hostname": None, "sys_name": f"{device['hostname'].lower()}.example"})
+            elements.append(
+                device | {"hostname": None, "sys_name": f"{device['hostname'].lower()}.example"}
+            )
             truth.add(("device_to_device", len(elements), device_row))
         if element % 10 == 1:
-            elements.append({"ne_instance_id": 1000 + element, "hostname": code(), "sys_location": "Hall 1"})
+            elements.append(
+                {"ne_instance_id": 1000 + element, "hostname": code(), "sys_location": "Hall 1"}
+            )
             coverage.append({"serial_number": code(), "ne_instance_id": element})
         for serial in (f"{stem}X", f"{stem}Y"):
-            damage = chance.choice(["typo", "case", "stray", *[None] * 5]) if serial.endswith("Y") else None
-            hardware.append({"hw_instance_id": len(hardware), "ne_instance_id": element, "serial_number": serial, "product_family": family})
+            damage = chance.choice(
+                ["typo", "case", "stray", *[None] * 5]
+            ) if serial.endswith("Y") else None
+            hardware.append(
+                {
+                    "hw_instance_id": len(hardware),
+                    "ne_instance_id": element,
+                    "serial_number": serial,
+                    "product_family": family,
+                }
+            )
             written = {"typo": serial[1:], "case": f" {serial.lower()}"}.get(damage, serial)
             coverage.append({"serial_number": written, "ne_instance_id": element})
             if damage == "stray":
@@ -186,8 +276,12 @@ def damaged_inventory():
 
 def test_linkage_recovers_broken_links_and_leaves_strangers_apart(spark, tmp_path):
     tables, truth = damaged_inventory()
-    scored = link_assets(*[table(spark, name, rows) for name, rows in tables.items()], str(tmp_path))
-    links = set(tuples(scored.rows.where("is_link"), "link_type", "arrival_no", "partner_arrival_no"))
+    scored = link_assets(
+        *[table(spark, name, rows) for name, rows in tables.items()], str(tmp_path)
+    )
+    links = set(
+        tuples(scored.rows.where("is_link"), "link_type", "arrival_no", "partner_arrival_no")
+    )
     for kind in ("line_to_unit", "unit_to_device", "device_to_device"):
         found, planted = ({link for link in group if link[0] == kind} for group in (links, truth))
         assert len(found & planted) >= 0.95 * len(found | planted) > 20
@@ -202,4 +296,8 @@ def test_linkage_gives_each_record_one_partner_of_its_own_customer(spark, awkwar
     owners = dict(tuples(feeds[0], "arrival_no", "customer_id"))
     assert len({(row.link_type, row.arrival_no) for row in rows}) == len(rows) > 0
     assert all(0 <= row.match_probability <= 1 for row in rows)
-    assert all(owners[row.partner_arrival_no] == row.customer_id for row in rows if row.link_type == "line_to_unit")
+    assert all(
+        owners[row.partner_arrival_no] == row.customer_id
+        for row in rows
+        if row.link_type == "line_to_unit"
+    )

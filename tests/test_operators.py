@@ -23,17 +23,23 @@ from tests.comparing import tuples
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 small_or_null = st.none() | st.integers(0, 2)
-keyed_values = st.dictionaries(st.integers(-20, 20), st.tuples(small_or_null, small_or_null), min_size=5)
+keyed_values = st.dictionaries(
+    st.integers(-20, 20), st.tuples(small_or_null, small_or_null), min_size=5
+)
 
 
 def numbered(spark, rows):
-    return spark.createDataFrame([(n, *row) for n, row in rows.items()], "arrival_no long, key long, value long")
+    return spark.createDataFrame(
+        [(n, *row) for n, row in rows.items()], "arrival_no long, key long, value long"
+    )
 
 
 @few_examples
 @given(keyed_values)
 def test_keep_first_keeps_the_whole_first_row(spark, rows):
-    expected = {key: (key, number, value) for number, (key, value) in sorted(rows.items(), reverse=True)}
+    expected = {
+        key: (key, number, value) for number, (key, value) in sorted(rows.items(), reverse=True)
+    }
     assert set(tuples(keep_first(numbered(spark, rows), ["key"]))) == set(expected.values())
 
 
@@ -41,7 +47,12 @@ def test_keep_first_keeps_the_whole_first_row(spark, rows):
 @given(keyed_values, st.booleans())
 def test_sums_carry_over_block_borders(spark, rows, descending):
     summed = sum_before(
-        numbered(spark, rows), ["key"], [block_of("arrival_no", 2)], ["arrival_no"], descending, total=F.col("value")
+        numbered(spark, rows),
+        ["key"],
+        [block_of("arrival_no", 2)],
+        ["arrival_no"],
+        descending,
+        total=F.col("value"),
     )
     sign = -1 if descending else 1
     assert dict(tuples(summed, "arrival_no", "total")) == {
@@ -75,13 +86,19 @@ def edit_distance(one, other):
         return len(one + other)
     if one[0] == other[0]:
         return edit_distance(one[1:], other[1:])
-    return 1 + min(edit_distance(*rest) for rest in [(one[1:], other), (one, other[1:]), (one[1:], other[1:])])
+    return 1 + min(
+        edit_distance(*rest) for rest in [(one[1:], other), (one, other[1:]), (one[1:], other[1:])]
+    )
 
 
 def test_every_pair_within_one_edit_is_found(spark):
     texts = ["".join(letters) for length in range(5) for letters in product("ab予", repeat=length)]
-    left = spark.createDataFrame([(1, text) for text in texts] + [(1, "a"), (2, "a"), (1, None)], "scope int, one string")
-    right = spark.createDataFrame([(1, text) for text in texts] + [(3, "a")], "scope int, other string")
+    left = spark.createDataFrame(
+        [(1, text) for text in texts] + [(1, "a"), (2, "a"), (1, None)], "scope int, one string"
+    )
+    right = spark.createDataFrame(
+        [(1, text) for text in texts] + [(3, "a")], "scope int, other string"
+    )
     distances = [(1, one, other, edit_distance(one, other)) for one, other in product(texts, texts)]
     assert tuples(within_one_edit(left, right, ["scope"], "one", "other")) == sorted(
         pair for pair in distances if pair[3] <= 1
@@ -102,7 +119,9 @@ def graphs(path_length):
     """A tangle with a hub, a path with shuffled ids, and a small graph that reuses their ids."""
     chance = random.Random(3)
     path = chance.sample(range(path_length), path_length)
-    tangle = [(chance.randrange(60), chance.randrange(60)) for _ in range(45)] + [(7, n) for n in range(60, 80)]
+    tangle = [(chance.randrange(60), chance.randrange(60)) for _ in range(45)] + [
+        (7, n) for n in range(60, 80)
+    ]
     return {1: tangle, 2: list(zip(path, path[1:])), 3: [(0, 1), (1, 0), (5, 5)]}
 
 
@@ -111,7 +130,9 @@ def edge_table(spark, by_scope):
     return spark.createDataFrame(rows, "scope long, source long, target long")
 
 
-@pytest.mark.parametrize(("task_edges", "path_length"), [(1_000, 300), (3, 40)], ids=["in_tasks", "by_joins"])
+@pytest.mark.parametrize(
+    ("task_edges", "path_length"), [(1_000, 300), (3, 40)], ids=["in_tasks", "by_joins"]
+)
 def test_components(spark, task_edges, path_length):
     by_scope = graphs(path_length)
     assert tuples(connected_components(edge_table(spark, by_scope), "scope", task_edges)) == sorted(
@@ -121,7 +142,9 @@ def test_components(spark, task_edges, path_length):
     )
 
 
-@pytest.mark.parametrize(("task_edges", "path_length"), [(1_000, 300), (8, 12)], ids=["in_tasks", "by_joins"])
+@pytest.mark.parametrize(
+    ("task_edges", "path_length"), [(1_000, 300), (8, 12)], ids=["in_tasks", "by_joins"]
+)
 def test_nearest_seeds(spark, task_edges, path_length):
     by_scope, origins = graphs(path_length), {0: 900, 3: 800, 8: 850}
     best = {}
@@ -129,7 +152,8 @@ def test_nearest_seeds(spark, task_edges, path_length):
         for node, distance in distances_from(edges, seed).items():
             best[scope, node] = min((distance, origin), best.get((scope, node), (math.inf,)))
     seeds = spark.createDataFrame(
-        [(scope, *seed) for scope, seed in product(by_scope, origins.items())], "scope long, node long, origin long"
+        [(scope, *seed) for scope, seed in product(by_scope, origins.items())],
+        "scope long, node long, origin long",
     )
     assert tuples(nearest_seeds(edge_table(spark, by_scope), seeds, "scope", task_edges)) == sorted(
         (*node, origin, distance) for node, (distance, origin) in best.items() if distance
@@ -153,7 +177,9 @@ def test_pair_rules_are_complete_even_for_wide_baskets(spark, baskets):
     pairs = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     rules = pair_rules(members(spark, baskets), ["basket"], "item", 2, 0.01, 0.4)
     assert tuples(rules, "antecedent", "consequent", "pair_count") == sorted(
-        (*pair, count) for pair, count in pairs.items() if count >= 2 and count / singles[pair[0]] >= 0.4
+        (*pair, count)
+        for pair, count in pairs.items()
+        if count >= 2 and count / singles[pair[0]] >= 0.4
     )
 
 
@@ -169,10 +195,14 @@ def test_greedy_cover_stops_when_all_baskets_are_reached(spark, baskets):
 
 
 def test_similarities_stay_exact_when_sets_are_sharded_and_split(spark, baskets):
-    similar = most_similar(members(spark, baskets), "basket", "item", 3, sets_per_task=30, items_per_shard=40)
+    similar = most_similar(
+        members(spark, baskets), "basket", "item", 3, sets_per_task=30, items_per_shard=40
+    )
     found = defaultdict(list)
     for owner, _, peer, similarity in tuples(similar, "basket", "peer_rank", "peer", "similarity"):
-        assert similarity == len(baskets[owner] & baskets[peer]) / len(baskets[owner] | baskets[peer]) > 0
+        assert similarity == len(baskets[owner] & baskets[peer]) / len(
+            baskets[owner] | baskets[peer]
+        ) > 0
         found[owner].append((-similarity, peer))
     assert all(peers == sorted(set(peers)) and len(peers) <= 3 for peers in found.values())
     assert found[0][0][0] == -1.0 and len(baskets) - 1 not in found
@@ -180,12 +210,19 @@ def test_similarities_stay_exact_when_sets_are_sharded_and_split(spark, baskets)
 
 def test_lossy_counts_stay_within_their_error(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "200"})
-    rows = spark.range(0, 20_000, 1, 3).selectExpr("nullif(bigint(5000 / (1 + pmod(hash(id), 5000))), 2) AS value")
+    rows = spark.range(0, 20_000, 1, 3).selectExpr(
+        "nullif(bigint(5000 / (1 + pmod(hash(id), 5000))), 2) AS value"
+    )
     truth = Counter(str(value) for (value,) in rows.collect() if value is not None)
-    estimates = dict(lossy_counts(rows, "value", 0.01, rows_per_chunk=1_000).groupBy("value").sum().collect())
+    estimates = dict(
+        lossy_counts(rows, "value", 0.01, rows_per_chunk=1_000).groupBy("value").sum().collect()
+    )
     assert estimates.pop(None) == truth.total()
     assert len(estimates) < len(truth) / 3
-    assert all(0 <= count - estimates.get(value, 0) <= 0.01 * truth.total() for value, count in truth.items())
+    assert all(
+        0 <= count - estimates.get(value, 0) <= 0.01 * truth.total()
+        for value, count in truth.items()
+    )
 
 
 def test_every_row_of_a_stratum_has_the_same_chance(spark):

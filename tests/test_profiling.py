@@ -20,8 +20,12 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     profiles = tuples(sketches.approx_feed_cardinality(spark, data_dir))
     assert len(profiles) == 35
     for feed, column, rows, nulls, estimate in profiles:
-        (exact,) = sql_rows(data_dir, f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {feed}")
-        assert (rows, rows - nulls, estimate) == (exact[0], exact[1], pytest.approx(exact[2], rel=0.05))
+        (exact,) = sql_rows(
+            data_dir, f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {feed}"
+        )
+        assert (rows, rows - nulls, estimate) == (
+            exact[0], exact[1], pytest.approx(exact[2], rel=0.05)
+        )
 
 
 def test_serial_overlaps_are_within_five_percent_of_the_union(spark, data_dir):
@@ -34,7 +38,9 @@ def test_serial_overlaps_are_within_five_percent_of_the_union(spark, data_dir):
         WHERE serial_number IS NOT NULL GROUP BY ROLLUP (customer_id) ORDER BY 1 NULLS FIRST""",
     )
     estimated = tuples(sketches.approx_serial_overlap(spark, data_dir))
-    for (customer, *estimates), (expected_customer, union, *truth) in zip(estimated, exact, strict=True):
+    for (customer, *estimates), (expected_customer, union, *truth) in zip(
+        estimated, exact, strict=True
+    ):
         assert (customer, estimates) == (expected_customer, pytest.approx(truth, abs=0.05 * union))
         assert estimates[2] == min(estimates) >= 0
 
@@ -49,7 +55,9 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
                 GROUP BY sw_type, arrival_no) GROUP BY sw_type""",
         )
     )
-    for sw_type, elements, highest, *quantiles in tuples(sketches.approx_advisory_quantiles(spark, data_dir)):
+    for sw_type, elements, highest, *quantiles in tuples(
+        sketches.approx_advisory_quantiles(spark, data_dir)
+    ):
         group = loads.pop(sw_type)
         assert (elements, highest) == (len(group), max(group))
         for share, estimate in zip(sketches.QUANTILES.values(), quantiles):
@@ -62,7 +70,9 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
 def test_all_frequent_values_and_no_rare_ones_are_reported(spark, data_dir):
     reported = tuples(sketches.frequent_key_values(spark, data_dir))
     for feed, column in sketches.IDENTIFYING_COLUMNS:
-        counts = dict(sql_rows(data_dir, f"SELECT {column}::VARCHAR, count({column}) FROM {feed} GROUP BY 1"))
+        counts = dict(
+            sql_rows(data_dir, f"SELECT {column}::VARCHAR, count({column}) FROM {feed} GROUP BY 1")
+        )
         total = sum(counts.values())
         found = {row[2]: row[3:] for row in reported if row[:2] == (feed, column)}
         assert found.keys() >= {value for value, count in counts.items() if count > 0.001 * total}
@@ -72,20 +82,30 @@ def test_all_frequent_values_and_no_rare_ones_are_reported(spark, data_dir):
 
 
 def test_peers_come_close_to_the_true_best(spark, data_dir):
-    sets = sql_rows(data_dir, "SELECT customer_id, list(DISTINCT base_pid) FROM hardware WHERE base_pid != '' GROUP BY 1")
+    sets = sql_rows(
+        data_dir,
+        "SELECT customer_id, list(DISTINCT base_pid) FROM hardware WHERE base_pid != '' GROUP BY 1",
+    )
     products = {customer: set(codes) for customer, codes in sets}
 
     def jaccard(one, other):
         return len(products[one] & products[other]) / len(products[one] | products[other])
 
     peers = tuples(fleets.similar_customer_fleets(spark, data_dir))
-    assert all(one != other and similarity == jaccard(one, other) for one, other, similarity, _ in peers)
-    best = sum(sum(sorted(jaccard(one, other) for other in products if other != one)[-3:]) for one in products)
+    assert all(
+        one != other and similarity == jaccard(one, other) for one, other, similarity, _ in peers
+    )
+    best = sum(
+        sum(sorted(jaccard(one, other) for other in products if other != one)[-3:])
+        for one in products
+    )
     assert 0.9 * best <= sum(row[2] for row in peers) <= best + 1e-9
 
 
 def test_the_audit_sample_has_exact_sizes_and_is_spread_out(spark, data_dir):
-    strata = sql_rows(data_dir, "SELECT customer_id, product_type, list(arrival_no) FROM hardware GROUP BY ALL")
+    strata = sql_rows(
+        data_dir, "SELECT customer_id, product_type, list(arrival_no) FROM hardware GROUP BY ALL"
+    )
     drawn, weights = defaultdict(list), Counter()
     for row in fleets.audit_sample(spark, data_dir).collect():
         drawn[row.customer_id, row.product_type].append(row.arrival_no)
@@ -94,7 +114,9 @@ def test_the_audit_sample_has_exact_sizes_and_is_spread_out(spark, data_dir):
         sample, in_order = drawn[customer, product_type], sorted(members)
         assert len(set(sample)) == len(sample) == math.ceil(len(members) / 50)
         assert weights[customer, product_type] == pytest.approx(len(members))
-        mean_position = sum(in_order.index(number) + 0.5 for number in sample) / len(members) / len(sample)
+        mean_position = sum(
+            in_order.index(number) + 0.5 for number in sample
+        ) / len(members) / len(sample)
         assert abs(mean_position - 0.5) <= 2.5 / len(sample)
 
 

@@ -10,7 +10,12 @@ import pytest
 from fleetledger.errors import EmptyFeedError, MissingFieldError, OutputExistsError
 from fleetledger.plans.reports.bridged import BRIDGED_REPORT
 from fleetledger.plans.reports.export import export_report, load_feeds
-from fleetledger.plans.reports.from_pages import RunOptions, build_run_reports, export_run_reports, find_snapshot
+from fleetledger.plans.reports.from_pages import (
+    RunOptions,
+    build_run_reports,
+    export_run_reports,
+    find_snapshot,
+)
 from fleetledger.plans.reports.full import FULL_REPORT
 from fleetledger.plans.reports.template import HEADINGS
 from fleetledger.sources.catalog import json_key
@@ -49,7 +54,12 @@ CASE = {
         (None, None, "C9"),
     ),
     "advisories": rows_of(
-        "ne_instance_id security_advisory_instance_id", (10, 100), (10, 101), (20, 102), (20, 999), (None, 100)
+        "ne_instance_id security_advisory_instance_id",
+        (10, 100),
+        (10, 101),
+        (20, 102),
+        (20, 999),
+        (None, 100),
     ),
     "advisory_bulletins": rows_of(
         "security_advisory_instance_id security_impact_rating",
@@ -58,7 +68,9 @@ CASE = {
         (101, "High"),
         (102, "critical"),
     ),
-    "eol_notices": rows_of("hw_instance_id hw_eol_instance_id", (1, 500), (1, 501), (3, 999), (3, 500), (4, 501)),
+    "eol_notices": rows_of(
+        "hw_instance_id hw_eol_instance_id", (1, 500), (1, 501), (3, 999), (3, 500), (4, 501)
+    ),
     "eol_bulletins": rows_of(
         "hw_eol_instance_id last_date_of_support eo_sw_maintenance_releases_date",
         (500, "2030-01-31", "2028-01-31"),
@@ -96,7 +108,9 @@ BRIDGED_ROWS = [
 ]
 
 both_reports = pytest.mark.parametrize(
-    ("report", "expected"), [(FULL_REPORT, FULL_ROWS), (BRIDGED_REPORT, BRIDGED_ROWS)], ids=["full", "bridged"]
+    ("report", "expected"),
+    [(FULL_REPORT, FULL_ROWS), (BRIDGED_REPORT, BRIDGED_ROWS)],
+    ids=["full", "bridged"],
 )
 
 
@@ -128,7 +142,9 @@ def test_report_of_the_same_feeds_in_pages(spark, report, expected):
         for feed, rows in CASE.items()
         for number, row in enumerate(rows, 1)
     ]
-    assert tuples(build_run_reports(responses(spark, *reversed(pages)), report).rows, *SHOWN) == expected
+    assert tuples(
+        build_run_reports(responses(spark, *reversed(pages)), report).rows, *SHOWN
+    ) == expected
 
 
 def test_strict_keys_drop_only_what_null_keys_brought(spark, tmp_path):
@@ -139,7 +155,9 @@ def test_strict_keys_drop_only_what_null_keys_brought(spark, tmp_path):
 @both_reports
 def test_absent_and_empty_lookups_are_skipped(spark, tmp_path, report, expected):
     rows = build(spark, tmp_path, {"hardware": CASE["hardware"], "coverage": []}, report=report)
-    assert tuples(rows, *SHOWN) == sorted({(row[0], "", row[2], "", "", "", "", "") for row in expected})
+    assert tuples(rows, *SHOWN) == sorted(
+        {(row[0], "", row[2], "", "", "", "", "") for row in expected}
+    )
 
 
 @pytest.mark.parametrize(
@@ -154,21 +172,40 @@ def test_counts_are_blank_if_advisories_cannot_be_rated(spark, tmp_path, tables,
 
 def test_product_id_falls_back_only_if_its_column_is_absent(spark, tmp_path):
     rows = build(spark, tmp_path, without=["hardware.product_id"])
-    assert [cell for _, cell in tuples(rows, "arrival_no", "product_id")] == ["B1", "B2", "B3", "", "B5", "B6"]
+    assert [cell for _, cell in tuples(rows, "arrival_no", "product_id")] == [
+        "B1", "B2", "B3", "", "B5", "B6"
+    ]
 
 
 @pytest.mark.parametrize(
     ("tables", "without", "error", "message"),
     [
         ({"hardware": []}, [], EmptyFeedError, "hardware has no rows"),
-        ({}, ["hardware.serial_number"], MissingFieldError, "hardware lacks the field serial_number"),
-        ({}, ["coverage.serial_number"], MissingFieldError, "coverage lacks the field serial_number"),
+        (
+            {},
+            ["hardware.serial_number"],
+            MissingFieldError,
+            "hardware lacks the field serial_number",
+        ),
+        (
+            {},
+            ["coverage.serial_number"],
+            MissingFieldError,
+            "coverage lacks the field serial_number",
+        ),
         ({}, ["network_elements.ne_instance_id"], MissingFieldError, "network_elements lacks"),
     ],
 )
-def test_unusable_feeds_stop_the_export_without_output(spark, tmp_path, tables, without, error, message):
+def test_unusable_feeds_stop_the_export_without_output(
+    spark, tmp_path, tables, without, error, message
+):
     with pytest.raises(error, match=message):
-        export_report(spark, write_tables(tmp_path / "in", CASE | tables, without), f"{tmp_path}/out", RUN_TIME)
+        export_report(
+            spark,
+            write_tables(tmp_path / "in", CASE | tables, without),
+            f"{tmp_path}/out",
+            RUN_TIME,
+        )
     assert not (tmp_path / "out").exists()
 
 
@@ -184,7 +221,9 @@ def test_snapshot_keeps_hardware_order_across_files(spark, tmp_path, settings):
     assert snapshot.path == f"{tmp_path}/out/20260102_030405_bridged_asset_report"
     large, small = Path(snapshot.path, "customer_id=1"), Path(snapshot.path, "customer_id=2")
     assert len(list(large.glob("*.csv"))) > 1
-    assert [int(row["Serial Number"]) for row in csv_rows(large)] == [n for n in range(1, 301) if n % 10]
+    assert [int(row["Serial Number"]) for row in csv_rows(large)] == [
+        n for n in range(1, 301) if n % 10
+    ]
     assert [int(row["Serial Number"]) for row in csv_rows(small)] == list(range(10, 301, 10))
 
 
@@ -192,7 +231,9 @@ def test_snapshots_report_counts_and_are_never_replaced(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", CASE)
     first = export_report(spark, data_dir, f"{tmp_path}/out", RUN_TIME)
     counts = {name: len(rows) for name, rows in CASE.items()} | {"asset_report": 6}
-    assert first.row_counts == json.loads(Path(first.path, "_row_counts.json").read_text()) == counts
+    assert first.row_counts == json.loads(
+        Path(first.path, "_row_counts.json").read_text()
+    ) == counts
 
     files = {file: file.read_bytes() for file in Path(first.path).rglob("*.csv")}
     with pytest.raises(OutputExistsError):
@@ -201,10 +242,14 @@ def test_snapshots_report_counts_and_are_never_replaced(spark, tmp_path):
     assert {file: file.read_bytes() for file in Path(first.path).rglob("*.csv")} == files
 
 
-@pytest.mark.parametrize(("merge_overlaps", "addresses"), [(False, ["", ""]), (True, ["192.0.2.9", "192.0.2.2"])])
+@pytest.mark.parametrize(
+    ("merge_overlaps", "addresses"), [(False, ["", ""]), (True, ["192.0.2.9", "192.0.2.2"])]
+)
 def test_fields_on_both_hardware_and_element(spark, merge_overlaps, addresses):
     units = rows_of(
-        "serialNumber neInstanceId ipAddress swVersion", ("S1", 1, "192.0.2.1", "1.0"), ("S2", 2, "192.0.2.2", "2.0")
+        "serialNumber neInstanceId ipAddress swVersion",
+        ("S1", 1, "192.0.2.1", "1.0"),
+        ("S2", 2, "192.0.2.2", "2.0"),
     )
     element = {"neInstanceId": "1", "ipAddress": "192.0.2.9"}
     saved = responses(spark, page("hardware", units), page("network_elements", [element]))
@@ -243,9 +288,13 @@ def test_run_snapshots_appear_once_and_bad_runs_are_named(spark, tmp_path):
     export(*early)
     export(*early, late)
 
-    assert [serials(f"20260{month}01_083015") for month in (1, 2, 3)] == [["S2", "S1"], None, ["S4"]]
+    assert [serials(f"20260{month}01_083015") for month in (1, 2, 3)] == [
+        ["S2", "S1"], None, ["S4"]
+    ]
     assert len(list(tmp_path.glob("*/export=*/snapshots/*/stamp=*"))) == 2
     first_export = f"{tmp_path}/bridged_asset_report/export=1"
-    assert tuples(spark.read.parquet(f"{first_export}/rejected")) == [(1, FEBRUARY, "coverage", "serial_number")]
+    assert tuples(spark.read.parquet(f"{first_export}/rejected")) == [
+        (1, FEBRUARY, "coverage", "serial_number")
+    ]
     failed = spark.read.parquet(f"{first_export}/feeds").where("stop_reason = 'failed'")
     assert tuples(failed, "run_at", "feed", "records_kept") == [(JANUARY, "hardware", 2)]

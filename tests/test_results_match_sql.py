@@ -14,9 +14,11 @@ from fleetledger.plans.reports import export, from_pages, steps
 from fleetledger.plans.reports import sql as reports_sql
 from fleetledger.plans.security import sql as security_sql
 from fleetledger.plans.support import sql as support_sql
+from fleetledger.sources.catalog import SCHEMAS
 from fleetledger.streaming import advisories, assets, pages
 from fleetledger.streaming import sql as streaming_sql
-from tests.comparing import assert_same_rows, run_sql
+from tests.building import write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
 WRITING_JOBS = (
     export.asset_report,
@@ -59,6 +61,17 @@ STATEMENTS = {
     if constant.endswith("_SQL")
 }
 STATED_JOBS = [name for name in JOBS if name in STATEMENTS]
+CORE_JOBS = {"asset_report", "bridged_asset_report", "asset_report_from_pages", "feed_row_counts"}
+NEED_HARDWARE = {
+    "asset_report",
+    "asset_report_strict_keys",
+    "bridged_asset_report",
+    "snapshot_export",
+}
+
+
+def exhaustive_unless_core(name):
+    return pytest.param(name, marks=[] if name in CORE_JOBS else pytest.mark.exhaustive)
 
 
 def test_only_estimates_and_samples_lack_a_statement():
@@ -72,10 +85,21 @@ def test_only_estimates_and_samples_lack_a_statement():
     }
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_result_matches_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_sql(data_dir, STATEMENTS[name])
+def test_on_awkward_data(spark, awkward_dir, name):
+    expected = run_sql(awkward_dir, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), expected)
+    assert_same_rows(JOBS[name](spark, awkward_dir).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", [exhaustive_unless_core(name) for name in STATED_JOBS])
+def test_on_the_sample(spark, sample_dir, name):
+    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize(
+    "name", [exhaustive_unless_core(name) for name in STATED_JOBS if name not in NEED_HARDWARE]
+)
+def test_on_empty_tables(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, dict.fromkeys(SCHEMAS, ()))
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])

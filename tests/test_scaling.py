@@ -39,14 +39,25 @@ def largest_task_share(rows):
     return max(sizes.values()) / sizes.total()
 
 
-@pytest.mark.parametrize(("report", "hardware_joins"), [(FULL_REPORT, 3), (BRIDGED_REPORT, 2)], ids=["full", "bridged"])
-def test_every_join_of_hardware_splits_a_hot_key(spark, sample_dir, as_if_large, report, hardware_joins):
+@pytest.mark.parametrize(
+    ("report", "hardware_joins"), [(FULL_REPORT, 3), (BRIDGED_REPORT, 2)], ids=["full", "bridged"]
+)
+def test_every_join_of_hardware_splits_a_hot_key(
+    spark, sample_dir, as_if_large, report, hardware_joins
+):
     feeds = read_feeds(spark, sample_dir)
-    hot = {"customer_id": "1", "hw_instance_id": "NULL", "ne_instance_id": "NULL", "serial_number": "'N/A'"}
+    hot = {
+        "customer_id": "1",
+        "hw_instance_id": "NULL",
+        "ne_instance_id": "NULL",
+        "serial_number": "'N/A'",
+    }
     feeds["hardware"] = (
         feeds["hardware"]
         .repartition(16)
-        .withColumns({key: F.expr(f"IF(arrival_no % 3 = 0, {value}, {key})") for key, value in hot.items()})
+        .withColumns(
+            {key: F.expr(f"IF(arrival_no % 3 = 0, {value}, {key})") for key, value in hot.items()}
+        )
     )
     plan = executed_plan(report.build(feeds))
     assert plan.count("SortMergeJoin(skew=true)") >= hardware_joins
@@ -60,12 +71,17 @@ def test_a_key_that_is_hot_on_both_sides_is_salted(spark, as_if_large):
 
 def test_ranking_spreads_one_group_over_many_tasks(spark, as_if_large):
     rows = spark.range(20_000).withColumn("customer_id", F.lit(1))
-    assert largest_task_share(rank_within(rows, ["customer_id"], [block_of("id", 7)], ["id"], "rank")) < 0.15
+    assert largest_task_share(
+        rank_within(rows, ["customer_id"], [block_of("id", 7)], ["id"], "rank")
+    ) < 0.15
 
 
 def test_top_k_is_cut_before_the_shuffle(spark):
     rows = spark.range(1_000).withColumn("customer_id", F.col("id") % 2)
-    assert re.search(r"WindowGroupLimit .*Partial", executed_plan(top_k(rows, ["customer_id"], ["id"], 3, "rank")))
+    assert re.search(
+        r"WindowGroupLimit .*Partial",
+        executed_plan(top_k(rows, ["customer_id"], ["id"], 3, "rank")),
+    )
 
 
 def test_a_scan_reads_the_bodies_once(spark, sample_dir, as_if_large):
@@ -74,11 +90,15 @@ def test_a_scan_reads_the_bodies_once(spark, sample_dir, as_if_large):
 
 
 def test_feed_and_status_filters_reach_the_files(spark, sample_dir, as_if_large):
-    plan = executed_plan(feed_pages(read_responses(spark, sample_dir), "coverage", ["serial_number"]))
+    plan = executed_plan(
+        feed_pages(read_responses(spark, sample_dir), "coverage", ["serial_number"])
+    )
     (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan)
     assert "EqualTo(feed,coverage)" in pushed and "LessThan(http_status,400)" in pushed
 
 
 def test_keeping_first_rows_reads_only_the_columns_in_use(spark, sample_dir, as_if_large):
-    read = " ".join(re.findall(r"ReadSchema: (.*)", executed_plan(top_exposed_elements(spark, sample_dir))))
+    read = " ".join(
+        re.findall(r"ReadSchema: (.*)", executed_plan(top_exposed_elements(spark, sample_dir)))
+    )
     assert "hostname" in read and "sys_location" not in read and "fetched_at" not in read

@@ -61,8 +61,12 @@ def test_pages_are_requested_with_one_token_a_second_apart(wire):
 
     login, request, *_ = wire.requests
     assert (login.get_method(), login.data) == ("POST", b"grant_type=client_credentials")
-    assert base64.b64decode(login.get_header("Authorization").split()[1]) == b"made-up-id:made-up-secret"
-    assert request.full_url == "https://service.invalid/v2/contracts/coverage?customerId=7&page=3&rows=100"
+    assert base64.b64decode(
+        login.get_header("Authorization").split()[1]
+    ) == b"made-up-id:made-up-secret"
+    assert request.full_url == (
+        "https://service.invalid/v2/contracts/coverage?customerId=7&page=3&rows=100"
+    )
     assert request.get_header("Authorization") == "Bearer first"
     assert wire.pauses == [0, 1, 1]
 
@@ -99,11 +103,17 @@ def test_a_stopped_download_goes_on_and_retries(spark, tmp_path):
                 return {2: (403, ""), 3: (None, None)}[request["customer_id"]]
             if (request["page_no"], request["attempts"]) == (2, 0):
                 return 503, "busy"
-            return 200, json.dumps({"data": [{"serialNumber": request["page_no"]}], "pagination": {"pages": 3}})
+            return 200, json.dumps(
+                {"data": [{"serialNumber": request["page_no"]}], "pagination": {"pages": 3}}
+            )
 
-    runs = spark.createDataFrame([(n, JANUARY) for n in (1, 2, 3)], "customer_id long, run_at timestamp_ntz")
+    runs = spark.createDataFrame(
+        [(n, JANUARY) for n in (1, 2, 3)], "customer_id long, run_at timestamp_ntz"
+    )
     fetch = partial(fetch_pages, connect=Service, connections=2)
-    download = partial(download_feeds, runs, fetch, str(tmp_path), ["hardware"], max_attempts=2, pages_per_wave=2)
+    download = partial(
+        download_feeds, runs, fetch, str(tmp_path), ["hardware"], max_attempts=2, pages_per_wave=2
+    )
     with stopped_before("wave=2", "fleetledger.plans.extract.download"):
         download()
     saved = tuples(download(), "customer_id", "page_no", "response_id", "http_status")
@@ -113,5 +123,7 @@ def test_a_stopped_download_goes_on_and_retries(spark, tmp_path):
         *[(1, 1, 200), (1, 2, 503), (1, 2, 200), (1, 3, 200)],
         *[(2, 1, 403), (3, 1, None), (3, 1, None)],
     ]
-    summary = tuples(extract_summary(spark, str(tmp_path)), "customer_id", "stop_reason", "records_kept")
+    summary = tuples(
+        extract_summary(spark, str(tmp_path)), "customer_id", "stop_reason", "records_kept"
+    )
     assert summary == [(1, "last_page", 3), (2, "failed", 0), (3, "failed", 0)]

@@ -29,7 +29,9 @@ def test_written_rows_replace_all_rows_of_their_key(spark, pairs, tmp_path):
     table.write(pairs((4, "k")))
 
     assert tuples(before) == [(None, "i"), (1, "e"), (2, "c"), (3, "g"), (3, "h"), (5, "z")]
-    assert tuples(table.read()) == [(None, "i"), (1, "e"), (2, "j"), (3, "g"), (3, "h"), (4, "k"), (5, "z")]
+    assert tuples(table.read()) == [
+        (None, "i"), (1, "e"), (2, "j"), (3, "g"), (3, "h"), (4, "k"), (5, "z")
+    ]
     folders_read = {"/".join(Path(file).parts[-3:-1]) for file in table.read().inputFiles()}
     assert folders_read == {"full/version=4", "changes/version=5"}
 
@@ -51,7 +53,9 @@ def test_a_failed_write_leaves_the_last_version(spark, pairs, tmp_path):
     table = StoredTable(spark, str(tmp_path), key=["key"])
     table.replace(pairs((1, "a")))
     with pytest.raises(Exception, match="lost"):
-        table.write(spark.range(8).selectExpr("id AS key", "IF(id = 7, raise_error('lost'), 'b') AS value"))
+        table.write(
+            spark.range(8).selectExpr("id AS key", "IF(id = 7, raise_error('lost'), 'b') AS value")
+        )
     assert (table.version(), tuples(table.read())) == (1, [(1, "a")])
 
 
@@ -60,7 +64,9 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, pairs, tmp_path):
     with pytest.raises(TableReadError):
         table.read()
     table.write(pairs())
-    assert (table.read().dtypes, table.read().count()) == ([("key", "bigint"), ("value", "string")], 0)
+    assert (table.read().dtypes, table.read().count()) == (
+        [("key", "bigint"), ("value", "string")], 0
+    )
 
 
 def test_the_second_of_two_racing_writers_loses(spark, tmp_path):
@@ -73,7 +79,19 @@ def test_the_second_of_two_racing_writers_loses(spark, tmp_path):
 
 
 def test_csv_quotes_only_where_needed_and_reads_back(spark, pairs, tmp_path):
-    texts = ["plain", " padded ", "a,b", 'say "hi"', "back\\slash\\", "two\r\nlines", "ñ予", " ", "N/A", "", None]
+    texts = [
+        "plain",
+        " padded ",
+        "a,b",
+        'say "hi"',
+        "back\\slash\\",
+        "two\r\nlines",
+        "ñ予",
+        " ",
+        "N/A",
+        "",
+        None,
+    ]
     rows = pairs(*enumerate(texts)).coalesce(1)
     write_csv(rows, f"{tmp_path}/out")
 
@@ -98,6 +116,8 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         shared_root(cluster)

@@ -20,7 +20,9 @@ from tests.stopping import stopped_before
 
 def run_with_a_stop(spark, data_dir, output_dir, name, stop_at):
     job, streamed, static = STREAMS[name]
-    inputs = [*replay_tables(spark, data_dir, streamed).values(), *read_tables(spark, data_dir, *static)]
+    inputs = [
+        *replay_tables(spark, data_dir, streamed).values(), *read_tables(spark, data_dir, *static)
+    ]
     with stopped_before(f"{stop_at}/changes/version=2"):
         job(*inputs, output_dir=str(output_dir))
     return job(*inputs, output_dir=str(output_dir))
@@ -52,9 +54,13 @@ def test_restart_between_records_and_quarantine(spark, awkward_dir, tmp_path):
     assert set(tuples(quarantine, "reason")) == {("timeout",), ("http_error",), ("bad_body",)}
 
 
-def test_restart_after_a_batch_is_stored_raises_no_second_alert(spark, awkward_dir, tmp_path, monkeypatch):
+def test_restart_after_a_batch_is_stored_raises_no_second_alert(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     job, _, static = STREAMS["critical-alerts"]
-    inputs = [replay_table(spark, awkward_dir, "advisories"), *read_tables(spark, awkward_dir, *static)]
+    inputs = [
+        replay_table(spark, awkward_dir, "advisories"), *read_tables(spark, awkward_dir, *static)
+    ]
     write = StoredTable.write
 
     def write_and_stop(table, rows, version):
@@ -69,7 +75,9 @@ def test_restart_after_a_batch_is_stored_raises_no_second_alert(spark, awkward_d
 
     assert_matches_sql(alerts.drop("trigger_arrival_no"), awkward_dir, sql.ALERTED_FINDINGS_SQL)
     triggers = tuples(alerts, "trigger_arrival_no", *alerts.columns[:3])
-    assert set(triggers) <= set(sql_rows(awkward_dir, "SELECT * EXCLUDE (fetched_at) FROM advisories"))
+    assert set(triggers) <= set(
+        sql_rows(awkward_dir, "SELECT * EXCLUDE (fetched_at) FROM advisories")
+    )
 
 
 def test_a_late_contract_line_takes_back_the_unmatched_row(spark, tmp_path):
@@ -78,8 +86,12 @@ def test_a_late_contract_line_takes_back_the_unmatched_row(spark, tmp_path):
         pq.write_table(arrow_table(name, rows), tmp_path / name / f"{file}.parquet")
 
     def matches():
-        streams = [watch_folder(spark, f"{tmp_path}/{name}", name, 1) for name in ("hardware", "coverage")]
-        return tuples(match_contracts(*streams, f"{tmp_path}/out"), "arrival_no", "coverage_arrival_no")
+        streams = [
+            watch_folder(spark, f"{tmp_path}/{name}", name, 1) for name in ("hardware", "coverage")
+        ]
+        return tuples(
+            match_contracts(*streams, f"{tmp_path}/out"), "arrival_no", "coverage_arrival_no"
+        )
 
     deliver("hardware", "first", [{"serial_number": "S1"}, {"serial_number": "S2"}])
     deliver("coverage", "first", [])
@@ -87,7 +99,11 @@ def test_a_late_contract_line_takes_back_the_unmatched_row(spark, tmp_path):
 
     an_hour_later = FETCHED_AT + timedelta(hours=1)
     too_late = an_hour_later + timedelta(microseconds=1)
-    deliver("coverage", "second", rows_of("serial_number fetched_at", (" s1", an_hour_later), ("S2", too_late)))
+    deliver(
+        "coverage",
+        "second",
+        rows_of("serial_number fetched_at", (" s1", an_hour_later), ("S2", too_late)),
+    )
     assert matches() == [(1, 1), (2, None)]
 
 
