@@ -74,7 +74,15 @@ def _scan(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Export a report of the landed feeds as a stamped CSV snapshot."""
-    export_report(spark, args.input, args.output, args.run_time, args.report, args.strict_keys)
+    export_report(
+        spark,
+        args.input,
+        args.output,
+        args.run_time,
+        args.report,
+        args.strict_keys,
+        args.per_customer,
+    )
 
 
 def _run_reports(spark: SparkSession, args: Namespace) -> None:
@@ -159,7 +167,7 @@ def _sql_count(spark: SparkSession, args: Namespace) -> None:
 COMMANDS = {
     "download": (_download, "customers output base-url token-url run-time feeds connections"),
     "scan": (_scan, "input output feeds"),
-    "report": (_report, "input output run-time bridged strict-keys"),
+    "report": (_report, "input output run-time bridged strict-keys per-customer"),
     "run-reports": (
         _run_reports,
         "input output bridged strict-keys merge-overlaps refuse-truncated",
@@ -191,6 +199,7 @@ OPTIONS = {
         "help": "the bridged report instead of the full one",
     },
     "strict-keys": {"action": "store_true", "help": "let null keys match nothing"},
+    "per-customer": {"action": "store_true", "help": "write a folder for each customer"},
     "merge-overlaps": {"action": "store_true", "help": "fill fields that two feeds carry"},
     "refuse-truncated": {"action": "store_true", "help": "reject runs that were cut short"},
     "interval": {"help": "such as '1 minute'; without it the job ends once it has caught up"},

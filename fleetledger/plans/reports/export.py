@@ -96,13 +96,15 @@ def write_report_files(
 ) -> int:
     """Write the template columns under their headings, and return the number of rows.
 
-    The columns in ``folders`` become subfolders. Rows are sorted by range, so a large customer is
-    written by many tasks, and its files follow each other in the order of their numbers. ``rows``
-    is read twice, once to choose the ranges.
+    The columns in ``folders`` become subfolders. If the customer is not among them, it follows the
+    template as one more column. Rows are sorted by range, so a large customer is written by many
+    tasks, and files follow each other in the order of their numbers. ``rows`` is read twice, once
+    to choose the ranges.
     """
+    headings = HEADINGS if "customer_id" in folders else HEADINGS | {"customer_id": "Customer ID"}
     written = Observation()
-    ordered = rows.orderBy(*folders, *order_by).observe(written, F.count("*").alias("rows"))
-    write_csv(ordered.select(*folders, *HEADINGS).withColumnsRenamed(HEADINGS), path, folders)
+    ordered = rows.orderBy("customer_id", *order_by).observe(written, F.count("*").alias("rows"))
+    write_csv(ordered.select(*folders, *headings).withColumnsRenamed(headings), path, folders)
     return written.get["rows"]
 
 
@@ -113,26 +115,31 @@ def export_report(
     run_time: datetime,
     report: Report = FULL_REPORT,
     strict_keys: bool = False,
+    per_customer: bool = False,
 ) -> Snapshot:
-    """Write a report to ``<output_dir>/<yyyyMMdd_HHmmss>_<label>/customer_id=<id>/``.
+    """Write a report to ``<output_dir>/<yyyyMMdd_HHmmss>_<label>``, by customer in hardware order.
 
-    The snapshot appears whole or not at all, and one that exists is never replaced. With
-    ``strict_keys``, null keys match nothing, so a unit that lacks an id or serial inherits no
+    The snapshot appears whole or not at all, and one that exists is never replaced. It is a few
+    large files that name the customer after the 26 columns. ``per_customer`` gives each customer a
+    folder with just those 26 instead, ready to send, at the price of a file per customer.
+
+    With ``strict_keys``, null keys match nothing, so a unit that lacks an id or serial inherits no
     unrelated device, contract or dates.
     """
     feeds, row_counts = load_feeds(spark, input_dir, report)
     path = f"{output_dir}/{run_time:%Y%m%d_%H%M%S}_{report.label}"
+    folders = ["customer_id"] if per_customer else []
+    order_by = ["arrival_no", *report.tie_breakers]
     with publishing(spark, path) as draft:
         rows = materialize(report.build(feeds, nulls_match=not strict_keys))
-        order_by = ["arrival_no", *report.tie_breakers]
-        row_counts[report.label] = write_report_files(rows, draft, ["customer_id"], order_by)
+        row_counts[report.label] = write_report_files(rows, draft, folders, order_by)
         write_json(spark, f"{draft}/_row_counts.json", row_counts)
     log.info("wrote %s; row counts: %s", path, row_counts)
     return Snapshot(path, rows, row_counts)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Load what :func:`export_report` wrote: the template columns and the customer."""
+    """Load what :func:`export_report` wrote, in either layout, with blanks as empty text."""
     schema = ", ".join([*(f"{column} string" for column in HEADINGS), "customer_id bigint"])
     return read_csv(spark, path, schema).fillna("")
 

@@ -213,7 +213,7 @@ def _write_export(built: RunReports, report: Report, folder: str) -> dict[str, i
         built.rows,
         f"{folder}/snapshots",
         folders=["customer_id", "stamp"],
-        order_by=["run_at", "record_no", *report.tie_breakers],
+        order_by=["stamp", "run_at", "record_no", *report.tie_breakers],
     )
     written = run_together(built.rows.sparkSession, writes)
     return {"report_rows": written["snapshots"], **endings.get, **rejections.get}

@@ -104,6 +104,7 @@ def arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the full report and load the snapshot again, as its recipients will see it."""
-    snapshot = export_report(spark, data_dir, scratch_dir(spark, "report"), datetime.now())
+    """Export each customer's full report and load it again, as its recipient will see it."""
+    output_dir = scratch_dir(spark, "report")
+    snapshot = export_report(spark, data_dir, output_dir, datetime.now(), per_customer=True)
     return read_snapshot(spark, snapshot.path)

@@ -19,10 +19,17 @@ _FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# On a mounted file system, Hadoop would put a hidden checksum file beside every report.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows to a new folder. The columns in ``partition_by`` become subfolders."""
-    rows.write.mode("errorifexists").options(**_FORMAT).partitionBy(*partition_by).csv(path)
+    writer = rows.write.mode("errorifexists").options(**_FORMAT, **_NO_CHECKSUM_FILES)
+    writer.partitionBy(*partition_by).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -10,7 +10,7 @@ from tests.building import write_tables
     ("command", "written"),
     [
         (
-            "report --bridged --strict-keys --run-time 2026-01-02T03:04:05",
+            "report --bridged --strict-keys --per-customer --run-time 2026-01-02T03:04:05",
             "20260102_030405_bridged_*/*/*.csv",
         ),
         ("run-reports --merge-overlaps", "asset_report/export=1/snapshots/*/*/*.csv"),

@@ -9,7 +9,7 @@ import pytest
 
 from fleetledger.errors import EmptyFeedError, MissingFieldError, OutputExistsError
 from fleetledger.plans.reports.bridged import BRIDGED_REPORT
-from fleetledger.plans.reports.export import export_report, load_feeds
+from fleetledger.plans.reports.export import export_report, load_feeds, read_snapshot
 from fleetledger.plans.reports.from_pages import (
     RunOptions,
     build_run_reports,
@@ -119,13 +119,13 @@ def build(spark, folder, tables=CASE, without=(), report=FULL_REPORT, nulls_matc
     return report.build(feeds, nulls_match)
 
 
-def csv_rows(folder):
+def csv_rows(folder, *more_headings):
     """The rows of a folder's CSV files in file order, each file checked for the 26 headings."""
     rows = []
     for file in sorted(Path(folder).glob("*.csv")):
         with file.open(newline="", encoding="utf-8") as lines:
             reader = csv.DictReader(lines)
-            assert reader.fieldnames == list(HEADINGS.values()) and len(HEADINGS) == 26
+            assert reader.fieldnames == [*HEADINGS.values(), *more_headings] and len(HEADINGS) == 26
             rows += reader
     return rows
 
@@ -209,22 +209,25 @@ def test_unusable_feeds_stop_the_export_without_output(
     assert not (tmp_path / "out").exists()
 
 
-def test_snapshot_keeps_hardware_order_across_files(spark, tmp_path, settings):
+@pytest.mark.parametrize("per_customer", [False, True])
+def test_snapshot_keeps_hardware_order_across_files(spark, tmp_path, settings, per_customer):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    hardware = [
-        {"arrival_no": number, "customer_id": 1 + (number % 10 == 0), "serial_number": str(number)}
-        for number in sorted(range(1, 301), key=str)
-    ]
+    units = [(1 + (number % 10 == 0), number) for number in sorted(range(1, 301), key=str)]
+    hardware = rows_of("customer_id arrival_no serial_number", *[(c, n, str(n)) for c, n in units])
     data_dir = write_tables(tmp_path / "in", {"hardware": hardware})
-    snapshot = export_report(spark, data_dir, f"{tmp_path}/out", RUN_TIME, BRIDGED_REPORT)
+    snapshot = export_report(
+        spark, data_dir, f"{tmp_path}/out", RUN_TIME, BRIDGED_REPORT, per_customer=per_customer
+    )
 
-    assert snapshot.path == f"{tmp_path}/out/20260102_030405_bridged_asset_report"
-    large, small = Path(snapshot.path, "customer_id=1"), Path(snapshot.path, "customer_id=2")
-    assert len(list(large.glob("*.csv"))) > 1
-    assert [int(row["Serial Number"]) for row in csv_rows(large)] == [
-        n for n in range(1, 301) if n % 10
-    ]
-    assert [int(row["Serial Number"]) for row in csv_rows(small)] == list(range(10, 301, 10))
+    folder = tmp_path / "out/20260102_030405_bridged_asset_report"
+    assert snapshot.path == str(folder) and len(list(folder.rglob("*.csv"))) > 4
+    if per_customer:
+        rows = [(c, row) for c in (1, 2) for row in csv_rows(folder / f"customer_id={c}")]
+    else:
+        rows = [(int(row["Customer ID"]), row) for row in csv_rows(folder, "Customer ID")]
+    assert [(customer, int(row["Serial Number"])) for customer, row in rows] == sorted(units)
+    loaded = read_snapshot(spark, snapshot.path)
+    assert tuples(loaded) == tuples(snapshot.rows, *HEADINGS, "customer_id")
 
 
 def test_snapshots_report_counts_and_are_never_replaced(spark, tmp_path):
