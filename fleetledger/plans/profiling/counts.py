@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.operators.rows import union_all
-from fleetledger.plans.reports.definition import Feeds
 from fleetledger.sources.catalog import CUSTOMER_FEEDS, FEEDS
-from fleetledger.sources.tables import read_feeds
+from fleetledger.sources.tables import Tables, read_feeds
 
 
-def count_feed_rows(feeds: Feeds) -> DataFrame:
+def count_feed_rows(feeds: Tables) -> DataFrame:
     """Count rows per feed and customer, zeros included; a null customer is the whole feed."""
     rows = union_all(
         feed.selectExpr(

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from fleetledger.operators.heavy_hitters import lossy_counts
 from fleetledger.operators.joins import join_on
 from fleetledger.operators.rows import count_by, not_null, union_all
-from fleetledger.plans.reports.definition import Feeds
 from fleetledger.plans.reports.lookups import listed_elements
 from fleetledger.plans.security.findings import distinct_findings
 from fleetledger.sources.catalog import ADVISORY_ID, CUSTOMER_FEEDS, ELEMENT, FEEDS
-from fleetledger.sources.tables import read_feeds, read_tables
+from fleetledger.sources.tables import Tables, read_feeds, read_tables
 from fleetledger.workspace import materialize
 
 # 2**15 HyperLogLog registers have a standard error of 0.6%, and 2**14 theta entries one of 0.8%.
@@ -50,7 +49,7 @@ def _profile_feed(name: str, feed: DataFrame) -> DataFrame:
     )
 
 
-def profile_columns(feeds: Feeds) -> DataFrame:
+def profile_columns(feeds: Tables) -> DataFrame:
     """Return rows, nulls and estimated distinct values per column, from one scan of each feed."""
     return union_all(_profile_feed(name, feed) for name, feed in feeds.items())
 
@@ -105,7 +104,7 @@ def estimate_advisory_load(network_elements: DataFrame, advisories: DataFrame) -
     )
 
 
-def find_frequent_values(feeds: Feeds, share: float = 0.001, error: float = 0.0001) -> DataFrame:
+def find_frequent_values(feeds: Tables, share: float = 0.001, error: float = 0.0001) -> DataFrame:
     """Return the values that fill more than ``share`` of an identifying column.
 
     With N values in the column, counts are low by at most ``error`` * N, and values that miss the

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from fleetledger.functions.text import clean_address, clean_serial
 from fleetledger.operators.joins import join_on
 from fleetledger.operators.rows import keep_first, not_null, union_all
-from fleetledger.plans.reports.definition import Feeds
 from fleetledger.sources.catalog import ELEMENT, FEEDS, UNIT
-from fleetledger.sources.tables import read_feeds, read_table
+from fleetledger.sources.tables import Tables, read_feeds, read_table
 
 # The feeds of which the reports keep only the first row per key.
 DEDUPLICATED_BY = {
@@ -52,7 +51,7 @@ def _discarded_values(name: str, feed: DataFrame, key: str) -> DataFrame:
     )
 
 
-def find_discarded_values(feeds: Feeds) -> DataFrame:
+def find_discarded_values(feeds: Tables) -> DataFrame:
     """Return every value in which a discarded duplicate differs from the row that was kept."""
     return union_all(
         _discarded_values(name, feeds[name], key) for name, key in DEDUPLICATED_BY.items()

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import anti_join, join_on
 from fleetledger.operators.rows import count_by, not_null, union_all
-from fleetledger.plans.reports.definition import Feeds
 from fleetledger.plans.reports.lookups import build_bridge, scoped
 from fleetledger.sources.catalog import ADVISORY_ID, ELEMENT, RAW_SERIAL
-from fleetledger.sources.tables import read_feeds, read_tables
+from fleetledger.sources.tables import Tables, read_feeds, read_tables
 from fleetledger.workspace import materialize
 
 # The feed that points, the feed pointed to, and the key between them.
@@ -25,7 +24,7 @@ LINKS = (
 )
 
 
-def find_orphans(feeds: Feeds) -> DataFrame:
+def find_orphans(feeds: Tables) -> DataFrame:
     """Return, for each of :data:`LINKS`, the rows whose key is null or leads nowhere."""
     return union_all(
         anti_join(feeds[source], feeds[target], scoped(feeds[target], key)).selectExpr(

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from fleetledger.functions.text import parse_date
 from fleetledger.operators.joins import join_on
 from fleetledger.operators.rows import count_by, not_null
-from fleetledger.plans.reports.definition import Feeds
 from fleetledger.plans.reports.full import FULL_REPORT
 from fleetledger.plans.reports.lookups import weigh_advisories
 from fleetledger.plans.reports.template import HEADINGS
 from fleetledger.plans.support.lifecycle import bulletin_dates
 from fleetledger.sources.catalog import ADVISORY_ID, ELEMENT, UNIT
-from fleetledger.sources.tables import read_feeds, read_tables
+from fleetledger.sources.tables import Tables, read_feeds, read_tables
 
 _COLUMN_NAME = f"array{tuple(HEADINGS)}[place]"
 
@@ -99,7 +98,7 @@ def find_date_mismatches(
     )
 
 
-def find_inherited_cells(feeds: Feeds) -> DataFrame:
+def find_inherited_cells(feeds: Tables) -> DataFrame:
     """Return the cells of the full report that would read differently with strict keys."""
     cells = f"array({', '.join(HEADINGS)})"
     shown = FULL_REPORT.build(feeds).selectExpr("arrival_no", "customer_id", f"{cells} AS shown")

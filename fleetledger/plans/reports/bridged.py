@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fleetledger.operators.joins import fan_out_join, join_on
-from fleetledger.plans.reports.definition import Feeds, Lookup, Report
+from fleetledger.plans.reports.definition import Lookup, Report
 from fleetledger.plans.reports.lookups import build_bridge, first_contracts, first_elements, scoped
+from fleetledger.sources.tables import Tables
 
 _DEVICE_COLUMNS = ("hostname", "sys_name", "ip_address", "sw_type", "sw_version")
 
 
-def bridged_elements(feeds: Feeds) -> DataFrame:
+def bridged_elements(feeds: Tables) -> DataFrame:
     """Return the listed elements that the bridge has a serial for."""
     element = scoped(feeds["hardware"], "ne_instance_id")
     bridge = build_bridge(feeds["hardware"], feeds["coverage"]).select(*element, "serial_number")
@@ -41,7 +42,7 @@ CONTRACT = Lookup(
 )
 
 
-def join_by_serial(feeds: Feeds, nulls_match: bool = True) -> DataFrame:
+def join_by_serial(feeds: Tables, nulls_match: bool = True) -> DataFrame:
     """Add the contract and every bridged element to hardware."""
     serial = scoped(feeds["hardware"], "serial_number")
     contracts = first_contracts(feeds["coverage"]).select(*serial, *CONTRACT.columns)

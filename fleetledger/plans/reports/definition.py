@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from fleetledger.plans.reports.template import apply_template
-
-Feeds = Mapping[str, DataFrame]
+from fleetledger.sources.tables import Tables
 
 # No report can be made without this field.
 BASE_FIELD = "hardware.serial_number"
@@ -29,7 +28,7 @@ class Lookup:
     columns: tuple[str, ...]
     used_if: tuple[str, ...]
     needs: tuple[str, ...] = ()
-    derived_rows: Callable[[Feeds], DataFrame] | None = None
+    derived_rows: Callable[[Tables], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
@@ -45,12 +44,12 @@ class Report:
     label: str
     feeds: tuple[str, ...]
     lookups: tuple[Lookup, ...]
-    join: Callable[[Feeds, bool], DataFrame]
+    join: Callable[[Tables, bool], DataFrame]
     product_columns: tuple[str, str]
     sources: Mapping[str, str]
     tie_breakers: tuple[str, ...] = ()
 
-    def build(self, feeds: Feeds, nulls_match: bool = True) -> DataFrame:
+    def build(self, feeds: Tables, nulls_match: bool = True) -> DataFrame:
         """Return the report of landed feeds, with each row's ``arrival_no`` and customer."""
         keep = ["arrival_no", *self.tie_breakers, "customer_id"]
         return apply_template(self.join(feeds, nulls_match), self.sources, keep)

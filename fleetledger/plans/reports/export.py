@@ -16,12 +16,12 @@ from fleetledger.errors import EmptyFeedError, MissingFieldError
 from fleetledger.folders import publishing, write_json
 from fleetledger.operators.rows import union_all
 from fleetledger.plans.reports.bridged import BRIDGED_REPORT
-from fleetledger.plans.reports.definition import BASE_FIELD, Feeds, Report
+from fleetledger.plans.reports.definition import BASE_FIELD, Report
 from fleetledger.plans.reports.full import FULL_REPORT
 from fleetledger.plans.reports.template import HEADINGS
 from fleetledger.sinks.csv_files import read_csv, write_csv
 from fleetledger.sources.catalog import SCHEMAS
-from fleetledger.sources.tables import empty_table, read_table, stored_columns
+from fleetledger.sources.tables import Tables, empty_table, read_table, stored_columns
 from fleetledger.workspace import materialize, scratch_dir
 
 log = logging.getLogger(__name__)
@@ -48,14 +48,16 @@ class Snapshot:
     row_counts: Mapping[str, int]
 
 
-def _count_rows(feeds: Feeds) -> dict[str, int]:
+def _count_rows(feeds: Tables) -> dict[str, int]:
     counts = union_all(
         feed.selectExpr(f"'{name}' AS feed", "count(*) AS total") for name, feed in feeds.items()
     )
     return dict(counts.collect())
 
 
-def load_feeds(spark: SparkSession, input_dir: str, report: Report) -> tuple[Feeds, dict[str, int]]:
+def load_feeds(
+    spark: SparkSession, input_dir: str, report: Report
+) -> tuple[Tables, dict[str, int]]:
     """Return the feeds of a report, checked and ready to join, and their row counts.
 
     A lookup feed that is absent or empty is skipped. Empty hardware, or a missing field that a

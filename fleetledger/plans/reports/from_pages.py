@@ -1,8 +1,7 @@
 """Reports straight from saved responses: one snapshot per run, all runs in one job.
 
-Runs differ in which feeds and fields they delivered. Those differences are worked out as one
-row of flags per run, so the same joins serve every run. A feed has a field if any of its kept
-records has that key, even with a null value. All values, ids included, are compared as text.
+Each run's report is built from the records that reading its feeds keeps, with its own bulletins.
+All values, ids included, are compared as text.
 """
 
 from __future__ import annotations
@@ -17,17 +16,23 @@ from pyspark.sql import functions as F
 from fleetledger.concurrency import run_together
 from fleetledger.folders import find, numbered, publishing
 from fleetledger.functions import page_json
-from fleetledger.operators.joins import anti_join, join_on, mark_matches
+from fleetledger.operators.joins import anti_join, join_on
 from fleetledger.operators.rows import count_by, union_all
 from fleetledger.plans.extract.fields import declared_keys_present, summarize_deliveries
 from fleetledger.plans.extract.scan import kept_records, summarize_walk, walk_pages
 from fleetledger.plans.reports.bridged import BRIDGED_REPORT
-from fleetledger.plans.reports.definition import BASE_FIELD, Feeds, Lookup, Report
+from fleetledger.plans.reports.definition import Report
 from fleetledger.plans.reports.export import write_report_files
 from fleetledger.plans.reports.full import FULL_REPORT
+from fleetledger.plans.reports.run_flags import (
+    apply_flags,
+    describe_flags,
+    flag_runs,
+    lookup_fields,
+)
 from fleetledger.plans.reports.template import apply_template
-from fleetledger.sources.catalog import FEEDS, RUN, json_key
-from fleetledger.sources.tables import read_responses
+from fleetledger.sources.catalog import FEEDS, RUN
+from fleetledger.sources.tables import Tables, read_responses
 from fleetledger.workspace import materialize, scratch_dir, stage
 
 log = logging.getLogger(__name__)
@@ -64,33 +69,12 @@ class RunReports:
     rejected: DataFrame
 
 
-def _record_fields(lookup: Lookup) -> list[str]:
-    """The lookup's columns that are fields of records, which hardware may then carry as well."""
-    return [
-        column
-        for column in lookup.columns
-        if any(column in feed.columns for feed in FEEDS.values())
-    ]
-
-
-def _borrowed_fields(report: Report) -> list[str]:
-    return [column for lookup in report.lookups for column in _record_fields(lookup)]
-
-
-def _holds(condition: str) -> str:
-    """A condition of a :class:`Lookup`, as SQL over what a run ``delivered``."""
-    feed, _, column = condition.partition(".")
-    if column:
-        return f"(array_contains(delivered['{feed}'].keys, '{json_key(column)}') IS TRUE)"
-    return f"(delivered['{feed}'] IS NOT NULL)"
-
-
-def _decode_feeds(responses: DataFrame, report: Report) -> tuple[DataFrame, Feeds]:
+def _decode_feeds(responses: DataFrame, report: Report) -> tuple[DataFrame, Tables]:
     """Parse the report's pages once. Return them, and the kept records of each feed.
 
     Where hardware records carry a field of a lookup, it is named ``own_<column>``.
     """
-    borrowed = _borrowed_fields(report)
+    borrowed = list(lookup_fields(report))
     columns = {name: list(FEEDS[name].columns) for name in report.feeds}
     columns["hardware"] += borrowed
     records = {
@@ -111,39 +95,6 @@ def _decode_feeds(responses: DataFrame, report: Report) -> tuple[DataFrame, Feed
     return walk, feeds
 
 
-def _judge_runs(deliveries: DataFrame, feeds: Feeds, report: Report) -> DataFrame:
-    """Return per run the lookups it ``uses_*``, and the fields that are ``missing`` or clash."""
-    flags = [f"{_holds(f'hardware.{report.product_columns[0]}')} AS has_product_column"]
-    missing = [f"IF({_holds(BASE_FIELD)}, NULL, '{BASE_FIELD}')"]
-    for lookup in report.lookups:
-        conditions = [_holds(condition) for condition in lookup.used_if]
-        if lookup.derived_rows:
-            conditions.append(f"has_{lookup.feed}")
-            deliveries = mark_matches(deliveries, lookup.derived_rows(feeds), RUN, conditions[-1])
-        used = " AND ".join(conditions)
-        flags.append(f"{used} AS uses_{lookup.feed}")
-        missing += [f"IF({used} AND NOT {_holds(need)}, '{need}', NULL)" for need in lookup.needs]
-        for column in _record_fields(lookup):
-            supplier = next(name for name, feed in FEEDS.items() if column in feed.columns)
-            on_both_sides = f"{_holds(f'{supplier}.{column}')} AND {_holds(f'hardware.{column}')}"
-            flags.append(f"{used} AND {on_both_sides} AS clash_{column}")
-    flags.append(f"array_distinct(array_compact(array({', '.join(missing)}))) AS missing")
-    return stage(deliveries.selectExpr(*RUN, *flags))
-
-
-def _settle_fields(joined: DataFrame, report: Report, merge_overlaps: bool) -> DataFrame:
-    """Apply each run's flags to its joined rows."""
-    preferred, fallback = report.product_columns
-    values = {preferred: f"IF(has_product_column, {preferred}, {fallback})"}
-    for lookup in report.lookups:
-        for column in lookup.columns:
-            values[column] = f"IF(uses_{lookup.feed}, {column}, NULL)"
-        for column in _record_fields(lookup):
-            either = f"coalesce({values[column]}, own_{column})"
-            values[column] = either if merge_overlaps else f"IF(clash_{column}, NULL, {either})"
-    return joined.withColumns({column: F.expr(value) for column, value in values.items()})
-
-
 def _sort_runs(
     runs: DataFrame, endings: DataFrame, options: RunOptions
 ) -> tuple[DataFrame, DataFrame]:
@@ -166,12 +117,12 @@ def build_run_reports(
     A run that lacks a field needed for a join is rejected; the others go on.
     """
     walk, feeds = _decode_feeds(responses, report)
-    runs = _judge_runs(summarize_deliveries(responses, walk.where("kept")), feeds, report)
+    runs = stage(flag_runs(summarize_deliveries(responses, walk.where("kept")), feeds, report))
     endings = summarize_walk(walk)
     accepted, rejected = _sort_runs(runs, endings, options)
     joined = join_on(report.join(feeds, not options.strict_keys), accepted, RUN, "inner")
     rows = apply_template(
-        _settle_fields(joined, report, options.merge_overlaps),
+        apply_flags(joined, report, options.merge_overlaps),
         report.sources,
         keep=[*RUN, "arrival_no AS record_no", *report.tie_breakers, f"{_STAMP} AS stamp"],
     )
@@ -181,20 +132,8 @@ def build_run_reports(
 def explain_runs(responses: DataFrame, report: Report = FULL_REPORT) -> DataFrame:
     """Tell for each run, without building its report, what would be left out of it and why."""
     walk, feeds = _decode_feeds(responses, report)
-    runs = _judge_runs(summarize_deliveries(responses, walk.where("kept")), feeds, report)
-    skipped = ", ".join(
-        f"IF(uses_{lookup.feed}, NULL, '{lookup.feed}')" for lookup in report.lookups
-    )
-    blanked = ", ".join(
-        f"IF(clash_{column}, '{column}', NULL)" for column in _borrowed_fields(report)
-    )
-    return runs.selectExpr(
-        *RUN,
-        "array_join(array_sort(missing), ',') AS missing_fields",
-        f"concat_ws(',', {skipped}) AS skipped_feeds",
-        f"concat_ws(',', {blanked}) AS blanked_fields",
-        "IF(has_product_column, '{}', '{}') AS product_column".format(*report.product_columns),
-    )
+    runs = flag_runs(summarize_deliveries(responses, walk.where("kept")), feeds, report)
+    return describe_flags(runs, report)
 
 
 def _write_export(built: RunReports, report: Report, folder: str) -> dict[str, int]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fleetledger.operators.joins import join_on
-from fleetledger.plans.reports.definition import Feeds, Lookup, Report
+from fleetledger.plans.reports.definition import Lookup, Report
 from fleetledger.plans.reports.lookups import (
     CONTRACT_TERMS,
     MILESTONES,
@@ -16,6 +16,7 @@ from fleetledger.plans.reports.lookups import (
     scoped,
 )
 from fleetledger.sources.catalog import FEEDS
+from fleetledger.sources.tables import Tables
 
 DEVICE = Lookup(
     "network_elements",
@@ -59,7 +60,7 @@ LIFECYCLE = Lookup(
 )
 
 
-def join_all_feeds(feeds: Feeds, nulls_match: bool = True) -> DataFrame:
+def join_all_feeds(feeds: Tables, nulls_match: bool = True) -> DataFrame:
     """Add end-of-life dates, contract, device details and advisory counts to hardware.
 
     With ``nulls_match``, a unit without an id or serial receives the customer's first lookup row

@@ -11,12 +11,11 @@ from fleetledger.functions.text import is_active, parse_date
 from fleetledger.operators.joins import join_on, mark_matches
 from fleetledger.operators.ranking import block_of, rank_within
 from fleetledger.operators.rows import count_by, keep_first, not_null
-from fleetledger.plans.reports.definition import Feeds
 from fleetledger.plans.reports.lookups import MILESTONES, first_milestones
 from fleetledger.plans.security.findings import critical_findings
 from fleetledger.plans.support.coverage import PLANNING_DAY
 from fleetledger.sources.catalog import ELEMENT, FEEDS, RAW_SERIAL, UNIT
-from fleetledger.sources.tables import read_feeds, read_tables
+from fleetledger.sources.tables import Tables, read_feeds, read_tables
 from fleetledger.workspace import materialize
 
 
@@ -74,7 +73,7 @@ def forecast_support_ends(
     )
 
 
-def rank_risks(feeds: Feeds, day: date = PLANNING_DAY) -> DataFrame:
+def rank_risks(feeds: Tables, day: date = PLANNING_DAY) -> DataFrame:
     """Rank each customer's hardware rows that have at least two of three risks on ``day``.
 
     The risks are a critical advisory on the unit's element, no active contract for its exact

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetledger.folders import exists
+from fleetledger.folders import size_in_bytes
 from fleetledger.sources.catalog import FEEDS, RESPONSES, SCHEMAS
 
+Tables = Mapping[str, DataFrame]
+
+# Spark cuts no file into splits under 4 MB, so less than this per core leaves most cores idle.
+_LEAST_BYTES_PER_CORE = 2 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where a table lies in a data folder."""
@@ -40,15 +46,19 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses = read_table(spark, data_dir, RESPONSES)
     cores = spark.sparkContext.defaultParallelism
-    if 2 * responses.rdd.getNumPartitions() <= cores:
+    if size_in_bytes(spark, table_path(data_dir, RESPONSES)) < cores * _LEAST_BYTES_PER_CORE:
         return responses.repartition(cores)
     return responses
 
 
 def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """Return the columns that a table's files really have; none if the table is absent."""
-    path = table_path(data_dir, name)
-    return spark.read.parquet(path).columns if exists(spark, path) else []
+    """Return the columns that a table's files really have; none if there are no files."""
+    try:
+        return spark.read.parquet(table_path(data_dir, name)).columns
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return []
+        raise
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

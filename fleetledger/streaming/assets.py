@@ -20,9 +20,9 @@ from fleetledger.sources.catalog import (
     SHARED_FEEDS,
     UNIT,
 )
-from fleetledger.sources.tables import read_feeds
+from fleetledger.sources.tables import Tables, read_feeds
 from fleetledger.streaming.inputs import replay_tables
-from fleetledger.streaming.runner import Tables, recompute_into, stream_into
+from fleetledger.streaming.runner import recompute_into, stream_into
 from fleetledger.workspace import materialize, scratch_dir, stage
 
 # The keys by which lookup feeds reach hardware.
@@ -73,19 +73,25 @@ def maintain_id_bridge(
 
 
 def _slotted_units(hardware: DataFrame) -> DataFrame:
+    """File each unit under the two-hour slot in which it was fetched."""
     return hardware.withColumn("serial", clean_serial()).selectExpr(
-        *CLEAN_SERIAL, f"{_CLOCK_HOUR} AS hour", "arrival_no", "serial_number", "fetched_at"
+        *CLEAN_SERIAL,
+        f"shiftright({_CLOCK_HOUR}, 1) AS slot",
+        "arrival_no",
+        "serial_number",
+        "fetched_at",
     )
 
 
 def _slotted_lines(coverage: DataFrame) -> DataFrame:
-    """File each line under its clock hour and the two beside it.
+    """File each line under both two-hour slots that are within an hour of it.
 
     A unit then meets only lines that are close in time, however often its serial was fetched.
     """
+    slots = f"shiftright({_CLOCK_HOUR} - 1, 1), shiftright({_CLOCK_HOUR} + 1, 1)"
     return coverage.withColumn("serial", clean_serial()).selectExpr(
         *CLEAN_SERIAL,
-        f"explode(sequence({_CLOCK_HOUR} - 1, {_CLOCK_HOUR} + 1)) AS hour",
+        f"explode(array({slots})) AS slot",
         "arrival_no AS coverage_arrival_no",
         "fetched_at AS coverage_fetched_at",
         "contract_number",
@@ -95,7 +101,7 @@ def _slotted_lines(coverage: DataFrame) -> DataFrame:
 
 def _affected_matches(new: Tables, old: Tables) -> DataFrame:
     """Match the new units, and again the old ones near which a new contract line has landed."""
-    slot = [*CLEAN_SERIAL, "hour"]
+    slot = [*CLEAN_SERIAL, "slot"]
     new_lines = _slotted_lines(new["coverage"])
     reached = stage(semi_join(_slotted_units(old["hardware"]), new_lines, slot))
     units = _slotted_units(new["hardware"]).unionByName(reached)

@@ -10,14 +10,9 @@ from fleetledger.plans.extract.progress import read_envelopes, track_progress
 from fleetledger.sinks.stored_table import StoredTable
 from fleetledger.sources.catalog import PAGE, RESPONSES, RUN_FEED
 from fleetledger.sources.responses import parse_responses, raw_records, unnest
+from fleetledger.sources.tables import Tables
 from fleetledger.streaming.inputs import replay_table
-from fleetledger.streaming.runner import (
-    Tables,
-    first_deliveries,
-    recompute_into,
-    run_batches,
-    stream_into,
-)
+from fleetledger.streaming.runner import first_deliveries, recompute_into, run_batches, stream_into
 from fleetledger.workspace import materialize, scratch_dir
 
 

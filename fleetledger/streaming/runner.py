@@ -9,7 +9,7 @@ No job sets a watermark: a row counts however late it comes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from fleetledger.operators.rows import union_all
 from fleetledger.sinks.stored_table import StoredTable
+from fleetledger.sources.tables import Tables
 from fleetledger.workspace import is_local
 
-Tables = Mapping[str, DataFrame]
-
 # State is never evicted, so it has to live on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

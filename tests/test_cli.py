@@ -18,6 +18,7 @@ from tests.building import write_tables
         ("inventory", "*.csv"),
         ("update resume-plan", "requests/full/version=1/*.parquet"),
         ("analyze uncovered_assets", "*.parquet"),
+        ("stream id-bridge", "id_bridge/changes/version=1/*.parquet"),
         ("train fleet-segments", "scores/*.parquet"),
     ],
     ids=lambda value: value.split()[0],

@@ -154,6 +154,7 @@ def test_strict_keys_drop_only_what_null_keys_brought(spark, tmp_path):
 
 @both_reports
 def test_absent_and_empty_lookups_are_skipped(spark, tmp_path, report, expected):
+    (tmp_path / "network_elements.parquet").mkdir()
     rows = build(spark, tmp_path, {"hardware": CASE["hardware"], "coverage": []}, report=report)
     assert tuples(rows, *SHOWN) == sorted(
         {(row[0], "", row[2], "", "", "", "", "") for row in expected}
