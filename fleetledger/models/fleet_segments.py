@@ -27,7 +27,7 @@ def _assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
     """
     wanted = min(segments, profiles.count())
     if wanted < 2:
-        return profiles.withColumn("segment", F.lit(0))
+        return materialize(profiles.withColumn("segment", F.lit(0)))
     for start in range(MAX_STARTS):
         model = KMeans(
             k=wanted,

@@ -23,7 +23,7 @@ def _starting_rows(coverage: DataFrame) -> DataFrame:
     return coverage.selectExpr("customer_id", "arrival_no AS line_no", no_run, *FIELDS)
 
 
-def _judge_extracts(responses: DataFrame, pages: DataFrame) -> DataFrame:
+def _check_extracts(responses: DataFrame, pages: DataFrame) -> DataFrame:
     """Return every run that asked for coverage, with the ``reason`` to refuse it, if any."""
     checks = pages.groupBy(*RUN).agg(
         is_complete().alias("complete"), F.bool_or("has_serials").alias("has_serials")
@@ -65,7 +65,7 @@ def refresh_coverage(coverage: DataFrame, responses: DataFrame, output_dir: str)
 
     has_serials = F.array_contains(page_json.keys_present(), "serialNumber")
     pages = materialize(feed_pages(responses, "coverage", FIELDS, has_serials=has_serials))
-    extracts = _judge_extracts(responses, pages)
+    extracts = _check_extracts(responses, pages)
     refused = extracts.where("reason IS NOT NULL")
     StoredTable(spark, f"{output_dir}/refused_extracts").replace(refused)
     table.write(_replacement_rows(pages, extracts, table.read()))

@@ -369,7 +369,7 @@ WITH {_RUN_RECORDS},
 all_runs AS (
     SELECT DISTINCT customer_id, run_at, coalesce(has, []) AS has
     FROM api_pages LEFT JOIN runs ON run = (customer_id, run_at)),
-judged AS (
+demands AS (
     SELECT *,
         ['hardware.serialNumber']
         || if({_has("network_elements")},
@@ -395,7 +395,7 @@ listed AS (
         AS missing,
         [split_part(fact, '.', 2) FOR fact IN looked_up
             IF list_has_all(has, [fact, 'hardware.' || split_part(fact, '.', 2)])] AS blanked
-    FROM judged)
+    FROM demands)
 SELECT customer_id, run_at,
     lower(regexp_replace(coalesce(array_to_string(missing, ','), ''), '([A-Z])', '_\\1', 'g'))
         AS missing_fields,

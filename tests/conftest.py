@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # Any join that lost its keys fails the test that runs it.
+        .config("spark.sql.crossJoin.enabled", "false")
         # A zone with daylight saving time, to show that no result depends on the session's.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

@@ -1,9 +1,14 @@
 """The command line reaches the jobs and turns their errors into an exit code."""
 
+import json
+from datetime import datetime
+
 import pytest
 
 from fleetledger.cli import main
+from fleetledger.plans.extract.scan import page_unnest
 from tests.building import write_tables
+from tests.comparing import tuples
 
 
 @pytest.mark.parametrize(
@@ -38,6 +43,27 @@ def test_stream_follows_a_folder(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/api_health/changes").count() > 0
 
 
+def test_download_asks_for_each_listed_customer(spark, tmp_path, monkeypatch):
+    class Service:
+        def __init__(self, settings):
+            self.base_url = settings.base_url
+
+        def get_page(self, request):
+            return 200, json.dumps({"data": [{"askedAt": self.base_url}]})
+
+    monkeypatch.setattr("fleetledger.cli.ServiceClient", Service)
+    spark.range(2).selectExpr("int(id) AS customer_id").write.parquet(f"{tmp_path}/customers")
+    command = (
+        f"download --customers {tmp_path}/customers --output {tmp_path} --feeds coverage"
+        " --base-url https://a.invalid --token-url https://b.invalid --run-time 2026-01-02T03:04:05"
+    )
+    assert main(command.split()) == 0
+    run_at, record = datetime(2026, 1, 2, 3, 4, 5), '{"askedAt":"https://a.invalid"}'
+    assert tuples(page_unnest(spark, str(tmp_path))) == [
+        (customer, run_at, "coverage", 1, 1, record) for customer in (0, 1)
+    ]
+
+
 def test_a_named_error_gives_exit_code_one(spark, tmp_path, caplog):
     data_dir = write_tables(tmp_path / "in", {"hardware": []})
     assert main(["report", "--input", data_dir, "--output", f"{tmp_path}/out"]) == 1

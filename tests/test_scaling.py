@@ -65,7 +65,9 @@ def test_every_join_of_hardware_splits_a_hot_key(
 
 
 def test_a_key_that_is_hot_on_both_sides_is_salted(spark, as_if_large):
-    left, right = (spark.range(600).selectExpr("1 AS key", f"id AS {side}") for side in ("a", "b"))
+    left, right = (
+        spark.range(600).selectExpr("id DIV 600 AS key", f"id AS {side}") for side in ("a", "b")
+    )
     assert largest_task_share(fan_out_join(left, right, ["key"], partners_per_salt=10)) < 0.15
 
 
