@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.analyses import ANALYSES
 from fleetledger.errors import FleetLedgerError
+from fleetledger.folders import publishing
 from fleetledger.models.asset_linkage import link_assets
 from fleetledger.models.coverage_lapse import score_lapses
 from fleetledger.models.fleet_segments import segment_customers
@@ -93,7 +94,8 @@ def _run_reports(spark: SparkSession, args: Namespace) -> None:
 
 def _inventory(spark: SparkSession, args: Namespace) -> None:
     """Export the hardware inventory as CSV."""
-    export_inventory(read_table(spark, args.input, "hardware"), args.output)
+    with publishing(spark, args.output) as draft:
+        export_inventory(read_table(spark, args.input, "hardware"), draft)
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
@@ -104,14 +106,16 @@ def _update(spark: SparkSession, args: Namespace) -> None:
 
 def _analyze(spark: SparkSession, args: Namespace) -> None:
     """Run an audit or analysis and save its result as Parquet."""
-    ANALYSES[args.name](spark, args.input).write.parquet(args.output)
+    with publishing(spark, args.output) as draft:
+        ANALYSES[args.name](spark, args.input).write.parquet(draft)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit a model, and save it with its metrics and the rows it scored."""
     job, tables = MODELS[args.name]
-    scored = job(*read_tables(spark, args.input, *tables), args.output)
-    scored.rows.write.parquet(f"{args.output}/scores")
+    with publishing(spark, args.output) as draft:
+        scored = job(*read_tables(spark, args.input, *tables), draft)
+        scored.rows.write.parquet(f"{draft}/scores")
 
 
 def _stream_asset_report(*tables: DataFrame, **settings) -> DataFrame:
@@ -154,7 +158,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _sql_copy(spark: SparkSession, args: Namespace) -> None:
     """Copy a table of the database in FLEETLEDGER_DB_URL to Parquet."""
     settings = DatabaseSettings.from_environment()
-    read_sql_table(spark, settings, args.table, args.split_column, args.output, args.parts)
+    with publishing(spark, args.output) as draft:
+        read_sql_table(spark, settings, args.table, args.split_column, draft, args.parts)
 
 
 def _sql_count(spark: SparkSession, args: Namespace) -> None:

@@ -14,9 +14,10 @@ from fleetledger.errors import OutputExistsError
 
 
 def _locate(spark: SparkSession, path: str):
-    """Return the Hadoop file system of a path, and the path as Hadoop wants it."""
+    """Return the Hadoop file system of a path, and the path in its absolute form."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
