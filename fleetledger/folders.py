@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from fleetledger.errors import OutputExistsError
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system of a path, and the path in its absolute form."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -22,13 +22,13 @@ def _locate(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
@@ -39,13 +39,13 @@ def numbered(spark: SparkSession, folder: str, name: str) -> list[int]:
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """Return the size of everything in a folder."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     return file_system.getContentSummary(location).getLength()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(content)
@@ -60,7 +60,7 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -77,11 +77,11 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     """
     if exists(spark, target):
         raise OutputExistsError(f"{target} already exists")
-    file_system, location = _locate(spark, target)
+    file_system, location = locate(spark, target)
     draft_name = f"_draft-{uuid.uuid4().hex}"
     draft = f"{location.getParent().toString()}/{draft_name}"
     yield draft
-    renamed = not exists(spark, target) and file_system.rename(_locate(spark, draft)[1], location)
+    renamed = not exists(spark, target) and file_system.rename(locate(spark, draft)[1], location)
     # Renaming onto a folder that appeared this very moment moves the draft into that folder.
     if not renamed or exists(spark, f"{target}/{draft_name}"):
         raise OutputExistsError(f"{target} was written by another job in the meantime")

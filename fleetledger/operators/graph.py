@@ -1,170 +1,120 @@
-"""Connectivity and shortest paths in many graphs at once, one graph per value of ``scope``.
+"""Connectivity and shortest paths, by joins and aggregations at every size.
 
-Most graphs are small and a few may be huge. Each graph's size is checked: one of at most
-``task_edges`` edges is solved inside a task, in one pass however long its paths are, and a larger
-one by repeated joins, with the lineage cut at every step.
+The ``scope`` columns tell apart graphs that are solved side by side; without any there is a single
+graph. Every pass is written to the shared folder, so a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from fleetledger.operators.joins import join_on
-from fleetledger.operators.rows import count_by, union_all
-from fleetledger.shipping import ship_package
-from fleetledger.workspace import materialize
-
-TASK_EDGES = 200_000
-
-
-def _split_by_size(edges: DataFrame, scope: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """Return the edges of the graphs that fit a task, and those of the others if there are any."""
-    edges = materialize(edges)
-    large = count_by(edges, [scope], "edges").where(F.col("edges") > limit)
-    if large.isEmpty():
-        return edges, None
-    small_edges, large_edges = (join_on(edges, large, [scope], how) for how in ("anti", "semi"))
-    return small_edges, materialize(large_edges)
-
-
-def _solve_in_tasks(
-    edges: DataFrame,
-    scope: str,
-    solve: Callable[[Iterable[tuple]], Iterable[tuple]],
-    schema: StructType,
-) -> DataFrame:
-    """Run ``solve`` on each graph's rows. Both its input and its output are without ``scope``."""
-    arrow_schema = to_arrow_schema(schema.toNullable())
-
-    def solve_graph(key: tuple, graph: pa.Table) -> pa.Table:
-        rows = solve(zip(*graph.drop_columns(scope).to_pydict().values()))
-        owner = key[0].as_py()
-        return pa.Table.from_pylist(
-            [dict(zip(arrow_schema.names, (owner, *row))) for row in rows], arrow_schema
-        )
 
-    ship_package(edges.sparkSession)
-    return edges.groupBy(scope).applyInArrow(solve_graph, schema.toNullable())
+from fleetledger.operators.joins import anti_join, join_on, semi_join
+from fleetledger.operators.rows import count_by
+from fleetledger.workspace import stage
 
 
-def _union_find(edges: Iterable[tuple]) -> list[tuple]:
-    """Return each node of one graph with the lowest node connected to it."""
-    parents = {}
+def _both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return edges.selectExpr(*scope, "stack(2, source, target, target, source) AS (node, target)")
 
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
 
-    for source, target in edges:
-        lower, higher = sorted((root(source), root(target)))
-        parents[higher] = lower
-    return [(node, root(node)) for node in parents]
+def _pull_to_lowest(edges: DataFrame, lowest: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Do a large-star and a small-star step on edges that point from a higher to a lower node."""
+    onward = lowest.where("lowest < node").selectExpr(*scope, "node AS target", "lowest")
+    moved = join_on(edges, onward, [*scope, "target"]).selectExpr(
+        *scope, "source", "coalesce(lowest, target) AS target"
+    )
+    centres = moved.groupBy(*scope, "source").agg(F.min("target").alias("centre"))
+    return (
+        join_on(moved, centres, [*scope, "source"])
+        .selectExpr(*scope, "if(target = centre, source, target) AS source", "centre AS target")
+        .distinct()
+    )
 
 
-def _contract(edges: DataFrame, scope: str) -> DataFrame:
-    """Label components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Label each ``node`` of the undirected edges ``source``-``target`` with its ``component``.
 
-    Each node joins its neighbour with the lowest hash, itself included. That removes a constant
-    share of the nodes per step, so even a path takes a logarithmic number of steps.
+    A component is named after its lowest node. Edges are moved towards that node until every
+    component is a star (Kiveris et al., SoCC 2014). Their number never grows, and even a path
+    takes only a logarithmic number of passes.
     """
-    neighbourhoods = "stack(4, source, source, source, target, target, source, target, target)"
-    steps = []
-    while not edges.isEmpty():
-        leaders = materialize(
-            edges.selectExpr(scope, f"{neighbourhoods} AS (node, neighbour)")
-            .groupBy(scope, "node")
-            .agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {len(steps)})) AS leader"))
-        )
-        steps.append(leaders)
-        for end in ("source", "target"):
-            edges = join_on(edges, leaders.withColumnRenamed("node", end), [scope, end])
-            edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges = materialize(edges.where("source != target").distinct())
-
-    labels = steps.pop()
-    for leaders in reversed(steps):
-        onward = labels.selectExpr(scope, "node AS leader", "leader AS final")
-        followed = join_on(leaders, onward, [scope, "leader"])
-        labels = materialize(
-            followed.selectExpr(scope, "node", "coalesce(final, leader) AS leader")
+    edges = edges.selectExpr(
+        *scope, "greatest(source, target) AS source", "least(source, target) AS target"
+    )
+    while True:
+        edges = stage(edges)
+        neighbours = (
+            _both_ways(edges, scope)
+            .groupBy(*scope, "node")
+            .agg(F.min("target").alias("lowest"), F.max("target").alias("highest"))
         )
-    lowest = labels.groupBy(scope, "leader").agg(F.min("node").alias("component"))
-    return join_on(labels, lowest, [scope, "leader"]).drop("leader")
+        if not neighbours.where("lowest < node AND lowest != highest").count():
+            return neighbours.selectExpr(*scope, "node", "least(node, lowest) AS component")
+        edges = _pull_to_lowest(edges, neighbours, scope)
 
 
-def connected_components(edges: DataFrame, scope: str, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Label each ``node`` of the undirected edges ``source``-``target`` with its ``component``.
+def _shortcuts(edges: DataFrame, seeds: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Lead each ``node`` that is no seed to the next seed or fork, ``length`` links away.
 
-    A component is named after its lowest node.
+    Leaves lead nowhere and are passed by. Along what is then a plain chain, every pass doubles
+    the length of the arcs. A ring with neither a seed nor a fork is never left, and is dropped.
     """
-    small, large = _split_by_size(edges.select(scope, "source", "target"), scope, task_edges)
-    schema = edges.selectExpr(scope, "source AS node", "source AS component").schema
-    solved = _solve_in_tasks(small, scope, _union_find, schema)
-    return solved if large is None else solved.unionByName(_contract(large, scope))
-
-
-def _breadth_first(arcs: Iterable[tuple]) -> Iterator[tuple]:
-    """Spread the origins that some arcs carry through one graph, yielding each node reached."""
-    onward, frontier = defaultdict(list), {}
-    for source, target, origin in arcs:
-        onward[source].append(target)
-        if origin is not None:
-            frontier[source] = origin
-    visited, distance = set(frontier), 0
-    while frontier:
-        distance += 1
-        reached = {}
-        for source, origin in frontier.items():
-            for target in onward[source]:
-                if target not in visited:
-                    reached[target] = min(origin, reached.get(target, origin))
-        yield from ((node, origin, distance) for node, origin in reached.items())
-        visited.update(reached)
-        frontier = reached
-
-
-def nearest_seeds(
-    edges: DataFrame, seeds: DataFrame, scope: str, task_edges: int = TASK_EDGES
-) -> DataFrame:
+    node, target = [*scope, "node"], [*scope, "target"]
+    links = _both_ways(edges.where("source != target"), scope).distinct()
+    links = stage(anti_join(links, seeds, node))
+    leaves = count_by(links, node, "ways").where("ways = 1").withColumnRenamed("node", "target")
+    links = join_on(links, leaves, target, "anti")
+    ways = count_by(links, node, "ways").withColumnRenamed("node", "target")
+    arcs = links.join(ways, target, "left").selectExpr(
+        *node, "target AS via", "node AS last", "target", "1 AS length", "ways <=> 2 AS passing"
+    )
+    passing_before = None
+    while True:
+        arcs = stage(arcs)
+        # An arc out of a leaf may go on in two directions, and counts once.
+        passing = arcs.where("passing").select(*node, "via").distinct().count()
+        if passing in (0, passing_before):
+            return arcs.where("NOT passing").select(*node, "target", "length")
+        passing_before = passing
+        chain_nodes = arcs.where("passing").selectExpr(*scope, "target AS node")
+        onward = semi_join(arcs, chain_nodes, node).select(
+            *[F.col(column).alias(f"onward_{column}") for column in arcs.columns]
+        )
+        goes_on = [f"`{column}` <=> `onward_{column}`" for column in scope]
+        goes_on += ["target = onward_node", "last != onward_via", "passing"]
+        arcs = arcs.join(onward, F.expr(" AND ".join(goes_on)), "left").selectExpr(
+            *node,
+            "via",
+            "coalesce(onward_last, last) AS last",
+            "coalesce(onward_target, target) AS target",
+            "length + coalesce(onward_length, 0) AS length",
+            "coalesce(onward_passing, false) AS passing",
+        )
+
+
+def nearest_seeds(edges: DataFrame, seeds: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Return each reachable ``node`` with its nearest seed's ``origin`` and ``distance``.
 
     ``edges`` are undirected, from ``source`` to ``target``. ``seeds`` gives one ``origin`` per
-    ``node``; of equally near seeds the lowest origin wins. Seeds are not returned. A large graph
-    advances one link per step and sheds the links behind it, until the rest fits a task.
+    ``node``; of equally near seeds the lowest origin wins. Seeds are not returned. Chains are
+    first collapsed by pointer jumping, so the search takes a pass per fork and not per link.
     """
-
-    def advance(arcs: DataFrame, frontier: DataFrame) -> DataFrame:
-        ahead = join_on(
-            arcs, frontier.selectExpr(scope, "node AS target"), [scope, "target"], "anti"
-        )
-        origins = frontier.selectExpr(scope, "node AS source", "origin")
-        return join_on(ahead, origins, [scope, "source"])
-
-    schema = seeds.selectExpr(scope, "node", "origin", "0 AS distance").schema
-    both_ways = edges.selectExpr(
-        scope, "stack(2, source, target, target, source) AS (source, target)"
-    )
-    arcs, distance, found = advance(both_ways, seeds), 0, []
+    node = [*scope, "node"]
+    arcs = _shortcuts(edges, seeds, scope)
+    known = seeds.selectExpr(*node, "struct(0 AS distance, origin) AS way", "true AS improved")
     while True:
-        small, large = _split_by_size(arcs, scope, task_edges)
-        solved = _solve_in_tasks(small, scope, _breadth_first, schema)
-        found.append(solved.withColumn("distance", F.col("distance") + distance))
-        if large is None or large.where("origin IS NOT NULL").isEmpty():
-            return union_all(found)
-        distance += 1
-        frontier = materialize(
-            large.where("origin IS NOT NULL")
-            .groupBy(scope, F.col("target").alias("node"))
-            .agg(F.min("origin").alias("origin"))
+        frontier = known.where("improved").selectExpr(*scope, "node AS target", "way")
+        offers = join_on(arcs, frontier, [*scope, "target"], "inner").selectExpr(
+            *node, "struct(way.distance + length AS distance, way.origin) AS way", "true AS improved"
+        )
+        known = stage(
+            known.unionByName(offers)
+            .groupBy(*node)
+            .agg(F.min(F.struct("way", "improved")).alias("best"))
+            .select(*node, "best.*")
         )
-        found.append(frontier.withColumn("distance", F.lit(distance)))
-        arcs = advance(large.where("origin IS NULL").drop("origin"), frontier)
+        if known.where("improved").isEmpty():
+            return known.where("way.distance > 0").select(*node, "way.origin", "way.distance")

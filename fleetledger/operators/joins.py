@@ -1,20 +1,33 @@
 """Joins in which a hot key is split over many tasks.
 
-None of them forces a broadcast: Spark broadcasts a side only if it finds it under its size
-threshold, and shuffles otherwise.
+A side is broadcast only if Spark, or :func:`broadcast_if_small`, has found it under a size limit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.rows import count_by, not_null
 from fleetledger.workspace import stage
 
 PARTNERS_PER_SALT = 256
+BROADCAST_BYTES = 64 * 2**20
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
+    """Mark a staged table for broadcast if its rows, of ``row_bytes`` each, fit the limit.
+
+    Spark's own threshold is low because it is blind to the other side. When that side is wide,
+    sparing it the shuffle is worth a larger broadcast. Beyond the limit, or in a session that has
+    turned broadcasts off, the table is returned as it is and the join shuffles both sides.
+    """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return rows
+    size = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
 def join_on(

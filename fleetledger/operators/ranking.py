@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetledger.workspace import stage
+
 # Blocks of a row number that no two rows share hold at most 2**17 rows.
 ROW_BLOCK_BITS = 17
 
@@ -73,6 +75,27 @@ def rank_within(
     return counted.withColumn(name, F.col(name) + start)
 
 
+def sum_before_by_range(
+    rows: DataFrame, group: Sequence[str], order_by: Sequence[str], **amounts: Column
+) -> DataFrame:
+    """Like :func:`sum_before`, for an order whose values may be spread in any way.
+
+    The blocks are ranges that Spark cuts from a sample, so each holds about as many rows as a
+    shuffle partition. They are written down before they are summed, so that a retry meets the
+    same blocks.
+    """
+    ranged = rows.repartitionByRange(*group, *order_by).withColumn("_range", F.spark_partition_id())
+    return sum_before(stage(ranged), group, [F.col("_range")], order_by, **amounts).drop("_range")
+
+
+def rank_by_range(
+    rows: DataFrame, group: Sequence[str], order_by: Sequence[str], name: str, start: int = 1
+) -> DataFrame:
+    """Number each group's rows from ``start``, range by range as in :func:`sum_before_by_range`."""
+    counted = sum_before_by_range(rows, group, order_by, **{name: F.lit(1)})
+    return counted.withColumn(name, F.col(name) + start)
+
+
 def top_k(
     rows: DataFrame, group: Sequence[str], order_by: Sequence[Column | str], k: int, name: str
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import join_on
-from fleetledger.operators.ranking import block_of, rank_within
+from fleetledger.operators.ranking import rank_by_range
 from fleetledger.operators.rows import count_by
 
 
@@ -23,7 +23,7 @@ def stratified_sample(
     whole stratum. Chance comes from hashes of ``seed``, so storage order and retries change
     nothing.
     """
-    placed = rank_within(rows, strata, [block_of(row_id)], [row_id], "_place", start=0)
+    placed = rank_by_range(rows, strata, [row_id], "_place", start=0)
     sized = join_on(placed, count_by(rows, strata, "stratum_rows"), strata, nulls_match=True)
 
     size = F.col("stratum_rows")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.text import clean_serial
-from fleetledger.operators.graph import TASK_EDGES, connected_components, nearest_seeds
+from fleetledger.operators.graph import connected_components, nearest_seeds
 from fleetledger.operators.joins import join_on, mark_matches
 from fleetledger.operators.rows import not_null, union_all
 from fleetledger.sources.catalog import CLEAN_SERIAL, ELEMENT
@@ -22,9 +22,7 @@ def serial_sightings(hardware: DataFrame, coverage: DataFrame) -> DataFrame:
     return not_null(sightings, "serial").distinct()
 
 
-def cluster_elements(
-    hardware: DataFrame, coverage: DataFrame, task_edges: int = TASK_EDGES
-) -> DataFrame:
+def cluster_elements(hardware: DataFrame, coverage: DataFrame) -> DataFrame:
     """Group the elements that shared serials connect, and count each cluster's members.
 
     A serial ties its elements to the lowest of them, its anchor. That keeps the edges linear in
@@ -40,7 +38,7 @@ def cluster_elements(
     edges = anchored.where("ne_instance_id != anchor").selectExpr(
         "customer_id", "ne_instance_id AS source", "anchor AS target"
     )
-    components = connected_components(edges, "customer_id", task_edges).toDF(*ELEMENT, "component")
+    components = connected_components(edges, ["customer_id"]).toDF(*ELEMENT, "component")
     elements = materialize(
         anchored.groupBy(*ELEMENT)
         .agg(F.sum("serials").alias("serials"))
@@ -55,10 +53,7 @@ def cluster_elements(
 
 
 def find_nearest_elements(
-    hardware: DataFrame,
-    coverage: DataFrame,
-    network_elements: DataFrame,
-    task_edges: int = TASK_EDGES,
+    hardware: DataFrame, coverage: DataFrame, network_elements: DataFrame
 ) -> DataFrame:
     """Give each serial the listed element that the fewest links lead to; null if none does.
 
@@ -82,7 +77,7 @@ def find_nearest_elements(
     seeds = serials.where("direct IS NOT NULL AND leads_on").selectExpr(
         "customer_id", "serial AS node", "direct AS origin"
     )
-    reached = nearest_seeds(edges, seeds, "customer_id", task_edges)
+    reached = nearest_seeds(edges, seeds, ["customer_id"])
     return join_on(serials, reached.withColumnRenamed("node", "serial"), CLEAN_SERIAL).selectExpr(
         *CLEAN_SERIAL,
         "coalesce(direct, origin) AS ne_instance_id",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.functions.text import device_name
 from fleetledger.operators.joins import fan_out_join, join_on
-from fleetledger.operators.ranking import block_of, rank_within
+from fleetledger.operators.ranking import rank_by_range
 from fleetledger.plans.reports.bridged import bridged_elements
 from fleetledger.plans.reports.export import export_report, read_snapshot
 from fleetledger.plans.reports.lookups import (
@@ -100,7 +100,7 @@ def join_network_by_serial(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each unit the ``row_no`` it has in its customer's full report, which shows no ids."""
     units = read_table(spark, data_dir, "hardware").select(*UNIT_KEYS)
-    return rank_within(units, ["customer_id"], [block_of("arrival_no")], ["arrival_no"], "row_no")
+    return rank_by_range(units, ["customer_id"], ["arrival_no"], "row_no")
 
 
 def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.text import is_active, parse_date
 from fleetledger.operators.joins import join_on, mark_matches
-from fleetledger.operators.ranking import block_of, rank_within
+from fleetledger.operators.ranking import rank_by_range
 from fleetledger.operators.rows import count_by, keep_first, not_null
 from fleetledger.plans.reports.lookups import MILESTONES, first_milestones
 from fleetledger.plans.security.findings import critical_findings
@@ -97,8 +97,9 @@ def rank_risks(feeds: Tables, day: date = PLANNING_DAY) -> DataFrame:
         )
         .where("risk_count >= 2")
     )
-    blocks = [-F.col("risk_count"), -F.col("critical_count"), block_of("arrival_no")]
-    return rank_within(materialize(at_risk), ["customer_id"], blocks, ["arrival_no"], "risk_rank")
+    urgency = F.expr("struct(-risk_count AS risks, -critical_count AS findings, arrival_no)")
+    ordered = materialize(at_risk.withColumn("urgency", urgency))
+    return rank_by_range(ordered, ["customer_id"], ["urgency"], "risk_rank").drop("urgency")
 
 
 def end_of_support_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.errors import ConfigurationError
+from fleetledger.folders import locate
+
+_staged: ContextVar[list[str]] = ContextVar("staged")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -46,8 +52,27 @@ def stage(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table.
 
     Readers can then skip columns, and Spark knows the real size when it plans a join: a result
-    that turns out small is broadcast, which spares the other side its shuffle.
+    that turns out small is broadcast, which spares the other side its shuffle. The table lasts
+    until the application ends, or the enclosing :func:`temporary_stages` does.
     """
     path = scratch_dir(rows.sparkSession, "stage")
     rows.write.parquet(path)
+    file_system, location = locate(rows.sparkSession, path)
+    file_system.deleteOnExit(location)
+    _staged.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that :func:`stage` made within it."""
+    paths = []
+    token = _staged.set(paths)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for path in paths:
+            file_system, location = locate(spark, path)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)

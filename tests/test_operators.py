@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import permutations, product
 
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fleetledger.operators import graph
 from fleetledger.operators.edit_distance import within_one_edit
 from fleetledger.operators.graph import connected_components, nearest_seeds
 from fleetledger.operators.heavy_hitters import lossy_counts
@@ -19,7 +21,8 @@ from fleetledger.operators.ranking import block_of, sum_before
 from fleetledger.operators.rows import keep_first
 from fleetledger.operators.sampling import stratified_sample
 from fleetledger.operators.set_similarity import most_similar
-from tests.comparing import tuples
+from fleetledger.workspace import stage
+from tests.comparing import executed_plan, tuples
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 small_or_null = st.none() | st.integers(0, 2)
@@ -130,23 +133,31 @@ def edge_table(spark, by_scope):
     return spark.createDataFrame(rows, "scope long, source long, target long")
 
 
-@pytest.mark.parametrize(
-    ("task_edges", "path_length"), [(1_000, 300), (3, 40)], ids=["in_tasks", "by_joins"]
-)
-def test_components(spark, task_edges, path_length):
-    by_scope = graphs(path_length)
-    assert tuples(connected_components(edge_table(spark, by_scope), "scope", task_edges)) == sorted(
-        (scope, node, min(distances_from(edges, node)))
-        for scope, edges in by_scope.items()
-        for node in {end for edge in edges for end in edge}
-    )
+@pytest.fixture
+def passes(monkeypatch):
+    """Count the tables that the graph operators write, one for each pass."""
+    written = []
+    monkeypatch.setattr(graph, "stage", lambda rows: written.append(rows) or stage(rows))
+    return written
 
 
-@pytest.mark.parametrize(
-    ("task_edges", "path_length"), [(1_000, 300), (8, 12)], ids=["in_tasks", "by_joins"]
-)
-def test_nearest_seeds(spark, task_edges, path_length):
-    by_scope, origins = graphs(path_length), {0: 900, 3: 800, 8: 850}
+def test_components_of_a_long_path_take_few_passes(spark, passes):
+    by_scope = graphs(1_000)
+    components = connected_components(edge_table(spark, by_scope), ["scope"])
+    expected = {}
+    for scope, edges in by_scope.items():
+        for node in sorted({end for edge in edges for end in edge}):
+            if (scope, node) not in expected:
+                expected |= {(scope, other): node for other in distances_from(edges, node)}
+    assert tuples(components) == sorted((*node, lowest) for node, lowest in expected.items())
+    assert len(passes) <= 12
+    assert not re.search("Python|Arrow", executed_plan(passes[-1]))
+
+
+def test_nearest_seeds_along_a_long_path_take_few_passes(spark, passes):
+    by_scope, origins = graphs(1_000), {0: 900, 3: 800, 8: 850}
+    by_scope[4] = by_scope[2] + [(node, node + 5_000) for node in range(1_000)]
+    by_scope[5] = [(10, 11), (11, 12), (12, 10), (12, 13), (0, 1), (1, 2), (2, 4), (4, 1)]
     best = {}
     for (scope, edges), (seed, origin) in product(by_scope.items(), origins.items()):
         for node, distance in distances_from(edges, seed).items():
@@ -155,9 +166,10 @@ def test_nearest_seeds(spark, task_edges, path_length):
         [(scope, *seed) for scope, seed in product(by_scope, origins.items())],
         "scope long, node long, origin long",
     )
-    assert tuples(nearest_seeds(edge_table(spark, by_scope), seeds, "scope", task_edges)) == sorted(
+    assert tuples(nearest_seeds(edge_table(spark, by_scope), seeds, ["scope"])) == sorted(
         (*node, origin, distance) for node, (distance, origin) in best.items() if distance
     )
+    assert len(passes) <= 20
 
 
 @pytest.fixture(scope="module")

@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fleetledger.operators.joins import fan_out_join
-from fleetledger.operators.ranking import block_of, rank_within, top_k
+from fleetledger.operators.joins import BROADCAST_BYTES, broadcast_if_small, fan_out_join
+from fleetledger.operators.ranking import block_of, rank_by_range, rank_within, top_k
 from fleetledger.plans.extract.scan import scan_records
 from fleetledger.plans.reports.bridged import BRIDGED_REPORT
 from fleetledger.plans.reports.full import FULL_REPORT
@@ -78,6 +78,22 @@ def test_ranking_spreads_one_group_over_many_tasks(spark, as_if_large):
     ) < 0.15
 
 
+def test_widely_spaced_numbers_are_ranked_by_many_tasks_from_few_sums(spark, as_if_large):
+    rows = spark.range(20_000).selectExpr("1 AS customer_id", "id << 40 AS arrival_no")
+    ranked = rank_by_range(rows, ["customer_id"], ["arrival_no"], "rank")
+    assert ranked.where("rank = (arrival_no >> 40) + 1").count() == 20_000
+    assert largest_task_share(ranked) < 0.2
+    assert len(ranked.inputFiles()) == 32
+
+
+def test_a_side_is_broadcast_only_below_the_limit(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    rows, side = spark.range(100), spark.range(10)
+    assert "Broadcast" in executed_plan(rows.join(broadcast_if_small(side), "id"))
+    too_wide = broadcast_if_small(side, BROADCAST_BYTES // 9)
+    assert "Broadcast" not in executed_plan(rows.join(too_wide, "id"))
+
+
 def test_top_k_is_cut_before_the_shuffle(spark):
     rows = spark.range(1_000).withColumn("customer_id", F.col("id") % 2)
     assert re.search(
