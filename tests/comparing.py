@@ -51,7 +51,23 @@ def tuples(result, *columns):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def _final_plan(result):
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan()
+    return plan.finalPhysicalPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+
+
 def executed_plan(result):
     """Run a DataFrame and return its final physical plan as text."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    return _final_plan(result).toString()
+
+
+def executed_nodes(result, name):
+    """Run a DataFrame and return the nodes of its final physical plan whose name starts so."""
+    nodes = [_final_plan(result)]
+    for node in nodes:
+        children = node.children()
+        nodes += [children.apply(number) for number in range(children.size())]
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+    return [node for node in nodes if node.nodeName().startswith(name)]
