@@ -10,6 +10,7 @@ after every epoch. Scoring is a single pass over the texts without a shuffle.
 from __future__ import annotations
 
 import io
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.arrays import interleave, mix, owners
+from fleetledger.llm.arrays import interleave, mix, offsets_of, owners
 from fleetledger.llm.batches import text_blocks, whole_text
 from fleetledger.llm.samples import labelled_examples
 from fleetledger.llm.words import Words, find_words, hash_runs, padded_bytes, run_heads
@@ -31,10 +32,14 @@ BUCKET_BITS = 17
 CHARACTER_GRAMS = (2, 3, 4)
 WORD_GRAMS = (1, 2)
 
-# A bag of n-grams cannot see that a text repeats itself. So every run of three words that a text
-# has had before counts as one more token, and every text ends in one, so that none is without.
-_REPEAT_TOKEN, _END_TOKEN = 0, 1
+# A bag of n-grams cannot see that a text repeats itself. So a few repeat tokens are added for each
+# word that echoes the one before it, and for each run of three words that the text has had before.
+_REPEAT_TOKEN = 0
 _REPEAT_WORDS = 3
+_TOKENS_PER_REPEAT = 4
+
+# A text with fewer features is filled up with zero vectors, so that a word or two decide little.
+_LEAST_FEATURES = 256
 
 
 @dataclass(frozen=True)
@@ -63,31 +68,37 @@ class _Features(NamedTuple):
 
 def _count_repeats(words: Words) -> np.ndarray:
     heads, offsets = run_heads(words, _REPEAT_WORDS)
-    runs = np.sort(owners(offsets) << 40 | (hash_runs(words.hashes, _REPEAT_WORDS)[heads] >> 24).view(np.int64))
-    return np.bincount(runs[1:][runs[1:] == runs[:-1]] >> 40, minlength=len(offsets) - 1)
+    digests = hash_runs(words.hashes, _REPEAT_WORDS)[heads] >> 24
+    runs = owners(offsets) << 40 | digests.view(np.int64)
+    echoes = runs[words.hashes[heads] == words.hashes[heads + 1]]
+    runs.sort()
+    repeats = np.concatenate((echoes, runs[1:][runs[1:] == runs[:-1]]))
+    return np.bincount(repeats >> 40, minlength=len(offsets) - 1)
 
 
-def _features(texts: pa.Array) -> list[_Features]:
-    """Hash the texts. Character n-grams keep case, span word borders and count UTF-8 bytes."""
+def _character_grams(texts: pa.Array) -> Iterator[_Features]:
+    """They keep case, span word borders and count UTF-8 bytes."""
     longest = max(CHARACTER_GRAMS)
     content, bounds = padded_bytes(texts, longest)
     lanes = np.ndarray(len(content) - longest + 1, "<u4", content, strides=1).copy()
-    kinds = []
     for size in CHARACTER_GRAMS:
         multiplier = np.uint32(mix(np.array([size], np.uint64))[0] >> 32 | 1)
-        grams = lanes & (2 ** (8 * size) - 1)
-        kinds.append(_Features(grams * multiplier >> 32 - BUCKET_BITS, bounds[:-1], bounds[1:] - longest))
+        buckets = ((lanes & (2 ** (8 * size) - 1)) * multiplier) >> (32 - BUCKET_BITS)
+        yield _Features(buckets, bounds[:-1], bounds[1:] - longest)
+
 
+def _word_grams(texts: pa.Array) -> Iterator[_Features]:
     words = find_words(texts)
     for size in WORD_GRAMS:
-        buckets = (hash_runs(words.hashes, size) >> 64 - BUCKET_BITS).view(np.int64)
+        buckets = (hash_runs(words.hashes, size) >> (64 - BUCKET_BITS)).view(np.int64)
         ends = np.maximum(words.offsets[1:] - size + 1, words.offsets[:-1])
-        kinds.append(_Features(buckets, words.offsets[:-1], ends))
+        yield _Features(buckets, words.offsets[:-1], ends)
+    offsets = offsets_of(_TOKENS_PER_REPEAT * _count_repeats(words))
+    yield _Features(np.full(offsets[-1], _REPEAT_TOKEN), offsets[:-1], offsets[1:])
 
-    ends = np.cumsum(_count_repeats(words) + 1)
-    tokens = np.full(ends[-1], _REPEAT_TOKEN)
-    tokens[ends - 1] = _END_TOKEN
-    return [*kinds, _Features(tokens, np.append(0, ends[:-1]), ends)]
+
+def _features(texts: pa.Array) -> list[_Features]:
+    return [*_character_grams(texts), *_word_grams(texts)]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -132,36 +143,39 @@ class QualityModel:
             self._margins.take(buckets, out=margins[:-1], mode="clip")
             total += np.add.reduceat(margins, interleave(starts, ends))[::2] * (ends > starts)
             count += ends - starts
-        return (1 + np.tanh(total / count / 2)) / 2
+        return (1 + np.tanh(total / np.maximum(count, _LEAST_FEATURES) / 2)) / 2
 
     def learn(self, buckets: np.ndarray, label: int, rate: float) -> None:
         """Take one step down the cross-entropy of one text."""
         rows, counts = np.unique(buckets, return_counts=True)
-        shares = (counts / len(buckets)).astype(np.float32)
+        shares = (counts / max(len(buckets), _LEAST_FEATURES)).astype(np.float32)
         vectors = self.vectors.take(rows, axis=0)
         mean = shares @ vectors
         error = _softmax(self.output @ mean)
         error[label] -= 1
         # Scaled so that the mean moves equally far whether the text is long or short.
-        self.vectors[rows] = vectors - np.outer(shares, rate / (shares @ shares) * error @ self.output)
+        stride = rate * len(buckets) / max(len(buckets), _LEAST_FEATURES) / (shares @ shares or 1)
+        self.vectors[rows] = vectors - np.outer(shares, stride * error @ self.output)
         self.output -= rate / (1 + mean @ mean) * np.outer(error, mean)
 
 
-def _descend(examples: pa.Table, start: Broadcast, training: Training, epoch: int) -> pa.Table:
-    """Run one epoch on one shard."""
-    model = QualityModel.from_bytes(start.value)
-    examples = examples.sort_by("doc_id")
-    steps, step = max(training.min_steps, len(examples)), 0
-    chance = np.random.default_rng(epoch)
-    while step < steps:
-        shuffled = examples.take(chance.permutation(len(examples))[: steps - step])
-        for block in text_blocks(shuffled.to_batches()):
+def _in_random_order(examples: pa.Table, seed: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Yield the buckets and the label of each example, round after round."""
+    chance, examples = np.random.default_rng(seed), examples.sort_by("doc_id")
+    while True:
+        for block in text_blocks(examples.take(chance.permutation(len(examples))).to_batches()):
             kinds = _features(block["text"])
             for row, label in enumerate(block["label"].to_pylist()):
                 own = [buckets[starts[row] : ends[row]] for buckets, starts, ends in kinds]
-                progress = (epoch + step / steps) / training.epochs
-                model.learn(np.concatenate(own, dtype=np.int32), label, training.learning_rate * (1 - progress))
-                step += 1
+                yield np.concatenate(own, dtype=np.int32), label
+
+
+def _descend(examples: pa.Table, start: Broadcast, training: Training, epoch: int) -> pa.Table:
+    """Run one epoch on one shard."""
+    model, steps = QualityModel.from_bytes(start.value), max(training.min_steps, len(examples))
+    for step, (buckets, label) in zip(range(steps), _in_random_order(examples, epoch)):
+        progress = (epoch + step / steps) / training.epochs
+        model.learn(buckets, label, training.learning_rate * (1 - progress))
     return pa.table({"shard": examples["shard"][:1], "weights": [model.to_bytes()]})
 
 
@@ -201,7 +215,8 @@ def quality_score(documents: DataFrame, model: QualityModel) -> Column:
 
     def score(texts: pa.Array) -> pa.Array:
         blocks = text_blocks([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([[], *(shared.value.scores(each["text"]) for each in blocks)]))
+        scores = [shared.value.scores(block["text"]) for block in blocks]
+        return pa.array(np.concatenate([[], *scores]))
 
     return F.arrow_udf(score, "double")(whole_text())
 
@@ -209,9 +224,9 @@ def quality_score(documents: DataFrame, model: QualityModel) -> Column:
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Return ``doc_id`` and ``score`` for each row: the chance that it deserves the label 1.
 
-    Texts count whole, however long, and a null text scores as an empty one. Repeated rows and rows
-    without an id each get their result. Other columns are ignored, and an empty table gives an
-    empty result.
+    Texts count whole, however long, and a null or empty one scores one half. Repeated rows and
+    rows without an id each get their result. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     return documents.select("doc_id", quality_score(documents, model).alias("score"))
 
