@@ -23,7 +23,7 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _WORDS_PER_CALL = 128
 _SEPARATOR = " \x01 "
-_PROBE = "Is  it\tword by word?\n Yes, it's\xa0  42... 'Tis!"
+_PROBE = "Is  it\tword by word?\n\n\n Yes, it's\xa0  42... 'Tis!"
 
 
 def encode_distinct(

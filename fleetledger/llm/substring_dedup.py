@@ -296,4 +296,5 @@ def drop_repeated_passages(
     All other rows and columns stay as they are.
     """
     cut = cut_passages(documents, find_repeated_passages(documents, rules))
-    return cut.where(r"spans IS NULL OR document.text RLIKE r'\S'").select("document.*")
+    emptied = F.col("spans").isNotNull() & ~F.col("document.text").rlike(r"\S")
+    return cut.where(~emptied.eqNullSafe(True)).select("document.*")
