@@ -86,7 +86,7 @@ def _runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tu
 def sorted_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Yield the groups of rows that are sorted by integer ``keys``. The caller bounds their size."""
+    """Yield the groups of rows sorted by integer ``keys``. The caller bounds their size."""
     for _, runs in groupby(_runs(batches, keys), itemgetter(0)):
         yield pa.concat_batches([rows for _, rows in runs])
 

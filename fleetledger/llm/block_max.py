@@ -86,7 +86,8 @@ class BlockMaxIndex:
             promising = scores.max(axis=1) >= best[searching, -1]
             changed = searching[promising]
             rows = blocks[changed, None] * self.block_rows + np.arange(self.block_rows)
-            rows, scores = np.hstack((best_rows[changed], rows)), np.hstack((best[changed], scores[promising]))
+            rows = np.hstack((best_rows[changed], rows))
+            scores = np.hstack((best[changed], scores[promising]))
             top = np.lexsort((rows, -scores))[:, :k]
             best_rows[changed] = np.take_along_axis(rows, top, axis=1)
             best[changed] = np.take_along_axis(scores, top, axis=1)

@@ -77,12 +77,13 @@ class Vocabulary:
         """Read a tokenizer file. Only the machine that submits the job needs to have it."""
         definition = json.loads(Path(path).read_bytes())
         if settings := _unsupported(definition):
-            raise ConfigurationError(f"{path} is not plain byte-level BPE: see {', '.join(settings)}")
+            raise ConfigurationError(f"{path} goes beyond byte-level BPE in {settings}")
         ids, byte_of = definition["model"]["vocab"], _bytes_by_character()
         special_ids = {each["content"].encode(): each["id"] for each in definition["added_tokens"]}
         spelled = {number: bytes(map(byte_of.get, token)) for token, number in ids.items()}
         spelled |= {number: content for content, number in special_ids.items()}
-        pairs = (each.split(" ") if isinstance(each, str) else each for each in definition["model"]["merges"])
+        merges = definition["model"]["merges"]
+        pairs = (each.split(" ") if isinstance(each, str) else each for each in merges)
         return cls(
             pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.binary()),
             np.array([ids[character] for character in sorted(byte_of, key=byte_of.get)], np.int32),
@@ -123,7 +124,9 @@ def _decode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[Co
             yield batch["doc_id"][rows], shared.value.decode(*flat_lists(batch["ids"][rows]))
 
 
-def encode_texts(documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
+def encode_texts(
+    documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = False
+) -> DataFrame:
     """Return ``doc_id`` and ``ids`` for each row; with ``round_trip`` also their ``decoded`` text.
 
     No special token is added, but one that a text spells out gets its own id. Texts count whole,

@@ -69,8 +69,10 @@ def _assign(
             apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
             vector, cell = np.nonzero(best[:, None] - cosines <= margin * apart + 1e-12)
             at_home = cell == home[vector]
-            side = np.where(at_home, np.where(best[vector] >= core_cosine, _CORE, _RESIDENT), _VISITOR)
-            visits = list_array(cell.astype(np.int32), offsets_of(np.bincount(vector)[vector] * at_home))
+            home_side = np.where(best >= core_cosine, _CORE, _RESIDENT)
+            side = np.where(at_home, home_side[vector], _VISITOR)
+            listed = np.bincount(vector)[vector] * at_home
+            visits = list_array(cell.astype(np.int32), offsets_of(listed))
             yield cell, side, *rows.take(vector).columns, home[vector], visits
 
 
@@ -88,7 +90,8 @@ def _met_in_lower_cell(rows: pa.RecordBatch, hosts: slice, guests: slice) -> np.
 def _link(tiles: Iterator[Tile], dimension: int, cosine: float) -> Iterator[Columns]:
     """Yield each linked vector with its links in the tile, and the lowest id they lead to."""
     for tile in tiles:
-        ids, units = tile.rows["id"].to_numpy(), unit_rows(as_matrix(tile.rows["embedding"], dimension))
+        ids = tile.rows["id"].to_numpy()
+        units = unit_rows(as_matrix(tile.rows["embedding"], dimension))
         for left, right in tile.meetings:
             linked = units[left] @ units[right].T >= cosine
             linked &= ids[left, None] != ids[right]
@@ -103,7 +106,9 @@ def _link(tiles: Iterator[Tile], dimension: int, cosine: float) -> Iterator[Colu
 
 def _core_links(members: DataFrame) -> DataFrame:
     core = members.where(F.col("side") == _CORE).select("group", "id")
-    totals = core.groupBy("group").agg((F.count("*") - 1).alias("links"), F.min("id").alias("lowest"))
+    totals = core.groupBy("group").agg(
+        (F.count("*") - 1).alias("links"), F.min("id").alias("lowest")
+    )
     return join_on(core, totals, ["group"]).where("links > 0").drop("group")
 
 

@@ -175,7 +175,9 @@ def _route(
 
 
 def _search_tiles(tiles: Iterator[Tile], dimension: int, k: int) -> Iterator[Columns]:
-    meetings = ((tile.rows[left], tile.rows[right]) for tile in tiles for left, right in tile.meetings)
+    meetings = (
+        (tile.rows[left], tile.rows[right]) for tile in tiles for left, right in tile.meetings
+    )
     return _keep_best((each for sides in meetings for each in _match(*sides, dimension, k)), k)
 
 

@@ -50,7 +50,8 @@ class _PairIndex:
 
     def file(self, positions: np.ndarray) -> None:
         """Enter the pairs that begin at these positions."""
-        found, ranks = self.merges.ranks_of(self.symbols[positions], self.symbols[self.next[positions]])
+        left, right = self.symbols[positions], self.symbols[self.next[positions]]
+        found, ranks = self.merges.ranks_of(left, right)
         order = np.argsort(ranks, kind="stable")
         positions, ranks = positions[found[order]], ranks[order]
         starts = run_starts(ranks)

@@ -37,11 +37,12 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every text without the passages that it repeats from earlier ones, and list those."""
     documents = read_documents(spark, data_dir).select("doc_id", "text")
+    removed = "aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start)"
     return cut_passages(documents, find_repeated_passages(documents)).selectExpr(
         "document.doc_id",
         "spans IS NOT NULL AS has_repeat",
         "coalesce(array_size(spans), 0) AS n_passages",
-        "coalesce(aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start), 0) AS removed_bytes",
+        f"coalesce({removed}, 0) AS removed_bytes",
         "coalesce(spans, array()) AS passages",
         "document.text",
     )
@@ -71,7 +72,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda each: each["kind"].isin(*kinds))
 
     def listed(findings: Column | str) -> Column:
-        spans = F.transform(findings, lambda each: F.concat_ws(":", each.kind, each.start, each.end))
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(spans, ",")
 
     return scan_secrets(read_documents(spark, data_dir)).select(
@@ -86,8 +87,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and list each piece with a checksum."""
     pieces = pack_documents(read_documents(spark, data_dir), tokenizer_path(WORD_TOKENIZER))
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
@@ -127,6 +128,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     The law is that of bytes, under which adding a shard moves every cut. So ``grown_shard``, a
     row's shard if there were one more, is left null.
     """
-    return assign_shards(read_documents(spark, data_dir)).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    manifest = assign_shards(read_documents(spark, data_dir)).withColumn("law", F.lit("bytes"))
+    return manifest.selectExpr(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "int(NULL) AS grown_shard"
     )

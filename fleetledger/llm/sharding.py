@@ -155,12 +155,13 @@ def _shard_sql(cuts: Sequence[int], first: int = 0) -> str:
     if not cuts:
         return str(first)
     middle = len(cuts) // 2
-    below, above = _shard_sql(cuts[:middle], first), _shard_sql(cuts[middle + 1 :], first + middle + 1)
+    below = _shard_sql(cuts[:middle], first)
+    above = _shard_sql(cuts[middle + 1 :], first + middle + 1)
     return f"if(place < {cuts[middle]}, {below}, {above})"
 
 
 def assign_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Return the manifest: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` of each row.
+    """Return ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` of each row.
 
     A document's size is its UTF-8 bytes plus one for a separator. Slots count from 0 within a
     shard, by place and then by id; a huge group of copies is numbered by many tasks. No text is

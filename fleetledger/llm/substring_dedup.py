@@ -98,10 +98,9 @@ def _halves(column: str, high: str, low: str) -> list[str]:
 
 def _matched_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Return the windows whose signature an earlier document has, with the first such source."""
+    listing = partial(_list_signatures, rules=rules)
     sources = (
-        map_texts(
-            texts, partial(_list_signatures, rules=rules), "signature long, doc_id long, extent long"
-        )
+        map_texts(texts, listing, "signature long, doc_id long, extent long")
         .groupBy("signature")
         .agg(
             F.min("doc_id").alias("source_id"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -52,15 +53,9 @@ def deal_tiles(members: DataFrame, block_size: int, weight: Column) -> DataFrame
         F.ceil(F.sum(F.when(F.col("side") == side, weight).otherwise(0)) / block_size)
         for side in SIDES
     ]
-    crowded = stage(
-        members.groupBy("group")
-        .agg(F.array(blocks_by_side).cast("array<int>").alias("blocks"), F.sum(weight).alias("load"))
-        .where(F.col("load") > 2 * block_size)
-        .selectExpr(
-            "group",
-            "array(0, blocks[0], blocks[0] + blocks[1], blocks[0] + blocks[1] + blocks[2]) AS bounds",
-        )
-    )
+    bounds = F.array(*accumulate(blocks_by_side, initial=F.lit(0))).cast("array<int>")
+    loads = members.groupBy("group").agg(bounds.alias("bounds"), F.sum(weight).alias("load"))
+    crowded = stage(loads.where(F.col("load") > 2 * block_size).drop("load"))
     own_block = "bounds[side] + int(pmod(xxhash64(id), bounds[side + 1] - bounds[side]))"
     other_blocks = f"""CASE
         WHEN bounds IS NULL THEN array(0)

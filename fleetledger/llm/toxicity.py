@@ -34,6 +34,7 @@ MAX_TERMS = 4096
 _SIGNIFICANT = 6.63
 _CALIBRATION_SHARE = 4
 _BLOCK_BYTES = 2**21
+_EVIDENCE = "struct<example_id long, label int, cosine double>"
 
 
 def _find_terms(texts: pa.Array) -> Words:
@@ -67,7 +68,7 @@ def _count_by_label(block: pa.RecordBatch) -> Columns:
 def _choose_vocabulary(examples: DataFrame, max_terms: int) -> np.ndarray:
     """Return the terms whose presence depends most on the label, by a likelihood-ratio test."""
     total, toxic = map(F.lit, examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
-    held, held_toxic = F.sum("texts"), F.sum("toxic_texts")
+    held, held_toxic = F.sum("texts"), F.sum("toxic")
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
         parts = (hits, trials - hits)
@@ -75,7 +76,7 @@ def _choose_vocabulary(examples: DataFrame, max_terms: int) -> np.ndarray:
 
     apart = log_likelihood(held_toxic, held) + log_likelihood(toxic - held_toxic, total - held)
     chosen = (
-        map_texts(examples, _count_by_label, "term long, texts long, toxic_texts long", _BLOCK_BYTES)
+        map_texts(examples, _count_by_label, "term long, texts long, toxic long", _BLOCK_BYTES)
         .groupBy("term")
         .agg((2 * (apart - log_likelihood(toxic, total))).alias("evidence"))
         .where(F.col("evidence") >= _SIGNIFICANT)
@@ -87,17 +88,18 @@ def _choose_vocabulary(examples: DataFrame, max_terms: int) -> np.ndarray:
 
 def _count_holders(block: pa.RecordBatch, vocabulary: np.ndarray) -> Columns:
     """Count the texts with each term, and under one more number all texts."""
-    counts = np.bincount(_count_terms(block["text"], vocabulary).terms, minlength=len(vocabulary) + 1)
+    held = _count_terms(block["text"], vocabulary).terms
+    counts = np.bincount(held, minlength=len(vocabulary) + 1)
     counts[-1] = len(block)
     return np.flatnonzero(counts), counts[counts > 0]
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    counting = partial(_count_holders, vocabulary=vocabulary)
-    counted = map_texts(documents.select(whole_text()), counting, "term long, texts long", _BLOCK_BYTES)
+    texts, counting = documents.select(whole_text()), partial(_count_holders, vocabulary=vocabulary)
+    counted = map_texts(texts, counting, "term long, texts long", _BLOCK_BYTES)
     holders = np.zeros(len(vocabulary) + 1)
-    for term, texts in counted.groupBy("term").agg(F.sum("texts")).collect():
-        holders[term] = texts
+    for term, count in counted.groupBy("term").agg(F.sum("texts")).collect():
+        holders[term] = count
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
 
@@ -141,6 +143,26 @@ class ToxicityModel:
         return np.column_stack((np.ones(len(rows)), *tallies))
 
 
+def _in_index_order(examples: pa.Table, idf: np.ndarray) -> tuple[pa.Table, SparseRows]:
+    """Put examples with the same heaviest term together, which keeps other blocks' bounds low."""
+    terms, offsets = flat_lists(examples["terms"].combine_chunks())
+    counts, _ = flat_lists(examples["counts"].combine_chunks())
+    vectors = tf_idf(SparseRows(offsets, terms, counts), idf)
+    heaviest = np.full(vectors.count, len(idf))
+    by_weight = np.argsort(vectors.weights, kind="stable")
+    heaviest[owners(offsets)[by_weight]] = terms[by_weight]
+    order = np.argsort(heaviest, kind="stable")
+    return examples.take(order), vectors.take(order)
+
+
+def _calibrated(model: ToxicityModel, vectors: SparseRows, trials: np.ndarray) -> ToxicityModel:
+    """Fit the curve to the votes that each of the ``trials`` gets from the other examples."""
+    rows, cosines = model.index.search(vectors.take(trials), model.neighbours + 1)
+    others = np.argsort(rows == trials[:, None], axis=1, kind="stable")[:, : model.neighbours]
+    votes = model.votes(*(np.take_along_axis(each, others, axis=1) for each in (rows, cosines)))
+    return replace(model, curve=_fit_curve(votes, model.example_labels[trials]))
+
+
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
@@ -163,24 +185,11 @@ def fit_toxicity_model(
         partial(_list_counts, vocabulary=vocabulary),
         "doc_id long, label int, calibrates boolean, terms array<int>, counts array<int>",
     )
-    table = listed.toArrow().sort_by("doc_id")
-    (terms, offsets), (counts, _) = (flat_lists(table[c].combine_chunks()) for c in ("terms", "counts"))
-    vectors = tf_idf(SparseRows(offsets, terms, counts), idf)
-
-    # Examples with the same heaviest term share blocks, which keeps the other blocks' bounds low.
-    heaviest = np.full(vectors.count, len(vocabulary))
-    by_weight = np.argsort(vectors.weights, kind="stable")
-    heaviest[owners(offsets)[by_weight]] = terms[by_weight]
-    order = np.argsort(heaviest, kind="stable")
-    vectors = vectors.take(order)
-    ids, truth, spare = (table[name].to_numpy()[order] for name in ("doc_id", "label", "calibrates"))
-    model = ToxicityModel(vocabulary, idf, BlockMaxIndex(vectors, len(vocabulary)), ids, truth, neighbours)
-
-    trials = np.flatnonzero(spare)
-    rows, cosines = model.index.search(vectors.take(trials), neighbours + 1)
-    others = np.argsort(rows == trials[:, None], axis=1, kind="stable")[:, :neighbours]
-    votes = model.votes(*(np.take_along_axis(each, others, axis=1) for each in (rows, cosines)))
-    return replace(model, curve=_fit_curve(votes, truth[trials]))
+    table, vectors = _in_index_order(listed.toArrow().sort_by("doc_id"), idf)
+    ids, truth, spare = (table[name].to_numpy() for name in ("doc_id", "label", "calibrates"))
+    index = BlockMaxIndex(vectors, len(vocabulary))
+    model = ToxicityModel(vocabulary, idf, index, ids, truth, neighbours)
+    return _calibrated(model, vectors, np.flatnonzero(spare))
 
 
 def _score(block: pa.RecordBatch, shared: Broadcast) -> Columns:
@@ -211,6 +220,6 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(
         documents.select("doc_id", whole_text()),
         partial(_score, shared=documents.sparkSession.sparkContext.broadcast(model)),
-        "doc_id long, score double, evidence array<struct<example_id long, label int, cosine double>>",
+        f"doc_id long, score double, evidence array<{_EVIDENCE}>",
         _BLOCK_BYTES,
     )

@@ -58,7 +58,7 @@ def test_characters_from_all_over_unicode(library, vocabulary):
 
 
 def test_odd_rows_make_the_round_trip(spark, library, vocabulary):
-    rows = [(None, "no id"), *enumerate(ODD_TEXTS), (8, "twice"), (8, "twice"), (9, text(1, 90_000))]
+    rows = [(None, "no id"), *enumerate(ODD_TEXTS), *[(8, "twice")] * 2, (9, text(1, 90_000))]
     encoded = encode_texts(documents(spark, rows), vocabulary)
     assert tuples(encoded) == [(n, library.encode(content or "").ids) for n, content in rows]
     assert tuples(decode_ids(encoded, vocabulary)) == [(n, content or "") for n, content in rows]

@@ -44,14 +44,15 @@ def test_links_at_the_threshold_are_found_in_many_dimensions_and_none_below(spar
     base = chance.normal(size=(1_500, 64))
     above, below = turned(chance, base[:1_000], 0.9500001), turned(chance, base[1_000:], 0.9499999)
     table = embeddings(spark, np.vstack((base, above, below)))
-    links = [n for _, n in tuples(group_similar_embeddings(table, sample_size=800), "vec_id", "n_links")]
+    links = [row[1] for row in tuples(group_similar_embeddings(table, sample_size=800))]
     assert sum(links[:1_000]) >= 995 and sum(links[1_000:1_500]) == 0
 
 
 def test_odd_vectors_link_with_nothing(spark):
     odd = list(enumerate(unusable_vectors(3) * 2, 10))
     same = [1.0, 1.0, 1.0]
-    rows = [(1, same), (1, same), (2, [1e300] * 3), (3, [1e-300] * 3), (4, [-1.0] * 3), (None, same)]
+    rows = [(1, same), (1, same), (2, [1e300] * 3), (3, [1e-300] * 3)]
+    rows += [(4, [-1.0] * 3), (None, same)]
     assert tuples(group_similar_embeddings(embeddings(spark, rows + odd))) == [
         (None, 0, None, True),
         *[(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True)],
@@ -68,7 +69,8 @@ def test_a_chain_of_single_precision_vectors_matches_sql(spark, tmp_path):
     vectors = list(chance.normal(size=(200, 8)))
     for _ in range(12):
         vectors.append(turned(chance, vectors[-1], 0.96))
-    column = pa.array([*vectors, None, [0.0] * 8], pa.list_(pa.float64()))
-    table = pa.table({"vec_id": range(len(column)), "embedding": column.cast(pa.list_(pa.float32()))})
-    pq.write_table(table, tmp_path / "embeddings.parquet")
-    assert_matches_sql(embedding_duplicates(spark, str(tmp_path)), tmp_path, EMBEDDING_DUPLICATES_SQL)
+    lists = [*(vector.tolist() for vector in vectors), None, [0.0] * 8]
+    columns = {"vec_id": range(len(lists)), "embedding": pa.array(lists, pa.list_(pa.float32()))}
+    pq.write_table(pa.table(columns), tmp_path / "embeddings.parquet")
+    grouped = embedding_duplicates(spark, str(tmp_path))
+    assert_matches_sql(grouped, tmp_path, EMBEDDING_DUPLICATES_SQL)

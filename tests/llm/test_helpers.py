@@ -17,7 +17,7 @@ from tests.comparing import tuples
 from tests.llm.corpus import documents, shingles_of, words_of
 
 many_examples = settings(max_examples=200, deadline=None, derandomize=True, database=None)
-parts = st.sampled_from(["a", "A", "b", "É", "é", " ", " ", "\n", "\x0b", "\x00", "\xa0", "12345678"])
+parts = st.sampled_from([*"aAbÉé  \n\x0b\x00\xa0", "12345678"])
 texts = st.lists(st.lists(parts, max_size=40).map("".join), min_size=1, max_size=5)
 
 

@@ -74,7 +74,8 @@ def test_odd_rows_come_back_from_their_sequences(spark, library, without_broadca
     stream = np.frombuffer(b"".join(ids for _, ids in sequences), "<u4").tolist()
     heads = tuples(pieces.where("start = 0"), "doc_id", "sequence_id", "offset", "doc_tokens")
     assert Counter(
-        (doc_id, *stream[100 * sequence + offset :][:size]) for doc_id, sequence, offset, size in heads
+        (doc_id, *stream[100 * sequence + offset :][:size])
+        for doc_id, sequence, offset, size in heads
     ) == Counter((doc_id, *library.encode(content or "").ids, 2) for doc_id, content in rows)
 
 
