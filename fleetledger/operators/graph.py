@@ -108,10 +108,13 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame, scope: Sequence[str] = ())
     while True:
         frontier = known.where("improved").selectExpr(*scope, "node AS target", "way")
         offers = join_on(arcs, frontier, [*scope, "target"], "inner").selectExpr(
-            *node, "struct(way.distance + length AS distance, way.origin) AS way", "true AS improved"
+            *node,
+            "struct(way.distance + length AS distance, way.origin) AS way",
+            "true AS improved",
         )
         known = stage(
-            known.unionByName(offers)
+            known.withColumn("improved", F.lit(False))
+            .unionByName(offers)
             .groupBy(*node)
             .agg(F.min(F.struct("way", "improved")).alias("best"))
             .select(*node, "best.*")
