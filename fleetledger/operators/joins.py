@@ -1,6 +1,6 @@
 """Joins in which a hot key is split over many tasks.
 
-A side is broadcast only if Spark, or :func:`broadcast_if_small`, has found it under a size limit.
+A side is broadcast only if Spark, or :func:`fits_broadcast`, has found it under a size limit.
 """
 
 from __future__ import annotations
@@ -17,17 +17,20 @@ PARTNERS_PER_SALT = 256
 BROADCAST_BYTES = 64 * 2**20
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
-    """Mark a staged table for broadcast if its rows, of ``row_bytes`` each, fit the limit.
+def fits_broadcast(rows: DataFrame, row_bytes: Column | int) -> bool:
+    """Tell whether a staged table's rows, of ``row_bytes`` each, are within the broadcast limit.
 
     Spark's own threshold is low because it is blind to the other side. When that side is wide,
-    sparing it the shuffle is worth a larger broadcast. Beyond the limit, or in a session that has
-    turned broadcasts off, the table is returned as it is and the join shuffles both sides.
+    sparing it the shuffle is worth a larger broadcast, unless the session has turned them off.
     """
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return rows
-    size = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+        return False
+    return (rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
+    """Mark a staged table for broadcast if it fits. Otherwise its joins shuffle both sides."""
+    return F.broadcast(rows) if fits_broadcast(rows, row_bytes) else rows
 
 
 def join_on(

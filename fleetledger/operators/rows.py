@@ -50,3 +50,8 @@ def keep_first(
 def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Count the rows of each key into the column ``name``."""
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
+
+
+def fingerprint(*columns: str) -> Column:
+    """Aggregate: a hash of a group's rows, which must be distinct, whatever their order."""
+    return F.bit_xor(F.xxhash64(*columns))

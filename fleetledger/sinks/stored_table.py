@@ -12,6 +12,15 @@ from pyspark.sql.types import StructType
 from fleetledger.errors import TableReadError
 from fleetledger.folders import numbered, publishing, read_json, size_in_bytes, write_json
 from fleetledger.operators.joins import join_on
+from fleetledger.operators.rows import union_all
+
+# Marks a row that has only a key, and says that the key's earlier rows are replaced.
+_REPLACED = "_replaced"
+_CLUSTERED_PAGE_ROWS = 2_000
+
+
+def _content(scanned: DataFrame) -> DataFrame:
+    return scanned.where(F.col(_REPLACED).isNull()).drop("version", _REPLACED)
 
 
 @dataclass(frozen=True)
@@ -20,7 +29,8 @@ class StoredTable:
 
     ``full/version=N`` holds the entire table and ``changes/version=N`` the rows of one write, so
     an update costs what it changes. With a ``key``, written rows take the place of all earlier
-    rows of the same key; without one they are appended.
+    rows of the same key; without one they are appended. Files are sorted by ``cluster_by``, so that
+    a filter on those columns skips most of their pages.
 
     Every ``compact_every`` changes, a new full version is written if the changes have grown to half
     the size of the last one, so rewriting stays in proportion to what was written. Nothing is
@@ -31,6 +41,7 @@ class StoredTable:
     path: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
     compact_every: int = 50
 
     def version(self) -> int:
@@ -45,9 +56,12 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._publish(rows, "full", self.version() + 1)
 
-    def write(self, rows: DataFrame, version: int | None = None) -> bool:
+    def write(
+        self, rows: DataFrame, version: int | None = None, replacing: DataFrame | None = None
+    ) -> bool:
         """Upsert or append ``rows``, and tell whether that was still to do.
 
+        The keys in ``replacing`` lose their earlier rows even if ``rows`` has none for them.
         A writer that may repeat itself, such as a restarted stream, numbers its writes with
         ``version``. One that the table already holds is skipped.
         """
@@ -55,6 +69,9 @@ class StoredTable:
         version = version or latest + 1
         if version <= latest:
             return False
+        if replacing is not None and latest:
+            marks = replacing.select(*self.key).distinct().withColumn(_REPLACED, F.lit(True))
+            rows = union_all([rows, marks])
         self._publish(rows, "changes", version)
         if self._is_worth_compacting(version):
             self._publish(self.read(), "full", version)
@@ -65,7 +82,7 @@ class StoredTable:
         full, changed = self._parts(version or self.version())
         if not full and not changed:
             raise TableReadError(self.path, "nothing has been written there")
-        base = self._scan("full", [full]).drop("version") if full else None
+        base = _content(self._scan("full", [full])) if full else None
         if not changed:
             return base
 
@@ -76,12 +93,12 @@ class StoredTable:
                 changes = join_on(changes, newest, [*self.key, "version"], "semi", nulls_match=True)
             if base is not None:
                 base = join_on(base, newest, self.key, "anti", nulls_match=True)
-        changes = changes.drop("version")
+        changes = _content(changes)
         return changes if base is None else base.unionByName(changes)
 
     def read_changes(self, version: int) -> DataFrame:
         """Return the rows of one :meth:`write`."""
-        return self._scan("changes", [version]).drop("version")
+        return _content(self._scan("changes", [version]))
 
     def _versions(self, kind: str) -> list[int]:
         return numbered(self.spark, f"{self.path}/{kind}", "version")
@@ -102,13 +119,18 @@ class StoredTable:
         return not full or 2 * added >= size_in_bytes(self.spark, self._folder("full", full))
 
     def _publish(self, rows: DataFrame, kind: str, version: int) -> None:
+        options = {}
+        if self.cluster_by:
+            layout = (*self.partition_by, *self.cluster_by)
+            rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout)
+            options["parquet.page.row.count.limit"] = _CLUSTERED_PAGE_ROWS
         with publishing(self.spark, self._folder(kind, version)) as draft:
-            rows.write.partitionBy(*self.partition_by).parquet(draft)
-            write_json(self.spark, f"{draft}/_schema.json", rows.schema.jsonValue())
+            rows.write.options(**options).partitionBy(*self.partition_by).parquet(draft)
+            write_json(self.spark, f"{draft}/_schema.json", rows.drop(_REPLACED).schema.jsonValue())
 
     def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
         folders = [self._folder(kind, version) for version in versions]
         schema = StructType.fromJson(read_json(self.spark, f"{folders[-1]}/_schema.json"))
-        schema.add("version", "long")
+        schema.add(_REPLACED, "boolean").add("version", "long")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
         return reader.parquet(*folders).selectExpr(*[f"`{name}`" for name in schema.names])

@@ -10,7 +10,7 @@ from fleetledger.errors import ConfigurationError, OutputExistsError, TableReadE
 from fleetledger.folders import publishing, write_json
 from fleetledger.sinks.csv_files import read_csv, write_csv
 from fleetledger.sinks.stored_table import StoredTable
-from fleetledger.workspace import materialize, scratch_dir, shared_root
+from fleetledger.workspace import materialize, scratch_dir, shared_root, stage, temporary_stages
 from tests.comparing import tuples
 
 
@@ -36,6 +36,23 @@ def test_written_rows_replace_all_rows_of_their_key(spark, pairs, tmp_path):
     assert folders_read == {"full/version=4", "changes/version=5"}
 
 
+def test_a_key_can_be_replaced_by_nothing(spark, pairs, tmp_path):
+    table = StoredTable(spark, str(tmp_path), key=["key"], compact_every=3)
+    table.replace(pairs((1, "a"), (2, "b"), (None, "c"), (4, "d")))
+    table.write(pairs((2, "e"), (3, "f")))
+    table.write(pairs((3, "g")), replacing=pairs((1, ""), (2, ""), (3, ""), (None, "")))
+    assert tuples(table.read()) == [(3, "g"), (4, "d")]
+    table.write(pairs((1, "h")))
+    assert tuples(table.read()) == [(1, "h"), (3, "g"), (4, "d")]
+
+
+def test_temporary_stages_are_removed_and_others_stay(spark):
+    lasting = stage(spark.range(3))
+    with temporary_stages(spark):
+        (file,) = stage(spark.range(0, 3, 1, 1)).inputFiles()
+    assert not Path(file.removeprefix("file:")).parent.exists() and lasting.count() == 3
+
+
 def test_small_changes_do_not_rewrite_a_large_table(spark, pairs, tmp_path):
     table = StoredTable(spark, str(tmp_path), key=["key"], compact_every=1)
     table.replace(spark.range(10_000).selectExpr("id AS key", "md5(string(id)) AS value"))
