@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Response bodies compress about tenfold, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A repeated key is legal JSON, and its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A report compiles more than the default 100 classes, which a stream would redo every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes wide plans slow to build.

@@ -47,6 +47,11 @@ class Feed:
         own = [f"{column} {'bigint' if is_id(column) else 'string'}" for column in self.columns]
         return ", ".join(["arrival_no bigint", *owner, *own, "fetched_at timestamp_ntz"])
 
+    @property
+    def table_columns(self) -> list[str]:
+        """The names in :attr:`schema`."""
+        return [field.split()[0] for field in self.schema.split(", ")]
+
 
 FEEDS = {
     feed.name: feed

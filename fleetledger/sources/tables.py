@@ -7,14 +7,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetledger.folders import size_in_bytes
 from fleetledger.sources.catalog import FEEDS, RESPONSES, SCHEMAS
 
 Tables = Mapping[str, DataFrame]
 
-# Spark cuts no file into splits under 4 MB, so less than this per core leaves most cores idle.
-_LEAST_BYTES_PER_CORE = 2 * 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where a table lies in a data folder."""
@@ -39,22 +35,14 @@ def read_feeds(
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the saved responses.
-
-    Bodies compress about tenfold, so a file too small to be split is still a lot of JSON. Such
-    an input is dealt out to all cores; a larger one is parsed where it is read.
-    """
-    responses = read_table(spark, data_dir, RESPONSES)
-    cores = spark.sparkContext.defaultParallelism
-    if size_in_bytes(spark, table_path(data_dir, RESPONSES)) < cores * _LEAST_BYTES_PER_CORE:
-        return responses.repartition(cores)
-    return responses
+    """Read the saved responses."""
+    return read_table(spark, data_dir, RESPONSES)
 
 
 def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """Return the columns that a table's files really have; none if there are no files."""
+    """Return the columns that any of a table's files has; none if there are no files."""
     try:
-        return spark.read.parquet(table_path(data_dir, name)).columns
+        return spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name)).columns
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return []
