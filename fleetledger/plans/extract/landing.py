@@ -23,7 +23,7 @@ QUARANTINE = "quarantine"
 
 def landed_table(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
     """Return the table that :func:`land_records` keeps for a feed, or its ``quarantine``."""
-    key = ("response_id",) if name == QUARANTINE else (*RUN, "page_no")
+    key = PAGE if name == QUARANTINE else (*RUN, "page_no")
     return StoredTable(spark, f"{output_dir}/{name}", key)
 
 
@@ -96,9 +96,12 @@ def land_records(responses: DataFrame, output_dir: str) -> dict[str, DataFrame]:
         decoded = _decode(new_responses)
         contents = {name: _typed_table(decoded, feed) for name, feed in FEEDS.items()}
         contents[QUARANTINE] = _quarantine(decoded)
-        run_together(
-            spark, {name: partial(tables[name].write, rows) for name, rows in contents.items()}
-        )
+        pages = {name: decoded.where(F.col("feed") == name) for name in FEEDS}
+        writes = {
+            name: partial(tables[name].write, rows, replacing=pages.get(name, decoded))
+            for name, rows in contents.items()
+        }
+        run_together(spark, writes)
 
     process_new_responses(responses, output_dir, PAGE, land)
     return {name: table.read() for name, table in tables.items()}

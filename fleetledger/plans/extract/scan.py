@@ -6,22 +6,30 @@ and after a page that announces itself as the last. What was read until then is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions import page_json
+from fleetledger.operators.joins import fits_broadcast
 from fleetledger.operators.ranking import block_of, sum_before
+from fleetledger.operators.rows import keep_first
 from fleetledger.plans.extract.ledger import process_new_responses
+from fleetledger.plans.extract.progress import ENVELOPE_COLUMNS
 from fleetledger.sinks.stored_table import StoredTable
 from fleetledger.sources.catalog import FEEDS, PAGE, RUN_FEED
-from fleetledger.sources.responses import best_responses, good_pages, raw_records, unnest
+from fleetledger.sources.responses import good_pages, parse_responses, raw_records, unnest
 from fleetledger.sources.tables import read_responses
-from fleetledger.workspace import scratch_dir
+from fleetledger.workspace import scratch_dir, stage
 
 # One task numbers at most 2**10 pages of a feed.
 PAGE_BLOCK_BITS = 10
+_ENVELOPE_BYTES = 256
+
+# Conditions on a row of summarize_walk.
+READ_IN_FULL = "stop_reason = 'last_page' AND pages_ignored = 0"
+TRUNCATED = "stop_reason IN ('failed', 'missing')"
 
 
 def sum_over_earlier_pages(pages: DataFrame, **amounts: Column) -> DataFrame:
@@ -31,21 +39,23 @@ def sum_over_earlier_pages(pages: DataFrame, **amounts: Column) -> DataFrame:
     )
 
 
-def walk_pages(responses: DataFrame, **content: Column) -> DataFrame:
-    """Return every requested page with what reading its feed made of it.
+def walk_envelopes(envelopes: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
+    """Return each page's first good response, else its first, with what reading made of it.
 
     ``reached`` tells whether reading got as far as the page, ``kept`` whether its records count,
     and ``stop_reason`` why reading would end there. ``records_before`` counts the records ahead
     of it. No loop is needed: page n is reached exactly if n - 1 earlier pages lead on.
     """
+    attempts = envelopes.withColumn("failed", F.col("failure").isNotNull()).drop("failure")
+    chosen = keep_first(attempts, PAGE, ["failed", "response_id", *tie_breakers])
     stop_reason = (
-        F.when(F.col("failure").isNotNull(), "failed")
+        F.when(F.col("failed"), "failed")
         .when(F.col("record_count") == 0, "empty_page")
         .when(F.col("page_no") >= F.col("total_pages"), "last_page")
     )
     leads_on = F.expr("stop_reason IS NULL AND page_no >= 1")
     pages = sum_over_earlier_pages(
-        best_responses(responses, **content).withColumn("stop_reason", stop_reason),
+        chosen.withColumn("stop_reason", stop_reason),
         pages_before=F.when(leads_on, 1),
         records_before=F.when(leads_on, F.col("record_count")),
     )
@@ -56,16 +66,46 @@ def walk_pages(responses: DataFrame, **content: Column) -> DataFrame:
     )
 
 
+def walk_pages(responses: DataFrame, **content: Column) -> DataFrame:
+    """Return the pages of :func:`walk_envelopes` with the ``content`` named of their bodies.
+
+    Bodies are decoded where they are read, and staged once. Only envelopes are shuffled to choose
+    and number the pages, and the content meets them again in a single join.
+    """
+    decoded = parse_responses(responses).select(
+        *ENVELOPE_COLUMNS, *[value.alias(name) for name, value in content.items()]
+    )
+    if not content:
+        return walk_envelopes(stage(decoded))
+    decoded = stage(decoded.withColumn("copy_no", F.monotonically_increasing_id()))
+    walk = walk_envelopes(decoded.drop(*content), ["copy_no"])
+    if fits_broadcast(decoded, _ENVELOPE_BYTES):
+        walk = F.broadcast(walk)
+    return decoded.select("copy_no", *content).join(walk, "copy_no").drop("copy_no")
+
+
 def kept_records(walk: DataFrame, records: str = "records") -> DataFrame:
     """Unnest the kept pages of :func:`walk_pages`; ``record_no`` counts within run and feed."""
     return unnest(walk.where("kept"), records).selectExpr(
-        *RUN_FEED, "records_before + record_pos AS record_no", "page_no", "record.*"
+        *RUN_FEED, "records_before + record_pos AS record_no", "page_no", "fetched_at", "record.*"
     )
 
 
+def decode_feeds(
+    responses: DataFrame, columns: Mapping[str, Sequence[str]], **content: Column
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Parse several feeds at once. Return their walk, and their kept records' columns as text."""
+    records = {
+        name: F.when(F.col("feed") == name, page_json.record_fields(wanted))
+        for name, wanted in columns.items()
+    }
+    walk = walk_pages(responses.where(F.col("feed").isin(*columns)), **content, **records)
+    return walk, {name: kept_records(walk.where(F.col("feed") == name), name) for name in columns}
+
+
 def scan_records(responses: DataFrame) -> DataFrame:
     """Return the kept records of every run and feed, as JSON text beside their linking fields."""
-    return kept_records(walk_pages(responses, records=raw_records()))
+    return kept_records(walk_pages(responses, records=raw_records())).drop("fetched_at")
 
 
 def summarize_walk(walk: DataFrame) -> DataFrame:
@@ -75,7 +115,7 @@ def summarize_walk(walk: DataFrame) -> DataFrame:
         F.expr("CAST(count_if(reached AND stop_reason IS NULL) + 1 AS int) AS stop_page"),
         F.expr("count_if(kept) AS pages_kept"),
         F.expr("coalesce(sum(record_count) FILTER (WHERE kept), 0) AS records_kept"),
-        F.expr("count_if(NOT reached AND failure IS NULL AND page_no >= 1) AS pages_ignored"),
+        F.expr("count_if(NOT reached AND NOT failed AND page_no >= 1) AS pages_ignored"),
     )
 
 
@@ -106,7 +146,9 @@ def save_records(
         responses.sparkSession, f"{output_dir}/records", key=RUN_FEED, partition_by=["feed"]
     )
     wanted = responses.where(F.col("feed").isin(*feeds))
-    process_new_responses(wanted, output_dir, RUN_FEED, lambda new: table.write(scan_records(new)))
+    process_new_responses(
+        wanted, output_dir, RUN_FEED, lambda new: table.write(scan_records(new), replacing=new)
+    )
     return table.read()
 
 

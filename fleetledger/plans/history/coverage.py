@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions import page_json
-from fleetledger.operators.joins import join_on
+from fleetledger.operators.joins import anti_join, join_on, semi_join
+from fleetledger.operators.rows import fingerprint, not_null, union_all
 from fleetledger.plans.extract.scan import sum_over_earlier_pages
 from fleetledger.plans.history.snapshots import is_complete
 from fleetledger.sinks.stored_table import StoredTable
@@ -18,37 +19,59 @@ from fleetledger.workspace import materialize, scratch_dir
 FIELDS = ("serial_number", "contract_number", "coverage_end_date", "coverage_status")
 
 
-def _starting_rows(coverage: DataFrame) -> DataFrame:
+def _landed_rows(coverage: DataFrame) -> DataFrame:
     no_run = "CAST(NULL AS timestamp_ntz) AS source_run_at"
-    return coverage.selectExpr("customer_id", "arrival_no AS line_no", no_run, *FIELDS)
+    return coverage.selectExpr(
+        "customer_id", "arrival_no AS line_no", no_run, *FIELDS, "bigint(NULL) AS fingerprint"
+    )
 
 
 def _check_extracts(responses: DataFrame, pages: DataFrame) -> DataFrame:
     """Return every run that asked for coverage, with the ``reason`` to refuse it, if any."""
     checks = pages.groupBy(*RUN).agg(
-        is_complete().alias("complete"), F.bool_or("has_serials").alias("has_serials")
+        is_complete().alias("complete"),
+        F.bool_or("has_serials").alias("has_serials"),
+        fingerprint("response_id").alias("fingerprint"),
     )
     reason = "IF(complete, IF(has_serials, NULL, 'no_serials'), 'incomplete')"
     asked = responses.where("feed = 'coverage'").select(*RUN).distinct()
     return materialize(
-        asked.join(checks, list(RUN), "left").selectExpr(*RUN, f"{reason} AS reason")
+        asked.join(checks, list(RUN), "left").selectExpr(*RUN, f"{reason} AS reason", "fingerprint")
     )
 
 
-def _replacement_rows(pages: DataFrame, extracts: DataFrame, stored: DataFrame) -> DataFrame:
-    """Return the lines of each customer's latest sound extract, if it is newer than theirs."""
-    in_use = stored.groupBy("customer_id").agg(F.max("source_run_at").alias("source_run_at"))
-    replacements = (
-        extracts.where("reason IS NULL")
+def _changed_customers(extracts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Return the customers whose rows have to change, with their run to use; null for none.
+
+    The run in use competes as it is stored, unless ``extracts`` has a newer word on it.
+    """
+    in_use = (
+        not_null(stored, "source_run_at")
+        .selectExpr("customer_id", "source_run_at AS run_at", "fingerprint")
+        .distinct()
+    )
+    best = (
+        union_all([extracts, anti_join(in_use, extracts, RUN)])
         .groupBy("customer_id")
-        .agg(F.max("run_at").alias("run_at"))
-        .join(in_use, "customer_id", "left")
-        .where("source_run_at IS NULL OR run_at > source_run_at")
+        .agg(F.expr("max(struct(run_at, fingerprint)) FILTER (WHERE reason IS NULL) AS best"))
     )
-    chosen = join_on(pages, replacements, RUN, "semi")
-    return unnest(sum_over_earlier_pages(chosen, lines_before=F.col("record_count"))).selectExpr(
-        "customer_id", "lines_before + record_pos AS line_no", "run_at AS source_run_at", "record.*"
+    current = in_use.selectExpr("customer_id", "struct(run_at, fingerprint) AS current")
+    changed = best.join(current, "customer_id", "left").where("NOT best <=> current")
+    return materialize(changed.select("customer_id", "best.*"))
+
+
+def _replacement_rows(coverage: DataFrame, pages: DataFrame, changed: DataFrame) -> DataFrame:
+    chosen = join_on(pages, changed, RUN, "inner")
+    numbered = unnest(sum_over_earlier_pages(chosen, lines_before=F.col("record_count")))
+    extracted = numbered.selectExpr(
+        "customer_id",
+        "lines_before + record_pos AS line_no",
+        "run_at AS source_run_at",
+        "record.*",
+        "fingerprint",
     )
+    restored = semi_join(coverage, changed.where("run_at IS NULL"), ["customer_id"])
+    return extracted.unionByName(_landed_rows(restored))
 
 
 def refresh_coverage(coverage: DataFrame, responses: DataFrame, output_dir: str) -> DataFrame:
@@ -57,19 +80,25 @@ def refresh_coverage(coverage: DataFrame, responses: DataFrame, output_dir: str)
     The first call starts the table from the landed rows. An extract that is incomplete or carries
     no serials replaces nothing, and is listed in ``refused_extracts``. All replacements are one
     write, so no customer is ever left with a mix of old and new rows.
+
+    A run in ``responses`` must come with all its responses so far. If a late one changes the
+    extract in use, that is applied again. If it spoils it, the customer goes back to their latest
+    sound extract in ``responses``, or else to their landed rows.
     """
     spark = coverage.sparkSession
     table = StoredTable(spark, f"{output_dir}/current_coverage", key=["customer_id"])
     if not table.exists():
-        table.replace(_starting_rows(coverage))
+        table.replace(_landed_rows(coverage))
 
     has_serials = F.array_contains(page_json.keys_present(), "serialNumber")
     pages = materialize(feed_pages(responses, "coverage", FIELDS, has_serials=has_serials))
     extracts = _check_extracts(responses, pages)
-    refused = extracts.where("reason IS NOT NULL")
+    refused = extracts.where("reason IS NOT NULL").drop("fingerprint")
     StoredTable(spark, f"{output_dir}/refused_extracts").replace(refused)
-    table.write(_replacement_rows(pages, extracts, table.read()))
-    return table.read()
+    changed = _changed_customers(extracts, table.read())
+    if not changed.isEmpty():
+        table.write(_replacement_rows(coverage, pages, changed), replacing=changed)
+    return table.read().drop("fingerprint")
 
 
 def coverage_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

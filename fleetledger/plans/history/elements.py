@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import anti_join, fan_out_join, join_on, semi_join
-from fleetledger.operators.rows import keep_first, not_null, union_all
+from fleetledger.operators.rows import count_by, fingerprint, keep_first, not_null, union_all
 from fleetledger.operators.timelines import link_runs, merge_periods
-from fleetledger.plans.history.snapshots import complete_runs
+from fleetledger.plans.history.snapshots import is_complete
 from fleetledger.sinks.stored_table import StoredTable
 from fleetledger.sources.catalog import ELEMENT, RUN
 from fleetledger.sources.responses import RECORD_ORDER, feed_pages, typed_records
@@ -19,11 +19,25 @@ STATE = ("hostname", "ip_address", "sw_version")
 _ONE_SNAPSHOT_LONG = (*ELEMENT, "run_at AS valid_from", "next_run_at AS valid_to", *STATE)
 
 
-def _timeline(snapshots: DataFrame, applied: DataFrame) -> DataFrame:
-    """Link all snapshots of the customers that have new ones, and mark which ``is_new``."""
-    new = anti_join(snapshots, applied, RUN).withColumn("is_new", F.lit(True))
-    known = semi_join(applied, new, ["customer_id"]).withColumn("is_new", F.lit(False))
-    return materialize(link_runs(new.unionByName(known), ["customer_id"]))
+def _fingerprints(pages: DataFrame) -> DataFrame:
+    """Return each run with a ``fingerprint`` of its chosen responses; null if it is incomplete."""
+    of_snapshot = F.when(is_complete(), fingerprint("response_id"))
+    return pages.groupBy(*RUN).agg(of_snapshot.alias("fingerprint"))
+
+
+def _changed_runs(runs: DataFrame, applied: DataFrame) -> DataFrame:
+    """Keep the runs that became a snapshot, ceased to be one, or now rest on other responses."""
+    before = applied.withColumnRenamed("fingerprint", "applied")
+    return runs.join(before, list(RUN), "left").where("NOT fingerprint <=> applied").drop("applied")
+
+
+def _timeline(changed: DataFrame, applied: DataFrame) -> DataFrame:
+    """Link all snapshots of the customers that have changed runs, and mark which ``is_new``."""
+    known = anti_join(semi_join(applied, changed, ["customer_id"]), changed, RUN)
+    runs = changed.withColumn("is_new", F.lit(True)).unionByName(
+        known.withColumn("is_new", F.lit(False))
+    )
+    return materialize(link_runs(not_null(runs, "fingerprint"), ["customer_id"]))
 
 
 def _observed_periods(pages: DataFrame, timeline: DataFrame) -> DataFrame:
@@ -33,55 +47,66 @@ def _observed_periods(pages: DataFrame, timeline: DataFrame) -> DataFrame:
     return states.selectExpr(*_ONE_SNAPSHOT_LONG)
 
 
-def _make_room(history: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Cut the time of the new snapshots out of the stored periods of their customers.
+def _make_room(stored: DataFrame, since: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Cut the time of the changed runs out of the stored periods of their customers.
 
-    Periods end at the earliest new snapshot. Only if that one came late are there applied
-    snapshots after it, and each of those gets back its piece of the period that covered it.
+    Periods that reach the earliest changed run end at the first snapshot from then on. Only if
+    that run came late are there applied snapshots after it, and each of those gets back its piece
+    of the period that covered it.
     """
-    since = timeline.where("is_new").groupBy("customer_id").agg(F.min("run_at").alias("since"))
-    stored = join_on(history, since, ["customer_id"], "inner")
-    before = stored.where("valid_from < since").selectExpr(
-        *ELEMENT, "valid_from", "least(valid_to, since) AS valid_to", *STATE
+    from_then = join_on(timeline, since, ["customer_id"]).where("run_at >= since")
+    resumed = from_then.groupBy("customer_id").agg(F.min("run_at").alias("resumed"))
+    new_end = "IF(valid_to < since, valid_to, resumed) AS valid_to"
+    before = (
+        join_on(stored, since.join(resumed, "customer_id", "left"), ["customer_id"])
+        .where("valid_from < since")
+        .selectExpr(*ELEMENT, "valid_from", new_end, *STATE)
     )
-    overtaken = join_on(timeline, since, ["customer_id"]).where("NOT is_new AND run_at > since")
+    overtaken = from_then.where("NOT is_new").select(*RUN, "next_run_at")
     after = (
-        fan_out_join(stored, overtaken.select(*RUN, "next_run_at"), ["customer_id"], "inner")
+        fan_out_join(stored, overtaken, ["customer_id"], "inner")
         .where("run_at >= valid_from AND (valid_to IS NULL OR run_at < valid_to)")
         .selectExpr(*_ONE_SNAPSHOT_LONG)
     )
     return union_all([before, after])
 
 
-def _changed_elements(history: DataFrame, observed: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Return the whole new history of each element that the new snapshots change."""
-    periods = observed.unionByName(_make_room(history, timeline))
+def _revise(history: StoredTable, pages: DataFrame, changed: DataFrame, applied: DataFrame) -> None:
+    """Write the whole new history of each element that the changed runs affect."""
+    timeline, stored = _timeline(changed, applied), history.read()
+    since = changed.groupBy("customer_id").agg(F.min("run_at").alias("since"))
+    periods = _observed_periods(pages, timeline).unionByName(_make_room(stored, since, timeline))
     merged = materialize(merge_periods(periods, ELEMENT, STATE))
-    return semi_join(merged, anti_join(merged, history, merged.columns, nulls_match=True), ELEMENT)
+    old_and_new = merged.unionByName(semi_join(stored, since, ["customer_id"]))
+    affected = materialize(count_by(old_and_new, merged.columns, "sides").where("sides = 1"))
+    history.write(semi_join(merged, affected, ELEMENT), replacing=affected)
 
 
 def update_element_history(responses: DataFrame, output_dir: str) -> DataFrame:
     """Apply the snapshots in ``responses`` to the table ``element_history``, and return it.
 
     A row is an unbroken stretch of snapshots in which an element had one state; absence ends a
-    stretch too. Snapshots may come in any order and any number of times: the result is always
-    that of a full rebuild, but only changed elements are written.
+    stretch too. Runs may come in any order and any number of times, each with all its responses so
+    far, and a late response may change or spoil a snapshot. The result is always that of a full
+    rebuild, but only changed elements are written.
     """
     spark = responses.sparkSession
     history = StoredTable(spark, f"{output_dir}/element_history", key=ELEMENT)
-    applied = StoredTable(spark, f"{output_dir}/applied_snapshots")
+    applied = StoredTable(spark, f"{output_dir}/applied_snapshots", key=RUN)
 
     pages = materialize(feed_pages(responses, "network_elements", ["ne_instance_id", *STATE]))
-    snapshots = complete_runs(pages)
-    timeline = _timeline(snapshots, applied.read() if applied.exists() else snapshots.limit(0))
-    observed = _observed_periods(pages, timeline)
-    if not history.exists():
+    changed = _fingerprints(pages)
+    if not applied.exists():
+        observed = _observed_periods(pages, _timeline(changed, changed.limit(0)))
         history.replace(merge_periods(observed, ELEMENT, STATE))
-    elif timeline.isEmpty():
-        return history.read()
     else:
-        history.write(_changed_elements(history.read(), observed, timeline))
-    applied.write(timeline.where("is_new").select(*RUN))
+        # Unequal versions mean that the last update stopped halfway, so every run is applied anew.
+        if applied.version() == history.version():
+            changed = materialize(_changed_runs(changed, applied.read()))
+        if changed.isEmpty():
+            return history.read()
+        _revise(history, pages, changed, applied.read())
+    applied.write(changed, history.version())
     return history.read()
 
 

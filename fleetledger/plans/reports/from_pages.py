@@ -7,19 +7,18 @@ All values, ids included, are compared as text.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.concurrency import run_together
-from fleetledger.folders import find, numbered, publishing
-from fleetledger.functions import page_json
-from fleetledger.operators.joins import anti_join, join_on
-from fleetledger.operators.rows import count_by, union_all
+from fleetledger.folders import numbered, publishing
+from fleetledger.operators.joins import anti_join, join_on, semi_join
+from fleetledger.operators.rows import fingerprint, keep_first, union_all
 from fleetledger.plans.extract.fields import declared_keys_present, summarize_deliveries
-from fleetledger.plans.extract.scan import kept_records, summarize_walk, walk_pages
+from fleetledger.plans.extract.scan import TRUNCATED, decode_feeds, summarize_walk, walk_pages
 from fleetledger.plans.reports.bridged import BRIDGED_REPORT
 from fleetledger.plans.reports.definition import Report
 from fleetledger.plans.reports.export import write_report_files
@@ -32,14 +31,18 @@ from fleetledger.plans.reports.run_flags import (
 )
 from fleetledger.plans.reports.template import apply_template
 from fleetledger.sources.catalog import FEEDS, RUN
-from fleetledger.sources.tables import Tables, read_responses
+from fleetledger.sources.tables import Tables, empty_table, read_responses
 from fleetledger.workspace import materialize, scratch_dir, stage
 
 log = logging.getLogger(__name__)
 
 # yyyyMMdd_HHmmss, from the time's own text: date_format would pass it through the session's zone.
 _STAMP = "translate(left(CAST(run_at AS string), 19), ' -:', '_')"
-_TRUNCATED = "stop_reason IN ('failed', 'missing')"
+_SNAPSHOT = ("customer_id", "stamp")
+_SNAPSHOT_SCHEMA = (
+    "customer_id bigint, stamp string, responses_print bigint, row_count bigint, "
+    "rows_print bigint, held_in int"
+)
 
 
 @dataclass(frozen=True)
@@ -62,9 +65,10 @@ DEFAULT_OPTIONS = RunOptions()
 
 @dataclass(frozen=True)
 class RunReports:
-    """The report rows of the accepted runs, how each feed ended, and why runs were rejected."""
+    """The accepted runs' rows and flags, how each feed ended, and why runs were rejected."""
 
     rows: DataFrame
+    flags: DataFrame
     feeds: DataFrame
     rejected: DataFrame
 
@@ -77,17 +81,10 @@ def _decode_feeds(responses: DataFrame, report: Report) -> tuple[DataFrame, Tabl
     borrowed = list(lookup_fields(report))
     columns = {name: list(FEEDS[name].columns) for name in report.feeds}
     columns["hardware"] += borrowed
-    records = {
-        name: F.when(F.col("feed") == name, page_json.record_fields(wanted))
-        for name, wanted in columns.items()
-    }
-    of_report = responses.where(F.col("feed").isin(*report.feeds))
-    walk = stage(walk_pages(of_report, keys=declared_keys_present(), **records))
+    walk, records = decode_feeds(responses, columns, keys=declared_keys_present())
     feeds = {
-        name: kept_records(walk.where(F.col("feed") == name), name)
-        .withColumnRenamed("record_no", "arrival_no")
-        .drop("feed", "page_no")
-        for name in report.feeds
+        name: rows.selectExpr(*RUN, "record_no AS arrival_no", *columns[name])
+        for name, rows in records.items()
     }
     feeds["hardware"] = feeds["hardware"].withColumnsRenamed(
         {column: f"own_{column}" for column in borrowed}
@@ -105,7 +102,7 @@ def _sort_runs(
     )
     if not options.refuse_truncated:
         return accepted, rejected
-    truncated = endings.where(_TRUNCATED).select(*RUN, "feed")
+    truncated = endings.where(TRUNCATED).select(*RUN, "feed")
     return stage(anti_join(accepted, truncated, RUN)), union_all([rejected, truncated])
 
 
@@ -126,22 +123,54 @@ def build_run_reports(
         report.sources,
         keep=[*RUN, "arrival_no AS record_no", *report.tie_breakers, f"{_STAMP} AS stamp"],
     )
-    return RunReports(materialize(rows), endings, rejected)
+    return RunReports(materialize(rows), accepted, endings, rejected)
 
 
 def explain_runs(responses: DataFrame, report: Report = FULL_REPORT) -> DataFrame:
-    """Tell for each run, without building its report, what would be left out of it and why."""
-    walk, feeds = _decode_feeds(responses, report)
+    """Tell for each run, without building its report, what would be left out of it and why.
+
+    Only the keys of the records are kept, unless a lookup of the report depends on their values.
+    """
+    if any(lookup.derived_rows for lookup in report.lookups):
+        walk, feeds = _decode_feeds(responses, report)
+    else:
+        walk, feeds = walk_pages(responses, keys=declared_keys_present()), {}
     runs = flag_runs(summarize_deliveries(responses, walk.where("kept")), feeds, report)
     return describe_flags(runs, report)
 
 
-def _write_export(built: RunReports, report: Report, folder: str) -> dict[str, int]:
+def _latest_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Return what the last export that looked at each run noted about it."""
+    exports = [f"{root}/export={number}/runs" for number in numbered(spark, root, "export")]
+    if not exports:
+        return empty_table(spark, _SNAPSHOT_SCHEMA)
+    entries = spark.read.schema(f"{_SNAPSHOT_SCHEMA}, export int").parquet(*exports)
+    newest_first = entries.withColumn("age", -F.col("export"))
+    return keep_first(newest_first, _SNAPSHOT, ["age"]).drop("age", "export")
+
+
+def _new_entries(examined: DataFrame, rows: DataFrame, known: DataFrame, export: int) -> DataFrame:
+    """Note for each examined run the export that holds its snapshot: this one if it changed."""
+    contents = rows.groupBy(*_SNAPSHOT).agg(
+        F.count("*").alias("row_count"), fingerprint(*rows.columns).alias("rows_print")
+    )
+    same_content = [*_SNAPSHOT, "rows_print"]
+    return (
+        examined.join(contents, list(_SNAPSHOT), "left")
+        .join(known.select(*same_content, "held_in"), same_content, "left")
+        .withColumn("held_in", F.expr(f"nvl2(row_count, coalesce(held_in, {export}), NULL)"))
+        .withColumn("export", F.lit(export))
+    )
+
+
+def _write_export(
+    built: RunReports, entries: DataFrame, report: Report, folder: str
+) -> dict[str, int]:
     """Write the snapshots and the three tables about them, and return the totals for the log."""
     endings, rejections = Observation(), Observation()
     tables = {
-        "runs": count_by(built.rows, [*RUN, "stamp"], "row_count"),
-        "feeds": built.feeds.observe(endings, F.expr(f"count_if({_TRUNCATED}) AS truncated_feeds")),
+        "runs": entries,
+        "feeds": built.feeds.observe(endings, F.expr(f"count_if({TRUNCATED}) AS truncated_feeds")),
         "rejected": built.rejected.observe(rejections, F.expr("count(*) AS rejections")),
     }
     writes = {
@@ -151,7 +180,7 @@ def _write_export(built: RunReports, report: Report, folder: str) -> dict[str, i
         write_report_files,
         built.rows,
         f"{folder}/snapshots",
-        folders=["customer_id", "stamp"],
+        folders=_SNAPSHOT,
         order_by=["stamp", "run_at", "record_no", *report.tie_breakers],
     )
     written = run_together(built.rows.sparkSession, writes)
@@ -164,36 +193,65 @@ def export_run_reports(
     report: Report = FULL_REPORT,
     options: RunOptions = DEFAULT_OPTIONS,
 ) -> RunReports:
-    """Write a snapshot for every run that has none yet, and return what was built.
+    """Write a snapshot for every run that lacks a current one, and return what was written.
+
+    A run must come with all its responses so far. It is built again when these change, and if its
+    rows then differ, the new snapshot supersedes the old; :func:`find_snapshot` knows which holds.
 
     One call publishes one folder, ``<output_dir>/<label>/export=<n>``, whole or not at all, so a
     restart leaves each snapshot once. The folder holds:
 
     * ``snapshots/customer_id=<id>/stamp=<yyyyMMdd_HHmmss>``: the CSV files, in hardware order;
-    * ``runs``: the exported runs and their row counts;
+    * ``runs``: the runs that were built, their row counts and the export that they are held in;
     * ``feeds``: the record count of each run and feed, and why the feed ended;
     * ``rejected``: the runs without a report, each with the feed and field it lacks.
     """
     spark = responses.sparkSession
     root = f"{output_dir}/{report.label}"
-    exports = numbered(spark, root, "export")
-    if exports:
-        responses = anti_join(responses, spark.read.parquet(f"{root}/export=*/runs"), RUN)
+    export = max(numbered(spark, root, "export"), default=0) + 1
+    known = _latest_entries(spark, root)
+    responses = responses.withColumn("stamp", F.expr(_STAMP))
+    examined = (
+        responses.select(*_SNAPSHOT, "response_id")
+        .distinct()
+        .groupBy(*_SNAPSHOT)
+        .agg(fingerprint("response_id").alias("responses_print"))
+    )
+    if export > 1:
+        examined = stage(anti_join(examined, known.where("held_in IS NOT NULL"), examined.columns))
+        responses = semi_join(responses, examined, _SNAPSHOT)
+
     built = build_run_reports(responses, report, options)
+    entries = _new_entries(examined, built.rows, known, export)
+    if export > 1:
+        entries = stage(entries)
+        renewed = entries.where("held_in = export")
+        built = replace(built, rows=semi_join(built.rows, renewed, _SNAPSHOT))
 
-    path = f"{root}/export={max(exports, default=0) + 1}"
+    path = f"{root}/export={export}"
     with publishing(spark, path) as draft:
-        counts = _write_export(built, report, draft)
+        counts = _write_export(built, entries, report, draft)
     log.info("wrote %s: %s", path, counts)
     return built
 
 
+def current_snapshots(spark: SparkSession, output_dir: str, label: str) -> DataFrame:
+    """List ``customer_id``, ``stamp``, ``row_count`` and ``folder`` of each run's snapshot."""
+    root = f"{output_dir}/{label}"
+    folder = F.format_string(
+        "%s/export=%d/snapshots/customer_id=%d/stamp=%s", F.lit(root), "held_in", *_SNAPSHOT
+    )
+    held = _latest_entries(spark, root).where("held_in IS NOT NULL")
+    return held.select(*_SNAPSHOT, "row_count", folder.alias("folder"))
+
+
 def find_snapshot(
     spark: SparkSession, output_dir: str, label: str, customer_id: int, stamp: str
 ) -> str | None:
-    """Return the folder that holds the CSV files of one run's report, if it was exported."""
-    pattern = f"{output_dir}/{label}/export=*/snapshots/customer_id={customer_id}/stamp={stamp}"
-    return next(iter(find(spark, pattern)), None)
+    """Return the folder that holds the CSV files of one run's current report, if it has one."""
+    of_run = (F.col("customer_id") == customer_id) & (F.col("stamp") == stamp)
+    snapshot = current_snapshots(spark, output_dir, label).where(of_run).first()
+    return snapshot and snapshot.folder
 
 
 def asset_report_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:

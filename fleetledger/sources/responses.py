@@ -17,6 +17,7 @@ from fleetledger.operators.rows import keep_first
 from fleetledger.sources.catalog import PAGE, is_id
 
 RECORD_ORDER = ("page_no", "record_pos")
+_ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _LINKING_COLUMNS = ("hw_instance_id", "ne_instance_id", "serial_number")
 
 
@@ -25,9 +26,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     ``failure`` is ``timeout``, ``http_error``, ``bad_body``, or null for a good response. Only
     good responses have a ``record_count`` and ``total_pages``.
+
+    A repeated key is legal JSON, but Spark accepts it only by a session setting that is read when
+    the result is computed. A session that leaves that setting open therefore gets it turned on.
     """
-    # A repeated key is legal JSON and its last value counts. Spark has no other switch for that.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    settings = responses.sparkSession.conf
+    if settings.get(_ALLOW_REPEATED_KEYS, None) is None:
+        settings.set(_ALLOW_REPEATED_KEYS, "true")
     document = F.when(F.col("http_status") < 400, page_json.parse_document())
     failure = (
         F.when(F.col("http_status").isNull(), "timeout")
@@ -48,8 +53,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def best_responses(responses: DataFrame, **content: Column) -> DataFrame:
-    """Return one row per requested page: its first good response, else its first failed one.
+def good_pages(responses: DataFrame, **content: Column) -> DataFrame:
+    """Return the first good response of each page that has one.
 
     ``content`` names what to keep of the body, as expressions of
     :mod:`fleetledger.functions.page_json`.
@@ -57,21 +62,13 @@ def best_responses(responses: DataFrame, **content: Column) -> DataFrame:
     # One struct, so that readers of different parts of it still share one parse and one shuffle.
     response = F.struct(
         "response_id",
-        "failure",
         "record_count",
         "total_pages",
         *[value.alias(name) for name, value in content.items()],
     )
-    attempts = parse_responses(responses).select(
-        *PAGE, F.expr("failure IS NOT NULL AS failed"), "response_id", response.alias("response")
-    )
-    return keep_first(attempts, PAGE, ("failed", "response_id")).select(*PAGE, "response.*")
-
-
-def good_pages(responses: DataFrame, **content: Column) -> DataFrame:
-    """Return the first good response of each page that has one."""
-    pages = best_responses(responses.where("http_status < 400"), **content)
-    return pages.where("failure IS NULL").drop("failure")
+    good = parse_responses(responses.where("http_status < 400")).where("failure IS NULL")
+    attempts = good.select(*PAGE, "response_id", response.alias("response"))
+    return keep_first(attempts, PAGE, ["response_id"]).select(*PAGE, "response.*")
 
 
 def feed_pages(
