@@ -34,6 +34,10 @@ class LoginError(FleetLedgerError):
     """A database or the paged service could not be reached, or refused the credentials."""
 
 
+class IncompleteDownloadError(FleetLedgerError):
+    """The service failed to deliver some feeds to their end."""
+
+
 class TableReadError(FleetLedgerError):
     """A table could not be read."""
 

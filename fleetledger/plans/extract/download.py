@@ -9,11 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.errors import IncompleteDownloadError
 from fleetledger.folders import numbered, publishing
-from fleetledger.operators.joins import anti_join, semi_join
+from fleetledger.operators.joins import anti_join, join_on, semi_join
+from fleetledger.operators.rows import count_by
 from fleetledger.plans.extract.progress import ENVELOPE_COLUMNS, list_missing_pages
+from fleetledger.plans.extract.scan import TRUNCATED, summarize_walk, walk_envelopes
+from fleetledger.sinks.stored_table import StoredTable
 from fleetledger.sources.catalog import FEEDS, PAGE, RESPONSE_SCHEMA, RESPONSES, RUN, RUN_FEED
 from fleetledger.sources.responses import parse_responses
+from fleetledger.sources.service import PACED
 from fleetledger.sources.tables import empty_table, table_path
 from fleetledger.workspace import materialize, stage
 
@@ -26,7 +31,13 @@ FINAL_STATUSES = (400, 403, 404)
 _WAVE_SHIFT = 46
 
 # What the envelope says is saved beside the body, so planning a wave reads no bodies.
-_SAVED_SCHEMA = f"{RESPONSE_SCHEMA}, failure string, record_count bigint, total_pages int"
+_SAVED_SCHEMA = (
+    f"{RESPONSE_SCHEMA}, failure string, record_count bigint, total_pages int, "
+    "pause double, not_before double"
+)
+
+# A feed's pages come a second apart, so this many keep a wave at about a quarter of an hour.
+_FEED_PAGES_PER_WAVE = 1_000
 
 
 def _read_saved(spark: SparkSession, path: str) -> DataFrame:
@@ -35,20 +46,47 @@ def _read_saved(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_SAVED_SCHEMA).parquet(path).drop("wave")
 
 
-def plan_requests(wanted: DataFrame, saved: DataFrame, max_attempts: int) -> DataFrame:
-    """Return the pages to request next for the ``wanted`` runs and feeds, with their attempts."""
+def plan_requests(wanted: DataFrame, saved: DataFrame) -> DataFrame:
+    """Return the pages still due for the ``wanted`` runs and feeds, with their ``attempts`` so far.
+
+    Nothing is due behind a page that is known to be empty. Each request carries the pace that the
+    last answer for its customer's feed has set.
+    """
     envelopes = semi_join(saved.select(*ENVELOPE_COLUMNS), wanted, RUN_FEED)
-    worth_a_try = F.col("last_status").isNull() | ~F.col("last_status").isin(*FINAL_STATUSES)
-    outstanding = list_missing_pages(envelopes).where(
-        worth_a_try & (F.col("attempts") < max_attempts)
+    ends = envelopes.where("record_count = 0").groupBy(*RUN_FEED).agg(F.min("page_no").alias("end"))
+    outstanding = join_on(list_missing_pages(envelopes), ends, RUN_FEED).where(
+        "end IS NULL OR page_no < end"
     )
     unstarted = anti_join(wanted, saved, RUN_FEED).selectExpr("*", "1 AS page_no", "0L AS attempts")
-    return outstanding.select(*PAGE, "attempts").unionByName(unstarted)
+    paces = saved.groupBy(*PACED).agg(
+        F.max_by("pause", "response_id").alias("pause"), F.max("not_before").alias("not_before")
+    )
+    return join_on(outstanding.select(*PAGE, "attempts").unionByName(unstarted), paces, PACED)
+
+
+def _next_requests(due: DataFrame, tried: DataFrame, max_attempts: int) -> DataFrame:
+    """Take each feed's next pages, without those that the ``tried`` responses give up on."""
+    given_up = (
+        tried.groupBy(*PAGE)
+        .agg(
+            F.count("*").alias("tries"),
+            F.bool_or(F.col("http_status").isin(*FINAL_STATUSES)).alias("final"),
+        )
+        .where(F.col("final") | (F.col("tries") >= max_attempts))
+    )
+    hopeful = anti_join(due, given_up, PAGE)
+    fronts = hopeful.groupBy(*RUN_FEED).agg(F.min("page_no").alias("front"))
+    near_front = F.col("page_no") - F.col("front") < _FEED_PAGES_PER_WAVE
+    return join_on(hopeful, fronts, RUN_FEED).where(near_front).drop("front")
+
+
+def _next_wave(spark: SparkSession, path: str) -> int:
+    return max(numbered(spark, path, "wave"), default=0) + 1
 
 
 def _save_wave(answers: DataFrame, path: str) -> None:
     spark = answers.sparkSession
-    wave = max(numbered(spark, path, "wave"), default=0) + 1
+    wave = _next_wave(spark, path)
     response_id = (wave << _WAVE_SHIFT) + F.monotonically_increasing_id()
     responses = parse_responses(answers.select(response_id.alias("response_id"), "*"))
     with publishing(spark, f"{path}/wave={wave}") as draft:
@@ -56,6 +94,28 @@ def _save_wave(answers: DataFrame, path: str) -> None:
     log.info("saved wave %d of responses in %s", wave, path)
 
 
+def _report(saved: DataFrame, wanted: DataFrame, path: str, allow_incomplete: bool) -> None:
+    """Store and log what each feed gave, and fail if any was cut short."""
+    endings = summarize_walk(walk_envelopes(semi_join(saved, wanted, RUN_FEED)))
+    still_due = count_by(plan_requests(wanted, saved), RUN_FEED, "pages_due")
+    table = StoredTable(saved.sparkSession, path)
+    table.replace(endings.join(still_due, list(RUN_FEED), "left").fillna({"pages_due": 0}))
+
+    totals = table.read().groupBy("feed").agg(
+        F.sum("records_kept"), F.count_if(F.expr(TRUNCATED)), F.sum("pages_due")
+    )
+    failures = []
+    for feed, records, failed, pages_due in sorted(totals.collect()):
+        log.info("feed %s: %d records", feed, records)
+        if failed:
+            failures.append(f"{feed} failed in {failed} runs with {pages_due} pages due")
+    if failures:
+        message = f"{'; '.join(failures)}. They are listed in {path}"
+        if not allow_incomplete:
+            raise IncompleteDownloadError(message)
+        log.warning(message)
+
+
 def download_feeds(
     runs: DataFrame,
     fetch: Callable[[DataFrame], DataFrame],
@@ -63,6 +123,7 @@ def download_feeds(
     feeds: Sequence[str] = tuple(FEEDS),
     max_attempts: int = 3,
     pages_per_wave: int = 100_000,
+    allow_incomplete: bool = False,
 ) -> DataFrame:
     """Fetch the feeds of each ``customer_id`` and ``run_at``, and return all saved responses.
 
@@ -70,15 +131,25 @@ def download_feeds(
     Every page 1 is asked for first, which tells how many pages there are. Then come all the rest,
     and again those that failed. Responses are added to the table ``api_pages`` of ``output_dir`` in
     waves of about ``pages_per_wave``, so a stop or a lost executor costs one wave at most.
+
+    A call asks for a page ``max_attempts`` times, and the next call asks again for all that are
+    still due. The stored table ``download_report`` tells for each run and feed how many records
+    came, why it ended and how many pages are due. If a feed was cut short, the call ends with an
+    :class:`IncompleteDownloadError` unless ``allow_incomplete``.
     """
-    path = table_path(output_dir, RESPONSES)
+    spark, path = runs.sparkSession, table_path(output_dir, RESPONSES)
     wanted = stage(runs.select(*RUN).distinct().withColumn("feed", F.explode(F.lit(list(feeds)))))
+    of_this_call = F.col("response_id") >= _next_wave(spark, path) << _WAVE_SHIFT
+    unfinished = wanted
     while True:
-        saved = _read_saved(runs.sparkSession, path)
-        requests = materialize(plan_requests(wanted, saved, max_attempts))
+        saved = _read_saved(spark, path)
+        due = materialize(plan_requests(unfinished, saved))
+        requests = materialize(_next_requests(due, saved.where(of_this_call), max_attempts))
         waves = math.ceil(requests.count() / pages_per_wave)
         if not waves:
+            _report(saved, wanted, f"{output_dir}/download_report", allow_incomplete)
             return saved
         for wave in range(waves):
-            _save_wave(fetch(requests.where(F.pmod(F.xxhash64(*PAGE), F.lit(waves)) == wave)), path)
-        wanted = requests.select(*RUN_FEED).distinct()
+            in_wave = F.pmod(F.xxhash64(*PACED), F.lit(waves)) == wave
+            _save_wave(fetch(requests.where(in_wave)), path)
+        unfinished = requests.select(*RUN_FEED).distinct()

@@ -5,12 +5,13 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http import HTTPStatus
 from http.client import HTTPException
-from time import sleep
+from itertools import batched
+from time import sleep, time
 from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -18,46 +19,49 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetledger.errors import ConfigurationError, LoginError
 from fleetledger.shipping import ship_package
-from fleetledger.sources.catalog import FEEDS, PAGE
+from fleetledger.sources.catalog import FEEDS, PAGE, RUN_FEED
 
 CLIENT_ID_VARIABLE = "FLEETLEDGER_CLIENT_ID"
 CLIENT_SECRET_VARIABLE = "FLEETLEDGER_CLIENT_SECRET"
 
+PAUSE_SECONDS = 1.0
 _LONGEST_PAUSE_SECONDS = 60
 _RESPONSES_PER_BATCH = 200
 
+# What the service is asked for at a measured pace: one customer's feed.
+PACED = ("customer_id", "feed")
+
 # The status and body of a response; both are None if none came.
 Answer = tuple[int | None, str | None]
 
 
 @dataclass(frozen=True)
 class ServiceSettings:
-    """Where the service is and how gently to treat it. Credentials come from the environment."""
+    """Where the service is and how to ask it. Credentials come from the environment."""
 
     base_url: str
     token_url: str
     page_size: int = 100
-    pause_seconds: float = 1.0
     timeout_seconds: float = 30.0
 
 
 class ServiceClient:
-    """One paced connection to the service, with its own OAuth2 client-credentials token."""
+    """One connection to the service, with its own OAuth2 client-credentials token."""
 
     def __init__(self, settings: ServiceSettings):
         self.settings = settings
         self._token: str | None = None
-        self._pause = 0.0
 
     def get_page(self, request: Mapping[str, Any]) -> Answer:
         """Ask for the page named by ``customer_id``, ``feed`` and ``page_no``.
 
-        A refused token is renewed once. While the service throttles, the pause doubles.
+        A refused token is renewed once.
         """
-        sleep(self._pause)
         query = urlencode(
             {
                 "customerId": request["customer_id"],
@@ -70,12 +74,6 @@ class ServiceClient:
         if status == HTTPStatus.UNAUTHORIZED:
             self._token = None
             status, body = self._get(url)
-
-        if status == HTTPStatus.TOO_MANY_REQUESTS:
-            doubled = 2 * max(self._pause, self.settings.pause_seconds)
-            self._pause = min(doubled, _LONGEST_PAUSE_SECONDS)
-        else:
-            self._pause = self.settings.pause_seconds
         return status, body
 
     def log_in(self) -> str:
@@ -112,34 +110,69 @@ class ServiceClient:
         return self.send(request)
 
 
+def _is_empty_page(status: int | None, body: str | None) -> bool:
+    try:
+        page = json.loads(body) if status < HTTPStatus.BAD_REQUEST else None
+    except (TypeError, ValueError, RecursionError):
+        return False
+    if not isinstance(page, dict):
+        return False
+    items = page.get("data")
+    return not isinstance(items, list) or not any(isinstance(item, dict) for item in items)
+
+
+def ask_in_turn(
+    client: ServiceClient, requests: Iterable[Mapping[str, Any]], pause_seconds: float
+) -> Iterator[dict[str, Any]]:
+    """Answer the requests in order, pausing between those for the same customer's feed.
+
+    While the service throttles a feed, its pause doubles and holds up the other feeds too. Each
+    answer tells the ``pause`` and the time ``not_before`` which the feed may be asked again, and a
+    request may bring these from an earlier answer. A run's feed ends at an empty page.
+    """
+    paces, ended, held_until = {}, set(), 0.0
+    for request in requests:
+        feed, run_feed = (tuple(request[name] for name in key) for key in (PACED, RUN_FEED))
+        if run_feed in ended:
+            continue
+        pace = paces.get(feed, request)
+        if (wait := max(held_until, pace.get("not_before") or 0) - time()) > 0:
+            sleep(wait)
+        status, body = client.get_page(request)
+        now, pause = time(), pause_seconds
+        if status == HTTPStatus.TOO_MANY_REQUESTS:
+            pause = min(2 * (pace.get("pause") or pause_seconds), _LONGEST_PAUSE_SECONDS)
+            held_until = now + pause
+        if _is_empty_page(status, body):
+            ended.add(run_feed)
+        paces[feed] = {"pause": pause, "not_before": now + pause}
+        answer = {"fetched_at": datetime.fromtimestamp(now, timezone.utc), "http_status": status}
+        yield {**request, **answer, "body": body, **paces[feed]}
+
+
 def fetch_pages(
-    requests: DataFrame, connect: Callable[[], ServiceClient], connections: int
+    requests: DataFrame,
+    connect: Callable[[], ServiceClient],
+    connections: int,
+    pause_seconds: float = PAUSE_SECONDS,
 ) -> DataFrame:
-    """Request the listed pages, adding ``fetched_at``, ``http_status`` and ``body``.
+    """Request the listed pages, and return the answers of :func:`ask_in_turn`.
 
-    Pages are dealt evenly to ``connections`` tasks, whoever they belong to, and each task gets
-    its client from ``connect``. Every action on the result asks the service again, so write it
-    once and read the copy.
+    Feeds are dealt to ``connections`` tasks, each with a client from ``connect``. A task takes its
+    feeds in turn, page by page, so one feed's pause is spent on the others. Every action on the
+    result asks the service again, so write it once and read the copy.
     """
+    schema = StructType.fromDDL(
+        f"{requests.select(*PAGE).schema.toDDL()}, fetched_at timestamp_ntz, http_status int, "
+        "body string, pause double, not_before double"
+    )
+    arrow_schema = to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = connect()
-        for batch in batches:
-            for start in range(0, batch.num_rows, _RESPONSES_PER_BATCH):
-                chunk = batch.slice(start, _RESPONSES_PER_BATCH)
-                answers = [
-                    (*client.get_page(request), datetime.now(timezone.utc))
-                    for request in chunk.to_pylist()
-                ]
-                statuses, bodies, times = zip(*answers)
-                yield (
-                    chunk.select(PAGE)
-                    .append_column("fetched_at", pa.array(times, pa.timestamp("us")))
-                    .append_column("http_status", pa.array(statuses, pa.int32()))
-                    .append_column("body", pa.array(bodies, pa.string()))
-                )
+        listed = (request for batch in batches for request in batch.to_pylist())
+        for answers in batched(ask_in_turn(connect(), listed, pause_seconds), _RESPONSES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(answers), arrow_schema)
 
     ship_package(requests.sparkSession)
-    page = requests.select(*PAGE).schema.toDDL()
-    schema = f"{page}, fetched_at timestamp_ntz, http_status int, body string"
-    return requests.repartition(connections, *PAGE).mapInArrow(fetch, schema)
+    in_turn = requests.repartition(connections, *PACED).sortWithinPartitions("page_no", *RUN_FEED)
+    return in_turn.mapInArrow(fetch, schema)

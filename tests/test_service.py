@@ -4,22 +4,30 @@ import base64
 import io
 import json
 from functools import partial
+from itertools import pairwise
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
 
-from fleetledger.errors import ConfigurationError, LoginError
+from fleetledger.errors import ConfigurationError, IncompleteDownloadError, LoginError
 from fleetledger.plans.extract.download import download_feeds
 from fleetledger.plans.extract.scan import extract_summary
+from fleetledger.sinks.stored_table import StoredTable
 from fleetledger.sources import service
-from fleetledger.sources.service import ServiceClient, ServiceSettings, fetch_pages
+from fleetledger.sources.service import (
+    PAUSE_SECONDS,
+    ServiceClient,
+    ServiceSettings,
+    ask_in_turn,
+    fetch_pages,
+)
 from tests.building import JANUARY
 from tests.comparing import tuples
 from tests.stopping import stopped_before
 
 SETTINGS = ServiceSettings("https://service.invalid/v2/", "https://service.invalid/token")
-REQUEST = {"customer_id": 7, "feed": "coverage", "page_no": 3}
+REQUEST = {"customer_id": 7, "run_at": JANUARY, "feed": "coverage", "page_no": 3}
 
 
 class Wire:
@@ -47,6 +55,7 @@ def wire(monkeypatch):
     wire = Wire()
     monkeypatch.setattr(service, "urlopen", wire.open)
     monkeypatch.setattr(service, "sleep", wire.pauses.append)
+    monkeypatch.setattr(service, "time", lambda: float(sum(wire.pauses)))
     return wire
 
 
@@ -54,7 +63,7 @@ def token(value):
     return 200, json.dumps({"access_token": value})
 
 
-def test_pages_are_requested_with_one_token_a_second_apart(wire):
+def test_pages_are_requested_with_one_token(wire):
     wire.answers += [token("first"), (200, "ñ"), (503, "busy"), (None, None)]
     client = ServiceClient(SETTINGS)
     assert [client.get_page(REQUEST) for _ in range(3)] == [(200, "ñ"), (503, "busy"), (None, None)]
@@ -68,7 +77,6 @@ def test_pages_are_requested_with_one_token_a_second_apart(wire):
         "https://service.invalid/v2/contracts/coverage?customerId=7&page=3&rows=100"
     )
     assert request.get_header("Authorization") == "Bearer first"
-    assert wire.pauses == [0, 1, 1]
 
 
 def test_an_expired_token_is_renewed(wire):
@@ -77,12 +85,18 @@ def test_an_expired_token_is_renewed(wire):
     assert wire.requests[-1].get_header("Authorization") == "Bearer second"
 
 
-def test_throttling_slows_the_connection_until_it_ends(wire):
-    wire.answers += [token("first"), (429, ""), (429, ""), (200, "{}"), (200, "{}")]
-    client = ServiceClient(SETTINGS)
-    for _ in range(4):
-        client.get_page(REQUEST)
-    assert wire.pauses == [0, 2, 4, 1]
+def test_pages_come_a_second_apart_and_slower_while_throttled(wire):
+    full = 200, '{"data": [{}]}'
+    wire.answers += [token("first"), full, (429, ""), (429, ""), full, (None, None), full]
+    assert len(list(ask_in_turn(ServiceClient(SETTINGS), [REQUEST] * 6, PAUSE_SECONDS))) == 6
+    assert wire.pauses == [1, 2, 4, 1, 1]
+
+
+def test_one_feeds_pause_is_spent_on_the_others(wire):
+    wire.answers += [token("first"), *[(200, '{"data": [{}]}')] * 4]
+    requests = [REQUEST, REQUEST | {"feed": "hardware"}] * 2
+    assert len(list(ask_in_turn(ServiceClient(SETTINGS), requests, PAUSE_SECONDS))) == 4
+    assert wire.pauses == [1]
 
 
 def test_login_problems_are_named(wire, monkeypatch):
@@ -94,34 +108,72 @@ def test_login_problems_are_named(wire, monkeypatch):
         ServiceClient(SETTINGS).get_page(REQUEST)
 
 
-def test_a_stopped_download_goes_on_and_retries(spark, tmp_path):
-    class Service:
-        """Customer 1 has three pages, one of them flaky; 2 is forbidden, and 3 never answers."""
+def downloader(spark, folder, answer, customers=(1,), pause_seconds=0, **options):
+    """A download of hardware. ``answer`` gives a request's status, records and announced pages."""
 
+    class Service:
         def get_page(self, request):
-            if request["customer_id"] != 1:
-                return {2: (403, ""), 3: (None, None)}[request["customer_id"]]
-            if (request["page_no"], request["attempts"]) == (2, 0):
-                return 503, "busy"
-            return 200, json.dumps(
-                {"data": [{"serialNumber": request["page_no"]}], "pagination": {"pages": 3}}
-            )
+            status, records, pages = answer(**request)
+            page = {"data": [{"serialNumber": "S"}] * records, "pagination": {"pages": pages}}
+            return status, json.dumps(page)
 
     runs = spark.createDataFrame(
-        [(n, JANUARY) for n in (1, 2, 3)], "customer_id long, run_at timestamp_ntz"
+        [(n, JANUARY) for n in customers], "customer_id long, run_at timestamp_ntz"
     )
-    fetch = partial(fetch_pages, connect=Service, connections=2)
-    download = partial(
-        download_feeds, runs, fetch, str(tmp_path), ["hardware"], max_attempts=2, pages_per_wave=2
+    fetch = partial(fetch_pages, connect=Service, connections=4, pause_seconds=pause_seconds)
+    return partial(download_feeds, runs, fetch, str(folder), ["hardware"], **options)
+
+
+def test_an_outage_is_reported_and_the_next_call_completes_the_feed(spark, tmp_path):
+    def outage(page_no, attempts, **_):
+        return (503 if page_no == 2 and attempts < 3 else 200), 1, 3
+
+    download, report = downloader(spark, tmp_path, outage), f"{tmp_path}/download_report"
+    shown = ("feed", "stop_reason", "records_kept", "pages_due")
+    with pytest.raises(IncompleteDownloadError, match="hardware failed in 1 runs with 1 pages due"):
+        download()
+    assert tuples(StoredTable(spark, report).read(), *shown) == [("hardware", "failed", 1, 1)]
+    assert download().count() == 6
+    assert tuples(StoredTable(spark, report).read(), *shown) == [("hardware", "last_page", 3, 0)]
+
+
+def test_nothing_is_requested_behind_an_empty_page(spark, tmp_path):
+    def empty_at_own_number(customer_id, page_no, **_):
+        return 200, int(page_no != customer_id), 500
+
+    saved = downloader(spark, tmp_path, empty_at_own_number, customers=(1, 3))()
+    assert tuples(saved, "customer_id", "page_no") == [(1, 1), (3, 1), (3, 2), (3, 3)]
+
+
+def test_a_feed_keeps_its_pace_across_connections_and_waves(spark, tmp_path):
+    def throttled(page_no, attempts, **_):
+        return (429 if page_no == 3 and attempts < 2 else 200), 1, 3
+
+    saved = downloader(spark, tmp_path, throttled, pause_seconds=PAUSE_SECONDS)()
+    times, pauses = zip(*tuples(saved, "fetched_at", "pause"))
+    assert pauses == (1, 1, 2, 4, 1)
+    gaps = [(later - earlier).total_seconds() for earlier, later in pairwise(times)]
+    assert all(gap >= pause for gap, pause in zip(gaps, pauses))
+
+
+def test_a_stopped_download_goes_on_and_retries(spark, tmp_path):
+    def answer(customer_id, page_no, attempts, **_):
+        """Customer 1 has three pages, one of them flaky; 2 is forbidden, and 3 never answers."""
+        flaky = 503 if (page_no, attempts) == (2, 0) else 200
+        return {1: flaky, 2: 403, 3: None}[customer_id], 1, 3
+
+    download = downloader(
+        spark, tmp_path, answer, (1, 2, 3), max_attempts=2, pages_per_wave=2, allow_incomplete=True
     )
-    with stopped_before("wave=2", "fleetledger.plans.extract.download"):
+    with stopped_before("wave=3", "fleetledger.plans.extract.download"):
         download()
     saved = tuples(download(), "customer_id", "page_no", "response_id", "http_status")
 
     assert len({response_id for _, _, response_id, _ in saved}) == len(saved)
     assert [(customer, page_no, status) for customer, page_no, _, status in saved] == [
         *[(1, 1, 200), (1, 2, 503), (1, 2, 200), (1, 3, 200)],
-        *[(2, 1, 403), (3, 1, None), (3, 1, None)],
+        *[(2, 1, 403)] * 2,
+        *[(3, 1, None)] * 3,
     ]
     summary = tuples(
         extract_summary(spark, str(tmp_path)), "customer_id", "stop_reason", "records_kept"
