@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.concurrency import run_together
 from fleetledger.functions.text import parse_date
-from fleetledger.operators.joins import join_on
-from fleetledger.operators.rows import count_by, not_null
-from fleetledger.plans.reports.full import FULL_REPORT
+from fleetledger.operators.joins import join_on, semi_join
+from fleetledger.operators.rows import count_by, not_null, union_all
+from fleetledger.plans.reports.full import FULL_REPORT, LOOKUP_KEYS
 from fleetledger.plans.reports.lookups import weigh_advisories
 from fleetledger.plans.reports.template import HEADINGS
 from fleetledger.plans.support.lifecycle import bulletin_dates
 from fleetledger.sources.catalog import ADVISORY_ID, ELEMENT, UNIT
 from fleetledger.sources.tables import Tables, read_feeds, read_tables
+from fleetledger.workspace import stage
 
 _COLUMN_NAME = f"array{tuple(HEADINGS)}[place]"
 
@@ -98,8 +102,34 @@ def find_date_mismatches(
     )
 
 
+def _within_reach_of_null_keys(feeds: Tables) -> Tables:
+    """Narrow the feeds to the units whose row a null key can change, and to their lookup rows.
+
+    Such a unit lacks a key itself, or has an advisory or notice that lacks its bulletin's id.
+    """
+    units = feeds["hardware"]
+    lacks_key = F.expr("hw_instance_id IS NULL OR ne_instance_id IS NULL OR serial_number IS NULL")
+    keys = units.where(~lacks_key).select("arrival_no", *UNIT, "ne_instance_id")
+    reached = [
+        units.where(lacks_key),
+        semi_join(keys, feeds["advisories"].where(F.isnull(ADVISORY_ID)), ELEMENT),
+        semi_join(keys, feeds["eol_notices"].where(F.isnull("hw_eol_instance_id")), UNIT),
+    ]
+    numbers = stage(union_all(rows.select("arrival_no") for rows in reached))
+    hardware = stage(semi_join(units, numbers, ["arrival_no"]))
+    lookups = {
+        name: partial(stage, semi_join(feeds[name], hardware, key, nulls_match=True))
+        for name, key in LOOKUP_KEYS.items()
+    }
+    return {**feeds, "hardware": hardware, **run_together(units.sparkSession, lookups)}
+
+
 def find_inherited_cells(feeds: Tables) -> DataFrame:
-    """Return the cells of the full report that would read differently with strict keys."""
+    """Return the cells of the full report that would read differently with strict keys.
+
+    Only the few rows that a null key can reach are built both ways.
+    """
+    feeds = _within_reach_of_null_keys(feeds)
     cells = f"array({', '.join(HEADINGS)})"
     shown = FULL_REPORT.build(feeds).selectExpr("arrival_no", "customer_id", f"{cells} AS shown")
     strict = FULL_REPORT.build(feeds, nulls_match=False).selectExpr(

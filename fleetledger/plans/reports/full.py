@@ -15,9 +15,17 @@ from fleetledger.plans.reports.lookups import (
     first_milestones,
     scoped,
 )
-from fleetledger.sources.catalog import FEEDS
+from fleetledger.sources.catalog import ELEMENT, FEEDS, RAW_SERIAL, UNIT
 from fleetledger.sources.tables import Tables
 
+# The keys by which the customers' lookup feeds reach hardware.
+LOOKUP_KEYS = {
+    "network_elements": ELEMENT,
+    "advisories": ELEMENT,
+    "coverage": RAW_SERIAL,
+    "eol_notices": UNIT,
+}
+
 DEVICE = Lookup(
     "network_elements",
     columns=(
@@ -60,11 +68,14 @@ LIFECYCLE = Lookup(
 )
 
 
-def join_all_feeds(feeds: Tables, nulls_match: bool = True) -> DataFrame:
+def join_all_feeds(
+    feeds: Tables, nulls_match: bool = True, counts: DataFrame | None = None
+) -> DataFrame:
     """Add end-of-life dates, contract, device details and advisory counts to hardware.
 
     With ``nulls_match``, a unit without an id or serial receives the customer's first lookup row
-    that lacks it too. Advisories without an element are never counted.
+    that lacks it too. Advisories without an element are never counted. A caller that keeps the
+    ``counts`` of each element itself needs no advisories.
     """
     hardware = feeds["hardware"]
     unit = scoped(hardware, "hw_instance_id")
@@ -73,7 +84,8 @@ def join_all_feeds(feeds: Tables, nulls_match: bool = True) -> DataFrame:
 
     dates = first_milestones(feeds["eol_notices"], feeds["eol_bulletins"], nulls_match)
     contracts = first_contracts(feeds["coverage"])
-    counts = count_advisories(feeds["advisories"], feeds["advisory_bulletins"], nulls_match)
+    if counts is None:
+        counts = count_advisories(feeds["advisories"], feeds["advisory_bulletins"], nulls_match)
     # Both are already partitioned by element, and together they cost hardware one join, not two.
     devices = first_elements(feeds["network_elements"]).join(counts, element, "full")
 

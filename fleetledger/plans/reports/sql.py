@@ -41,15 +41,15 @@ def _rated_advisories(equals: str) -> str:
     return f"""
     SELECT a.* EXCLUDE (fetched_at), b.arrival_no AS bulletin_arrival_no, security_impact_rating
     FROM advisories a LEFT JOIN advisory_bulletins b
-        ON a.security_advisory_instance_id {equals} b.security_advisory_instance_id"""
+        ON a.security_advisory_instance_id {equals} b.security_advisory_instance_id
+    WHERE ne_instance_id IS NOT NULL AND EXISTS (FROM advisory_bulletins)"""
 
 
 def _advisory_counts(equals: str) -> str:
     return f"""
     SELECT customer_id, ne_instance_id, count(*) AS advisory_count,
         count(*) FILTER (security_impact_rating = 'Critical') AS critical_count
-    FROM ({_rated_advisories(equals)})
-    WHERE ne_instance_id IS NOT NULL AND EXISTS (FROM advisory_bulletins) GROUP BY ALL"""
+    FROM ({_rated_advisories(equals)}) GROUP BY ALL"""
 
 
 def _dated_notices(equals: str) -> str:

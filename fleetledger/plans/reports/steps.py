@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetledger.functions.text import device_name
 from fleetledger.operators.joins import fan_out_join, join_on
 from fleetledger.operators.ranking import rank_by_range
+from fleetledger.operators.rows import not_null
 from fleetledger.plans.reports.bridged import bridged_elements
 from fleetledger.plans.reports.export import export_report, read_snapshot
 from fleetledger.plans.reports.lookups import (
@@ -69,8 +70,9 @@ def join_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rated advisory rows that add up to the advisory counts."""
-    feeds = read_tables(spark, data_dir, "advisories", "advisory_bulletins")
-    return pair_with_bulletins(*feeds, ADVISORY_ID)
+    advisories, bulletins = read_tables(spark, data_dir, "advisories", "advisory_bulletins")
+    counted = not_null(advisories, "ne_instance_id").where(bulletins.exists())
+    return pair_with_bulletins(counted, bulletins, ADVISORY_ID)
 
 
 def join_eol_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:

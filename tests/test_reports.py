@@ -5,6 +5,7 @@ import json
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetledger.errors import EmptyFeedError, MissingFieldError, OutputExistsError
@@ -17,9 +18,20 @@ from fleetledger.plans.reports.from_pages import (
     find_snapshot,
 )
 from fleetledger.plans.reports.full import FULL_REPORT
+from fleetledger.plans.reports.lookups import advisory_summary
+from fleetledger.plans.reports.steps import join_severity
 from fleetledger.plans.reports.template import HEADINGS
 from fleetledger.sources.catalog import json_key
-from tests.building import FEBRUARY, JANUARY, MARCH, page, responses, rows_of, write_tables
+from tests.building import (
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    arrow_table,
+    page,
+    responses,
+    rows_of,
+    write_tables,
+)
 from tests.comparing import tuples
 from tests.stopping import stopped_before
 
@@ -178,6 +190,24 @@ def test_product_id_falls_back_only_if_its_column_is_absent(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("narrow_file", ["a", "z"])
+def test_a_column_exists_if_any_file_has_it(spark, tmp_path, narrow_file):
+    for name, rows in CASE.items():
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        pq.write_table(arrow_table(name, rows), folder / "m.parquet")
+        if name in ("hardware", "coverage", "advisories"):
+            bare = arrow_table(name, [{"arrival_no": 99, "customer_id": 2}]).select([0, 1])
+            pq.write_table(bare, folder / f"{narrow_file}.parquet")
+    feeds, _ = load_feeds(spark, str(tmp_path), FULL_REPORT)
+    assert tuples(FULL_REPORT.build(feeds).where("customer_id = 1"), *SHOWN) == FULL_ROWS
+
+
+def test_rated_advisory_rows_add_up_to_the_counts(spark, awkward_dir):
+    total = sum(row.advisory_count for row in advisory_summary(spark, awkward_dir).collect())
+    assert join_severity(spark, awkward_dir).count() == total
+
+
 @pytest.mark.parametrize(
     ("tables", "without", "error", "message"),
     [
@@ -213,6 +243,7 @@ def test_unusable_feeds_stop_the_export_without_output(
 @pytest.mark.parametrize("per_customer", [False, True])
 def test_snapshot_keeps_hardware_order_across_files(spark, tmp_path, settings, per_customer):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.shuffle.partitions": "8"})
     units = [(1 + (number % 10 == 0), number) for number in sorted(range(1, 301), key=str)]
     hardware = rows_of("customer_id arrival_no serial_number", *[(c, n, str(n)) for c, n in units])
     data_dir = write_tables(tmp_path / "in", {"hardware": hardware})
