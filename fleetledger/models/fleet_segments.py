@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetledger.errors import ModelError
-from fleetledger.models.common import Scored, categories, report_metrics
+from fleetledger.models.common import Scored, report_metrics
 from fleetledger.operators.joins import join_on
+from fleetledger.operators.ranking import rank_by_range
 from fleetledger.operators.rows import count_by, not_null
 from fleetledger.plans.reports.lookups import listed_elements
 from fleetledger.sources.tables import read_table
-from fleetledger.workspace import materialize, scratch_dir
+from fleetledger.workspace import materialize, scratch_dir, stage
 
 MAX_STARTS = 20
 
@@ -43,46 +44,68 @@ def _assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
     raise ModelError(f"k-means left a segment empty in each of {MAX_STARTS} starts")
 
 
-def segment_customers(network_elements: DataFrame, model_dir: str, segments: int = 8) -> Scored:
-    """Cluster customers by the shares of software types among their elements.
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """Build a sparse vector without Python. SQL can make one only by reading its stored form."""
+    stored = f"struct(0 AS type, {size} AS size, {indices} AS indices, {values} AS values)"
+    as_text = F.expr(f"to_json(struct({stored} AS vector))")
+    return F.from_json(as_text, StructType().add("vector", VectorUDT()))["vector"]
 
-    Every customer weighs the same, and equal profiles are clustered as one point. The centres
-    and sizes of the segments are saved in ``segments``.
-    """
-    elements = not_null(listed_elements(network_elements), "sw_type")
-    counts = materialize(count_by(elements, ["customer_id", "sw_type"], "elements"))
-    software_types = F.lit(categories(counts, "sw_type")).cast("array<string>")
-    shares = F.transform(
-        software_types,
-        lambda kind: F.coalesce(F.col("by_type")[kind], F.lit(0)) / F.col("element_count"),
+
+def _segment_of_each_customer(shares: DataFrame, segments: int) -> DataFrame:
+    types = stage(rank_by_range(shares.select("sw_type").distinct(), [], ["sw_type"], "type_no", 0))
+    customers = materialize(
+        join_on(shares, types, ["sw_type"])
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_list(F.struct("type_no", "share"))).alias("profile"))
     )
-    customers = (
-        counts.groupBy("customer_id")
+    features = _sparse_vector(types.count(), "profile.type_no", "profile.share")
+    profiles = count_by(customers, ["profile"], "customers").withColumn("features", features)
+    assigned = _assign_segments(materialize(profiles), segments).select("profile", "segment")
+    return stage(join_on(customers, assigned, ["profile"]).drop("profile"))
+
+
+def _distances(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Measure each profile against its centre: type by type where it has one, the rest in bulk."""
+    totals = centres.groupBy("segment").agg(
+        F.count("*").alias("types"), F.expr("sum(pow(mean_share, 2)) AS squares")
+    )
+    own_types = (
+        join_on(members, centres, ["segment", "sw_type"])
+        .groupBy("customer_id", "element_count", "segment")
         .agg(
-            F.sum("elements").alias("element_count"),
-            F.map_from_entries(F.collect_list(F.struct("sw_type", "elements"))).alias("by_type"),
+            F.count("*").alias("own_types"),
+            F.expr("sum(pow(mean_share, 2)) AS own_squares"),
+            F.expr("sum(pow(share - mean_share, 2)) AS apart"),
         )
-        .select("customer_id", "element_count", shares.alias("profile"))
     )
-    profiles = count_by(customers, ["profile"], "customers").withColumn(
-        "features", array_to_vector("profile")
+    lacking = "IF(own_types = types, 0, greatest(squares - own_squares, 0))"
+    return join_on(own_types, totals, ["segment"]).selectExpr(
+        "customer_id", "element_count", "segment", f"sqrt(apart + {lacking}) AS distance"
     )
-    assigned = _assign_segments(materialize(profiles), segments)
 
-    mean_profile = vector_to_array(
-        Summarizer.mean(F.col("features"), F.col("customers").cast("double"))
-    )
-    assigned.groupBy("segment").agg(
-        F.sum("customers").alias("customer_count"),
-        F.map_from_arrays(software_types, mean_profile).alias("centre"),
+
+def segment_customers(network_elements: DataFrame, model_dir: str, segments: int = 8) -> Scored:
+    """Cluster customers by the shares of software types among their elements.
+
+    Every customer weighs the same, and equal profiles are clustered as one point. Profiles are
+    sparse, so there may be any number of types. The table ``segments`` gets each segment's
+    ``customer_count`` and its centre, as the ``mean_share`` of every type that occurs in it.
+    """
+    elements = not_null(listed_elements(network_elements), "sw_type")
+    counts = count_by(elements, ["customer_id", "sw_type"], "elements")
+    fleets = counts.groupBy("customer_id").agg(F.sum("elements").alias("element_count"))
+    share = F.col("elements") / F.col("element_count")
+    shares = stage(join_on(counts, fleets, ["customer_id"]).withColumn("share", share))
+
+    assigned = _segment_of_each_customer(shares, segments)
+    members = join_on(shares, assigned, ["customer_id"])
+    sums = members.groupBy("segment", "sw_type").agg(F.sum("share").alias("shares"))
+    join_on(sums, count_by(assigned, ["segment"], "customer_count"), ["segment"]).selectExpr(
+        "segment", "customer_count", "sw_type", "shares / customer_count AS mean_share"
     ).write.parquet(f"{model_dir}/segments")
 
     centres = network_elements.sparkSession.read.parquet(f"{model_dir}/segments")
-    squares = "zip_with(profile, map_values(centre), (own, mean) -> pow(own - mean, 2))"
-    placed = join_on(assigned, centres, ["segment"]).selectExpr(
-        "profile", "segment", f"sqrt(aggregate({squares}, 0D, (sum, one) -> sum + one)) AS distance"
-    )
-    rows = materialize(join_on(customers, placed, ["profile"]).drop("profile"))
+    rows = materialize(_distances(members, centres))
     metrics = rows.selectExpr("count(*) AS customers", "avg(distance) AS mean_distance")
     return report_metrics(rows, metrics, model_dir)
 

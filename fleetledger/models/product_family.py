@@ -1,59 +1,102 @@
-"""Fill blank product families from the codes and descriptions of classified units."""
+"""Fill blank product families from the codes and descriptions of classified units.
+
+The classifier is naive Bayes. Its counts are tables and it scores by joins, so there may be any
+number of families and words.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.models.common import TEST_MODULUS, Scored, categories, report_metrics
-from fleetledger.operators.joins import join_on
+from fleetledger.models.common import TEST_MODULUS, Scored, report_metrics
+from fleetledger.operators.joins import fan_out_join, join_on
 from fleetledger.operators.rows import count_by
 from fleetledger.sources.tables import read_table
 from fleetledger.workspace import materialize, scratch_dir, stage
 
 INPUTS = ("product_id", "base_pid", "product_description", "item_description", "product_type")
-HASHED_FEATURES = 2**13
+_CODE_MARK = "base_pid="
 
 # A code that a family has never had should all but rule it out, hence hardly any smoothing.
 SMOOTHING = 0.001
 
 
 def _tokens() -> Column:
-    """The words of all inputs, and the base product code as a whole."""
+    """The words of all inputs, the base product code as a whole, and a token that all rows have."""
     words = F.regexp_extract_all(F.concat_ws(" ", *INPUTS), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_append(words, F.expr("'base_pid=' || coalesce(base_pid, '')"))
+    code = F.concat_ws("", F.lit(_CODE_MARK), "base_pid")
+    return F.array_union(words, F.array(code, F.lit("")))
 
 
-def fit_family_model(labelled: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes to hardware rows with a family; None if there are none.
+def fit_family_model(labelled: DataFrame, model_dir: str) -> None:
+    """Save how many rows of each family have each token, and each family's prior and smoothing.
 
     Equal rows are merged and weighted, so the fit grows with the catalogue, not with the fleet.
     """
-    examples = materialize(count_by(labelled, [*INPUTS, "product_family"], "weight"))
-    families = categories(examples, "product_family")
-    if not families:
-        return None
-    hashing = HashingTF(
-        inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+    examples = count_by(labelled, [*INPUTS, "product_family"], "weight")
+    counts = (
+        examples.withColumn("token", F.explode(_tokens()))
+        .groupBy("token", F.col("product_family").alias("family"))
+        .agg(F.sum("weight").alias("row_count"))
+    )
+    counts.write.parquet(f"{model_dir}/model/counts")
+
+    counts = labelled.sparkSession.read.parquet(f"{model_dir}/model/counts")
+    vocabulary = counts.select("token").distinct().count()
+    counts.groupBy("family").agg(
+        F.log(F.max("row_count")).alias("log_prior"),
+        (-F.log(F.sum("row_count") / SMOOTHING + vocabulary)).alias("log_unseen"),
+    ).write.parquet(f"{model_dir}/model/families")
+
+
+def _known_tokens(products: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the known ``tokens``, and as ``clues`` the code and the most telling one."""
+    spread = counts.groupBy("token").agg(
+        F.expr("struct(count(*) AS families, -sum(row_count) AS rarity, token) AS vagueness")
+    )
+    code = F.max(F.when(F.col("token").startswith(_CODE_MARK), F.col("token")))
+    clues = F.array_distinct(F.array_compact(F.array(code, F.min("vagueness")["token"])))
+    return (
+        join_on(products.withColumn("token", F.explode(_tokens())), spread, ["token"], "inner")
+        .groupBy(*INPUTS)
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"), clues.alias("clues"))
+    )
+
+
+def _classify(cases: DataFrame, counts: DataFrame, families: DataFrame) -> DataFrame:
+    """Choose for each distinct list of ``tokens`` among the families that have one of its clues."""
+    clues = cases.select("tokens", F.explode("clues").alias("token")).distinct()
+    candidates = fan_out_join(clues, counts.select("token", "family"), ["token"], "inner")
+    tried = candidates.select("tokens", "family").distinct()
+    tried = tried.withColumn("token", F.explode("tokens"))
+    evidence = (
+        join_on(tried, counts, ["token", "family"], "inner")
+        .groupBy("tokens", "family")
+        .agg(F.sum(F.log1p(F.col("row_count") / SMOOTHING)).alias("log_gain"))
+    )
+    score = F.expr("round(log_prior + size(tokens) * log_unseen + log_gain, 9) AS score")
+    scores = materialize(join_on(evidence, families, ["family"]).select("tokens", "family", score))
+    winners = scores.groupBy("tokens").agg(F.expr("max(struct(score, family)) AS best"))
+    return (
+        join_on(scores, winners, ["tokens"])
+        .groupBy("tokens", F.col("best.family").alias("predicted_family"))
+        .agg(F.expr("1 / sum(exp(score - best.score)) AS confidence"))
     )
-    indexing = StringIndexerModel.from_labels(families, "product_family", "label")
-    training = indexing.transform(hashing.transform(examples.withColumn("tokens", _tokens())))
-    classifier = NaiveBayes(smoothing=SMOOTHING, weightCol="weight").fit(training)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_family", labels=families)
-    return PipelineModel([hashing, classifier, naming])
 
 
 def predict_families(hardware: DataFrame, model_dir: str) -> DataFrame:
-    """Add ``predicted_family`` and ``confidence`` from a saved model, scoring equal inputs once."""
-    model = PipelineModel.load(f"{model_dir}/model")
-    products = hardware.select(*INPUTS).distinct().withColumn("tokens", _tokens())
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    predicted = stage(model.transform(products).select(*INPUTS, "predicted_family", confidence))
-    return join_on(hardware, predicted, INPUTS, nulls_match=True)
+    """Add ``predicted_family`` and ``confidence`` from a saved model, scoring equal inputs once.
+
+    Both are null only if the model was fitted to no rows.
+    """
+    counts, families = (
+        hardware.sparkSession.read.parquet(f"{model_dir}/model/{part}")
+        for part in ("counts", "families")
+    )
+    cases = stage(_known_tokens(hardware.select(*INPUTS).distinct(), counts))
+    predicted = join_on(cases, _classify(cases, counts, families), ["tokens"])
+    return join_on(hardware, stage(predicted.drop("tokens", "clues")), INPUTS, nulls_match=True)
 
 
 def impute_families(hardware: DataFrame, model_dir: str) -> Scored:
@@ -64,14 +107,8 @@ def impute_families(hardware: DataFrame, model_dir: str) -> Scored:
         .otherwise("train")
     )
     units = hardware.withColumn("split", split)
-    model = fit_family_model(units.where("split = 'train'"))
-    if model:
-        model.save(f"{model_dir}/model")
-        units = predict_families(units, model_dir)
-    else:
-        units = units.selectExpr(
-            "*", "string(NULL) AS predicted_family", "double(NULL) AS confidence"
-        )
+    fit_family_model(units.where("split = 'train'"), model_dir)
+    units = predict_families(units, model_dir)
     rows = materialize(
         units.select("arrival_no", "split", "product_family", "predicted_family", "confidence")
     )

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import join_on
-from fleetledger.operators.ranking import top_k
+from fleetledger.operators.ranking import rank_by_range, top_k
 from fleetledger.workspace import materialize
 
 ORDERINGS = 32
@@ -16,32 +16,27 @@ NEIGHBOURS = 2
 # Which min-hashes an ordering sorts by, counted from its own. No two orderings share a pair.
 _SORT_OFFSETS = (0, 1, 3, 7)
 
-SETS_PER_TASK = 1_000_000
 ITEMS_PER_SHARD = 10_000
 
 
-def _candidate_pairs(sketches: DataFrame, splits: int) -> DataFrame:
+def _candidate_pairs(sketches: DataFrame) -> DataFrame:
     """Sort the sets by their min-hashes in many ways, and pair each with those next to it.
 
     The more alike two sets are, the longer the prefix they tend to share, as in an LSH forest
     (Bawa, Condie and Ganesan, WWW 2005). Unlike buckets, this gives every set the same number of
-    candidates, however many sets are alike or identical. Each ordering is dealt into ``splits``
-    at random, so that it fits a task.
+    candidates, however many sets are alike or identical. Orderings are numbered range by range, so
+    the pairs are the same whatever the number of tasks.
     """
     prefix = [f"hashes[(ordering + {offset}) % {ORDERINGS}]" for offset in _SORT_OFFSETS]
     copies = sketches.selectExpr("*", f"explode(sequence(0, {ORDERINGS - 1})) AS ordering")
     placed = copies.selectExpr(
-        "owner",
-        "ordering",
-        f"pmod(xxhash64(owner, ordering), {splits}) AS split",
-        f"array({', '.join(prefix)}, xxhash64(ordering, owner)) AS place",
+        "owner", "ordering", f"array({', '.join(prefix)}, xxhash64(ordering, owner)) AS place"
     )
-    in_order = Window.partitionBy("ordering", "split").orderBy("place")
-    following = [F.lead("owner", step).over(in_order) for step in range(1, NEIGHBOURS + 1)]
+    ranked = materialize(rank_by_range(placed, ["ordering"], ["place"], "rank").drop("place"))
+    next_ranks = F.sequence(F.col("rank") + 1, F.col("rank") + NEIGHBOURS)
+    following = ranked.withColumn("rank", F.explode(next_ranks))
     return (
-        placed.select("owner", F.array(*following).alias("following"))
-        .select("owner", F.explode("following").alias("peer"))
-        .where("owner != peer")
+        following.join(ranked.withColumnRenamed("owner", "peer"), ["ordering", "rank"])
         .selectExpr("least(owner, peer) AS owner", "greatest(owner, peer) AS peer")
         .distinct()
     )
@@ -66,12 +61,7 @@ def _similarities(pairs: DataFrame, members: DataFrame, sizes: DataFrame, shards
 
 
 def most_similar(
-    rows: DataFrame,
-    owner: str,
-    item: str,
-    k: int,
-    sets_per_task: int = SETS_PER_TASK,
-    items_per_shard: int = ITEMS_PER_SHARD,
+    rows: DataFrame, owner: str, item: str, k: int, items_per_shard: int = ITEMS_PER_SHARD
 ) -> DataFrame:
     """Return for each ``owner`` up to ``k`` others whose sets of ``item`` are most like its own.
 
@@ -87,12 +77,8 @@ def most_similar(
             F.count("*").alias("size"), F.expr(f"array({min_hashes}) AS hashes")
         )
     )
-    sets, largest = sketches.selectExpr("greatest(count(*), 1)", "coalesce(max(size), 1)").first()
-
-    pairs = _candidate_pairs(sketches, math.ceil(sets / sets_per_task))
-    scored = _similarities(
-        pairs, members, sketches.drop("hashes"), math.ceil(largest / items_per_shard)
-    )
+    shards = math.ceil((sketches.agg(F.max("size")).first()[0] or 1) / items_per_shard)
+    scored = _similarities(_candidate_pairs(sketches), members, sketches.drop("hashes"), shards)
     both_ways = scored.selectExpr(
         f"stack(2, owner, peer, peer, owner) AS ({owner}, peer)", "similarity"
     )

@@ -9,10 +9,8 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from fleetledger.errors import ModelError
 from fleetledger.functions.sql import ELEMENTS, FINDINGS
 from fleetledger.models.asset_linkage import link_assets
-from fleetledger.models.common import MAX_CATEGORIES, categories
 from fleetledger.models.coverage_lapse import score_lapses
 from fleetledger.models.fleet_segments import segment_customers
 from fleetledger.models.likely_advisories import predict_advisories
@@ -144,9 +142,15 @@ def test_segments_are_a_stable_clustering(spark, large_sample_dir, tmp_path):
         assert row.distance == pytest.approx(
             distances[row.segment]
         ) and row.distance <= min(distances) + 0.01
-    for saved in spark.read.parquet(f"{tmp_path}/segments").collect():
-        assert saved.customer_count == len(members[saved.segment])
-        assert saved.centre == pytest.approx(dict(zip(kinds, centres[saved.segment])))
+    saved = {row[:3]: row[3] for row in tuples(spark.read.parquet(f"{tmp_path}/segments"))}
+    assert saved == pytest.approx(
+        {
+            (segment, len(members[segment]), kind): share
+            for segment, centre in enumerate(centres)
+            for kind, share in zip(kinds, centre)
+            if share
+        }
+    )
 
 
 @pytest.mark.parametrize("distinct_profiles", [0, 1, 3, 8, 9])
@@ -161,9 +165,25 @@ def test_few_profiles_leave_no_segment_empty(spark, tmp_path, distinct_profiles)
     assert segments[::2] == segments[1::2]
 
 
-def test_a_column_of_free_text_is_no_catalogue(spark):
-    with pytest.raises(ModelError, match="sw_type"):
-        categories(spark.range(MAX_CATEGORIES + 1).selectExpr("string(id) AS sw_type"), "sw_type")
+def test_thousands_of_families_are_all_learned(spark, tmp_path):
+    units = [
+        {"base_pid": f"P{n // 2}", "product_type": "Fan", "product_family": f"Family {n // 2}"}
+        for n in range(5_000)
+    ]
+    scored = impute_families(table(spark, "hardware", [*units, {}]), str(tmp_path))
+    assert scored.metrics == {"test_rows": 1_000, "test_accuracy": 1.0}
+    assert scored.rows.where("predicted_family IS NOT NULL").count() == 5_001
+
+
+def test_thousands_of_software_types_are_all_segmented(spark, tmp_path):
+    elements = [
+        {"customer_id": customer, "ne_instance_id": n, "sw_type": kind}
+        for customer in range(2_500)
+        for n, kind in enumerate([f"Own {customer}", *[f"Usual {customer % 8}"] * 3])
+    ]
+    rows = segment_customers(table(spark, "network_elements", elements), str(tmp_path)).rows
+    segments = tuples(rows, "segment")
+    assert (len(segments), len(set(segments))) == (2_500, 8)
 
 
 def test_suggestions_beat_the_commonest_advisories_of_the_type(spark, large_sample_dir, tmp_path):
@@ -290,12 +310,30 @@ def test_linkage_recovers_broken_links_and_leaves_strangers_apart(spark, tmp_pat
     assert weights["serial=same_batch, element=same, vacant=false"] < 0
 
 
+def test_namesakes_are_told_apart_by_the_rest_or_reported_as_a_tie(spark, tmp_path):
+    hardware = [{"hw_instance_id": n, "ne_instance_id": n} for n in (1, 2, 3)]
+    elements = rows_of(
+        "ne_instance_id hostname sw_type sw_version",
+        *[(n, "core", "OS", f"{n}.0") for n in (1, 2, 3)],
+        (None, "core", "OS", "2.0"),
+        (None, "core", "OS", "9.9"),
+        (None, "stranger", None, None),
+    )
+    feeds = {"hardware": hardware, "network_elements": elements, "coverage": []}
+    rows = link_assets(*[table(spark, *feed) for feed in feeds.items()], str(tmp_path)).rows
+    assert tuples(rows, "arrival_no", "partner_arrival_no", "tied_partners") == [
+        (4, 2, None), (5, None, 3), (6, None, None)
+    ]
+    assert tuples(rows, "arrival_no", "status")[1:] == [(5, "ambiguous"), (6, "no_candidate")]
+
+
 def test_linkage_gives_each_record_one_partner_of_its_own_customer(spark, awkward_dir, tmp_path):
     feeds = read_tables(spark, awkward_dir, "hardware", "network_elements", "coverage")
     rows = link_assets(*feeds, str(tmp_path)).rows.collect()
     owners = dict(tuples(feeds[0], "arrival_no", "customer_id"))
     assert len({(row.link_type, row.arrival_no) for row in rows}) == len(rows) > 0
-    assert all(0 <= row.match_probability <= 1 for row in rows)
+    rows = [row for row in rows if row.partner_arrival_no is not None]
+    assert rows and all(0 <= row.match_probability <= 1 for row in rows)
     assert all(
         owners[row.partner_arrival_no] == row.customer_id
         for row in rows

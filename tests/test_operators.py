@@ -206,10 +206,23 @@ def test_greedy_cover_stops_when_all_baskets_are_reached(spark, baskets):
     assert picks[-1][3:] == (len(baskets), 1.0)
 
 
-def test_similarities_stay_exact_when_sets_are_sharded_and_split(spark, baskets):
-    similar = most_similar(
-        members(spark, baskets), "basket", "item", 3, sets_per_task=30, items_per_shard=40
+def test_twins_are_found_however_many_tasks_share_an_ordering(spark, settings):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "40",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
     )
+    # Every two sets share 18 of their 20 items.
+    rows = spark.range(40_000).selectExpr(
+        "id DIV 20 AS basket", "pmod(hash(id DIV IF(id % 20 < 18, 40, 20), id % 20), 700) AS item"
+    )
+    best = most_similar(rows, "basket", "item", 1)
+    assert best.where("basket DIV 2 = peer DIV 2").count() >= 0.99 * 2_000
+
+
+def test_similarities_stay_exact_when_sets_are_sharded(spark, baskets):
+    similar = most_similar(members(spark, baskets), "basket", "item", 3, items_per_shard=40)
     found = defaultdict(list)
     for owner, _, peer, similarity in tuples(similar, "basket", "peer_rank", "peer", "similarity"):
         assert similarity == len(baskets[owner] & baskets[peer]) / len(
