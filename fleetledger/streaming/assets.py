@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetledger.functions.text import clean_serial
-from fleetledger.operators.joins import anti_join, fan_out_join, mark_matches, semi_join
-from fleetledger.operators.rows import union_all
-from fleetledger.plans.reports.full import FULL_REPORT
-from fleetledger.plans.reports.lookups import build_bridge
+from fleetledger.operators.joins import anti_join, fan_out_join
+from fleetledger.operators.rows import keep_first, not_null, union_all
+from fleetledger.plans.reports.full import ADVISORY_COUNTS, FULL_REPORT, LOOKUP_KEYS, join_all_feeds
+from fleetledger.plans.reports.lookups import build_bridge, count_advisories
 from fleetledger.sinks.stored_table import StoredTable
 from fleetledger.sources.catalog import (
     CLEAN_SERIAL,
@@ -18,36 +20,42 @@ from fleetledger.sources.catalog import (
     ELEMENT,
     RAW_SERIAL,
     SHARED_FEEDS,
-    UNIT,
 )
 from fleetledger.sources.tables import Tables, read_feeds
 from fleetledger.streaming.inputs import replay_tables
-from fleetledger.streaming.runner import recompute_into, stream_into
-from fleetledger.workspace import materialize, scratch_dir, stage
-
-# The keys by which lookup feeds reach hardware.
-_FEEDS_BY_KEY = {
-    ELEMENT: ("network_elements", "advisories"),
-    RAW_SERIAL: ("coverage",),
-    UNIT: ("eol_notices",),
-}
+from fleetledger.streaming.runner import Filing, Journal, recompute_into, stream_into
+from fleetledger.workspace import scratch_dir, stage
+
+# Hardware is filed under each key by which a lookup row can reach it.
+_HARDWARE_FILINGS = {key: f"hardware_by_{key[-1]}" for key in LOOKUP_KEYS.values()}
 _CLOCK_HOUR = "unix_date(date(fetched_at)) * 24L + hour(fetched_at)"
+_SLOT = (*CLEAN_SERIAL, "slot")
+
+
+def _report_filings(advisory_bulletins: DataFrame) -> dict[str, Filing]:
+    """Keep of a batch its hardware, the first row of each lookup key, and the advisory counts."""
+    filings = {name: Filing("hardware", key) for key, name in _HARDWARE_FILINGS.items()}
+    for name, key in LOOKUP_KEYS.items():
+        filings[name] = Filing(name, key, partial(keep_first, keys=key))
+    counting = partial(count_advisories, bulletins=advisory_bulletins)
+    return filings | {"advisories": Filing("advisories", ELEMENT, counting)}
 
 
-def _affected_report_rows(new: Tables, old: Tables, bulletins: Tables) -> DataFrame:
+def _affected_report_rows(journal: Journal, eol_bulletins: DataFrame) -> DataFrame:
     """Build the report rows of new hardware, and of old hardware that a new lookup row reaches."""
-    reached = old["hardware"]
-    for key, names in _FEEDS_BY_KEY.items():
-        arrivals = union_all(new[name].select(*key) for name in names)
-        reached = mark_matches(reached, arrivals, key, f"by_{key[-1]}", nulls_match=True)
-    reached = reached.where(" OR ".join(f"by_{key[-1]}" for key in _FEEDS_BY_KEY))
-    hardware = new["hardware"].unionByName(stage(reached.selectExpr(*new["hardware"].columns)))
-    lookups = {
-        name: new[name].unionByName(semi_join(old[name], hardware, key, nulls_match=True))
-        for key, names in _FEEDS_BY_KEY.items()
-        for name in names
+    affected = [journal.new(_HARDWARE_FILINGS[ELEMENT])]
+    for key, filing in _HARDWARE_FILINGS.items():
+        arrivals = [journal.new(name) for name, its_key in LOOKUP_KEYS.items() if its_key == key]
+        affected.append(journal.earlier(filing, union_all(arrivals)))
+    hardware = stage(union_all(affected).distinct())
+
+    feeds = {
+        name: journal.new(name).unionByName(journal.earlier(name, hardware)) for name in LOOKUP_KEYS
     }
-    return FULL_REPORT.build({"hardware": hardware, **lookups, **bulletins})
+    totals = [F.sum(column).alias(column) for column in ADVISORY_COUNTS.columns]
+    counts = feeds.pop("advisories").groupBy(*ELEMENT).agg(*totals)
+    report = replace(FULL_REPORT, join=partial(join_all_feeds, counts=counts))
+    return report.build({"hardware": hardware, "eol_bulletins": eol_bulletins, **feeds})
 
 
 def maintain_asset_report(feeds: Tables, output_dir: str, interval: str | None = None) -> DataFrame:
@@ -57,11 +65,13 @@ def maintain_asset_report(feeds: Tables, output_dir: str, interval: str | None =
     the table equals the full report of all rows so far, in whatever order they came.
     """
     spark = feeds["hardware"].sparkSession
-    streams = {name: feeds[name] for name in CUSTOMER_FEEDS}
-    bulletins = {name: feeds[name] for name in SHARED_FEEDS}
-    recompute = partial(_affected_report_rows, bulletins=bulletins)
-    table = StoredTable(spark, f"{output_dir}/asset_report", key=["arrival_no"])
-    return recompute_into(streams, recompute, table, interval)
+    return recompute_into(
+        {name: feeds[name] for name in CUSTOMER_FEEDS},
+        _report_filings(feeds["advisory_bulletins"]),
+        partial(_affected_report_rows, eol_bulletins=feeds["eol_bulletins"]),
+        StoredTable(spark, f"{output_dir}/asset_report", key=["arrival_no"]),
+        interval,
+    )
 
 
 def maintain_id_bridge(
@@ -89,7 +99,7 @@ def _slotted_lines(coverage: DataFrame) -> DataFrame:
     A unit then meets only lines that are close in time, however often its serial was fetched.
     """
     slots = f"shiftright({_CLOCK_HOUR} - 1, 1), shiftright({_CLOCK_HOUR} + 1, 1)"
-    return coverage.withColumn("serial", clean_serial()).selectExpr(
+    return not_null(coverage.withColumn("serial", clean_serial()), "serial").selectExpr(
         *CLEAN_SERIAL,
         f"explode(array({slots})) AS slot",
         "arrival_no AS coverage_arrival_no",
@@ -99,15 +109,13 @@ def _slotted_lines(coverage: DataFrame) -> DataFrame:
     )
 
 
-def _affected_matches(new: Tables, old: Tables) -> DataFrame:
+def _affected_matches(journal: Journal) -> DataFrame:
     """Match the new units, and again the old ones near which a new contract line has landed."""
-    slot = [*CLEAN_SERIAL, "slot"]
-    new_lines = _slotted_lines(new["coverage"])
-    reached = stage(semi_join(_slotted_units(old["hardware"]), new_lines, slot))
-    units = _slotted_units(new["hardware"]).unionByName(reached)
-    lines = new_lines.unionByName(semi_join(_slotted_lines(old["coverage"]), units, slot))
+    new_lines = journal.new("lines")
+    units = stage(journal.new("units").unionByName(journal.earlier("units", new_lines)))
+    lines = new_lines.unionByName(journal.earlier("lines", units))
     within_an_hour = "abs(coverage_fetched_at - fetched_at) <= INTERVAL 1 HOUR"
-    matches = materialize(fan_out_join(units, lines, slot, "inner").where(within_an_hour))
+    matches = stage(fan_out_join(units, lines, _SLOT, "inner").where(within_an_hour))
     return union_all([matches, anti_join(units, matches, ["arrival_no"])]).select(
         "arrival_no", "coverage_arrival_no", *RAW_SERIAL, "contract_number", "coverage_status"
     )
@@ -122,7 +130,11 @@ def match_contracts(
     """
     table = StoredTable(hardware.sparkSession, f"{output_dir}/contract_matches", ["arrival_no"])
     streams = {"hardware": hardware, "coverage": coverage}
-    return recompute_into(streams, _affected_matches, table, interval)
+    filings = {
+        "units": Filing("hardware", _SLOT, _slotted_units),
+        "lines": Filing("coverage", _SLOT, _slotted_lines),
+    }
+    return recompute_into(streams, filings, _affected_matches, table, interval)
 
 
 def stream_asset_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,34 +9,47 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.concurrency import run_together
+from fleetledger.folders import size_in_bytes
 from fleetledger.sources.catalog import SCHEMAS
 from fleetledger.sources.tables import read_table, table_path
 from fleetledger.workspace import scratch_dir
 
+BYTES_PER_BATCH = 16 * 2**30
 
-def watch_folder(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
-    """Stream the Parquet files that land in a folder, with the schema declared for ``name``."""
+
+def watch_folder(
+    spark: SparkSession, path: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """Stream the Parquet files that land in a folder, with the schema declared for ``name``.
+
+    A batch takes as many files as fit ``bytes_per_batch``, and at least one.
+    """
     return (
         spark.readStream.schema(SCHEMAS[name])
         # By default a file more than a week older than the newest would be passed over.
-        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
+        .options(maxBytesPerTrigger=bytes_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
         .parquet(path)
     )
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """Stream a landed table in about ``batches`` batches, to backfill a streaming job.
+def replay_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    batches: int = 3,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> DataFrame:
+    """Stream a landed table to backfill a job, in about ``batches`` batches, or more if large.
 
     The table is streamed where it lies. Only one with too few files is first cut into slices in
     the shared folder, with its rows and their order unchanged.
     """
     path, table = table_path(data_dir, name), read_table(spark, data_dir, name)
-    files = len(table.inputFiles())
-    if files < batches:
+    if len(table.inputFiles()) < batches:
         path = scratch_dir(spark, f"replay-{name}")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return watch_folder(spark, path, name, math.ceil(files / batches))
+    share = math.ceil(size_in_bytes(spark, path) / batches)
+    return watch_folder(spark, path, name, min(share, bytes_per_batch))
 
 
 def replay_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:

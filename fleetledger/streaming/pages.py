@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.operators.joins import semi_join
 from fleetledger.plans.extract.progress import read_envelopes, track_progress
 from fleetledger.sinks.stored_table import StoredTable
 from fleetledger.sources.catalog import PAGE, RESPONSES, RUN_FEED
 from fleetledger.sources.responses import parse_responses, raw_records, unnest
-from fleetledger.sources.tables import Tables
 from fleetledger.streaming.inputs import replay_table
-from fleetledger.streaming.runner import first_deliveries, recompute_into, run_batches, stream_into
+from fleetledger.streaming.runner import (
+    Filing,
+    Journal,
+    first_deliveries,
+    recompute_into,
+    run_batches,
+    stream_into,
+)
 from fleetledger.workspace import materialize, scratch_dir
 
 
@@ -48,12 +53,17 @@ def maintain_progress(
 ) -> DataFrame:
     """Keep in ``extract_progress`` how many due pages each run's feeds have, and return it."""
 
-    def affected_feeds(new: Tables, old: Tables) -> DataFrame:
-        earlier = semi_join(old[RESPONSES], new[RESPONSES], RUN_FEED)
-        return track_progress(new[RESPONSES].unionByName(earlier))
+    def affected_feeds(journal: Journal) -> DataFrame:
+        new = journal.new(RESPONSES)
+        return track_progress(new.unionByName(journal.earlier(RESPONSES, new)))
 
-    table = StoredTable(responses.sparkSession, f"{output_dir}/extract_progress", key=RUN_FEED)
-    return recompute_into({RESPONSES: read_envelopes(responses)}, affected_feeds, table, interval)
+    return recompute_into(
+        {RESPONSES: read_envelopes(responses)},
+        {RESPONSES: Filing(RESPONSES, RUN_FEED, lambda envelopes: envelopes.distinct())},
+        affected_feeds,
+        StoredTable(responses.sparkSession, f"{output_dir}/extract_progress", key=RUN_FEED),
+        interval,
+    )
 
 
 def maintain_api_health(

@@ -9,16 +9,21 @@ No job sets a watermark: a row counts however late it comes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.operators.joins import semi_join
 from fleetledger.operators.rows import union_all
+from fleetledger.shipping import ship_package
 from fleetledger.sinks.stored_table import StoredTable
 from fleetledger.sources.tables import Tables
-from fleetledger.workspace import is_local
+from fleetledger.workspace import is_local, stage, temporary_stages
 
 # State is never evicted, so it has to live on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
@@ -28,8 +33,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Up to this many customers of a batch are pushed into Parquet scans as a filter.
-MAX_FILTERED_CUSTOMERS = 1_000
+# A journal files its rows in so many buckets, and spreads a customer over a few adjacent ones.
+BUCKETS = 4096
+BUCKETS_PER_CUSTOMER = 8
 
 
 @contextmanager
@@ -49,14 +55,22 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def _thin_out(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = pa.table(batch.select(key)).append_column("row", pa.array(range(len(batch))))
+        firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])
+        yield batch.take(firsts["row_min"].combine_chunks())
+
+
 def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pass on the first row of each key, and drop its repeats however late they come.
 
-    Unlike an aggregation, deduplicating a stream reduces nothing before its shuffle. A first step
-    salted by input task therefore thins out a flood of copies before the rest meet.
+    That takes one shuffle, and a state that holds each key once. Unlike an aggregation, it reduces
+    nothing before the shuffle, so a flood of copies is first thinned out where it is read.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id())
-    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+    ship_package(stream.sparkSession)
+    thinned = stream.mapInArrow(partial(_thin_out, key=list(key)), stream.schema)
+    return thinned.dropDuplicates(list(key))
 
 
 def run_batches(
@@ -70,13 +84,18 @@ def run_batches(
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped; without, it
     ends when it has caught up with the files that are there.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_stages(batch.sparkSession):
+            handle(batch, batch_id + 1)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _state_defaults(stream.sparkSession):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
-            .foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
+            .foreachBatch(handle_and_tidy)
             .start()
         )
     try:
@@ -97,40 +116,83 @@ def stream_into(stream: DataFrame, table: StoredTable, interval: str | None = No
     return table.read()
 
 
-def _of_same_customers(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrow ``history`` to the batch's customers if they are few, which skips most row groups."""
-    customers = batch.select("customer_id").distinct().take(MAX_FILTERED_CUSTOMERS + 1)
-    if not 0 < len(customers) <= MAX_FILTERED_CUSTOMERS:
-        return history
-    return history.where(f"customer_id IN ({', '.join(str(row[0]) for row in customers)})")
+def _bucket(key: Sequence[str]) -> Column:
+    """The bucket of a key whose first column is the customer."""
+    customer, *rest = key
+    spread = F.pmod(F.hash(*rest), F.lit(BUCKETS_PER_CUSTOMER))
+    return (F.pmod(F.hash(customer), F.lit(BUCKETS)) + spread) % BUCKETS
+
+
+@dataclass(frozen=True)
+class Filing:
+    """What a job keeps of a stream, and the key it will look that up by."""
+
+    stream: str
+    key: Sequence[str]
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
+class Journal:
+    """What each batch has filed, sorted into buckets so that a lookup reads only those it needs."""
+
+    def __init__(self, spark: SparkSession, path: str, filings: Mapping[str, Filing]):
+        self._table = StoredTable(spark, path, partition_by=["filing"], cluster_by=["bucket"])
+        self._filings = filings
+
+    def file(self, batch: Tables, version: int) -> None:
+        """Store a batch, given by stream name, and make it the current one."""
+        reduced = {name: each.reduce(batch[each.stream]) for name, each in self._filings.items()}
+        self._columns = {name: rows.columns for name, rows in reduced.items()}
+        filed = union_all(
+            rows.withColumns({"filing": F.lit(name), "bucket": _bucket(self._filings[name].key)})
+            for name, rows in reduced.items()
+        )
+        self._table.write(filed, version)
+        self._current = self._table.read_changes(version)
+        self._earlier = self._table.read(version - 1) if version > 1 else None
+
+    def _filed_as(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("filing") == name).selectExpr(*self._columns[name])
+
+    def new(self, name: str) -> DataFrame:
+        """Return what the current batch has filed under ``name``."""
+        return self._filed_as(name, self._current)
+
+    def earlier(self, name: str, wanted: DataFrame) -> DataFrame:
+        """Return what earlier batches filed for the keys of ``wanted``. Null keys match."""
+        key = self._filings[name].key
+        buckets = [] if self._earlier is None else wanted.select(_bucket(key)).distinct().collect()
+        if not buckets:
+            return self.new(name).limit(0)
+        touched = self._earlier.where(f"bucket IN ({','.join(str(row[0]) for row in buckets)})")
+        return semi_join(self._filed_as(name, touched), wanted, key, nulls_match=True)
 
 
 def recompute_into(
     streams: Tables,
-    recompute: Callable[[Tables, Tables], DataFrame],
+    filings: Mapping[str, Filing],
+    recompute: Callable[[Journal], DataFrame],
     table: StoredTable,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep a table current whose rows a later arrival can overturn, and return it.
 
     Spark's own stream joins can neither take back a row nor split a hot key. Here each batch is
-    appended to a journal instead. ``recompute(new, old)`` gets the batch and the earlier rows,
-    both by stream name, and returns the rows of the keys that the batch affects, for an upsert.
+    reduced into a journal instead. ``recompute`` looks up in it what the batch bears on, and
+    returns the rows of the affected keys, for an upsert.
     """
-    journal = StoredTable(table.spark, f"{table.path}/journal", partition_by=["stream"])
+    journal = Journal(table.spark, f"{table.path}/journal", filings)
     tagged = union_all(stream.withColumn("stream", F.lit(name)) for name, stream in streams.items())
 
-    def by_stream(rows: DataFrame) -> Tables:
-        return {
-            name: rows.where(F.col("stream") == name).selectExpr(*stream.columns)
+    def update(batch: DataFrame, version: int) -> None:
+        if len(filings) > 1:
+            batch = stage(batch)
+        by_stream = {
+            name: batch.where(F.col("stream") == name).selectExpr(*stream.columns)
             for name, stream in streams.items()
         }
-
-    def update(batch: DataFrame, version: int) -> None:
-        journal.write(batch, version)
-        new = journal.read_changes(version)
-        old = _of_same_customers(journal.read(version - 1), new) if version > 1 else new.limit(0)
-        table.write(recompute(by_stream(new), by_stream(old)), version)
+        journal.file(by_stream, version)
+        table.write(recompute(journal), version)
 
     run_batches(tagged, update, f"{table.path}/checkpoint", interval)
     return table.read()

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from fleetledger.operators.joins import BROADCAST_BYTES, broadcast_if_small, fan_out_join
 from fleetledger.operators.ranking import block_of, rank_by_range, rank_within, top_k
-from fleetledger.plans.extract.scan import scan_records
+from fleetledger.plans.extract import scan
 from fleetledger.plans.reports.bridged import BRIDGED_REPORT
+from fleetledger.plans.reports.from_pages import explain_runs
 from fleetledger.plans.reports.full import FULL_REPORT
 from fleetledger.plans.security.exposure import top_exposed_elements
 from fleetledger.sources.responses import feed_pages
 from fleetledger.sources.tables import read_feeds, read_responses
-from tests.comparing import executed_plan
+from fleetledger.streaming.runner import Filing, Journal
+from fleetledger.workspace import stage
+from tests.comparing import executed_nodes, executed_plan
 
 
 @pytest.fixture
@@ -102,9 +105,39 @@ def test_top_k_is_cut_before_the_shuffle(spark):
     )
 
 
-def test_a_scan_reads_the_bodies_once(spark, sample_dir, as_if_large):
-    plan = executed_plan(scan_records(read_responses(spark, sample_dir)))
-    assert plan.count("FileScan") == plan.count("parseJson") == 1
+@pytest.fixture
+def staged(monkeypatch):
+    """The tables that reading pages stages."""
+    tables = []
+    monkeypatch.setattr(scan, "stage", lambda rows: tables.append(rows) or stage(rows))
+    return tables
+
+
+def test_a_scan_parses_bodies_once_and_shuffles_records_once(
+    spark, sample_dir, as_if_large, staged
+):
+    records = scan.scan_records(read_responses(spark, sample_dir))
+    (decoding,) = map(executed_plan, staged)
+    assert decoding.count("FileScan") == decoding.count("parseJson") == 1
+    assert "Exchange" not in decoding
+    shuffled = [node.schema().fieldNames() for node in executed_nodes(records, "Exchange")]
+    assert sum("records" in list(columns) for columns in shuffled) == 1
+
+
+def test_explaining_runs_stages_no_record_values(spark, sample_dir, staged):
+    explain_runs(read_responses(spark, sample_dir))
+    assert [name for rows in staged for name, kind in rows.dtypes if "array" in kind] == ["keys"]
+
+
+def test_a_small_batch_reads_only_its_buckets_of_a_long_journal(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), {"lines": Filing("lines", ["customer_id", "key"])})
+    for version in (1, 2, 3):
+        rows = spark.range(200_000 if version < 3 else 1)
+        journal.file({"lines": rows.selectExpr("id % 5000 AS customer_id", "id AS key")}, version)
+    earlier = journal.earlier("lines", journal.new("lines"))
+    scans = executed_nodes(earlier, "Scan parquet")
+    assert earlier.count() == 2
+    assert 2 <= sum(node.metrics().apply("numOutputRows").value() for node in scans) < 20_000
 
 
 def test_feed_and_status_filters_reach_the_files(spark, sample_dir, as_if_large):

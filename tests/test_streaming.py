@@ -119,3 +119,13 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir,
     assert stream_into(stream, StoredTable(spark, str(tmp_path))).count() == 3
     assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+    assert [store.name for store in tmp_path.glob("checkpoint/state/*")] == ["0"]
+
+
+def test_a_batch_is_bounded_by_bytes(spark, awkward_dir, tmp_path):
+    advisories = spark.read.parquet(f"{awkward_dir}/advisories.parquet")
+    advisories.repartition(5).write.parquet(f"{tmp_path}/advisories.parquet")
+    sizes = []
+    stream = replay_table(spark, str(tmp_path), "advisories", batches=1, bytes_per_batch=1)
+    run_batches(stream, lambda batch, _: sizes.append(batch.count()), f"{tmp_path}/checkpoint")
+    assert sizes == [80] * 5
