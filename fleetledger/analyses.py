@@ -1,13 +1,13 @@
 """The jobs that only compute a table, by name. ``fleetledger analyze`` runs and saves them."""
 
 from fleetledger.plans.extract import fields, overlaps, progress, scan
-from fleetledger.plans.history import changes
+from fleetledger.plans.history import changes, health
 from fleetledger.plans.identity import element_links, typos
 from fleetledger.plans.profiling import counts, fleets, sketches
 from fleetledger.plans.quality import duplicates, links, report_accuracy
 from fleetledger.plans.reports import from_pages, lookups, overlapping_fields, steps
-from fleetledger.plans.security import campaigns, exposure, releases
-from fleetledger.plans.support import coverage, lifecycle
+from fleetledger.plans.security import campaigns, exposure, releases, upgrades
+from fleetledger.plans.support import coverage, lifecycle, retired
 
 ANALYSES = {
     analysis.__name__: analysis
@@ -54,6 +54,7 @@ ANALYSES = {
         exposure.site_severity_matrix,
         exposure.advisory_reach,
         releases.software_release_lag,
+        upgrades.upgrade_targets,
         campaigns.patch_campaign_cover,
         campaigns.advisory_association_rules,
         coverage.uncovered_assets,
@@ -61,12 +62,14 @@ ANALYSES = {
         coverage.contract_renewal_calendar,
         coverage.superseded_contracts,
         coverage.coverage_beyond_support,
+        retired.retired_serial_contracts,
         lifecycle.end_of_support_forecast,
         lifecycle.device_support_ends,
         lifecycle.asset_risk_register,
         changes.snapshot_diff,
         changes.advisory_remediation_times,
         changes.software_upgrade_paths,
+        health.fleet_health_trend,
         element_links.asset_identity_clusters,
         element_links.transitive_bridge,
         typos.fuzzy_serial_matches,

@@ -20,6 +20,7 @@ from fleetledger.models.likely_advisories import predict_advisories
 from fleetledger.models.product_family import impute_families
 from fleetledger.plans.extract.download import download_feeds
 from fleetledger.plans.extract.landing import land_records
+from fleetledger.plans.extract.latest import land_extracts
 from fleetledger.plans.extract.progress import save_resume_plan
 from fleetledger.plans.extract.scan import save_records
 from fleetledger.plans.history.coverage import refresh_coverage
@@ -36,7 +37,7 @@ from fleetledger.sources.service import ServiceClient, ServiceSettings, fetch_pa
 from fleetledger.sources.tables import read_responses, read_table, read_tables, table_path
 from fleetledger.streaming.advisories import maintain_advisory_counts, raise_critical_alerts
 from fleetledger.streaming.assets import maintain_asset_report, maintain_id_bridge, match_contracts
-from fleetledger.streaming.inputs import watch_folder
+from fleetledger.streaming.inputs import BYTES_PER_BATCH, watch_folder
 from fleetledger.streaming.pages import ingest_pages, maintain_api_health, maintain_progress
 
 log = logging.getLogger(__name__)
@@ -65,7 +66,16 @@ def _download(spark: SparkSession, args: Namespace) -> None:
     )
     connect = partial(ServiceClient, ServiceSettings(args.base_url, args.token_url))
     fetch = partial(fetch_pages, connect=connect, connections=args.connections)
-    download_feeds(runs, fetch, args.output, args.feeds)
+    download_feeds(
+        runs, fetch, args.output, args.feeds, args.attempts, allow_incomplete=args.allow_incomplete
+    )
+    if args.land_to:
+        land_extracts(read_responses(spark, args.output), args.land_to)
+
+
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Write each customer's latest complete run as feed tables, and print their folder."""
+    print(land_extracts(read_responses(spark, args.input), args.output).data_dir)
 
 
 def _scan(spark: SparkSession, args: Namespace) -> None:
@@ -87,7 +97,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run_reports(spark: SparkSession, args: Namespace) -> None:
-    """Export a CSV snapshot for each run in the saved responses that has none yet."""
+    """Export a CSV snapshot for each run in the saved responses that lacks a current one."""
     options = RunOptions(args.strict_keys, args.merge_overlaps, args.refuse_truncated)
     export_run_reports(read_responses(spark, args.input), args.output, args.report, options)
 
@@ -144,7 +154,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that land in the input tables' folders."""
     job, streamed, static = STREAMS[args.name]
     streams = [
-        watch_folder(spark, table_path(args.input, name), name, args.files_per_batch)
+        watch_folder(spark, table_path(args.input, name), name, args.bytes_per_batch)
         for name in streamed
     ]
     job(
@@ -170,7 +180,12 @@ def _sql_count(spark: SparkSession, args: Namespace) -> None:
 
 # Each subcommand with the function that carries it out and the options it takes.
 COMMANDS = {
-    "download": (_download, "customers output base-url token-url run-time feeds connections"),
+    "download": (
+        _download,
+        "customers output base-url token-url run-time feeds connections attempts allow-incomplete"
+        " land-to",
+    ),
+    "land": (_land, "input output"),
     "scan": (_scan, "input output feeds"),
     "report": (_report, "input output run-time bridged strict-keys per-customer"),
     "run-reports": (
@@ -181,7 +196,7 @@ COMMANDS = {
     "update": (_update, "input output"),
     "analyze": (_analyze, "input output"),
     "train": (_train, "input output"),
-    "stream": (_stream, "input output interval files-per-batch"),
+    "stream": (_stream, "input output interval bytes-per-batch"),
     "sql-copy": (_sql_copy, "table output split-column parts"),
     "sql-count": (_sql_count, "tables"),
 }
@@ -195,7 +210,10 @@ OPTIONS = {
     "customers": {"required": True, "help": "a Parquet table with a customer_id column"},
     "base-url": {"required": True, "help": "what the feeds' endpoints are appended to"},
     "token-url": {"required": True, "help": "where credentials are traded for a token"},
-    "connections": {"type": int, "default": 8, "help": "each asks for one page a second"},
+    "connections": {"type": int, "default": 8, "help": "how many requests run at once"},
+    "attempts": {"type": int, "default": 3, "help": "how often this call asks for a failing page"},
+    "allow-incomplete": {"action": "store_true", "help": "only warn of feeds that were cut short"},
+    "land-to": {"help": "a folder in which to land the latest complete runs afterwards"},
     "bridged": {
         "dest": "report",
         "action": "store_const",
@@ -208,7 +226,7 @@ OPTIONS = {
     "merge-overlaps": {"action": "store_true", "help": "fill fields that two feeds carry"},
     "refuse-truncated": {"action": "store_true", "help": "reject runs that were cut short"},
     "interval": {"help": "such as '1 minute'; without it the job ends once it has caught up"},
-    "files-per-batch": {"type": int, "default": 1_000},
+    "bytes-per-batch": {"type": int, "default": BYTES_PER_BATCH, "help": "of each input table"},
     "table": {"required": True},
     "tables": {"required": True, "nargs": "+"},
     "split-column": {"required": True, "help": "a number or date to divide the read by"},

@@ -1,5 +1,6 @@
 """What the extract jobs compute, stated plainly in DuckDB SQL. The tests compare the two."""
 
+from fleetledger.sources.catalog import FEEDS, is_id, json_key
 from fleetledger.sources.sql import LINKING_FIELDS, PAGES, id_of
 
 PAGED_SCAN_SQL = f"""
@@ -172,3 +173,37 @@ SELECT customer_id, run_at, feed, page_no, count(*) AS record_count,
     min(record_pos) FILTER (repeated) AS first_repeated_pos
 FROM marked GROUP BY ALL HAVING repeated_count > 0
 """
+
+
+def _landed_field(column: str) -> str:
+    feeds = [name for name, feed in FEEDS.items() if column in feed.columns]
+    value = id_of(json_key(column)) if is_id(column) else f"record ->> '{json_key(column)}'"
+    return f"CASE WHEN feed IN {feeds} THEN {value} END AS {column}"
+
+
+_LANDED_FIELDS = dict.fromkeys(column for feed in FEEDS.values() for column in feed.columns)
+
+# Without arrival_no, whose values are not fixed.
+LATEST_COMPLETE_RECORDS_SQL = f"""
+WITH {PAGES},
+complete AS (
+    SELECT customer_id, run_at FROM ({EXTRACT_SUMMARY_SQL})
+    WHERE feed IN {list(FEEDS)} AND pages_ignored = 0
+        AND (stop_reason = 'last_page' OR (stop_reason, stop_page) = ('empty_page', 1))
+    GROUP BY ALL HAVING count(*) = 7
+    INTERSECT
+    SELECT customer_id, run_at FROM kept
+    WHERE feed = 'hardware' AND list_contains(json_keys(record), 'serialNumber')),
+latest AS (SELECT customer_id, max(run_at) AS run_at FROM complete GROUP BY ALL)
+SELECT feed, customer_id, record_no, run_at, {", ".join(map(_landed_field, _LANDED_FIELDS))},
+    fetched_at
+FROM kept JOIN latest USING (customer_id, run_at)
+JOIN good_pages USING (customer_id, run_at, feed, page_no)
+QUALIFY feed NOT LIKE '%bulletins' OR 1 = rank() OVER (
+    PARTITION BY feed, security_advisory_instance_id, hw_eol_instance_id
+    ORDER BY run_at DESC, customer_id)
+"""
+
+FEEDS_READ_IN_FULL = f"""(
+    SELECT customer_id, run_at, feed FROM ({EXTRACT_SUMMARY_SQL})
+    WHERE stop_reason = 'last_page' AND pages_ignored = 0)"""

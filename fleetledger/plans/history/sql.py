@@ -1,6 +1,8 @@
 """What the history jobs compute, stated plainly in DuckDB SQL. The tests compare the two."""
 
-from fleetledger.functions.sql import first_rows
+from fleetledger.functions.sql import IS_ACTIVE, date_of, first_rows
+from fleetledger.plans.extract.sql import FEEDS_READ_IN_FULL
+from fleetledger.plans.reports.sql import ASSET_REPORT_FROM_PAGES_SQL, OPTIONAL_ENRICHMENT_SQL
 from fleetledger.sources.sql import PAGES, id_of
 
 _UNIT_RECORDS = f"""
@@ -124,3 +126,25 @@ SELECT customer_id, advisory AS security_advisory_instance_id,
     avg(epoch(closed) - epoch(opened)) / 86400 AS mean_days_to_close
 FROM spells GROUP BY ALL
 """
+
+FLEET_HEALTH_TREND_SQL = f"""
+WITH measures(measure, lookup, needed) AS (VALUES
+    ('covered', 'coverage', ['hardware', 'coverage']),
+    ('critical', 'advisories', ['hardware', 'advisories', 'advisory_bulletins']),
+    ('unsupported', 'eol_notices', ['hardware', 'eol_notices', 'eol_bulletins'])),
+whole AS (SELECT customer_id, run_at, list(feed) AS feeds FROM {FEEDS_READ_IN_FULL} GROUP BY ALL),
+shares AS (
+    SELECT customer_id, run_at, measure, count(*) AS unit_count,
+        count(*) FILTER (CASE measure
+            WHEN 'covered' THEN {IS_ACTIVE}
+            WHEN 'critical' THEN critical_security_advisories NOT IN ('', '0')
+            ELSE {date_of("last_date_of_support")} < run_at::DATE END) AS hit_count,
+        hit_count / unit_count AS hit_share
+    FROM ({ASSET_REPORT_FROM_PAGES_SQL})
+    JOIN ({OPTIONAL_ENRICHMENT_SQL}) USING (customer_id, run_at)
+    JOIN whole USING (customer_id, run_at)
+    JOIN measures ON list_has_all(feeds, needed) AND lookup NOT IN split(skipped_feeds, ',')
+    GROUP BY customer_id, run_at, measure)
+SELECT *, lag(run_at) OVER in_time AS previous_run_at, lag(hit_share) OVER in_time AS previous_share
+FROM shares WINDOW in_time AS (PARTITION BY customer_id, measure ORDER BY run_at)
+"""

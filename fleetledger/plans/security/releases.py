@@ -16,6 +16,15 @@ from fleetledger.workspace import materialize, stage
 SOFTWARE = ("sw_type", "sw_version")
 
 
+def versioned_elements(network_elements: DataFrame) -> DataFrame:
+    """Return the listed elements that have a software type, and a number in their version."""
+    return (
+        listed_elements(network_elements)
+        .where("sw_type IS NOT NULL AND sw_version RLIKE '[0-9]'")
+        .select(*ELEMENT, *SOFTWARE)
+    )
+
+
 def _rank_versions(elements: DataFrame) -> DataFrame:
     """Return each spelling of a version with the number of higher releases of its type."""
     versions = elements.select(*SOFTWARE).distinct().withColumn("release", release_numbers())
@@ -36,11 +45,7 @@ def measure_release_lag(network_elements: DataFrame) -> DataFrame:
 
     Only distinct releases are ranked; elements get their ranks by a join.
     """
-    elements = materialize(
-        listed_elements(network_elements)
-        .where("sw_type IS NOT NULL AND sw_version RLIKE '[0-9]'")
-        .select(*ELEMENT, *SOFTWARE)
-    )
+    elements = materialize(versioned_elements(network_elements))
     ranked = join_on(elements, _rank_versions(elements), SOFTWARE)
     own_release = ["customer_id", "sw_type", "releases_behind"]
     own_ranks = rank_within(

@@ -97,3 +97,24 @@ FROM members a JOIN members c USING (customer_id, ne_instance_id) WHERE a.id !=
 GROUP BY a.id, c.id, a.total, a.baskets, c.baskets
 HAVING pair_count >= 2 AND support >= 0.002 AND confidence >= 0.5
 """
+
+UPGRADE_TARGETS_SQL = f"""
+WITH scanned AS (
+    SELECT customer_id, ne_instance_id, sw_type, sw_version, releases_behind,
+        coalesce(list(security_advisory_instance_id) FILTER (is_critical), []) AS critical
+    FROM ({SOFTWARE_RELEASE_LAG_SQL})
+    JOIN (SELECT *, {IS_CRITICAL} AS is_critical FROM {FINDINGS})
+        USING (customer_id, ne_instance_id)
+    GROUP BY ALL),
+releases AS (
+    SELECT sw_type, releases_behind, min(sw_version) AS target_version, count(*) AS evidence_count,
+        list_distinct(flatten(list(critical))) AS found
+    FROM scanned GROUP BY ALL)
+SELECT customer_id, ne_instance_id, s.sw_type, sw_version, len(critical) AS critical_count,
+    target_version, evidence_count, len(found) AS target_critical_count
+FROM scanned s LEFT JOIN releases r ON s.sw_type = r.sw_type
+    AND r.releases_behind < s.releases_behind AND NOT list_has_any(found, critical)
+WHERE len(critical) > 0
+QUALIFY row_number() OVER (
+    PARTITION BY customer_id, ne_instance_id ORDER BY r.releases_behind DESC) = 1
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions.text import clean_serial, is_active, parse_date
@@ -26,9 +26,14 @@ def contract_lines(coverage: DataFrame) -> DataFrame:
     return not_null(coverage.withColumns(parsed), "serial")
 
 
+def is_in_force(day: Column) -> Column:
+    """Whether a row of :func:`contract_lines` is active and has not ended before ``day``."""
+    return is_active() & (F.col("end_date").isNull() | (F.col("end_date") >= day))
+
+
 def find_uncovered(hardware: DataFrame, coverage: DataFrame, day: date = PLANNING_DAY) -> DataFrame:
     """Return the hardware rows without a line that is active and has not ended before ``day``."""
-    in_force = is_active() & (F.col("end_date").isNull() | (F.col("end_date") >= day))
+    in_force = is_in_force(F.lit(day))
     serials = (
         contract_lines(coverage)
         .groupBy(*CLEAN_SERIAL)

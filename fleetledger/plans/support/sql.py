@@ -9,6 +9,8 @@ from fleetledger.functions.sql import (
     date_of,
     first_rows,
 )
+from fleetledger.plans.extract.sql import FEEDS_READ_IN_FULL
+from fleetledger.sources.sql import PAGES, id_of
 
 _CLEANED = f"""
 lines AS (
@@ -122,3 +124,38 @@ SELECT *, row_number() OVER (
     PARTITION BY customer_id ORDER BY risk_count DESC, critical_count DESC, arrival_no) AS risk_rank
 FROM counted WHERE risk_count >= 2
 """
+
+RETIRED_SERIAL_CONTRACTS_SQL = f"""
+WITH {PAGES},
+seen AS (
+    SELECT customer_id, run_at, feed, record_no, {id_of("hwInstanceId")} AS unit,
+        record ->> 'serialNumber' AS serial_number, {SERIAL} AS serial,
+        record ->> 'contractNumber' AS contract_number,
+        record ->> 'coverageStatus' AS coverage_status,
+        {date_of("(record ->> 'coverageEndDate')")} AS end_date
+    FROM kept WHERE feed IN ('hardware', 'coverage')),
+sound AS (
+    SELECT customer_id, run_at
+    FROM seen SEMI JOIN {FEEDS_READ_IN_FULL} USING (customer_id, run_at, feed)
+    WHERE serial IS NOT NULL GROUP BY ALL HAVING count(DISTINCT feed) = 2),
+latest AS (SELECT customer_id, max(run_at) AS run_at FROM sound GROUP BY ALL),
+present AS (FROM seen SEMI JOIN latest USING (customer_id, run_at)),
+retired AS (
+    SELECT s.customer_id, serial, s.run_at AS last_seen_at, unit
+    FROM seen s ANTI JOIN (FROM present WHERE feed = 'hardware') USING (customer_id, serial)
+    JOIN latest l ON s.customer_id = l.customer_id AND s.run_at < l.run_at
+    WHERE feed = 'hardware'
+    QUALIFY row_number() OVER (
+        PARTITION BY s.customer_id, serial ORDER BY s.run_at DESC, record_no) = 1),
+successors AS (
+    SELECT customer_id, unit, arg_min_null(serial, record_no) AS replacement_serial
+    FROM present WHERE feed = 'hardware' GROUP BY ALL),
+contracts AS (
+    SELECT customer_id, serial, contract_number, run_at, max(end_date) AS end_date FROM present
+    WHERE feed = 'coverage' AND contract_number IS NOT NULL AND {IS_ACTIVE}
+        AND (end_date IS NULL OR end_date >= run_at::DATE)
+    GROUP BY ALL)
+SELECT customer_id, serial, contract_number, run_at, last_seen_at, end_date, replacement_serial
+FROM contracts JOIN retired USING (customer_id, serial)
+LEFT JOIN successors USING (customer_id, unit)
+"""

@@ -20,6 +20,7 @@ from tests.comparing import tuples
         ),
         ("run-reports --merge-overlaps", "asset_report/export=1/snapshots/*/*/*.csv"),
         ("scan --feeds coverage", "records/changes/version=1/feed=coverage/*.parquet"),
+        ("land", "landing=1/eol_bulletins.parquet/*.parquet"),
         ("inventory", "*.csv"),
         ("update resume-plan", "requests/full/version=1/*.parquet"),
         ("analyze uncovered_assets", "*.parquet"),
