@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.operators.joins import broadcast_if_small, join_on
+from fleetledger.operators.joins import broadcast_if_small
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -36,9 +36,9 @@ def replace_spans(
 ) -> DataFrame:
     """Replace the ``spans`` of a staged :func:`merge_spans` result in the texts they belong to.
 
-    ``keys`` computes that result's keys from a document, and ``replacement`` is SQL over a
-    ``span``. Returns the ``spans``, null if there are none, beside the struct ``document``, in
-    which the columns of ``documents`` cannot clash with any other.
+    ``keys`` computes that result's keys from a document; a null key matches nothing.
+    ``replacement`` is SQL over a ``span``. Returns the ``spans``, null if there are none, beside
+    the struct ``document``, in which the columns of ``documents`` cannot clash with any other.
     """
     wrapped = documents.select(
         F.struct("*").alias("document"), *[key.alias(name) for name, key in keys.items()]
@@ -54,6 +54,6 @@ def replace_spans(
         array(binary(make_valid_utf8(document.text))),
         content -> make_valid_utf8(array_join({parts}, '')))[0]"""
     text = F.expr(f"if(spans IS NULL OR document.text IS NULL, document.text, {edited})")
-    return join_on(wrapped, small, list(keys), nulls_match=True).select(
+    return wrapped.join(small, list(keys), "left").select(
         F.col("document").withField("text", text).alias("document"), "spans"
     )

@@ -1,13 +1,8 @@
-"""The corpora of these tests are tiny, so few partitions serve them."""
+"""Fixtures that the tests of the corpus operators share."""
 
 import pytest
 
 
-@pytest.fixture(autouse=True)
-def few_partitions(spark, settings):
-    settings({"spark.sql.shuffle.partitions": "3"})
-
-
 @pytest.fixture
 def without_broadcasts(settings):
     """Take the plans that tables beyond the broadcast limits get."""
