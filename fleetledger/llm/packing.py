@@ -4,13 +4,14 @@ A document's tokens are hashed into a vector of counts, which is projected to a
 Hilbert curve through that space lines the documents up. Their tokens then form one stream, cut at
 every full sequence, so that only the very last sequence needs padding.
 
-Only keys and lengths are range-sorted. The ids are written once, and meet their positions by a join.
+Only keys and lengths are range-sorted. The ids are written once, and then joined to their places.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -62,22 +63,30 @@ class _Curve:
         return hilbert_keys(spread * (2**CURVE_BITS - 1), CURVE_BITS)
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str, job: uuid.UUID) -> WordEncoder:
+    """A worker keeps its encoder, and so the words it knows, from one task of a job to the next."""
+    return WordEncoder(definition)
+
+
 def _tokenize(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, id_type: str
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int, id_type: str
 ) -> Iterator[Columns]:
-    encoder = WordEncoder(definition.value)
+    encoder = _encoder(*shared.value)
     curve = _Curve(max(encoder.tokenizer.get_vocab().values()) + 1)
     for batch in batches:
         for block, ids, offsets in encode_distinct(batch, encoder.split, encoder.encode):
             ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
             ends = offsets + np.arange(len(offsets))
-            yield block["doc_id"], curve.keys(ids, offsets), np.diff(ends), binary_array(ended, ends)
+            keys = curve.keys(ids, offsets)
+            yield block["doc_id"], keys, np.diff(ends), binary_array(ended, ends)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], capacity: int, id_type: str) -> Iterator[Columns]:
     """Cut each document where a sequence ends, given its ``position`` in the stream."""
     for batch in batches:
-        for block in (batch[rows] for rows in slices_by_size(batch["size"].to_numpy(), BLOCK_BYTES)):
+        for rows in slices_by_size(batch["size"].to_numpy(), BLOCK_BYTES):
+            block = batch[rows]
             position, size = block["position"].to_numpy(), block["size"].to_numpy()
             first = position // capacity
             counts = (position + size - 1) // capacity - first + 1
@@ -116,10 +125,10 @@ def pack_documents(
         raise ConfigurationError(f"{tokenizer_path} does not encode words independently")
     id_type = "<u2" if max(end_id, *encoder.tokenizer.get_vocab().values()) < 2**16 else "<u4"
 
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    shared = documents.sparkSession.sparkContext.broadcast((definition, uuid.uuid4()))
     tokenized = map_batches(
         documents.select("doc_id", whole_text()),
-        partial(_tokenize, definition=shared, end_id=end_id, id_type=id_type),
+        partial(_tokenize, shared=shared, end_id=end_id, id_type=id_type),
         "doc_id long, key long, size long, ids binary",
     )
     tokens = stage(tokenized.withColumn("row", F.monotonically_increasing_id()))

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -21,7 +22,8 @@ _UNSEEN, _LETTER, _NUMBER, _SIGN, _SPACE = range(5)
 # The endings that stay with an apostrophe.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-_WORDS_PER_CALL = 128
+_WORDS_PER_CALL = 512
+_REMEMBERED_BYTES = 64 * 2**20
 _SEPARATOR = " \x01 "
 _PROBE = "Is  it\tword by word?\n\n\n Yes, it's\xa0  42... 'Tis!"
 
@@ -76,7 +78,7 @@ class ByteLevelSplitter:
         return np.array(spans, np.int64).reshape(-1, 2)
 
     def _piece_starts(self, characters: np.ndarray, walls: np.ndarray) -> np.ndarray:
-        """Mark the characters that begin a piece. Nothing looks across the ``walls`` before some."""
+        """Mark the characters that begin a piece. Each of the ``walls`` begins a new text."""
         classes = self._classify(characters)
         starts = walls.copy()
         starts[1:-1] |= classes[1:] != classes[:-1]
@@ -109,7 +111,10 @@ class ByteLevelSplitter:
 
 
 class WordEncoder:
-    """Encodes with the tokenizers library, for a tokenizer that treats each word on its own."""
+    """Encodes with the tokenizers library, for a tokenizer that treats each word on its own.
+
+    It remembers the words that it has encoded, up to a bound. The frequent ones come early.
+    """
 
     _LETTERS, _SPACES, _STOPS = (
         bytes(byte in characters.encode() for byte in range(256))
@@ -123,9 +128,12 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         (self._separator_ids,) = self._ids_of([_SEPARATOR])
+        self._known_words = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def _ids_of(self, texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [each.ids for each in encoded]
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut before white space, and before a stop that follows a letter."""
@@ -140,19 +148,29 @@ class WordEncoder:
         borders = np.flatnonzero(starts)
         return binary_array(data, borders), borders.searchsorted(offsets)
 
-    def _encode_together(self, words: list[str]) -> pa.ListArray:
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
         """Encode the words as one text, which halves the cost, if the separators then add up."""
-        ids = np.array(self._ids_of([_SEPARATOR.join(["", *words, ""])])[0], np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), _SEPARATOR)
+        ids = np.array(self._ids_of([f"{_SEPARATOR}{joined[0]}{_SEPARATOR}"])[0], np.int32)
         separates = np.isin(ids, self._separator_ids)
         if separates.sum() != len(words) + 1:
-            return pa.array(self._ids_of(words), pa.list_(pa.int32()))
+            return pa.array(self._ids_of(words.to_pylist()), pa.list_(pa.int32()))
         return list_array(ids[~separates], np.flatnonzero(separates) - np.arange(len(words) + 1))
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         """Return the ids of each word."""
-        words, starts = words.cast(pa.string()), range(0, max(len(words), 1), _WORDS_PER_CALL)
-        parts = (words[start : start + _WORDS_PER_CALL].to_pylist() for start in starts)
-        return pa.concat_arrays(map(self._encode_together, parts))
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
+        parts = (
+            new_words[start : start + _WORDS_PER_CALL].cast(pa.string())
+            for start in range(0, len(new_words), _WORDS_PER_CALL)
+        )
+        ids = pa.concat_arrays([self._known_ids, *map(self._encode_together, parts)])
+        if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = ids
+        return ids.take(places)
 
     def works_word_by_word(self) -> bool:
         """Try on an awkward sentence whether encoding its words gives the ids of the whole."""
