@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import keyed_by, look_up, mix, owners, run_starts
@@ -31,6 +31,9 @@ from fleetledger.llm.words import SHINGLE_WORDS, Words, find_words, hash_runs, r
 from fleetledger.operators.joins import broadcast_if_small, join_on
 from fleetledger.workspace import stage
 
+_PAIR = ("doc_id", "source_id")
+_STRETCH = (*_PAIR, "stretch")
+
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -84,11 +87,11 @@ def _list_windows(block: pa.RecordBatch, rules: PassageRules) -> Columns:
 
 
 def _list_signatures(block: pa.RecordBatch, rules: PassageRules) -> Columns:
-    """Return each signature of a text once, with the extent of all its windows there."""
+    """Return each signature of a text once, with the extent of its first window there."""
     text, signature, start, _, _, end = _windows(block["text"], rules)
     order = np.argsort(keyed_by(text, signature.view(np.uint64)))
     heads = run_starts(text[order], signature[order])
-    extent = np.minimum.reduceat(start[order], heads) << 32 | np.maximum.reduceat(end[order], heads)
+    extent = np.minimum.reduceat((start << 32 | end)[order], heads)
     return signature[order[heads]], block["doc_id"].take(text[order[heads]]), extent
 
 
@@ -97,7 +100,7 @@ def _halves(column: str, high: str, low: str) -> list[str]:
 
 
 def _matched_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Return the windows whose signature an earlier document has, with the first such source."""
+    """Match each window whose signature several documents have with the first such window."""
     listing = partial(_list_signatures, rules=rules)
     sources = (
         map_texts(texts, listing, "signature long, doc_id long, extent long")
@@ -117,7 +120,7 @@ def _matched_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
     )
     return (
         join_on(windows, sources, ["signature"], "inner")
-        .where("source_id < doc_id")
+        .where("source_id < doc_id OR source_extent < extent")
         .selectExpr(
             "doc_id",
             "source_id",
@@ -128,10 +131,8 @@ def _matched_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
     )
 
 
-def _join_intervals(
-    windows: DataFrame, keys: Sequence[str], depth: int, *aggregates: Column
-) -> DataFrame:
-    """Fuse overlapping windows into stretches, and keep those where ``depth`` of them coincide.
+def _join_intervals(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number each ``stretch`` of overlapping windows, and add the ``depth`` at each one's start.
 
     The windows of one hash function never overlap, so a sweep that counts the open ones counts
     the hash functions that agree on the passage beginning there.
@@ -144,18 +145,9 @@ def _join_intervals(
     return (
         windows.repartition(*keys)
         .selectExpr("*", "stack(2, start, 1, stop, -1) AS (position, step)")
-        .withColumn("open", F.sum("step").over(sweep))
+        .withColumn("depth", F.sum("step").over(sweep))
         .where("step = 1")
-        .withColumn("stretch", F.count_if(F.col("open") == 1).over(sweep))
-        .groupBy(*keys, "stretch")
-        .agg(
-            F.max("open").alias("depth"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            *aggregates,
-        )
-        .where(F.col("depth") >= depth)
-        .drop("stretch", "depth")
+        .withColumn("stretch", F.count_if(F.col("depth") == 1).over(sweep))
     )
 
 
@@ -205,22 +197,36 @@ def _verify(block: pa.RecordBatch, rules: PassageRules) -> Columns:
     return block["doc_id"].take(text), block["source_id"].take(text), start, end
 
 
-def _verified_passages(texts: DataFrame, matched: DataFrame, rules: PassageRules) -> DataFrame:
-    pair = ["doc_id", "source_id"]
-    in_source = F.min("source_start").alias("source_start"), F.max("source_end").alias("source_end")
-    both_sides = stage(_join_intervals(matched, pair, rules.quorum, *in_source)).selectExpr(
-        *pair,
-        "start",
-        """stack(2, doc_id, start, end, source_id, source_start, source_end)
-           AS (holder, first_byte, end_byte)""",
+def _wanted_excerpts(matched: DataFrame, quorum: int) -> DataFrame:
+    """List each stretch that reaches the quorum, and the parts of its source that it points at.
+
+    The parts may lie far apart, but together they are in proportion to the stretch.
+    """
+    swept = _join_intervals(matched.where("source_id < doc_id"), _PAIR)
+    in_source = swept.selectExpr(
+        *_STRETCH, "depth", "(start, end) AS own", "source_start AS start", "source_end AS end"
+    )
+    stretches = merge_spans(
+        in_source, _STRETCH, depth=F.max("depth"), first=F.min("own.start"), last=F.max("own.end")
     )
+    both_sides = """array_append(
+        transform(spans, part -> (source_id AS holder, part.start AS first, part.end AS last)),
+        (doc_id AS holder, array_min(spans.first) AS first, array_max(spans.last) AS last))"""
+    return stretches.where(F.array_max("spans.depth") >= quorum).selectExpr(
+        *_STRETCH, f"inline({both_sides}) AS (holder, first_byte, end_byte)"
+    )
+
+
+def _verified_passages(texts: DataFrame, matched: DataFrame, rules: PassageRules) -> DataFrame:
+    parts = "collect_set((first_byte, string(excerpt) AS part)) FILTER (WHERE holder = source_id)"
     side_by_side = (
-        _fetch_excerpts(texts, both_sides)
-        .repartition(*pair, "start")
-        .groupBy(*pair, "start")
+        _fetch_excerpts(texts, stage(_wanted_excerpts(matched, rules.quorum)))
+        .repartition(*_STRETCH)
+        .groupBy(*_STRETCH)
         .agg(
+            F.expr("max(first_byte) FILTER (WHERE holder = doc_id) AS start"),
             F.expr("max(excerpt) FILTER (WHERE holder = doc_id) AS text"),
-            F.expr("max(excerpt) FILTER (WHERE holder = source_id) AS source"),
+            F.expr(rf"binary(array_join(sort_array({parts}).part, ' \0 ')) AS source"),
         )
     )
     schema = "doc_id long, source_id long, start long, end long"
@@ -242,14 +248,23 @@ def _overshadowed_passages(
 ) -> DataFrame:
     """Find exact repeats whose signatures were first seen in documents that lack the passage.
 
-    If the first document with a passage is the first for a quorum of its signatures, its repeats
+    If a passage's first occurrence has the first window of a quorum of its signatures, its repeats
     are verified already. If not, it is matched under all the other hash functions, and so are they.
     """
     spans = verified.selectExpr("doc_id AS holder", "start AS first_byte", "end AS end_byte")
     explained = F.expr("doc_id = holder AND root >= first_byte AND root < end_byte")
-    unexplained = matched.join(spans, explained, "anti")
-    suspects = _join_intervals(unexplained, ["doc_id"], rules.hashes - rules.quorum + 1)
-    excerpts = _fetch_excerpts(texts, stage(suspects).toDF("holder", "first_byte", "end_byte"))
+    suspects = (
+        _join_intervals(matched.join(spans, explained, "anti"), ["doc_id"])
+        .groupBy("doc_id", "stretch")
+        .agg(
+            F.min("start").alias("first_byte"),
+            F.max("end").alias("end_byte"),
+            F.max("depth").alias("depth"),
+        )
+        .where(F.col("depth") > rules.hashes - rules.quorum)
+        .selectExpr("doc_id AS holder", "first_byte", "end_byte")
+    )
+    excerpts = _fetch_excerpts(texts, stage(suspects))
     runs = stage(
         map_texts(
             excerpts.withColumnRenamed("excerpt", "text"),

@@ -6,6 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetledger.llm import substring_dedup
 from fleetledger.llm.compact_windows import compact_windows, tie_breakers
 from fleetledger.llm.queries import repeated_passages
 from fleetledger.llm.substring_dedup import (
@@ -81,6 +82,17 @@ def test_a_passage_in_most_documents_and_at_the_end_of_a_long_one(spark):
     ]
 
 
+def test_a_long_source_is_fetched_only_where_it_has_the_passage(spark, monkeypatch):
+    fetched, fetch = [], substring_dedup._fetch_excerpts
+    monkeypatch.setattr(
+        substring_dedup, "_fetch_excerpts", lambda *a: fetched.append(fetch(*a)) or fetched[-1]
+    )
+    words, filler = prose("scattered", 60), text("filler", 20_000)
+    source = f" {filler} ".join(" ".join(part) for part in (words[:32], words[28:], words))
+    assert cut(spark, [source, framed(1, " ".join(words))])[1] == (1, framed(1, ""), [0])
+    assert sum(len(row.excerpt) for rows in fetched for row in rows.collect()) < 10_000
+
+
 def test_odd_rows_stay_and_emptied_ones_go(spark):
     same = text("same", 80)
     staying = [*enumerate(ODD_TEXTS), (10, same), (10, same), (None, same), (12, None)]
