@@ -41,7 +41,7 @@ from fleetledger.llm.tiles import FIRST, MEETS_ALL, SECOND, TILE_KEYS, Tile, map
 from fleetledger.llm.words import SHINGLE_WORDS, shingle_sets
 from fleetledger.operators.graph import connected_components
 from fleetledger.operators.joins import broadcast_if_small, join_on
-from fleetledger.operators.rows import count_by, union_all
+from fleetledger.operators.rows import count_by, keep_first, union_all
 from fleetledger.workspace import stage
 
 SIMILARITY_PERCENT = 75
@@ -167,9 +167,10 @@ def _confirmed_links(
     block_documents: int,
 ) -> DataFrame:
     """Compare within the groups, first the registers and then the sets."""
+    one_for_each_id = keep_first(sketches, ["id"], ["digest"]).drop("digest")
     trials = stage(
         map_tiles(
-            stage(groups.join(sketches.select("id", "n_shingles", "registers"), "id")),
+            stage(groups.join(one_for_each_id, "id")),
             partial(_screen, threshold=percent / 100),
             "group long, low_block int, high_block int, id long, partners array<long>",
             block_documents,
@@ -179,8 +180,10 @@ def _confirmed_links(
     with_texts = (
         documents.select(F.col("doc_id").cast("long").alias("id"), "text")
         .join(broadcast_if_small(trials, 96 + 8 * F.size("partners")), "id")
-        .select(*TILE_KEYS, "id", "partners", whole_text())
         .repartition(*TILE_KEYS)
+        .groupBy(*TILE_KEYS, "id", "partners")
+        .agg(F.max("text").alias("text"))
+        .select(*TILE_KEYS, "id", "partners", whole_text())
         .sortWithinPartitions(*TILE_KEYS, "id")
     )
     verify = partial(_verify, width=width, percent=percent)

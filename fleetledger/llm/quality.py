@@ -46,7 +46,7 @@ _LEAST_FEATURES = 256
 class Training:
     """How the classifier is fitted, on at most ``max_examples`` labelled documents.
 
-    Each shard takes at least ``min_steps`` steps in an epoch, going round its examples if they
+    Each shard takes at least ``min_steps`` steps in an epoch, repeating its examples if they
     are few. The learning rate falls in a straight line to zero.
     """
 
@@ -160,7 +160,7 @@ class QualityModel:
 
 
 def _in_random_order(examples: pa.Table, seed: int) -> Iterator[tuple[np.ndarray, int]]:
-    """Yield the buckets and the label of each example, round after round."""
+    """Yield the buckets and the label of each example, over and over."""
     chance, examples = np.random.default_rng(seed), examples.sort_by("doc_id")
     while True:
         for block in text_blocks(examples.take(chance.permutation(len(examples))).to_batches()):
