@@ -138,6 +138,9 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str, filings: Mapping[str, Filing]):
         self._table = StoredTable(spark, path, partition_by=["filing"], cluster_by=["bucket"])
         self._filings = filings
+        self._columns: dict[str, list[str]] = {}
+        self._current: DataFrame | None = None
+        self._earlier: DataFrame | None = None
 
     def file(self, batch: Tables, version: int) -> None:
         """Store a batch, given by stream name, and make it the current one."""
