@@ -1,7 +1,7 @@
 """Score the toxicity of texts by their nearest labelled examples, which serve as evidence.
 
 A few abusive words make a text toxic, and among hundreds of others they would hardly move a
-cosine. So the vocabulary is first narrowed to the terms that tell the labels apart, as is usual
+cosine. So the vocabulary is first narrowed to the terms that mark toxic texts out, as is usual
 for nearest-neighbour text classifiers (Yang and Pedersen, ICML 1997). In that vocabulary, with
 document frequencies counted over the whole corpus, a block-max index finds the exact nearest
 examples by TF-IDF cosine. They vote with weights that fall with their distance, and a logistic
@@ -29,9 +29,8 @@ from fleetledger.llm.words import AT_PUNCTUATION, Words, find_words
 NEIGHBOURS = 15
 MAX_EXAMPLES = 24_000
 MAX_TERMS = 4096
+MIN_LIFT = 10
 
-# The likelihood-ratio statistic that chance alone exceeds once in a hundred times.
-_SIGNIFICANT = 6.63
 _CALIBRATION_SHARE = 4
 _BLOCK_BYTES = 2**21
 _EVIDENCE = "struct<example_id long, label int, cosine double>"
@@ -65,9 +64,14 @@ def _count_by_label(block: pa.RecordBatch) -> Columns:
     return terms, np.bincount(term), np.bincount(term[toxic], minlength=len(terms))
 
 
-def _choose_vocabulary(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """Return the terms whose presence depends most on the label, by a likelihood-ratio test."""
-    total, toxic = map(F.lit, examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
+def _choose_vocabulary(examples: DataFrame, max_terms: int, min_lift: float) -> np.ndarray:
+    """Return terms that toxic examples have ``min_lift`` times as often, and not by chance.
+
+    Significance alone would admit every ordinary word of a toxic text that has many copies. The
+    likelihood-ratio test gets stricter with more examples, which bring more terms to be tested.
+    """
+    counts = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    total, toxic = map(F.lit, counts)
     held, held_toxic = F.sum("texts"), F.sum("toxic")
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
@@ -75,11 +79,13 @@ def _choose_vocabulary(examples: DataFrame, max_terms: int) -> np.ndarray:
         return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0) for part in parts)
 
     apart = log_likelihood(held_toxic, held) + log_likelihood(toxic - held_toxic, total - held)
+    evidence = 2 * (apart - log_likelihood(toxic, total))
+    lifted = held_toxic * (total - toxic) >= min_lift * (held - held_toxic) * toxic
     chosen = (
         map_texts(examples, _count_by_label, "term long, texts long, toxic long", _BLOCK_BYTES)
         .groupBy("term")
-        .agg((2 * (apart - log_likelihood(toxic, total))).alias("evidence"))
-        .where(F.col("evidence") >= _SIGNIFICANT)
+        .agg(evidence.alias("evidence"), lifted.alias("lifted"))
+        .where(F.col("lifted") & (F.col("evidence") > 1.5 * F.log1p(total)))
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
     )
@@ -170,15 +176,17 @@ def fit_toxicity_model(
     neighbours: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
+    min_lift: float = MIN_LIFT,
 ) -> ToxicityModel:
     """Index at most ``max_examples`` of the documents that ``labels`` marks with 0 or 1.
 
-    Three in four examples choose the vocabulary of at most ``max_terms``, and the others calibrate
-    the score. These two bounds are also those of the model that is broadcast.
+    Three in four examples choose the vocabulary: at most ``max_terms`` terms that toxic texts have
+    at least ``min_lift`` times as often as others. The rest calibrate the score. The bounds on
+    examples and terms are also those of the model that is broadcast.
     """
     calibrates = F.pmod(F.hash("text"), F.lit(_CALIBRATION_SHARE)) == 0
     examples = labelled_examples(documents, labels, label, max_examples)
-    vocabulary = _choose_vocabulary(examples.where(~calibrates), max_terms)
+    vocabulary = _choose_vocabulary(examples.where(~calibrates), max_terms, min_lift)
     idf = _inverse_frequencies(documents, vocabulary)
     listed = map_texts(
         examples.withColumn("calibrates", calibrates),
