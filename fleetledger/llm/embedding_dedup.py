@@ -1,8 +1,9 @@
 """Group embeddings that point in nearly the same direction, and keep one of each group.
 
-Spherical k-means gives every vector a home cell, and cosines are computed within cells as blocked
-matrix products. Two close vectors may lie on either side of a border, so a vector near one also
-visits the cell beyond it. Links are counted and connected where they are found, and never listed.
+Spherical k-means splits the vectors into cells, and splits crowded cells again, so that cells stay
+small however large the table is. Cosines are computed within cells as blocked matrix products. Two
+close vectors may lie on either side of a border, so a vector near one enters both cells; a pair
+counts in the first cell that it shares. Links are counted and connected there, and never listed.
 
 Vectors within half the linking angle of a centre are all linked with each other. This *core* is
 only counted, so a huge group of copies, which attracts a centre, costs no products among itself.
@@ -12,79 +13,153 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.arrays import look_up, lowest_linked, offsets_of, owners
-from fleetledger.llm.batches import Columns, flat_lists, list_array, map_batches
+from fleetledger.llm.arrays import keyed_by, lowest_linked, mix, offsets_of, owners, ranges
+from fleetledger.llm.batches import Columns, flat_lists, list_array, map_batches, sorted_groups
 from fleetledger.llm.tiles import FIRST, MEETS_ALL, SECOND, Tile, map_tiles
-from fleetledger.llm.vectors import as_matrix, k_means, row_blocks, unit_rows, usable_vectors
+from fleetledger.llm.vectors import Vectors, as_matrix, k_means, unit_rows, usable_vectors
 from fleetledger.operators.graph import connected_components
-from fleetledger.operators.joins import join_on
+from fleetledger.operators.joins import broadcast_if_small, join_on
+from fleetledger.operators.rows import count_by, union_all
 from fleetledger.workspace import stage
 
 COSINE = 0.95
-SAMPLE_SIZE = 32_768
-BLOCK_VECTORS = 1024
-# A vector visits beyond borders that are this many standard deviations of a link's length away.
-# That misses about two in 10,000 links right at the threshold, and fewer of the closer ones.
-BORDER_REACH = 1.75
 
-_SAMPLE_PER_CELL = 8
-_RESIDENT, _CORE, _VISITOR = MEETS_ALL, FIRST, SECOND
+_CORE = FIRST
+_SAMPLE_PER_CELL = 32
+_SEED_CANDIDATES = 8
+
+
+@dataclass(frozen=True)
+class CellRules:
+    """How the vectors are divided.
+
+    A cell is split into at most ``branching`` parts, fitted on about ``sample_size`` of its
+    vectors, and parts with over ``cell_size`` are split again. A vector enters the cell beyond a
+    border that is within ``reach`` standard deviations of a link's length. The default misses under
+    one in 1,000 links right at the threshold; an infinite reach misses none. A task compares two
+    blocks of about ``block_size`` vectors at a time.
+    """
+
+    branching: int = 256
+    sample_size: int = 8192
+    cell_size: int = 8192
+    reach: float = 1.75
+    block_size: int = 1024
 
 
 def _spread_out(centres: np.ndarray, cosine: float) -> np.ndarray:
     """Drop centres that would link with an earlier one, so that copies gather in a single cell."""
-    crowded = np.zeros(len(centres), bool)
-    for block in row_blocks(len(centres), len(centres)):
-        crowded[block] = np.tril(centres[block] @ centres.T >= cosine, block.start - 1).any(axis=1)
-    return centres[~crowded]
+    return centres[~np.tril(centres @ centres.T >= cosine, -1).any(axis=1)]
 
 
-def fit_cells(sample: np.ndarray, cells: int, cosine: float) -> np.ndarray:
-    """Return at most ``cells`` unit centres for a sample that is in random order."""
-    points = unit_rows(sample)
-    return _spread_out(k_means(points, _spread_out(points[:cells], cosine), spherical=True), cosine)
+def _fit(
+    batches: Iterator[pa.RecordBatch], dimension: int, cosine: float, branching: int
+) -> Iterator[Columns]:
+    """Yield the centres for each cell's sample, which is in random order."""
+    for sample in sorted_groups(batches, ["group"]):
+        points = unit_rows(as_matrix(sample["embedding"], dimension))
+        parts = min(branching, 1 + len(points) // _SAMPLE_PER_CELL)
+        seeds = _spread_out(points[: _SEED_CANDIDATES * parts], cosine)[:parts]
+        centres = _spread_out(k_means(points, seeds, spherical=True), cosine)
+        yield sample["group"][:1], [centres.astype(np.float32).tobytes()]
 
 
 def _assign(
-    batches: Iterator[pa.RecordBatch], shared_centres: Broadcast, cosine: float, reach: float
+    tiles: Iterator[Tile], dimension: int, cosine: float, reach: float
 ) -> Iterator[Columns]:
-    """Yield each vector for its home and for each cell it visits; at home it lists its visits."""
-    centres = shared_centres.value
-    dimension, link_length = centres.shape[1], math.sqrt(2 - 2 * cosine)
+    """Yield each vector for every part that it enters, with the ``earlier`` ones among them."""
     # One end of a link that crosses a border lies within half the link's length of it.
-    margin = link_length * min(0.5, reach / math.sqrt(dimension))
+    margin = math.sqrt(2 - 2 * cosine) * min(0.5, reach / math.sqrt(dimension))
     core_cosine = math.sqrt((1 + cosine) / 2) + 1e-12
-    for batch in batches:
-        for rows in (batch[block] for block in row_blocks(len(batch), len(centres) + dimension)):
-            cosines = unit_rows(as_matrix(rows["embedding"], dimension)) @ centres.T
-            home, best = cosines.argmax(axis=1), cosines.max(axis=1)
-            apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
-            vector, cell = np.nonzero(best[:, None] - cosines <= margin * apart + 1e-12)
-            at_home = cell == home[vector]
-            home_side = np.where(best >= core_cosine, _CORE, _RESIDENT)
-            side = np.where(at_home, home_side[vector], _VISITOR)
-            listed = np.bincount(vector)[vector] * at_home
-            visits = list_array(cell.astype(np.int32), offsets_of(listed))
-            yield cell, side, *rows.take(vector).columns, home[vector], visits
-
-
-def _met_in_lower_cell(rows: pa.RecordBatch, hosts: slice, guests: slice) -> np.ndarray:
-    """Mark the pairs in which the host visits the guest's home too, and that cell comes first."""
-    cell = rows["group"][0].as_py()
-    homes, home_of = np.unique(rows["home"][guests].to_numpy(), return_inverse=True)
-    visits, offsets = flat_lists(rows["visits"][hosts])
-    found, places = look_up(homes[homes < cell], visits)
-    visited = np.zeros((len(offsets) - 1, len(homes)), bool)
-    visited[owners(offsets)[found], places] = True
-    return visited[:, home_of]
+    for tile in (tile for tile in tiles if tile.meetings):
+        stored, rows = np.frombuffer(tile.rows["centres"][0].as_py(), np.float32), tile.rows[1:]
+        centres = unit_rows(stored.astype(np.float64).reshape(-1, dimension))
+        apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+        cosines = unit_rows(as_matrix(rows["embedding"], dimension)) @ centres.T
+        shortfall = cosines.max(axis=1, keepdims=True) - cosines
+        vector, part = np.nonzero(shortfall <= margin * apart[cosines.argmax(axis=1)] + 1e-12)
+
+        cell = mix(keyed_by(part + 1, rows["group"].to_numpy().view(np.uint64)[0])).view(np.int64)
+        first = vector.searchsorted(vector)
+        before = np.arange(len(vector)) - first
+        earlier = list_array(cell[ranges(first, before)], offsets_of(before))
+        kept = rows.select(["id", "embedding", "passed", "parent_size"]).take(vector).columns
+        yield cell, cosines[vector, part] >= core_cosine, earlier, *kept
+
+
+def _split(members: DataFrame, vectors: Vectors, cosine: float, rules: CellRules) -> DataFrame:
+    """Split each cell, or ``group``. A row lists as ``passed`` the earlier cells of its vector."""
+    sizes = broadcast_if_small(stage(count_by(members, ["group", "side"], "parent_size")))
+    sized = members.drop("parent_size").join(sizes, ["group", "side"])
+    # The core is sampled apart from the rest, or a huge one would crowd the rest out.
+    sample = (
+        sized.where(F.pmod(F.xxhash64("id"), "parent_size") < rules.sample_size)
+        .select("group", "id", "embedding")
+        .repartition("group")
+        .sortWithinPartitions("group", F.xxhash64("group", "id"))
+    )
+    settings = {"dimension": vectors.dimension, "cosine": cosine}
+    fit = partial(_fit, branching=rules.branching, **settings)
+    centres = stage(map_batches(sample, fit, "group long, centres binary"))
+    both_sides = [
+        sized.withColumn("side", F.lit(SECOND)),
+        centres.withColumns({"side": F.lit(FIRST), "id": F.col("group")}),
+    ]
+    assigned = map_tiles(
+        union_all(both_sides),
+        partial(_assign, reach=rules.reach, **settings),
+        f"group long, central boolean, earlier array<long>, id long, {vectors.column}, "
+        "passed array<long>, parent_size long",
+        rules.block_size,
+    )
+    in_core = F.col("central") & (F.size("passed") == 0)
+    return stage(
+        assigned.withColumn("passed", F.concat("passed", "earlier"))
+        .withColumn("side", F.when(in_core, _CORE).otherwise(MEETS_ALL))
+        .drop("central", "earlier")
+    )
+
+
+def divide_into_cells(vectors: Vectors, cosine: float, rules: CellRules) -> list[DataFrame]:
+    """Return the members of the final cells, level by level.
+
+    A crowded cell is final if the last split did not halve it: its vectors are all close together.
+    """
+    # All vectors start in cell 0. Written as a literal, that would leave the joins without a key.
+    members = vectors.rows.selectExpr(
+        "*", "id % 1 AS group", f"{MEETS_ALL} AS side", "CAST(array() AS array<long>) AS passed"
+    )
+    levels = []
+    while True:
+        members = _split(members, vectors, cosine, rules)
+        crowded = stage(
+            members.where(F.col("side") == MEETS_ALL)
+            .groupBy("group")
+            .agg(F.count("*").alias("size"), F.max("parent_size").alias("parent_size"))
+            .where(f"size > {rules.cell_size} AND 2 * size <= parent_size")
+        )
+        if crowded.isEmpty():
+            return [*levels, members]
+        crowded = broadcast_if_small(crowded)
+        levels.append(members.join(crowded, "group", "anti"))
+        members = members.join(crowded, "group", "semi")
+
+
+def _met_before(passed: pa.ListArray, left: slice, right: slice) -> np.ndarray:
+    """Mark the pairs that share an earlier cell."""
+    cells, offsets = flat_lists(passed)
+    distinct, number = np.unique(cells, return_inverse=True)
+    entered = np.zeros((len(passed), len(distinct)), np.float32)
+    entered[owners(offsets), number] = 1
+    return entered[left] @ entered[right].T > 0
 
 
 def _link(tiles: Iterator[Tile], dimension: int, cosine: float) -> Iterator[Columns]:
@@ -93,15 +168,12 @@ def _link(tiles: Iterator[Tile], dimension: int, cosine: float) -> Iterator[Colu
         ids = tile.rows["id"].to_numpy()
         units = unit_rows(as_matrix(tile.rows["embedding"], dimension))
         for left, right in tile.meetings:
-            linked = units[left] @ units[right].T >= cosine
-            linked &= ids[left, None] != ids[right]
-            if not linked.any():
-                continue
-            linked &= ~_met_in_lower_cell(tile.rows, left, right)
-            first, second = np.nonzero(np.triu(linked, left.start - right.start + 1))
-            first, second = first + left.start, second + right.start
-            links = np.bincount(first, minlength=len(ids)) + np.bincount(second, minlength=len(ids))
-            yield ids[links > 0], links[links > 0], lowest_linked(ids, first, second)[links > 0]
+            linked = np.triu(units[left] @ units[right].T >= cosine, left.start - right.start + 1)
+            if linked.any():
+                linked &= ~_met_before(tile.rows["passed"], left, right)
+                pairs = np.argwhere(linked) + (left.start, right.start)
+                links = np.bincount(pairs.ravel("K"), minlength=len(ids))
+                yield ids[links > 0], links[links > 0], lowest_linked(ids, *pairs.T)[links > 0]
 
 
 def _core_links(members: DataFrame) -> DataFrame:
@@ -113,18 +185,13 @@ def _core_links(members: DataFrame) -> DataFrame:
 
 
 def group_similar_embeddings(
-    embeddings: DataFrame,
-    cosine: float = COSINE,
-    sample_size: int = SAMPLE_SIZE,
-    reach: float = BORDER_REACH,
-    block_vectors: int = BLOCK_VECTORS,
+    embeddings: DataFrame, cosine: float = COSINE, rules: CellRules = CellRules()
 ) -> DataFrame:
     """Return ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row.
 
     Vectors link if their cosine, in double precision, is at least ``cosine``. A component is named
-    after its lowest id, which is the one kept. The cells, about the square root of the rows in
-    number, are fitted on at most ``sample_size`` vectors; every vector is then assigned and
-    compared. An infinite ``reach`` finds every link for certain, at the price of more visits.
+    after its lowest id, which is the one kept. Only the centres are fitted on samples; every vector
+    is assigned and compared.
 
     A vector links with nothing if it is null or zero, has a null or non-finite component, or is
     not of the table's usual length. So does a row without an id, whose component is null. Rows
@@ -132,21 +199,12 @@ def group_similar_embeddings(
     columns are ignored, and an empty table gives an empty result.
     """
     vectors = usable_vectors(embeddings)
-    cells = max(1, min(math.isqrt(vectors.count), sample_size // _SAMPLE_PER_CELL))
-    centres = fit_cells(vectors.sample(sample_size), cells, cosine)
-    shared_centres = embeddings.sparkSession.sparkContext.broadcast(centres)
-    members = stage(
-        map_batches(
-            vectors.rows,
-            partial(_assign, shared_centres=shared_centres, cosine=cosine, reach=reach),
-            f"group long, side int, id long, {vectors.column}, home int, visits array<int>",
-        )
-    )
+    members = union_all(divide_into_cells(vectors, cosine, rules)).drop("parent_size")
     compared = map_tiles(
         members,
         partial(_link, dimension=vectors.dimension, cosine=cosine),
         "id long, links long, lowest long",
-        block_vectors,
+        rules.block_size,
     )
     found = stage(compared.unionByName(_core_links(members)))
     counts = found.groupBy(F.col("id").alias("vec_id")).agg(F.sum("links").alias("links"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.samples import bounded_sample
+from fleetledger.operators.rows import count_by, not_null
 from fleetledger.workspace import stage
 
 _ITERATIONS = 10
@@ -52,9 +53,10 @@ def usable_vectors(embeddings: DataFrame, dimension: int | None = None) -> Vecto
     if dimension is None:
         by_length = sound.groupBy(length.alias("length")).count()
         dimension = by_length.agg(F.expr("max(struct(count, length)).length")).first()[0] or 1
-    rows = stage(
-        sound.where(length == dimension).groupBy("id").agg(F.max("embedding").alias("embedding"))
-    )
+    rows = sound.where(length == dimension)
+    repeated = count_by(not_null(embeddings, "vec_id"), ["vec_id"], "rows").where("rows > 1")
+    if repeated.count():
+        rows = stage(rows.groupBy("id").agg(F.max("embedding").alias("embedding")))
     return Vectors(rows, rows.count(), dimension)
 
 

@@ -1,14 +1,17 @@
 """Embedding groups equal those that all cosines give."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from fleetledger.llm.embedding_dedup import group_similar_embeddings
+from fleetledger.llm.embedding_dedup import CellRules, divide_into_cells, group_similar_embeddings
 from fleetledger.llm.queries import embedding_duplicates
 from fleetledger.llm.sql import EMBEDDING_DUPLICATES_SQL
+from fleetledger.llm.tiles import MEETS_ALL
+from fleetledger.llm.vectors import usable_vectors
 from tests.comparing import assert_matches_sql, tuples
 from tests.llm.corpus import components, embeddings, unusable_vectors
 
@@ -35,7 +38,8 @@ def test_each_link_counts_once_across_cells_cores_and_tiles(spark, without_broad
     vectors = chance.permutation(
         np.vstack((chance.normal(size=(300, 4)), copies, 3 * turned(chance, copies, 0.98)))
     )
-    grouped = group_similar_embeddings(embeddings(spark, vectors), block_vectors=16)
+    rules = CellRules(branching=6, cell_size=60, block_size=16)
+    grouped = group_similar_embeddings(embeddings(spark, vectors), rules=rules)
     assert tuples(grouped) == brute_force(vectors)
 
 
@@ -44,10 +48,22 @@ def test_links_at_the_threshold_are_found_in_many_dimensions_and_none_below(spar
     base = chance.normal(size=(1_500, 64))
     above, below = turned(chance, base[:1_000], 0.9500001), turned(chance, base[1_000:], 0.9499999)
     table = embeddings(spark, np.vstack((base, above, below)))
-    links = [row[1] for row in tuples(group_similar_embeddings(table, sample_size=800))]
+    rules = CellRules(sample_size=800, cell_size=250)
+    links = [row[1] for row in tuples(group_similar_embeddings(table, rules=rules))]
     assert sum(links[:1_000]) >= 995 and sum(links[1_000:1_500]) == 0
 
 
+def test_cells_are_split_until_small_and_copies_end_in_one_core(spark):
+    chance = np.random.default_rng(4)
+    copies = turned(chance, np.tile(chance.normal(size=200), (1_000, 1)), 0.999)
+    vectors = usable_vectors(embeddings(spark, [*copies, *chance.normal(size=(2_000, 200))]))
+    levels = divide_into_cells(vectors, 0.95, CellRules(branching=16, cell_size=200))
+    members = [row for level in levels for row in tuples(level, "id", "side", "group")]
+    assert len(levels) > 1
+    assert max(Counter(cell for _, side, cell in members if side == MEETS_ALL).values()) <= 200
+    assert [*Counter(row[1:] for row in members if row[0] < 1_000).values()] == [1_000]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = list(enumerate(unusable_vectors(3) * 2, 10))
     same = [1.0, 1.0, 1.0]
