@@ -41,6 +41,8 @@ def map_batches(
                 parts, size = [], 0
         if parts:
             yield pa.concat_batches(parts)
+        # The worker outlives the task, and Arrow would sit on the memory that it no longer needs.
+        pa.default_memory_pool().release_unused()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)

@@ -29,6 +29,7 @@ from fleetledger.llm.batches import (
     flat_bytes,
     map_batches,
     slices_by_size,
+    text_blocks,
     whole_text,
 )
 from fleetledger.llm.hilbert import hilbert_keys
@@ -43,6 +44,8 @@ HASHED_DIMENSIONS = 512
 CURVE_DIMENSIONS = 5
 CURVE_BITS = 12
 
+_BYTES_PER_LOOKUP = 6 * 2**20
+
 
 class _Curve:
     """Places documents on the curve by their tokens. It has no state, so all tasks agree."""
@@ -69,12 +72,19 @@ def _encoder(definition: str, job: uuid.UUID) -> WordEncoder:
     return WordEncoder(definition)
 
 
+def _try_out(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[Columns]:
+    """Tell whether the tokenizer is suitable, and its highest id. Only workers ever load it."""
+    encoder = _encoder(*shared.value)
+    for _ in batches:
+        yield [encoder.works_word_by_word()], [encoder.highest_id]
+
+
 def _tokenize(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int, id_type: str
 ) -> Iterator[Columns]:
     encoder = _encoder(*shared.value)
-    curve = _Curve(max(encoder.tokenizer.get_vocab().values()) + 1)
-    for batch in batches:
+    curve = _Curve(encoder.highest_id + 1)
+    for batch in text_blocks(batches, _BYTES_PER_LOOKUP):
         for block, ids, offsets in encode_distinct(batch, encoder.split, encoder.encode):
             ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
             ends = offsets + np.arange(len(offsets))
@@ -119,13 +129,14 @@ def pack_documents(
     id alone. Ties on the curve go by id. Repeated rows and rows without an id are each packed.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = WordEncoder(definition)
-    if not encoder.works_word_by_word():
+    spark, definition = documents.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
+    shared = spark.sparkContext.broadcast((definition, uuid.uuid4()))
+    one_task, trial = spark.range(0, 1, numPartitions=1), partial(_try_out, shared=shared)
+    suitable, highest_id = map_batches(one_task, trial, "ok boolean, id long").first()
+    if not suitable:
         raise ConfigurationError(f"{tokenizer_path} does not encode words independently")
-    id_type = "<u2" if max(end_id, *encoder.tokenizer.get_vocab().values()) < 2**16 else "<u4"
+    id_type = "<u2" if max(end_id, highest_id) < 2**16 else "<u4"
 
-    shared = documents.sparkSession.sparkContext.broadcast((definition, uuid.uuid4()))
     tokenized = map_batches(
         documents.select("doc_id", whole_text()),
         partial(_tokenize, shared=shared, end_id=end_id, id_type=id_type),

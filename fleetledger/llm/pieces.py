@@ -24,6 +24,7 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _WORDS_PER_CALL = 512
 _REMEMBERED_BYTES = 64 * 2**20
+_ENCODED_WORDS = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 _SEPARATOR = " \x01 "
 _PROBE = "Is  it\tword by word?\n\n\n Yes, it's\xa0  42... 'Tis!"
 
@@ -127,9 +128,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.highest_id = max(self.tokenizer.get_vocab().values())
         (self._separator_ids,) = self._ids_of([_SEPARATOR])
-        self._known_words = pa.array([], pa.binary())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._known = _ENCODED_WORDS.empty_table()
 
     def _ids_of(self, texts: list[str]) -> list[list[int]]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -159,18 +160,22 @@ class WordEncoder:
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         """Return the ids of each word."""
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        parts = (
-            new_words[start : start + _WORDS_PER_CALL].cast(pa.string())
-            for start in range(0, len(new_words), _WORDS_PER_CALL)
+        known_places = pc.index_in(self._known["word"], words)
+        is_new = np.ones(len(words), bool)
+        is_new[known_places.drop_null()] = False
+        new_words = words.filter(is_new)
+        new_ids = pa.concat_arrays(
+            self._encode_together(new_words[start : start + _WORDS_PER_CALL].cast(pa.string()))
+            for start in range(0, max(len(new_words), 1), _WORDS_PER_CALL)
         )
-        ids = pa.concat_arrays([self._known_ids, *map(self._encode_together, parts)])
-        if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = ids
-        return ids.take(places)
+        known_ids = self._known["ids"].filter(known_places.is_valid())
+        ids = pa.concat_arrays([*known_ids.chunks, new_ids])
+        places = np.concatenate((known_places.drop_null(), np.flatnonzero(is_new)))
+
+        grown = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
+        if len(new_words) and grown.nbytes <= _REMEMBERED_BYTES:
+            self._known = grown
+        return ids.take(np.argsort(places))
 
     def works_word_by_word(self) -> bool:
         """Try on an awkward sentence whether encoding its words gives the ids of the whole."""
