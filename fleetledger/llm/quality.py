@@ -179,6 +179,15 @@ def _descend(examples: pa.Table, start: Broadcast, training: Training, epoch: in
     return pa.table({"shard": examples["shard"][:1], "weights": [model.to_bytes()]})
 
 
+def _average(fitted: pa.Table) -> pa.Table:
+    models = [QualityModel.from_bytes(each.as_py()) for each in fitted.sort_by("shard")["weights"]]
+    mean = QualityModel(
+        sum(model.vectors for model in models) / len(models),
+        sum(model.output for model in models) / len(models),
+    )
+    return pa.table({"weights": [mean.to_bytes()]})
+
+
 def train_quality_model(
     documents: DataFrame, labels: DataFrame, label: str = "quality", training: Training = Training()
 ) -> QualityModel:
@@ -194,18 +203,15 @@ def train_quality_model(
     sharded = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
     by_shard = sharded.repartitionById(shards, "shard").groupBy("shard")
 
-    model = QualityModel.untrained(training.dimensions)
+    weights = QualityModel.untrained(training.dimensions).to_bytes()
     for epoch in range(training.epochs):
-        start = spark.sparkContext.broadcast(model.to_bytes())
+        start = spark.sparkContext.broadcast(weights)
         descend = partial(_descend, start=start, training=training, epoch=epoch)
-        results = by_shard.applyInArrow(lambda shard: descend(shard), "shard int, weights binary")
-        if fitted := [QualityModel.from_bytes(row.weights) for row in sorted(results.collect())]:
-            model = QualityModel(
-                sum(each.vectors for each in fitted) / len(fitted),
-                sum(each.output for each in fitted) / len(fitted),
-            )
-        start.unpersist()
-    return model
+        fitted = by_shard.applyInArrow(lambda shard: descend(shard), "shard int, weights binary")
+        if averaged := fitted.groupBy().applyInArrow(_average, "weights binary").collect():
+            weights = averaged[0].weights
+        start.destroy()
+    return QualityModel.from_bytes(weights)
 
 
 def quality_score(documents: DataFrame, model: QualityModel) -> Column:
