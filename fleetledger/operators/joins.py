@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.operators.rows import count_by, not_null
@@ -17,13 +17,18 @@ PARTNERS_PER_SALT = 256
 BROADCAST_BYTES = 64 * 2**20
 
 
+def broadcasts_allowed(spark: SparkSession) -> bool:
+    """Tell whether the session has left broadcast joins on."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def fits_broadcast(rows: DataFrame, row_bytes: Column | int) -> bool:
     """Tell whether a staged table's rows, of ``row_bytes`` each, are within the broadcast limit.
 
     Spark's own threshold is low because it is blind to the other side. When that side is wide,
     sparing it the shuffle is worth a larger broadcast, unless the session has turned them off.
     """
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    if not broadcasts_allowed(rows.sparkSession):
         return False
     return (rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= BROADCAST_BYTES
 
