@@ -37,6 +37,7 @@ from fleetledger.llm.batches import (
     whole_text,
 )
 from fleetledger.llm.set_sketch import REGISTERS, JointEstimate, sketch_sets
+from fleetledger.llm.sparse_join import sparse_join
 from fleetledger.llm.tiles import FIRST, MEETS_ALL, SECOND, TILE_KEYS, Tile, map_tiles
 from fleetledger.llm.words import SHINGLE_WORDS, shingle_sets
 from fleetledger.operators.graph import connected_components
@@ -177,9 +178,9 @@ def _confirmed_links(
             weight=F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT),
         )
     )
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     with_texts = (
-        documents.select(F.col("doc_id").cast("long").alias("id"), "text")
-        .join(broadcast_if_small(trials, 96 + 8 * F.size("partners")), "id")
+        sparse_join(texts, trials, "id", 96 + 8 * F.size("partners"))
         .repartition(*TILE_KEYS)
         .groupBy(*TILE_KEYS, "id", "partners")
         .agg(F.max("text").alias("text"))
@@ -238,5 +239,5 @@ def group_near_duplicates(
 def drop_near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Keep, with all their columns, the rows that :func:`group_near_duplicates` keeps."""
     surplus = stage(group_near_duplicates(documents, percent).where("NOT kept").select("doc_id"))
-    dropped = broadcast_if_small(surplus, 32)
-    return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "anti")
+    wrapped = documents.select("doc_id", F.struct("*").alias("document"))
+    return sparse_join(wrapped, surplus, "doc_id", 32, "anti").select("document.*")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.operators.joins import broadcast_if_small
+from fleetledger.llm.sparse_join import sparse_join
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -32,18 +32,16 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], **aggregates: Column) ->
 
 
 def replace_spans(
-    documents: DataFrame, spans: DataFrame, keys: Mapping[str, Column], replacement: str
+    documents: DataFrame, spans: DataFrame, key: Column, replacement: str
 ) -> DataFrame:
     """Replace the ``spans`` of a staged :func:`merge_spans` result in the texts they belong to.
 
-    ``keys`` computes that result's keys from a document; a null key matches nothing.
+    ``key`` computes that result's key, under its name, from a document; null matches nothing.
     ``replacement`` is SQL over a ``span``. Returns the ``spans``, null if there are none, beside
     the struct ``document``, in which the columns of ``documents`` cannot clash with any other.
     """
-    wrapped = documents.select(
-        F.struct("*").alias("document"), *[key.alias(name) for name, key in keys.items()]
-    )
-    small = broadcast_if_small(spans, 96 + 64 * F.size("spans"))
+    wrapped = documents.select(key, F.struct("*").alias("document"))
+    joined = sparse_join(wrapped, spans, wrapped.columns[0], 96 + 64 * F.size("spans"), "left")
     gap_start = "coalesce(get(spans, i - 1).end, 0)"
     parts = f"""array_append(
         transform(spans, (span, i) -> concat(
@@ -54,6 +52,4 @@ def replace_spans(
         array(binary(make_valid_utf8(document.text))),
         content -> make_valid_utf8(array_join({parts}, '')))[0]"""
     text = F.expr(f"if(spans IS NULL OR document.text IS NULL, document.text, {edited})")
-    return wrapped.join(small, list(keys), "left").select(
-        F.col("document").withField("text", text).alias("document"), "spans"
-    )
+    return joined.select(F.col("document").withField("text", text).alias("document"), "spans")

@@ -27,8 +27,9 @@ from fleetledger.llm.arrays import keyed_by, look_up, mix, owners, run_starts
 from fleetledger.llm.batches import Columns, map_texts, whole_text
 from fleetledger.llm.compact_windows import compact_windows, tie_breakers
 from fleetledger.llm.spans import merge_spans, replace_spans
+from fleetledger.llm.sparse_join import sparse_join
 from fleetledger.llm.words import SHINGLE_WORDS, Words, find_words, hash_runs, run_heads
-from fleetledger.operators.joins import broadcast_if_small, join_on
+from fleetledger.operators.joins import join_on
 from fleetledger.workspace import stage
 
 _PAIR = ("doc_id", "source_id")
@@ -153,9 +154,9 @@ def _join_intervals(windows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _fetch_excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add as ``excerpt`` the bytes from ``first_byte`` to ``end_byte`` of the text ``holder``."""
+    contents = texts.selectExpr("doc_id AS holder", "binary(text) AS content")
     return (
-        texts.selectExpr("doc_id AS holder", "binary(text) AS content")
-        .join(broadcast_if_small(wanted, 96), "holder")
+        sparse_join(contents, wanted, "holder", 96)
         .withColumn("excerpt", F.expr("substring(content, first_byte + 1, end_byte - first_byte)"))
         .drop("content")
     )
@@ -299,7 +300,7 @@ def find_repeated_passages(
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """Return each row as the struct ``document`` without its passages, beside their ``spans``."""
-    return replace_spans(documents, passages, {"doc_id": F.col("doc_id")}, "''")
+    return replace_spans(documents, passages, F.col("doc_id"), "''")
 
 
 def drop_repeated_passages(
