@@ -30,6 +30,8 @@ NEIGHBOURS = 15
 MAX_EXAMPLES = 24_000
 MAX_TERMS = 4096
 MIN_LIFT = 10
+# Truncation unites a word's forms in many languages (McNamee, Nicholas and Mayfield, SIGIR 2009).
+STEM_LENGTH = 5
 
 _CALIBRATION_SHARE = 4
 _BLOCK_BYTES = 2**21
@@ -37,7 +39,7 @@ _EVIDENCE = "struct<example_id long, label int, cosine double>"
 
 
 def _find_terms(texts: pa.Array) -> Words:
-    return find_words(pc.utf8_lower(texts), AT_PUNCTUATION)
+    return find_words(pc.utf8_lower(texts), AT_PUNCTUATION, STEM_LENGTH)
 
 
 def _count_terms(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
@@ -217,8 +219,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return ``doc_id``, ``score`` and ``evidence`` for each row.
 
     The score is the chance that the text deserves the label 1. The evidence lists the nearest
-    examples, with ties in the fixed order of the index. Terms are in lower case, and end at ASCII
-    white space or punctuation.
+    examples, with ties in the fixed order of the index. Words are in lower case, and end at ASCII
+    white space or punctuation. Each is a term, and so are the first five characters of a longer
+    one, which lets an example vote on forms of its words that no example has.
 
     Texts count whole, however long. One that is null or empty, or has no term of the vocabulary,
     has no evidence and gets the curve's score for no votes; without any labels that is one half.

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fleetledger.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from fleetledger.llm.arrays import GOLDEN, interleave, mix, offsets_of, ranges
 from fleetledger.llm.batches import flat_bytes
 
 SHINGLE_WORDS = 5
@@ -62,22 +62,40 @@ def _hash_lanes(lanes: np.ndarray, starts: np.ndarray, left: np.ndarray) -> np.n
     return mix(content + left.view(np.uint64) * GOLDEN)
 
 
-def find_words(texts: pa.Array, folding: bytes = AT_SPACES) -> Words:
-    """Split texts into words, with A to Z in lower case."""
-    content, bounds = padded_bytes(texts, 1)
-    folded = b" " + content.tobytes().translate(folding) + b" " * _LANE_BYTES
-    inside = np.frombuffer(folded, np.uint8) != ord(" ")
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = np.ascontiguousarray(edges[::2]), edges[1::2]
+def _hash_spans(lanes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A word's hash is the sum over its lanes."""
     lengths = ends - starts
-
-    # Lane i is the eight bytes from byte i on. A word's hash is the sum over its lanes.
-    lanes = np.ndarray(len(content), "<u8", folded, offset=1, strides=1)
     hashes = _hash_lanes(lanes, starts, lengths)
     long = np.flatnonzero(lengths > _LANE_BYTES)
     more = (lengths[long] - 1) // _LANE_BYTES
     word, skipped = np.repeat(long, more), _LANE_BYTES * ranges(np.ones_like(more), more)
     np.add.at(hashes, word, _hash_lanes(lanes, starts[word] + skipped, lengths[word] - skipped))
+    return hashes
+
+
+def _with_stems(content: np.ndarray, edges: np.ndarray, length: int) -> np.ndarray:
+    starts, ends = edges[::2], edges[1::2]
+    characters = np.flatnonzero(content & 0xC0 != 0x80)
+    cuts = characters.take(characters.searchsorted(starts) + length, mode="clip")
+    long = np.flatnonzero(cuts < ends)
+    return np.insert(edges, np.repeat(2 * long + 2, 2), interleave(starts[long], cuts[long]))
+
+
+def find_words(texts: pa.Array, folding: bytes = AT_SPACES, stem_length: int = 0) -> Words:
+    """Split texts into words, with A to Z in lower case.
+
+    With a ``stem_length``, each longer word is followed by a word of so many of its characters.
+    """
+    content, bounds = padded_bytes(texts, 1)
+    folded = b" " + content.tobytes().translate(folding) + b" " * _LANE_BYTES
+    inside = np.frombuffer(folded, np.uint8) != ord(" ")
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    if stem_length:
+        edges = _with_stems(content, edges, stem_length)
+    starts = np.ascontiguousarray(edges[::2])
+    # Lane i is the eight bytes from byte i on.
+    lanes = np.ndarray(len(content), "<u8", folded, offset=1, strides=1)
+    hashes = _hash_spans(lanes, starts, edges[1::2])
     return Words(hashes, starts.searchsorted(bounds), edges, bounds)
 
 

@@ -59,12 +59,30 @@ def model(spark, texts):
     return fit_toxicity_model(documents(spark, texts), labels, max_examples=600)
 
 
+def terms_of(content):
+    return [term for word in content.split() for term in dict.fromkeys((word, word[:5]))]
+
+
+def test_stems_count_characters_and_equal_the_words_that_they_spell():
+    contents = ["", "five5 sixsix öäüöäüö", "予定😀予定😀予定 a", "z" * 70_000, "abcdef"]
+    stemmed = find_words(pa.array(contents), stem_length=5)
+    spelt = find_words(pa.array([" ".join(terms_of(content)) for content in contents]))
+    assert stemmed.hashes.tolist() == spelt.hashes.tolist()
+    assert stemmed.offsets.tolist() == spelt.offsets.tolist()
+
+
+def test_forms_of_an_insult_that_no_example_has_are_caught(spark, model):
+    forms = documents(spark, ["what grumbolts", "so snarkly", "öaflumpish", "gruel and snacks"])
+    scores = [row.score for row in score_toxicity(forms, model).collect()]
+    assert [score >= 0.5 for score in scores] == [True, True, True, False]
+
+
 def test_evidence_has_the_exact_cosines_under_frequencies_of_the_whole_corpus(spark, texts, model):
-    holders = Counter(word for content in texts for word in {*content.split()})
+    holders = Counter(word for content in texts for word in {*terms_of(content)})
     hashes = find_words(pa.array([" ".join(holders)])).hashes.view(np.int64)
     terms = [word for word, value in zip(holders, hashes) if value in model.vocabulary]
     idf = [1 + math.log((1 + len(texts)) / (1 + holders[term])) for term in terms]
-    counts = np.array([[content.split().count(term) for term in terms] for content in texts])
+    counts = np.array([[terms_of(content).count(term) for term in terms] for content in texts])
     vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
