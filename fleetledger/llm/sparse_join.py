@@ -8,6 +8,8 @@ WEA 2007): a key sets a few bits in one bitmap, which makes it a plain aggregati
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +31,9 @@ def _bitmap_of(key: Column, bitmaps: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(bitmaps))
 
 
-def _bits_of(key: Column) -> Column:
+def _bits_of(key: Column) -> list[Column]:
     hashes = [F.xxhash64(F.lit(probe), key) for probe in range(_PROBES)]
-    return F.array([F.pmod(each, F.lit(_BITMAP_BITS)).cast("int") for each in hashes])
+    return [F.pmod(each, F.lit(_BITMAP_BITS)).cast("int") for each in hashes]
 
 
 def _is_set(bit: Column) -> Column:
@@ -48,7 +50,7 @@ def split_by_filter(rows: DataFrame, other: DataFrame, key: str) -> tuple[DataFr
         .distinct()
         # Otherwise every task would send on a copy of every bitmap.
         .repartition("_bitmap_no")
-        .withColumn("bit", F.explode(_bits_of(F.col(key))))
+        .withColumn("bit", F.explode(F.array(_bits_of(F.col(key)))))
         .groupBy("_bitmap_no")
         .agg(F.bitmap_construct_agg("bit").alias("_bitmap"))
     )
@@ -56,7 +58,7 @@ def split_by_filter(rows: DataFrame, other: DataFrame, key: str) -> tuple[DataFr
     own = F.col(key).try_cast(other.schema[key].dataType)
     numbered = rows.withColumn("_bitmap_no", _bitmap_of(own, bitmaps))
     probed = numbered.join(F.broadcast(bloom_filter), "_bitmap_no", "left")
-    passes = F.col(key).isNotNull() & F.forall(_bits_of(own), _is_set).eqNullSafe(True)
+    passes = reduce(and_, map(_is_set, _bits_of(own)), own.isNotNull()).eqNullSafe(True)
     return tuple(probed.where(side).drop(*bloom_filter.columns) for side in (passes, ~passes))
 
 

@@ -27,7 +27,7 @@ from fleetledger.llm.arrays import keyed_by, look_up, mix, owners, run_starts
 from fleetledger.llm.batches import Columns, map_texts, whole_text
 from fleetledger.llm.compact_windows import compact_windows, tie_breakers
 from fleetledger.llm.spans import merge_spans, replace_spans
-from fleetledger.llm.sparse_join import sparse_join
+from fleetledger.llm.sparse_join import sparse_join, split_by_filter
 from fleetledger.llm.words import SHINGLE_WORDS, Words, find_words, hash_runs, run_heads
 from fleetledger.operators.joins import join_on
 from fleetledger.workspace import stage
@@ -103,7 +103,7 @@ def _halves(column: str, high: str, low: str) -> list[str]:
 def _matched_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Match each window whose signature several documents have with the first such window."""
     listing = partial(_list_signatures, rules=rules)
-    sources = (
+    sources = stage(
         map_texts(texts, listing, "signature long, doc_id long, extent long")
         .groupBy("signature")
         .agg(
@@ -119,8 +119,10 @@ def _matched_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
         partial(_list_windows, rules=rules),
         "signature long, doc_id long, extent long, marks long",
     )
+    # Most windows have a signature that no other document has, and need not be shuffled.
+    candidates, _ = split_by_filter(windows, sources, "signature")
     return (
-        join_on(windows, sources, ["signature"], "inner")
+        join_on(candidates, sources, ["signature"], "inner")
         .where("source_id < doc_id OR source_extent < extent")
         .selectExpr(
             "doc_id",
