@@ -7,14 +7,16 @@
 3. An interval join finds the stretches in which enough hash functions point at the same source.
 4. Only these stretches and their sources are fetched, and verified on their shingles.
 5. The first holder of a signature may have just a part of the passage. Matched stretches that no
-   verified passage explains are therefore compared among themselves, word for word.
+   verified passage covers therefore go on to the other holders of their signatures, and are
+   verified in the same way, until no holder is left that could add a passage.
 
 Positions count UTF-8 bytes, so that Spark itself can cut excerpts out of the texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,17 +25,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.llm.arrays import keyed_by, look_up, mix, owners, run_starts
-from fleetledger.llm.batches import Columns, map_texts, whole_text
+from fleetledger.llm.arrays import keyed_by, look_up, mix, offsets_of, owners, run_starts
+from fleetledger.llm.batches import Columns, map_batches, map_texts, whole_text
 from fleetledger.llm.compact_windows import compact_windows, tie_breakers
 from fleetledger.llm.spans import merge_spans, replace_spans
 from fleetledger.llm.sparse_join import sparse_join, split_by_filter
 from fleetledger.llm.words import SHINGLE_WORDS, Words, find_words, hash_runs, run_heads
-from fleetledger.operators.joins import join_on
+from fleetledger.operators.joins import fan_out_join, join_on, semi_join
+from fleetledger.operators.ranking import rank_by_range
 from fleetledger.workspace import stage
 
 _PAIR = ("doc_id", "source_id")
 _STRETCH = (*_PAIR, "stretch")
+_EXCERPT = ("doc_id", "start")
+_SOURCE = ("source_id", "source_start")
+_PASSAGES = "doc_id long, source_id long, start long, end long"
+# Each pass reaches so many times as far into the holders of a shingle as the one before.
+_HOLDER_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -123,8 +131,8 @@ def _matched_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
     candidates, _ = split_by_filter(windows, sources, "signature")
     return (
         join_on(candidates, sources, ["signature"], "inner")
-        .where("source_id < doc_id OR source_extent < extent")
         .selectExpr(
+            "signature",
             "doc_id",
             "source_id",
             *_halves("extent", "start", "end"),
@@ -232,51 +240,176 @@ def _verified_passages(texts: DataFrame, matched: DataFrame, rules: PassageRules
             F.expr(rf"binary(array_join(sort_array({parts}).part, ' \0 ')) AS source"),
         )
     )
-    schema = "doc_id long, source_id long, start long, end long"
-    return map_texts(side_by_side, partial(_verify, rules=rules), schema)
+    return map_texts(side_by_side, partial(_verify, rules=rules), _PASSAGES)
 
 
-def _list_runs(block: pa.RecordBatch, length: int) -> Columns:
+def _merged(passages: DataFrame) -> DataFrame:
+    return stage(merge_spans(passages, ["doc_id"], source_id=F.min("source_id")))
+
+
+def _uncovered(rows: DataFrame, found: DataFrame, start: str, end: str) -> DataFrame:
+    spans = found.selectExpr("doc_id AS holder", "inline(spans) AS (first_byte, end_byte, origin)")
+    covered = F.expr(f"doc_id = holder AND {start} >= first_byte AND {end} <= end_byte")
+    return rows.join(spans, covered, "anti")
+
+
+def _unsettled_excerpts(
+    texts: DataFrame, matched: DataFrame, found: DataFrame, quorum: int
+) -> DataFrame:
+    """Fetch the ``unsettled`` stretches, and every other window with one of their signatures."""
+    uncovered = _uncovered(matched.where("source_id < doc_id"), found, "start", "end")
+    unsettled = stage(
+        _join_intervals(uncovered, ["doc_id"])
+        .withColumn("depth", F.max("depth").over(Window.partitionBy("doc_id", "stretch")))
+        .where(F.col("depth") >= quorum)
+        .selectExpr("signature", "doc_id", "start", "end", "true AS unsettled")
+    )
+    related = semi_join(matched, unsettled, ["signature"]).withColumn("unsettled", F.lit(False))
+    windows = unsettled.union(related.select(unsettled.columns))
+    wanted = merge_spans(windows, ["doc_id"], unsettled=F.max("unsettled")).selectExpr(
+        "doc_id AS holder", "inline(spans) AS (first_byte, end_byte, unsettled)"
+    )
+    return _fetch_excerpts(texts, stage(wanted)).selectExpr(
+        "holder AS doc_id", "first_byte AS start", "unsettled", "excerpt AS text"
+    )
+
+
+def _list_shingles(block: pa.RecordBatch) -> Columns:
     words = find_words(block["text"])
-    heads, offsets = run_heads(words, length)
+    heads, offsets = run_heads(words, SHINGLE_WORDS)
     text = owners(offsets)
-    base = block["first_byte"].to_numpy()[text]
-    start, end = words.start_of(heads, text), words.end_of(heads + length - 1, text)
-    digests = hash_runs(words.hashes, length)[heads].view(np.int64)
-    return digests, block["holder"].take(text), base + start, base + end
+    base = block["start"].to_numpy()[text]
+    first, end = words.start_of(heads, text), words.end_of(heads + SHINGLE_WORDS - 1, text)
+    shingles = hash_runs(words.hashes, SHINGLE_WORDS)[heads].view(np.int64)
+    places = heads - words.offsets[text]
+    return shingles, block["doc_id"].take(text), base, places, base + first, base + end
+
+
+def _shingles(excerpts: DataFrame) -> DataFrame:
+    schema = "shingle long, doc_id long, start int, place int, first_byte int, end_byte int"
+    return map_texts(excerpts, _list_shingles, schema)
 
 
-def _overshadowed_passages(
-    texts: DataFrame, matched: DataFrame, verified: DataFrame, rules: PassageRules
+def _known_shingles(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
+    """List as ``known`` the shingles of each unsettled excerpt that an earlier document has."""
+    shared = stage(
+        _shingles(excerpts)
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("source_id"), F.count("*").alias("uses"))
+        .where("uses > 1")
+    )
+    candidates, _ = split_by_filter(_shingles(excerpts.where("unsettled")), shared, "shingle")
+    known = "sort_array(collect_list((place, first_byte, end_byte, shingle, uses))) AS known"
+    return (
+        join_on(candidates, shared, ["shingle"], "inner")
+        .where("source_id < doc_id")
+        .repartition("doc_id")
+        .groupBy(*_EXCERPT)
+        .agg(F.expr(known))
+        .where(F.size("known") >= min(rules.percent, 100) * rules.min_tokens / 100)
+    )
+
+
+def _possible_passages(
+    places: np.ndarray, fresh: np.ndarray, rules: PassageRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """Bound the passages with a ``fresh`` shingle that any subset of ``places`` could verify.
+
+    Returns the shingles at which one may begin, and for each the last at which it may end.
+    """
+    first = np.arange(len(places))
+    nearest = places.searchsorted(places + rules.min_tokens - 1)
+    longest = 100 * (nearest - first + 1) / min(rules.percent, 100)
+    last = places.searchsorted(places + longest - 1, "right") - 1
+    fresh_before = offsets_of(fresh)
+    possible = (last >= nearest) & (fresh_before[last + 1] > fresh_before[first])
+    return first[possible], last[possible]
+
+
+def _telling_shingles(
+    places: np.ndarray, fresh: np.ndarray, uses: np.ndarray, rules: PassageRules
+) -> np.ndarray:
+    """Choose little-used shingles, of which the source of any possible passage has one."""
+    order = np.argsort(uses, kind="stable")
+
+    def enough(count: int) -> bool:
+        rest = np.sort(order[count:])
+        return not len(_possible_passages(places[rest], fresh[rest], rules)[0])
+
+    affordable = np.cumsum(uses[order]).searchsorted(uses[fresh].sum())
+    if not enough(affordable):
+        return np.flatnonzero(fresh)
+    return order[: bisect_left(range(affordable), True, key=enough)]
+
+
+def _list_probes(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[Columns]:
+    for batch in batches:
+        for row, (known, spans) in enumerate(zip(batch["known"], batch["spans"])):
+            places, start, end, shingles, uses = map(np.asarray, known.values.flatten())
+            fresh = np.ones(len(places), bool)
+            if spans.is_valid:
+                starts, ends, _ = map(np.asarray, spans.values.flatten())
+                fresh = starts.searchsorted(end) == ends.searchsorted(start, "right")
+            first, last = _possible_passages(places, fresh, rules)
+            opens = np.flatnonzero(first > np.append(-1, np.maximum.accumulate(last)[:-1]))
+            for part in map(np.arange, first[opens], np.maximum.reduceat(last, opens) + 1):
+                chosen = part[_telling_shingles(places[part], fresh[part], uses[part], rules)]
+                chosen = chosen[np.unique(shingles[chosen], return_index=True)[1]]
+                new, each = part[fresh[part]], partial(np.full, len(chosen))
+                excerpt = batch.select(_EXCERPT).take(each(row)).columns
+                goal = each(end[new[0]] - 1), each(start[new[-1]] + 1)
+                yield *excerpt, shingles[chosen], uses[chosen], *goal
+
+
+def _probes(known: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """List the shingles whose holders an excerpt has to meet, given the passages ``found``.
+
+    A shingle is fresh if no passage touches it. A probe has done its work once a passage reaches
+    from ``goal_start`` to ``goal_end``, as none of the shingles it stands for is fresh then.
+    """
+    schema = "doc_id long, start int, shingle long, uses long, goal_start int, goal_end int"
+    listing = partial(_list_probes, rules=rules)
+    return map_batches(known.join(found, "doc_id", "left"), listing, schema)
+
+
+def _with_overshadowed_passages(
+    texts: DataFrame, matched: DataFrame, found: DataFrame, rules: PassageRules
 ) -> DataFrame:
-    """Find exact repeats whose signatures were first seen in documents that lack the passage.
+    """Add the repeats whose signatures were first seen in documents that lack the passage.
 
-    If a passage's first occurrence has the first window of a quorum of its signatures, its repeats
-    are verified already. If not, it is matched under all the other hash functions, and so are they.
+    An excerpt meets the holders of its rarest shingles, lowest ids first, and drops out when none
+    of the rest could add a passage. So neither a crowd that shares just a line nor one whose
+    members repeat an early holder is compared in all its pairs.
     """
-    spans = verified.selectExpr("doc_id AS holder", "start AS first_byte", "end AS end_byte")
-    explained = F.expr("doc_id = holder AND root >= first_byte AND root < end_byte")
-    suspects = (
-        _join_intervals(matched.join(spans, explained, "anti"), ["doc_id"])
-        .groupBy("doc_id", "stretch")
-        .agg(
-            F.min("start").alias("first_byte"),
-            F.max("end").alias("end_byte"),
-            F.max("depth").alias("depth"),
+    excerpts = stage(_unsettled_excerpts(texts, matched, found, rules.quorum))
+    if excerpts.isEmpty():
+        return found
+    probes = stage(_probes(_known_shingles(excerpts, rules), found, rules))
+    if probes.isEmpty():
+        return found
+    candidates, _ = split_by_filter(_shingles(excerpts), probes, "shingle")
+    held = semi_join(candidates, probes, ["shingle"]).select("shingle", *_EXCERPT)
+    held = stage(held.distinct().toDF("shingle", *_SOURCE))
+    holders = stage(rank_by_range(held, ["shingle"], _SOURCE, "rank", start=0))
+    sources = excerpts.select(*_EXCERPT, "text").toDF(*_SOURCE, "source")
+
+    met, reach = 0, 1
+    while not probes.isEmpty():
+        next_holders = holders.where(F.col("rank").between(met, reach - 1))
+        pairs = (
+            fan_out_join(probes, next_holders, ["shingle"], "inner")
+            .where("source_id < doc_id")
+            .select(*_EXCERPT, *_SOURCE)
+            .distinct()
         )
-        .where(F.col("depth") > rules.hashes - rules.quorum)
-        .selectExpr("doc_id AS holder", "first_byte", "end_byte")
-    )
-    excerpts = _fetch_excerpts(texts, stage(suspects))
-    runs = stage(
-        map_texts(
-            excerpts.withColumnRenamed("excerpt", "text"),
-            partial(_list_runs, length=rules.min_words),
-            "digest long, doc_id long, start long, end long",
-        )
-    )
-    sources = runs.groupBy("digest").agg(F.min("doc_id").alias("source_id"))
-    return join_on(runs, sources, ["digest"], "inner").where("source_id < doc_id").drop("digest")
+        with_text = join_on(pairs, excerpts, _EXCERPT, "inner")
+        side_by_side = join_on(with_text, sources, _SOURCE, "inner")
+        verified = map_texts(side_by_side, partial(_verify, rules=rules), _PASSAGES)
+        found = _merged(verified.unionByName(found.selectExpr("doc_id", "inline(spans)")))
+        met, reach = reach, reach * _HOLDER_GROWTH
+        waiting = probes.where(F.col("uses") > met)
+        probes = stage(_uncovered(waiting, found, "goal_start", "goal_end"))
+    return found
 
 
 def find_repeated_passages(
@@ -287,7 +420,8 @@ def find_repeated_passages(
     A span has a ``start`` and an ``end`` in bytes, and the lowest ``source_id`` it was found in.
     Earlier means a lower id. Words end at ASCII white space and have A to Z in lower case. Of the
     documents that share ``min_words`` words in a row, all but one get a span in them. What a
-    document repeats only within itself is left alone.
+    document repeats only within itself is left alone. Beyond the first holder of a signature, a
+    source is sought if it shares at least one whole shingle outside the spans found so far.
 
     Texts count whole, however long. Null, empty and short texts have no passages, and rows without
     an id take no part. Rows that repeat an id count as one document. Other columns are ignored,
@@ -295,9 +429,8 @@ def find_repeated_passages(
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text()).where("doc_id IS NOT NULL")
     matched = stage(_matched_windows(texts, rules))
-    verified = stage(_verified_passages(texts, matched, rules))
-    passages = verified.unionByName(_overshadowed_passages(texts, matched, verified, rules))
-    return stage(merge_spans(passages, ["doc_id"], source_id=F.min("source_id")))
+    found = _merged(_verified_passages(texts, matched, rules))
+    return _with_overshadowed_passages(texts, matched, found, rules)
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:

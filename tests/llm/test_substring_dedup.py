@@ -74,6 +74,37 @@ def test_a_passage_is_found_although_earlier_documents_hold_all_its_parts(spark)
     assert last == (4, framed(4, ""), [3])
 
 
+def test_a_near_copy_is_found_although_earlier_documents_hold_all_its_parts(spark):
+    words = prose("passage", 60)
+    passages = [" ".join(part) for part in (words[:25], words[15:45], words[35:], words)]
+    # The changed word is made up for the test.
+    passages.append(with_changes(words, 30))
+    *earlier, last = cut(spark, [framed(n, passage) for n, passage in enumerate(passages)])
+    assert [sources for _, _, sources in earlier] == [None] * 4
+    assert last == (4, framed(4, ""), [3])
+
+
+def test_a_near_copy_is_found_behind_many_holders_of_its_parts(spark, without_broadcasts):
+    words = prose("passage", 60)
+    quotes = [" ".join(part) for part in (words[:25], words[15:45], words[35:])] * 20
+    # The changed word is made up for the test.
+    passages = [*quotes, " ".join(words), with_changes(words, 30)]
+    *earlier, last = cut(spark, [framed(n, passage) for n, passage in enumerate(passages)])
+    assert [sources for _, _, sources in earlier] == [None] * 61
+    assert last == (61, framed(61, ""), [60])
+
+
+def test_a_near_copy_goes_whole_although_its_source_repeats_a_variant_or_a_quote(spark):
+    passages = []
+    for seed in range(8):
+        # The changed words are made up for the test.
+        varied, quoted = prose(f"varied {seed}", 50), prose(f"quoted {seed}", 80)
+        passages += [with_changes(varied, 15), " ".join(varied), with_changes(varied, 35)]
+        passages += [" ".join(quoted[:55]), " ".join(quoted), with_changes(quoted, 60)]
+    results = cut(spark, [framed(n, passage) for n, passage in enumerate(passages)])
+    assert [n for n, content, _ in results[2::3] if content != framed(n, "")] == []
+
+
 def test_a_passage_in_most_documents_and_at_the_end_of_a_long_one(spark):
     passage, long, chant = text("common", 64), text("long", 100_000), "la di " * 2_000
     texts = [framed(n, passage) for n in range(300)] + [f"{long} {passage}", chant, f"x {chant}y"]
