@@ -39,32 +39,39 @@ class SparseRows(NamedTuple):
 
 
 class BlockMaxIndex:
-    """Postings sorted by term and row, with the start and the maximum of each block of them."""
+    """Postings sorted by block and term, with the start and the maximum of each such cell.
+
+    Only cells with postings are kept, so a wide vocabulary costs no more than its postings.
+    """
 
     def __init__(self, rows: SparseRows, term_count: int, block_rows: int = BLOCK_ROWS):
         self.block_rows, self.blocks = block_rows, -(-rows.count // block_rows)
         block, slot = np.divmod(owners(rows.offsets), block_rows)
-        cell = rows.terms * self.blocks + block
+        self.term_count, cell = term_count, block * term_count + rows.terms
         order = np.argsort(cell, kind="stable")
         self.slots, self.weights = slot[order], rows.weights[order]
-        self.starts = offsets_of(np.bincount(cell, minlength=term_count * self.blocks))
-        self.maxima = np.zeros((term_count, self.blocks))
-        np.maximum.at(self.maxima.reshape(-1), cell, rows.weights)
+        self.cells, sizes = np.unique(cell, return_counts=True)
+        self.starts = offsets_of(sizes)
+        self.maxima = np.maximum.reduceat(self.weights, self.starts[:-1])
 
     def upper_bounds(self, queries: SparseRows) -> np.ndarray:
         """The most that each query can score in each block."""
         bounds, owner = np.zeros((queries.count, self.blocks)), owners(queries.offsets)
+        borders = self.cells.searchsorted(np.arange(self.blocks + 1) * self.term_count)
         for block in range(self.blocks):
-            products = self.maxima[queries.terms, block] * queries.weights
+            cells, maxima = slice(*borders[block : block + 2]), np.zeros(self.term_count)
+            maxima[self.cells[cells] - block * self.term_count] = self.maxima[cells]
+            products = maxima[queries.terms] * queries.weights
             bounds[:, block] = np.bincount(owner, products, queries.count)
         return bounds
 
     def score_blocks(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
         """Score each query against the rows of the block chosen for it."""
         owner = owners(queries.offsets)
-        cell = queries.terms * self.blocks + blocks[owner]
-        counts = self.starts[cell + 1] - self.starts[cell]
-        postings = ranges(self.starts[cell], counts)
+        cell = blocks[owner] * self.term_count + queries.terms
+        starts = self.starts[self.cells.searchsorted(cell)]
+        counts = self.starts[self.cells.searchsorted(cell, "right")] - starts
+        postings = ranges(starts, counts)
         targets = np.repeat(owner * self.block_rows, counts) + self.slots[postings]
         products = np.repeat(queries.weights, counts) * self.weights[postings]
         scores = np.bincount(targets, products, queries.count * self.block_rows)

@@ -28,7 +28,6 @@ from fleetledger.llm.words import AT_PUNCTUATION, Words, find_words
 
 NEIGHBOURS = 15
 MAX_EXAMPLES = 24_000
-MAX_TERMS = 4096
 MIN_LIFT = 10
 # Truncation unites a word's forms in many languages (McNamee, Nicholas and Mayfield, SIGIR 2009).
 STEM_LENGTH = 5
@@ -66,7 +65,7 @@ def _count_by_label(block: pa.RecordBatch) -> Columns:
     return terms, np.bincount(term), np.bincount(term[toxic], minlength=len(terms))
 
 
-def _choose_vocabulary(examples: DataFrame, max_terms: int, min_lift: float) -> np.ndarray:
+def _choose_vocabulary(examples: DataFrame, min_lift: float) -> np.ndarray:
     """Return terms that toxic examples have ``min_lift`` times as often, and not by chance.
 
     Significance alone would admit every ordinary word of a toxic text that has many copies. The
@@ -88,8 +87,7 @@ def _choose_vocabulary(examples: DataFrame, max_terms: int, min_lift: float) ->
         .groupBy("term")
         .agg(evidence.alias("evidence"), lifted.alias("lifted"))
         .where(F.col("lifted") & (F.col("evidence") > 1.5 * F.log1p(total)))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
+        .select("term")
     )
     return np.sort(np.array([row.term for row in chosen.collect()], np.int64))
 
@@ -177,18 +175,17 @@ def fit_toxicity_model(
     label: str = "toxic",
     neighbours: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     min_lift: float = MIN_LIFT,
 ) -> ToxicityModel:
     """Index at most ``max_examples`` of the documents that ``labels`` marks with 0 or 1.
 
-    Three in four examples choose the vocabulary: at most ``max_terms`` terms that toxic texts have
-    at least ``min_lift`` times as often as others. The rest calibrate the score. The bounds on
-    examples and terms are also those of the model that is broadcast.
+    Three in four examples choose the vocabulary: every term that toxic texts have at least
+    ``min_lift`` times as often as others, and not by chance. The rest calibrate the score. The
+    model that is broadcast grows with the terms of these examples, and not with the corpus.
     """
     calibrates = F.pmod(F.hash("text"), F.lit(_CALIBRATION_SHARE)) == 0
     examples = labelled_examples(documents, labels, label, max_examples)
-    vocabulary = _choose_vocabulary(examples.where(~calibrates), max_terms, min_lift)
+    vocabulary = _choose_vocabulary(examples.where(~calibrates), min_lift)
     idf = _inverse_frequencies(documents, vocabulary)
     listed = map_texts(
         examples.withColumn("calibrates", calibrates),

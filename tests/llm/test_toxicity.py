@@ -105,6 +105,18 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark, model):
     assert insulting[0].score > 0.8
 
 
+def test_a_wide_vocabulary_keeps_its_weakest_terms(spark):
+    # Insults made up for the test: 5,000 that are frequent, and one that is less so.
+    frequent = " ".join(f"x{n}" for n in range(5_000))
+    contents = [frequent] * 24 + ["zork"] * 10 + ["kind words"] * 100
+    corpus = documents(spark, [f"{content} {n}" for n, content in enumerate(contents)])
+    labels = spark.range(len(contents)).selectExpr("id AS doc_id", "int(id < 34) AS toxic")
+    wide = fit_toxicity_model(corpus, labels)
+    (scored,) = score_toxicity(documents(spark, ["zork"]), wide).collect()
+    assert scored.evidence and scored.score > 0.5
+    assert len(wide.vocabulary) == 5_001
+
+
 def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     untrained = fit_toxicity_model(documents(spark, []), labels)
