@@ -6,6 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from fleetledger.models import asset_linkage
+from fleetledger.operators.edit_distance import within_one_edit
 from fleetledger.operators.joins import BROADCAST_BYTES, broadcast_if_small, fan_out_join
 from fleetledger.operators.ranking import block_of, rank_by_range, rank_within, top_k
 from fleetledger.plans.extract import scan
@@ -97,6 +99,17 @@ def test_a_side_is_broadcast_only_below_the_limit(spark, settings):
     assert "Broadcast" not in executed_plan(rows.join(too_wide, "id"))
 
 
+def test_the_deletions_of_texts_are_never_broadcast(spark):
+    texts = stage(spark.range(100).selectExpr("1 AS scope", "string(id) AS a", "hex(id) AS b"))
+    assert "Broadcast" not in executed_plan(within_one_edit(texts, texts, ["scope"], "a", "b"))
+
+
+def test_linkage_broadcasts_no_records(spark, sample_dir):
+    feeds = read_feeds(spark, sample_dir, ["hardware", "network_elements", "coverage"])
+    for described in asset_linkage.describe_records(**feeds):
+        assert "Broadcast" not in executed_plan(described)
+
+
 def test_top_k_is_cut_before_the_shuffle(spark):
     rows = spark.range(1_000).withColumn("customer_id", F.col("id") % 2)
     assert re.search(
