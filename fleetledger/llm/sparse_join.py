@@ -36,9 +36,17 @@ def _bits_of(key: Column) -> list[Column]:
     return [F.pmod(each, F.lit(_BITMAP_BITS)).cast("int") for each in hashes]
 
 
+def _as_longs(bitmap: str) -> Column:
+    """Spark reads an array's element in place, but would copy a binary value for every row."""
+    return F.transform(
+        F.sequence(F.lit(1), F.lit(_BITMAP_BITS // 8), F.lit(8)),
+        lambda byte: F.conv(F.hex(F.substring(bitmap, byte, 8)), 16, -10).cast("long"),
+    )
+
+
 def _is_set(bit: Column) -> Column:
-    byte = F.substring("_bitmap", F.shiftright(bit, 3) + 1, 1)
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1
+    # The first of a long's eight bytes holds its highest bits.
+    return F.getbit(F.get("_bitmap", F.shiftright(bit, 6)), (bit % 64).bitwiseXOR(56)) == 1
 
 
 def split_by_filter(rows: DataFrame, other: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -53,6 +61,7 @@ def split_by_filter(rows: DataFrame, other: DataFrame, key: str) -> tuple[DataFr
         .withColumn("bit", F.explode(F.array(_bits_of(F.col(key)))))
         .groupBy("_bitmap_no")
         .agg(F.bitmap_construct_agg("bit").alias("_bitmap"))
+        .withColumn("_bitmap", _as_longs("_bitmap"))
     )
     # Equal numbers of different types would hash differently.
     own = F.col(key).try_cast(other.schema[key].dataType)

@@ -1,8 +1,10 @@
 """Repeated passages are cut from all but their first document, and nothing else is."""
 
+import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -105,6 +107,39 @@ def test_a_near_copy_goes_whole_although_its_source_repeats_a_variant_or_a_quote
     assert [n for n, content, _ in results[2::3] if content != framed(n, "")] == []
 
 
+@pytest.fixture
+def meetings(monkeypatch):
+    """How often excerpts met holders, pass by pass."""
+    counts, join = [], substring_dedup.fan_out_join
+
+    def counting(*args, **kwargs):
+        joined = join(*args, **kwargs)
+        counts.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(substring_dedup, "fan_out_join", counting)
+    return counts
+
+
+def test_the_holders_of_a_common_line_are_met_as_one(spark, meetings):
+    lines = [text(f"line {n}", 40) for n in range(2)]
+    passages = [*lines * 100, " ".join(lines)]
+    texts = [framed(n, f"open{n} {passage} close{n}") for n, passage in enumerate(passages)]
+    assert cut(spark, texts) == [(n, content, None) for n, content in enumerate(texts)]
+    assert 0 < sum(meetings) < 10
+
+
+def test_a_crowd_of_near_copies_is_not_compared_in_all_its_pairs(spark, meetings):
+    # The changed words are made up for the test.
+    words, chance = prose("crowd", 260), random.Random(1)
+    crowd = [with_changes(words, *chance.sample(range(260), 3), mark=f"m{n}x") for n in range(300)]
+    texts = [" ".join(words), *crowd, with_changes(words[100:160], 30)]
+    results = cut(spark, texts)
+    assert all(sources for _, _, sources in results[1:])
+    assert results[-1][1] == ""
+    assert 0 < sum(meetings) < 40 * len(texts)
+
+
 def test_a_passage_in_most_documents_and_at_the_end_of_a_long_one(spark):
     passage, long, chant = text("common", 64), text("long", 100_000), "la di " * 2_000
     texts = [framed(n, passage) for n in range(300)] + [f"{long} {passage}", chant, f"x {chant}y"]
