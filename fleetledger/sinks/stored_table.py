@@ -90,7 +90,10 @@ class StoredTable:
         if self.key:
             newest = changes.groupBy(*self.key).agg(F.max("version").alias("version"))
             if len(changed) > 1:
-                changes = join_on(changes, newest, [*self.key, "version"], "semi", nulls_match=True)
+                # Nothing can have replaced the rows of the last write, so they need no shuffle.
+                is_last, key = F.col("version") == changed[-1], [*self.key, "version"]
+                lasting = join_on(changes.where(~is_last), newest, key, "semi", nulls_match=True)
+                changes = lasting.unionByName(changes.where(is_last))
             if base is not None:
                 base = join_on(base, newest, self.key, "anti", nulls_match=True)
         changes = _content(changes)
@@ -121,8 +124,7 @@ class StoredTable:
     def _publish(self, rows: DataFrame, kind: str, version: int) -> None:
         options = {}
         if self.cluster_by:
-            layout = (*self.partition_by, *self.cluster_by)
-            rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout)
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
             options["parquet.page.row.count.limit"] = _CLUSTERED_PAGE_ROWS
         with publishing(self.spark, self._folder(kind, version)) as draft:
             rows.write.options(**options).partitionBy(*self.partition_by).parquet(draft)

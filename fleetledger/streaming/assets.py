@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import partial
+from itertools import chain
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +28,23 @@ from fleetledger.streaming.inputs import replay_tables
 from fleetledger.streaming.runner import Filing, Journal, recompute_into, stream_into
 from fleetledger.workspace import scratch_dir, stage
 
-# Hardware is filed under each key by which a lookup row can reach it.
-_HARDWARE_FILINGS = {key: f"hardware_by_{key[-1]}" for key in LOOKUP_KEYS.values()}
+# Hardware is filed once, with an index for each key by which a lookup row can reach it.
+_HARDWARE_ROW = ("customer_id", "arrival_no")
+_HARDWARE_INDEXES = {key: f"hardware_by_{key[-1]}" for key in LOOKUP_KEYS.values()}
 _CLOCK_HOUR = "unix_date(date(fetched_at)) * 24L + hour(fetched_at)"
 _SLOT = (*CLEAN_SERIAL, "slot")
 
 
+def _reported_columns(hardware: DataFrame) -> DataFrame:
+    used = {*_HARDWARE_ROW, *chain(*_HARDWARE_INDEXES), *FULL_REPORT.sources.values()}
+    return hardware.select([column for column in hardware.columns if column in used])
+
+
 def _report_filings(advisory_bulletins: DataFrame) -> dict[str, Filing]:
     """Keep of a batch its hardware, the first row of each lookup key, and the advisory counts."""
-    filings = {name: Filing("hardware", key) for key, name in _HARDWARE_FILINGS.items()}
+    filings = {"hardware": Filing("hardware", _HARDWARE_ROW, _reported_columns)}
+    for key, name in _HARDWARE_INDEXES.items():
+        filings[name] = Filing("hardware", key, methodcaller("select", *key, "arrival_no"))
     for name, key in LOOKUP_KEYS.items():
         filings[name] = Filing(name, key, partial(keep_first, keys=key))
     counting = partial(count_advisories, bulletins=advisory_bulletins)
@@ -43,11 +53,12 @@ def _report_filings(advisory_bulletins: DataFrame) -> dict[str, Filing]:
 
 def _affected_report_rows(journal: Journal, eol_bulletins: DataFrame) -> DataFrame:
     """Build the report rows of new hardware, and of old hardware that a new lookup row reaches."""
-    affected = [journal.new(_HARDWARE_FILINGS[ELEMENT])]
-    for key, filing in _HARDWARE_FILINGS.items():
+    reached = []
+    for key, index in _HARDWARE_INDEXES.items():
         arrivals = [journal.new(name) for name, its_key in LOOKUP_KEYS.items() if its_key == key]
-        affected.append(journal.earlier(filing, union_all(arrivals)))
-    hardware = stage(union_all(affected).distinct())
+        reached.append(journal.earlier(index, union_all(arrivals)).select(*_HARDWARE_ROW))
+    old_hardware = journal.earlier("hardware", stage(union_all(reached)))
+    hardware = stage(journal.new("hardware").unionByName(old_hardware).distinct())
 
     feeds = {
         name: journal.new(name).unionByName(journal.earlier(name, hardware)) for name in LOOKUP_KEYS

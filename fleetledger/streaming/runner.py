@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.operators.joins import semi_join
+from fleetledger.operators.joins import BROADCAST_BYTES, broadcasts_allowed, semi_join
 from fleetledger.operators.rows import union_all
 from fleetledger.shipping import ship_package
 from fleetledger.sinks.stored_table import StoredTable
@@ -36,6 +36,7 @@ STATE_SETTINGS = {
 # A journal files its rows in so many buckets, and spreads a customer over a few adjacent ones.
 BUCKETS = 4096
 BUCKETS_PER_CUSTOMER = 8
+_BROADCAST_BYTES_PER_CUSTOMER = 32
 
 
 @contextmanager
@@ -162,12 +163,22 @@ class Journal:
         return self._filed_as(name, self._current)
 
     def earlier(self, name: str, wanted: DataFrame) -> DataFrame:
-        """Return what earlier batches filed for the keys of ``wanted``. Null keys match."""
+        """Return what earlier batches filed for the keys of ``wanted``. Null keys match.
+
+        A large batch touches every bucket. The rows of customers that it lacks are then dropped
+        where they are read, provided that the list of its customers is small enough to broadcast.
+        """
         key = self._filings[name].key
-        buckets = [] if self._earlier is None else wanted.select(_bucket(key)).distinct().collect()
+        customer = F.xxhash64(key[0])
+        places = wanted.select(_bucket(key).alias("bucket"), customer.alias("_customer")).distinct()
+        buckets = {} if self._earlier is None else dict(places.groupBy("bucket").count().collect())
         if not buckets:
             return self.new(name).limit(0)
-        touched = self._earlier.where(f"bucket IN ({','.join(str(row[0]) for row in buckets)})")
+        touched = self._earlier.where(f"bucket IN ({','.join(map(str, buckets))})")
+        fits = sum(buckets.values()) * _BROADCAST_BYTES_PER_CUSTOMER <= BROADCAST_BYTES
+        if fits and broadcasts_allowed(wanted.sparkSession):
+            customers = F.broadcast(wanted.select(customer.alias("_customer")).distinct())
+            touched = touched.join(customers, customer == F.col("_customer"), "semi")
         return semi_join(self._filed_as(name, touched), wanted, key, nulls_match=True)
 
 

@@ -8,13 +8,20 @@ import pytest
 from fleetledger.cli import STREAMS
 from fleetledger.sinks.stored_table import StoredTable
 from fleetledger.sources.sql import PAGES
-from fleetledger.sources.tables import read_tables
+from fleetledger.sources.tables import read_feeds, read_tables
 from fleetledger.streaming import sql
-from fleetledger.streaming.assets import match_contracts
+from fleetledger.streaming.assets import _report_filings, match_contracts
 from fleetledger.streaming.inputs import replay_table, replay_tables, watch_folder
-from fleetledger.streaming.runner import STATE_SETTINGS, first_deliveries, run_batches, stream_into
+from fleetledger.streaming.runner import (
+    STATE_SETTINGS,
+    Filing,
+    Journal,
+    first_deliveries,
+    run_batches,
+    stream_into,
+)
 from tests.building import FETCHED_AT, arrow_table, rows_of
-from tests.comparing import assert_matches_sql, sql_rows, tuples
+from tests.comparing import assert_matches_sql, executed_nodes, sql_rows, tuples
 from tests.stopping import stopped_before
 
 
@@ -129,3 +136,26 @@ def test_a_batch_is_bounded_by_bytes(spark, awkward_dir, tmp_path):
     stream = replay_table(spark, str(tmp_path), "advisories", batches=1, bytes_per_batch=1)
     run_batches(stream, lambda batch, _: sizes.append(batch.count()), f"{tmp_path}/checkpoint")
     assert sizes == [80] * 5
+
+
+def test_the_report_journal_holds_each_description_once(spark, awkward_dir, tmp_path):
+    feeds = read_feeds(spark, awkward_dir)
+    Journal(spark, str(tmp_path), _report_filings(feeds["advisory_bulletins"])).file(feeds, 1)
+    filed, described = StoredTable(spark, str(tmp_path)).read(), "product_description IS NOT NULL"
+    assert filed.where(described).count() == feeds["hardware"].where(described).count() > 0
+    assert "item_description" not in filed.columns
+
+
+def test_a_large_batch_shuffles_only_the_journal_rows_of_its_customers(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    journal = Journal(spark, str(tmp_path), {"lines": Filing("lines", ["customer_id", "key"])})
+    for version, first in ((1, 0), (2, 19_990)):
+        rows = spark.range(first, first + 20_000).selectExpr("id AS customer_id", "id AS key")
+        journal.file({"lines": rows.selectExpr("*", "'text' AS content")}, version)
+    earlier = journal.earlier("lines", journal.new("lines"))
+    shuffled = [
+        node.metrics().apply("shuffleRecordsWritten").value()
+        for node in executed_nodes(earlier, "Exchange")
+        if "content" in list(node.schema().fieldNames())
+    ]
+    assert shuffled == [earlier.count()] == [10]
