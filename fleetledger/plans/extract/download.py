@@ -6,7 +6,7 @@ import logging
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.errors import IncompleteDownloadError
@@ -39,6 +39,13 @@ _SAVED_SCHEMA = (
 # A feed's pages come a second apart, so this many keep a wave at about a quarter of an hour.
 _FEED_PAGES_PER_WAVE = 1_000
 
+_SLOT_BITS = 24
+
+
+def wave_slot() -> Column:
+    """The place of a customer's feed in the order of waves. A wave takes one range of slots."""
+    return F.pmod(F.xxhash64(*PACED), F.lit(2**_SLOT_BITS))
+
 
 def _read_saved(spark: SparkSession, path: str) -> DataFrame:
     if not numbered(spark, path, "wave"):
@@ -150,6 +157,6 @@ def download_feeds(
             _report(saved, wanted, f"{output_dir}/download_report", allow_incomplete)
             return saved
         for wave in range(waves):
-            in_wave = F.pmod(F.xxhash64(*PACED), F.lit(waves)) == wave
+            in_wave = F.shiftright(wave_slot() * waves, _SLOT_BITS) == wave
             _save_wave(fetch(requests.where(in_wave)), path)
         unfinished = requests.select(*RUN_FEED).distinct()
