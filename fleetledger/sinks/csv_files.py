@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +26,9 @@ _NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": True,
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_TASKS_PER_CORE = 4
+
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows to a new folder. The columns in ``partition_by`` become subfolders."""
@@ -33,5 +37,15 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what :func:`write_csv` wrote. Empty cells are null, and a damaged row is an error."""
-    return spark.read.schema(schema).options(**_FORMAT, multiLine=True, mode="FAILFAST").csv(path)
+    """Read what :func:`write_csv` wrote. Empty cells are null, and a damaged row is an error.
+
+    Left alone, Spark would start a task to list each subfolder and one to read every 32 files,
+    however small. Both are done in a few tasks per core instead.
+    """
+    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.read.schema(schema).options(**_FORMAT, multiLine=True, mode="FAILFAST")
+    with ExitStack() as restoring:
+        if spark.conf.get(_LISTING_TASKS, None) is None:
+            spark.conf.set(_LISTING_TASKS, tasks)
+            restoring.callback(spark.conf.unset, _LISTING_TASKS)
+        return reader.csv(path).coalesce(tasks)

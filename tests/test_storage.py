@@ -124,6 +124,16 @@ def test_csv_quotes_only_where_needed_and_reads_back(spark, pairs, tmp_path):
         write_csv(rows, f"{tmp_path}/out")
 
 
+def test_many_small_folders_are_read_by_few_tasks(spark, tmp_path):
+    for key in range(700):
+        (tmp_path / f"key={key}").mkdir()
+        (tmp_path / f"key={key}/part.csv").write_text(f"value\n{key}\n")
+    rows = read_csv(spark, str(tmp_path), "value string, key long")
+    assert tuples(rows, "key", "value") == [(key, str(key)) for key in range(700)]
+    assert rows.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(configured).glob("*/rdd-*"))
