@@ -124,7 +124,8 @@ def test_csv_quotes_only_where_needed_and_reads_back(spark, pairs, tmp_path):
         write_csv(rows, f"{tmp_path}/out")
 
 
-def test_many_small_folders_are_read_by_few_tasks(spark, tmp_path):
+def test_many_small_folders_are_read_by_few_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.openCostInBytes": "4m"})
     for key in range(700):
         (tmp_path / f"key={key}").mkdir()
         (tmp_path / f"key={key}/part.csv").write_text(f"value\n{key}\n")
