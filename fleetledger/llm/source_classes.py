@@ -8,41 +8,90 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.sparse_join import split_by_filter
-from fleetledger.operators.joins import join_on, semi_join
+from fleetledger.llm.arrays import keyed_by, mix, owners, run_starts
+from fleetledger.llm.batches import Columns, list_array, map_batches
+from fleetledger.llm.excerpts import EXCERPT, Shingles, shingles_with_totals, tally_shingles
+from fleetledger.llm.tallies import PACKED, map_lots, pack_tallies, totals_by_lot
+from fleetledger.operators.joins import anti_join, broadcast_if_small, join_on, semi_join
 from fleetledger.operators.ranking import rank_by_range
 from fleetledger.operators.rows import count_by, fingerprint, keep_first
-from fleetledger.workspace import stage
+from fleetledger.workspace import stage, temporary_stage
 
 SOURCE = ("source_id", "source_start")
+_DESCRIPTION = (
+    "source_id long, source_start int, layout long, family long, "
+    "telling array<long>, shingle array<long>, own_offset array<int>"
+)
+# The least of a sought shingle's tallies says whether it is telling for any part.
+_TELLING, _PLAIN = 0, 1
 
 
-def first_of_each_class(placed: DataFrame, sought: DataFrame, too_far: int) -> DataFrame:
-    """Return the first source of each class, with those of its ``shingles`` that are ``sought``.
+def _tally_roles(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[Columns]:
+    for batch in batches:
+        keys, roles = batch["shingle"].to_numpy().view(np.uint64), batch["role"].to_numpy()
+        yield pack_tallies(buckets, key=keys, count=1, least=roles)
 
-    ``placed`` has the ``place`` of each ``shingle`` in each source. Distances of ``too_far`` and
-    more count as equal.
-    """
-    roles = stage(
-        sought.groupBy("shingle").agg(
-            F.max("telling").alias("telling"), F.count("*").alias("seekers")
-        )
-    )
-    candidates, _ = split_by_filter(placed.select("shingle", *SOURCE, "place"), roles, "shingle")
-    step = f"least(each.place - get(shingles, i - 1).place, {too_far})"
-    layout = f"xxhash64(transform(shingles, (each, i) -> xxhash64({step}, each.shingle)))"
-    sources = (
-        join_on(candidates, roles, ["shingle"], "inner")
-        .repartition(*SOURCE)
-        .groupBy(*SOURCE)
-        .agg(F.expr("sort_array(collect_list((place, shingle, telling, seekers))) AS shingles"))
-        .where("array_contains(shingles.telling, true)")
-        .withColumn("layout", F.expr(layout))
+
+def _layouts(held: Shingles, offsets: np.ndarray, too_far: int) -> np.ndarray:
+    """Hash each source's shingles in their order, with the distances between them."""
+    steps = np.minimum(np.diff(held.place, prepend=0), too_far)
+    steps[offsets[:-1]] = too_far
+    numbers = np.arange(len(steps)) - offsets[owners(offsets)]
+    hashes = mix(keyed_by(numbers, mix(keyed_by(steps, held.shingle.view(np.uint64)))))
+    return np.add.reduceat(hashes, offsets[:-1]).view(np.int64)
+
+
+def _anchors(held: Shingles, offsets: np.ndarray) -> np.ndarray:
+    """Find each source's most sought shingle, or the highest of several."""
+    source, heads = owners(offsets), offsets[:-1]
+    best = np.flatnonzero(held.count == np.maximum.reduceat(held.count, heads)[source])
+    highest = np.maximum.reduceat(held.shingle[best], best.searchsorted(heads))
+    return best[held.shingle[best] == highest[source[best]]]
+
+
+def _describe(lot: pa.RecordBatch, roles: np.ndarray, too_far: int) -> Iterator[Columns]:
+    held = shingles_with_totals(lot, roles)
+    held = held.take(np.isin(held.row, held.row[held.least == _TELLING]))
+    layouts = _layouts(held, held.offsets(), too_far)
+
+    keys = keyed_by(held.row, held.shingle.view(np.uint64))
+    order = np.argsort(keys)
+    held = held.take(np.sort(np.minimum.reduceat(order, run_starts(keys[order]))))
+    offsets, telling = held.offsets(), np.flatnonzero(held.least == _TELLING)
+    anchors = held.take(_anchors(held, offsets))
+    yield (
+        *lot.select(EXCERPT).take(anchors.row).columns,
+        layouts,
+        anchors.shingle,
+        list_array(held.shingle[telling], telling.searchsorted(offsets)),
+        list_array(held.shingle, offsets),
+        list_array((held.place - anchors.place[owners(offsets)]).astype(np.int32), offsets),
     )
-    return stage(keep_first(sources, ["layout"], SOURCE).drop("layout"))
+
+
+def first_of_each_class(
+    excerpts: DataFrame, sought: DataFrame, too_far: int, buckets: int
+) -> DataFrame:
+    """Return the first source of each class, with the distinct ``sought`` shingles that it has.
+
+    They are listed as ``shingle``, and some also as ``telling``. The most sought one is its
+    ``family``, from which the ``own_offset`` of each one's first place is counted. Distances of
+    ``too_far`` and more count as equal in a class.
+    """
+    roles = sought.selectExpr("shingle", f"if(telling, {_TELLING}, {_PLAIN}) AS role")
+    seeking = map_batches(roles, partial(_tally_roles, buckets=buckets), PACKED)
+    holding = tally_shingles(excerpts, buckets, lambda ids: {"count": 0, "least": _PLAIN})
+    with temporary_stage(totals_by_lot(seeking.union(holding), min_count=1)) as totals:
+        sources = map_lots(excerpts, totals, partial(_describe, too_far=too_far), _DESCRIPTION)
+        return stage(keep_first(sources, ["layout"], SOURCE).drop("layout"))
 
 
 def find_families(sources: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
@@ -51,38 +100,28 @@ def find_families(sources: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     A family forms where ``least`` sources have the same most sought shingle, from which offsets
     are counted. A source that first has any shingle at an unusual offset stays outside.
     """
-    anchors = "transform(shingles, each -> (each.seekers, each.shingle, -each.place AS shift))"
-    anchored = sources.withColumn("anchor", F.expr(f"array_max({anchors})")).selectExpr(
-        *SOURCE, "shingles", "anchor.shingle AS family", "anchor.shift"
-    )
-    large = count_by(anchored, ["family"], "members").where(F.col("members") >= least)
-    offsets = stage(
-        semi_join(anchored, stage(large), ["family"])
-        .selectExpr(*SOURCE, "family", "shift", "inline(shingles)")
-        .groupBy(*SOURCE, "family", "shingle")
-        .agg(F.expr("min(place + shift) AS own_offset"))
-    )
-    usual = F.mode("own_offset", deterministic=True).alias("offset")
-    outlines = stage(offsets.groupBy("family", "shingle").agg(usual))
-    families = (
-        join_on(offsets, outlines, ["family", "shingle"], "inner")
-        .groupBy(*SOURCE, "family")
-        .agg(F.expr("every(own_offset = offset) AS fits"))
-    )
-    return stage(families.where("fits").drop("fits")), outlines
+    large = count_by(sources, ["family"], "members").where(F.col("members") >= least)
+    members = semi_join(sources, stage(large), ["family"])
+    offsets = members.selectExpr(*SOURCE, "family", "inline(arrays_zip(shingle, own_offset))")
+    # The most frequent offset, or the lowest of several. ``mode`` would keep a map for each group.
+    usual = F.expr("min_by(own_offset, own_offset - shiftleft(votes, 32)) AS offset")
+    votes = count_by(offsets, ["family", "shingle", "own_offset"], "votes")
+    outlines = stage(votes.groupBy("family", "shingle").agg(usual, F.count("*").alias("choices")))
+    disputed = broadcast_if_small(outlines.where("choices > 1"), 256)
+    compared = join_on(offsets, disputed, ["family", "shingle"], "inner")
+    misfits = compared.where("own_offset != offset")
+    families = anti_join(members.select(*SOURCE, "family"), misfits, SOURCE)
+    return stage(families), outlines.drop("choices")
 
 
-def rank_holders(sources: DataFrame, families: DataFrame) -> tuple[DataFrame, DataFrame]:
+def rank_holders(sources: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return each telling shingle's ``circle`` and number of ``members``, and these by ``rank``."""
-    held = sources.selectExpr(
-        *SOURCE, "explode(array_distinct(filter(shingles, each -> each.telling).shingle)) shingle"
-    )
+    held = sources.selectExpr(*SOURCE, "explode(telling) AS shingle")
     circles = stage(
         held.groupBy("shingle").agg(
             fingerprint(*SOURCE).alias("circle"), F.count("*").alias("members")
         )
     )
     one_each = circles.groupBy("circle").agg(F.min("shingle").alias("shingle"))
-    holders = join_on(held, one_each, ["shingle"], "inner").drop("shingle")
-    holders = stage(join_on(holders, families, SOURCE))
+    holders = stage(join_on(held, one_each, ["shingle"], "inner").drop("shingle"))
     return circles, stage(rank_by_range(holders, ["circle"], SOURCE, "rank", start=0))

@@ -1,9 +1,11 @@
 """Repeated passages are cut from all but their first document, and nothing else is."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +14,7 @@ from fleetledger.llm import substring_dedup
 from fleetledger.llm.compact_windows import compact_windows, tie_breakers
 from fleetledger.llm.queries import repeated_passages
 from fleetledger.llm.substring_dedup import (
+    PassageRules,
     cut_passages,
     drop_repeated_passages,
     find_repeated_passages,
@@ -159,6 +162,42 @@ def test_a_long_source_is_fetched_only_where_it_has_the_passage(spark, monkeypat
     assert sum(len(row.excerpt) for rows in fetched for row in rows.collect()) < 10_000
 
 
+def test_short_texts_with_long_sources_are_verified_in_little_memory():
+    passage, filler, ids = text("quoted", 50), text("filler", 10_000), range(300)
+    pairs = pa.record_batch(
+        {
+            "doc_id": [1_000 + n for n in ids],
+            "source_id": list(ids),
+            "start": [7] * len(ids),
+            "text": [passage.encode()] * len(ids),
+            "source": [f"only{n} {filler} {passage}".encode() for n in ids],
+        }
+    )
+    list(substring_dedup._verify_in_blocks([pairs[:1]], PassageRules()))
+    tracemalloc.start()
+    try:
+        blocks = list(substring_dedup._verify_in_blocks([pairs], PassageRules()))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    found = [row for block in blocks for row in zip(*(column.tolist() for column in block))]
+    assert found == [(1_000 + n, n, 7, 7 + len(passage.encode())) for n in ids]
+    assert peak < pairs.nbytes
+
+
+def test_passages_are_found_across_many_lots_and_tiny_batches(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    monkeypatch.setattr(substring_dedup, "_LOT_BYTES", 1_000)
+    words = prose("passage", 60)
+    quotes = [" ".join(part) for part in (words[:25], words[15:45], words[35:])] * 5
+    # The changed word is made up for the test.
+    passages = [*quotes, " ".join(words), with_changes(words, 30)]
+    *earlier, last = cut(spark, [framed(n, passage) for n, passage in enumerate(passages)])
+    assert [sources for _, _, sources in earlier] == [None] * 16
+    assert last == (16, framed(16, ""), [15])
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_odd_rows_stay_and_emptied_ones_go(spark):
     same = text("same", 80)
     staying = [*enumerate(ODD_TEXTS), (10, same), (10, same), (None, same), (12, None)]
