@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and the data folder. All
 but the last return the columns of ``documents``. Null, empty and very long texts, ties, repeated
 rows, further columns and empty tables fare as the docstring of the stage's operator says.
+Together they run hundreds of jobs, so the larger stages first release what earlier ones left idle.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -26,7 +27,7 @@ from fleetledger.llm.tables import (
     read_training_labels,
     tokenizer_path,
 )
-from fleetledger.session import build_session
+from fleetledger.session import build_session, release_idle_memory
 from fleetledger.workspace import scratch_dir, temporary_stages
 
 
@@ -36,16 +37,19 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train a classifier on the folder's labels, and drop the documents that it rejects."""
+    release_idle_memory(spark)
     return drop_low_quality(docs, train_quality_model(docs, read_training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
+    release_idle_memory(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a passage of 50 words only in the first document that has it, and recount the rest."""
+    release_idle_memory(spark)
     return _recounted(drop_repeated_passages(docs))
 
 
@@ -56,6 +60,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, and return their pieces with the ids and the sequence of each."""
+    release_idle_memory(spark)
     return pack_documents(docs, tokenizer_path(WORD_TOKENIZER))
 
 

@@ -69,5 +69,15 @@ def test_stages_take_effect_and_survive_a_stop(spark, tmp_path):
     assert np.frombuffer(packed, "<u4").tolist() == [*tokenizer.encode(expected[304]).ids, 2]
 
 
+def test_a_stage_begins_without_the_garbage_of_earlier_ones(spark, monkeypatch):
+    left, docs = [], spark.range(0)
+    monkeypatch.setattr(
+        corpus_pipeline, "drop_near_duplicates", lambda _: left.append(garbage.get())
+    )
+    garbage = spark._jvm.java.lang.ref.WeakReference("garbage")
+    corpus_pipeline.remove_near_duplicates(spark, docs, "")
+    assert left == [None]
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
