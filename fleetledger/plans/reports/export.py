@@ -19,7 +19,7 @@ from fleetledger.plans.reports.bridged import BRIDGED_REPORT
 from fleetledger.plans.reports.definition import BASE_FIELD, Report
 from fleetledger.plans.reports.full import FULL_REPORT
 from fleetledger.plans.reports.template import HEADINGS
-from fleetledger.sinks.csv_files import read_csv, write_csv
+from fleetledger.sinks.csv_files import read_csv, write_csv, write_sorted_csv
 from fleetledger.sources.catalog import SCHEMAS
 from fleetledger.sources.tables import Tables, empty_table, read_table, stored_columns
 from fleetledger.workspace import materialize, scratch_dir
@@ -106,7 +106,8 @@ def write_report_files(
     headings = HEADINGS if "customer_id" in folders else HEADINGS | {"customer_id": "Customer ID"}
     written = Observation()
     ordered = rows.orderBy("customer_id", *order_by).observe(written, F.count("*").alias("rows"))
-    write_csv(ordered.select(*folders, *headings).withColumnsRenamed(headings), path, folders)
+    cells = ordered.select(*folders, *headings).withColumnsRenamed(headings)
+    write_sorted_csv(cells, path, folders)
     return written.get["rows"]
 
 

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+import re
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetledger.folders import exists, locate
+from fleetledger.shipping import ship_package
+
 # Left alone, Spark would escape quotes with a backslash, trim padding and write '' as "".
 _FORMAT = {
     "header": True,
@@ -29,6 +41,52 @@ _NO_CHECKSUM_FILES = {
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _TASKS_PER_CORE = 4
 
+# How Spark names the folder of a value.
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _folder_name(column: str, value: str | None) -> str:
+    escape = partial(_ESCAPED.sub, lambda match: f"%{ord(match[0]):02X}")
+    return f"{escape(column)}={escape(value) if value else _NO_VALUE}"
+
+
+def _write_lines(
+    batches: Iterator[pa.RecordBatch], root: str, columns: Sequence[str], header: bytes
+) -> Iterator[pa.RecordBatch]:
+    """Write each run of lines of one folder. A repeated task replaces its own files, each whole."""
+    task = TaskContext.get()
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for number, (values, run) in enumerate(groupby(rows, itemgetter(slice(-1)))):
+        folder = os.path.join(root, *map(_folder_name, columns, values))
+        os.makedirs(folder, exist_ok=True)
+        draft = f"{folder}/.attempt-{task.taskAttemptId()}"
+        with open(draft, "wb") as file:
+            file.write(header)
+            file.writelines(map(itemgetter(-1), run))
+        os.replace(draft, f"{folder}/part-{task.partitionId():05d}-{number:09d}.csv")
+    yield from ()
+
+
+def _write_mounted(rows: DataFrame, root: str, partition_by: Sequence[str]) -> None:
+    spark = rows.sparkSession
+    cells = [column for column in rows.columns if column not in partition_by]
+    options = {name: str(value) for name, value in _FORMAT.items()}
+
+    def line(values: list[Column]) -> Column:
+        return F.concat(F.to_csv(F.struct(values), options), F.lit("\n")).cast("binary")
+
+    header = bytes(spark.range(1, numPartitions=1).select(line([*map(F.lit, cells)])).first()[0])
+    lines = rows.select(
+        *[rows[f"`{column}`"].cast("string") for column in partition_by],
+        line([rows[f"`{column}`"] for column in cells]).alias("_line"),
+    )
+    ship_package(spark)
+    writing = partial(_write_lines, root=root, columns=partition_by, header=header)
+    lines.mapInArrow(writing, "nothing int").write.format("noop").mode("append").save()
+    os.makedirs(root, exist_ok=True)
+    Path(root, "_SUCCESS").touch()
+
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows to a new folder. The columns in ``partition_by`` become subfolders."""
@@ -36,6 +94,20 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.partitionBy(*partition_by).csv(path)
 
 
+def write_sorted_csv(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Like :func:`write_csv`, for rows in order of ``partition_by`` and a folder that is a draft.
+
+    On a mounted file system, Hadoop may start a process to set the mode of every file and folder,
+    which takes far longer than writing a small report. There the tasks save Spark's lines directly.
+    """
+    spark = rows.sparkSession
+    address = locate(spark, path)[1].toUri()
+    if not partition_by or address.getScheme() != "file" or exists(spark, path):
+        write_csv(rows, path, partition_by)
+    else:
+        _write_mounted(rows, address.getPath(), partition_by)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote. Empty cells are null, and a damaged row is an error.
 
