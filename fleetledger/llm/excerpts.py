@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fleetledger.llm.arrays import look_up, owners, run_starts
@@ -37,6 +38,14 @@ class Shingles(NamedTuple):
         return np.append(run_starts(self.row), len(self.row))
 
 
+def mixed_rows(lot: pa.RecordBatch) -> np.ndarray:
+    """Mark the rows of excerpts that stand for different texts, as when an id is repeated."""
+    names = np.column_stack([lot[name].to_numpy() for name in EXCERPT])
+    _, first_rows, excerpt = np.unique(names, axis=0, return_index=True, return_inverse=True)
+    first = first_rows[excerpt.ravel()]
+    return np.isin(first, first[np.asarray(pc.not_equal(lot["text"], lot["text"].take(first)))])
+
+
 def tally_shingles(
     excerpts: DataFrame, buckets: int, fields: Callable[[np.ndarray], dict]
 ) -> DataFrame:

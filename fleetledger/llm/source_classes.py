@@ -17,8 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.arrays import keyed_by, mix, owners, run_starts
-from fleetledger.llm.batches import Columns, list_array, map_batches
-from fleetledger.llm.excerpts import EXCERPT, Shingles, shingles_with_totals, tally_shingles
+from fleetledger.llm.batches import Columns, flat_lists, list_array, map_batches
+from fleetledger.llm.excerpts import (
+    EXCERPT,
+    Shingles,
+    mixed_rows,
+    shingles_with_totals,
+    tally_shingles,
+)
 from fleetledger.llm.tallies import PACKED, map_lots, pack_tallies, totals_by_lot
 from fleetledger.operators.joins import anti_join, broadcast_if_small, join_on, semi_join
 from fleetledger.operators.ranking import rank_by_range
@@ -27,9 +33,13 @@ from fleetledger.workspace import stage, temporary_stage
 
 SOURCE = ("source_id", "source_start")
 _DESCRIPTION = (
-    "source_id long, source_start int, layout long, family long, "
+    "source_id long, source_start int, mixed boolean, layout long, family long, "
     "telling array<long>, shingle array<long>, own_offset array<int>"
 )
+_BALLOTS = (
+    "family long, shingle long, own_offset int, "
+    "voters array<struct<source_id: long, source_start: int>>"
+)
 # The least of a sought shingle's tallies says whether it is telling for any part.
 _TELLING, _PLAIN = 0, 1
 
@@ -69,6 +79,7 @@ def _describe(lot: pa.RecordBatch, roles: np.ndarray, too_far: int) -> Iterator[
     anchors = held.take(_anchors(held, offsets))
     yield (
         *lot.select(EXCERPT).take(anchors.row).columns,
+        mixed_rows(lot)[anchors.row],
         layouts,
         anchors.shingle,
         list_array(held.shingle[telling], telling.searchsorted(offsets)),
@@ -94,6 +105,19 @@ def first_of_each_class(
         return stage(keep_first(sources, ["layout"], SOURCE).drop("layout"))
 
 
+def _list_ballots(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Near copies agree on nearly all offsets, so those of a batch that do so vote in one row."""
+    for members in batches:
+        shingles, bounds = flat_lists(members["shingle"])
+        voter = owners(bounds)
+        votes = members["family"].to_numpy()[voter], shingles, flat_lists(members["own_offset"])[0]
+        order = np.lexsort(votes)
+        heads = run_starts(*(column[order] for column in votes))
+        voters = members.select(SOURCE).take(voter[order]).to_struct_array()
+        choices = [column[order[heads]] for column in votes]
+        yield *choices, list_array(voters, np.append(heads, len(order)))
+
+
 def find_families(sources: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Return the ``family`` of each source that has one, and each outline's shingles by ``offset``.
 
@@ -102,14 +126,15 @@ def find_families(sources: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     """
     large = count_by(sources, ["family"], "members").where(F.col("members") >= least)
     members = semi_join(sources, stage(large), ["family"])
-    offsets = members.selectExpr(*SOURCE, "family", "inline(arrays_zip(shingle, own_offset))")
+    ballots = stage(map_batches(members, _list_ballots, _BALLOTS))
     # The most frequent offset, or the lowest of several. ``mode`` would keep a map for each group.
     usual = F.expr("min_by(own_offset, own_offset - shiftleft(votes, 32)) AS offset")
-    votes = count_by(offsets, ["family", "shingle", "own_offset"], "votes")
+    counted = F.sum(F.size("voters")).alias("votes")
+    votes = ballots.groupBy("family", "shingle", "own_offset").agg(counted)
     outlines = stage(votes.groupBy("family", "shingle").agg(usual, F.count("*").alias("choices")))
     disputed = broadcast_if_small(outlines.where("choices > 1"), 256)
-    compared = join_on(offsets, disputed, ["family", "shingle"], "inner")
-    misfits = compared.where("own_offset != offset")
+    compared = join_on(ballots, disputed, ["family", "shingle"], "inner")
+    misfits = compared.where("own_offset != offset").selectExpr("inline(voters)")
     families = anti_join(members.select(*SOURCE, "family"), misfits, SOURCE)
     return stage(families), outlines.drop("choices")
 

@@ -3,6 +3,7 @@
 import random
 import tracemalloc
 from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetledger.llm import substring_dedup
+from fleetledger.llm import source_blocks, substring_dedup
 from fleetledger.llm.compact_windows import compact_windows, tie_breakers
 from fleetledger.llm.queries import repeated_passages
 from fleetledger.llm.substring_dedup import (
@@ -19,6 +20,7 @@ from fleetledger.llm.substring_dedup import (
     drop_repeated_passages,
     find_repeated_passages,
 )
+from fleetledger.llm.words import SHINGLE_WORDS, find_words, hash_runs, run_heads
 from tests.comparing import sql_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_of, text, with_changes, words_of
 
@@ -143,6 +145,104 @@ def test_a_crowd_of_near_copies_is_not_compared_in_all_its_pairs(spark, meetings
     assert 0 < sum(meetings) < 40 * len(texts)
 
 
+def test_lines_in_ever_new_arrangements_are_not_met_holder_by_holder(spark, meetings):
+    lines = [prose(f"line {n}", 30) for n in range(48)]
+    texts = [" ".join(first + second) for first, second in combinations(lines, 2)]
+    # The changed word is made up for the test.
+    *earlier, last = cut(spark, [*texts, with_changes(lines[-2] + lines[-1], 30)])
+    assert earlier == [(n, content, None) for n, content in enumerate(texts)]
+    assert last == (len(texts), "", [len(texts) - 1])
+    assert sum(meetings) < 20 * len(texts)
+
+
+def test_a_family_is_ruled_out_once_and_its_last_member_is_still_found(spark, monkeypatch):
+    monkeypatch.setattr(source_blocks, "BLOCK_SHINGLES", 2_000)
+    monkeypatch.setattr(source_blocks, "FAMILY_MEMBERS", 16)
+    monkeypatch.setattr(substring_dedup, "_FIRST_BLOCK_REACH", 32)
+    passes, judge = [], substring_dedup._promising_families
+
+    def judging(routes, *args):
+        promising = judge(routes, *args)
+        passes.append((set(routes.select(promising.columns).collect()), set(promising.collect())))
+        return promising
+
+    monkeypatch.setattr(substring_dedup, "_promising_families", judging)
+    # The changed words are made up for the test. Only the unchanged text is close to any other.
+    words = prose("crowd", 50)
+    changes = [(a, b, c) for a in range(5, 11) for b in range(20, 25) for c in range(35, 40)]
+    crowd = [with_changes(words, *places, mark=f"m{n}x") for n, places in enumerate(changes)]
+    *earlier, last = cut(spark, [*crowd, " ".join(words), with_changes(words, 30)])
+    assert [sources for _, _, sources in earlier] == [None] * (len(crowd) + 1)
+    assert last == (len(crowd) + 1, "", [len(crowd)])
+    assert len(passes) > 1
+    assert all(asked <= promising for (_, promising), (asked, _) in pairwise(passes))
+
+
+def shingle_rows(content):
+    """The place, the first byte, the end byte and the hash of each shingle of a text."""
+    words = find_words(pa.array([content]))
+    places, _ = run_heads(words, SHINGLE_WORDS)
+    edges = words.start_of(places, 0), words.end_of(places + SHINGLE_WORDS - 1, 0)
+    columns = [places, *edges, hash_runs(words.hashes, SHINGLE_WORDS)[places].view(np.int64)]
+    return pa.StructArray.from_arrays(columns, ["place", "first_byte", "end_byte", "shingle"])
+
+
+def verified_spans(content, sources, ids, rules):
+    spans, passages = [], []
+    for n in ids:
+        pair = {"doc_id": 0, "source_id": n, "start": 0, "text": content, "source": sources[n]}
+        _, source, start, end = substring_dedup._verify(pa.RecordBatch.from_pylist([pair]), rules)
+        passages += zip(start.tolist(), end.tolist(), source.tolist())
+    for start, end, source in sorted(passages):
+        if spans and start <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], max(spans[-1][1], end), min(spans[-1][2], source))
+        else:
+            spans.append((start, end, source))
+    return spans
+
+
+@pytest.mark.parametrize("rules", [PassageRules(), PassageRules(20, 60), PassageRules(5, 100)])
+@pytest.mark.parametrize("seed", range(8))
+def test_the_useful_sources_of_a_block_give_the_spans_of_all(seed, rules):
+    chance = random.Random(seed)
+    words = [*prose(seed, 90), *["la"] * 30, *["di"] * 30, *prose("end", 40)]
+
+    def variant():
+        # The inserted words are made up for the test.
+        varied = words[chance.randrange(60) :]
+        for place in chance.sample(range(len(varied)), chance.randrange(2, 12)):
+            varied[place : place + chance.randrange(3)] = ["other"] * chance.randrange(3)
+        return " ".join(varied)
+
+    content, sources = variant(), [variant() for _ in range(40)] * 2
+    backwards = [shingle_rows(source).to_pylist()[::-1] for source in sources]
+    firsts = [{row["shingle"]: row["place"] for row in rows} for rows in backwards]
+    block = pa.record_batch(
+        {
+            "source_id": range(80),
+            "source_start": [0] * 80,
+            "mixed": [False] * 80,
+            "shingle": [list(each) for each in firsts],
+            "own_offset": pa.array([list(each.values()) for each in firsts], pa.list_(pa.int32())),
+        }
+    )
+    span = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()})
+    known = shingle_rows(content)
+    for doc_id, met in ((70, []), (30, [0, 1, 29])):
+        seeker = {
+            "doc_id": [doc_id],
+            "mixed": [False],
+            "known": pa.ListArray.from_arrays([0, len(known)], known),
+            "telling": [known.field("shingle").to_pylist()],
+            "spans": pa.array([verified_spans(content, sources, met, rules)], pa.list_(span)),
+        }
+        (seeker,) = pa.record_batch(seeker).to_struct_array()
+        useful = source_blocks._Block(block).useful_to(seeker, rules).tolist()
+        expected = verified_spans(content, sources, range(doc_id), rules)
+        assert verified_spans(content, sources, met + useful, rules) == expected
+        assert all(n < 40 and n not in met for n in useful)
+
+
 def test_a_passage_in_most_documents_and_at_the_end_of_a_long_one(spark):
     passage, long, chant = text("common", 64), text("long", 100_000), "la di " * 2_000
     texts = [framed(n, passage) for n in range(300)] + [f"{long} {passage}", chant, f"x {chant}y"]
