@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``: what the stage before it kept, and t
 but the last return the columns of ``documents``. Null, empty and very long texts, ties, repeated
 rows, further columns and empty tables fare as the docstring of the stage's operator says.
 Together they run hundreds of jobs, so the larger stages first release what earlier ones left idle.
+Executors keep the memory of their largest batches, so all stages hand texts to Python in small
+ones, unless the session sets a size itself. The first and last stage do so when their result is
+computed: called outside :func:`run`, they leave that setting in the session.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.folders import exists, publishing
+from fleetledger.llm.batches import SMALL_BATCHES
 from fleetledger.llm.near_dedup import drop_near_duplicates
 from fleetledger.llm.packing import pack_documents
 from fleetledger.llm.quality import drop_low_quality, train_quality_model
@@ -27,7 +31,7 @@ from fleetledger.llm.tables import (
     read_training_labels,
     tokenizer_path,
 )
-from fleetledger.session import build_session, release_idle_memory
+from fleetledger.session import adopt_settings, build_session, default_settings, release_idle_memory
 from fleetledger.workspace import scratch_dir, temporary_stages
 
 
@@ -38,13 +42,15 @@ def _recounted(docs: DataFrame) -> DataFrame:
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train a classifier on the folder's labels, and drop the documents that it rejects."""
     release_idle_memory(spark)
+    adopt_settings(spark, SMALL_BATCHES)
     return drop_low_quality(docs, train_quality_model(docs, read_training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
     release_idle_memory(spark)
-    return drop_near_duplicates(docs)
+    with default_settings(spark, SMALL_BATCHES):
+        return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +67,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, and return their pieces with the ids and the sequence of each."""
     release_idle_memory(spark)
+    adopt_settings(spark, SMALL_BATCHES)
     return pack_documents(docs, tokenizer_path(WORD_TOKENIZER))
 
 
@@ -85,7 +92,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for number, (name, apply) in enumerate(STAGES, 1):
         target = f"{output_dir}/{number}_{name}"
         if not exists(spark, target):
-            with temporary_stages(spark), publishing(spark, target) as draft:
+            with (
+                default_settings(spark, SMALL_BATCHES),
+                temporary_stages(spark),
+                publishing(spark, target) as draft,
+            ):
                 apply(spark, docs, sf_dir).write.parquet(draft)
         docs = spark.read.parquet(target)
     return docs

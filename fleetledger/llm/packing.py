@@ -94,6 +94,8 @@ def _tokenize(
 
 def _cut(batches: Iterator[pa.RecordBatch], capacity: int, id_type: str) -> Iterator[Columns]:
     """Cut each document where a sequence ends, given its ``position`` in the stream."""
+    # All texts are encoded by now, and the worker goes on to other jobs.
+    _encoder.cache_clear()
     for batch in batches:
         for rows in slices_by_size(batch["size"].to_numpy(), BLOCK_BYTES):
             block = batch[rows]

@@ -1,6 +1,8 @@
 """Packed pieces hold every token once, fill their sequences, and keep similar texts together."""
 
 import random
+import uuid
+import weakref
 import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise, product
@@ -13,6 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fleetledger.errors import ConfigurationError
+from fleetledger.llm import packing
 from fleetledger.llm.hilbert import hilbert_keys
 from fleetledger.llm.packing import assemble_sequences, pack_documents
 from fleetledger.llm.pieces import WordEncoder, encode_distinct
@@ -113,3 +116,10 @@ def test_checksums_of_the_sample(spark, sample_dir, library):
             assert piece.ids_crc32 == zlib.crc32(ids[done : done + piece.length])
             done += piece.length
         assert done == len(ids)
+
+
+def test_a_worker_lets_go_of_its_encoder_once_the_pieces_are_cut(library):
+    encoder = weakref.ref(packing._encoder(library.to_str(), uuid.uuid4()))
+    assert encoder() is not None
+    assert list(packing._cut(iter([]), capacity=16, id_type="<u2")) == []
+    assert encoder() is None

@@ -3,10 +3,13 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from fleetledger.llm.batches import map_batches
 from fleetledger.llm.tables import WORD_TOKENIZER, tokenizer_path
+from fleetledger.workspace import materialize
 from tests.comparing import tuples
 from tests.llm.corpus import prose, text, with_changes
 from tests.llm.test_quality import junk
@@ -79,5 +82,29 @@ def test_a_stage_begins_without_the_garbage_of_earlier_ones(spark, monkeypatch):
     assert left == [None]
 
 
+@pytest.mark.parametrize(
+    ("apply", "operator", "lazy"),
+    [
+        (corpus_pipeline.filter_quality, "drop_low_quality", True),
+        (corpus_pipeline.remove_near_duplicates, "drop_near_duplicates", False),
+        (corpus_pipeline.pack, "pack_documents", True),
+    ],
+)
+def test_a_stage_hands_its_texts_over_in_small_batches(spark, monkeypatch, apply, operator, lazy):
+    def batch_sizes(docs, *_):
+        sizes = map_batches(docs, lambda batches: ([[b.nbytes]] for b in batches), "size long")
+        return sizes if lazy else materialize(sizes)
+
+    monkeypatch.setattr(corpus_pipeline, operator, batch_sizes)
+    for training in ("read_training_labels", "train_quality_model"):
+        monkeypatch.setattr(corpus_pipeline, training, lambda *_: None)
+    docs = spark.range(0, 1_000, numPartitions=1).selectExpr("repeat('word ', 2000) AS text")
+    try:
+        sizes = [size for (size,) in apply(spark, docs, "").collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert sum(sizes) > 10_000_000 and max(sizes) < 2_200_000
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
